@@ -1,4 +1,4 @@
-"""Strict readers for the values of a JSON event. Each gives null for what does not fit.
+"""Strict readers for the values of a JSON event, by column name. What does not fit gives null.
 
 Spark's casts alone are too forgiving: they take ``NaN``, ``1d``, padded numbers and bare dates.
 """
@@ -6,41 +6,52 @@ Spark's casts alone are too forgiving: they take ``NaN``, ``1d``, padded numbers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import MINUTE, seconds
-
 # A number as the JSON grammar spells it.
 _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
+# How the other values begin. Spark puts quotes around a number too large for a double.
+_OTHER_VALUE = r'\A(true\z|false\z|[\[{"])'
+
 # An ISO-8601 time with up to six decimals and an optional zone.
 _ISO_TIME = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
-    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r"(\.[0-9]{1,6})?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
 )
-_OFFSET_LENGTH = len("+00:00")
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def may_be_unquoted(text: str) -> Column:
+    """Whether a value that Spark read as text could have been something other than a string."""
+    return F.expr(f"{text} RLIKE r'{_NUMBER}|{_OTHER_VALUE}'")
+
+
+def json_string(text: str, variant: str) -> Column:
+    """The text, if it was a JSON string. ``variant`` is only needed where that is in doubt."""
+    confirmed = F.expr(f"schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}")
+    return F.when(~may_be_unquoted(text) | confirmed, F.col(text))
 
 
-def finite_number(text: Column) -> Column:
+def finite_number(text: str) -> Column:
     """The double that the text of a bare or quoted JSON number stands for."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    fits = f"{text} RLIKE r'{_NUMBER}' AND abs({number}) < double('infinity')"
+    return F.expr(f"CASE WHEN {fits} THEN {number} END")
 
 
-def whole_number(number: Column) -> Column:
+def whole_number(number: str) -> Column:
     """The 32-bit integer that a double equals."""
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return F.expr(f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS INT) END")
 
 
-def utc_time(text: Column) -> Column:
+def utc_time(text: str) -> Column:
     """The UTC time that an ISO-8601 text names. No zone means UTC."""
-    sign = F.substring(text, -_OFFSET_LENGTH, 1)
-    has_offset = sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
-    ahead = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    local = F.when(has_offset, F.left(text, F.length(text) - _OFFSET_LENGTH)).otherwise(text)
-    time = local.try_cast("timestamp_ntz") - seconds(MINUTE) * ahead
-    return F.when(text.rlike(_ISO_TIME) & ~text.startswith("0000"), time)
+    local = f"try_cast(left({text}, length({text}) - 6) AS TIMESTAMP_NTZ)"
+    offset = f"make_dt_interval(0, int(substr({text}, -5, 2)), int(substr({text}, -2)))"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_ISO_TIME}' THEN
+            CASE substr({text}, -6, 1)
+                WHEN '+' THEN {local} - {offset}
+                WHEN '-' THEN {local} + {offset}
+                ELSE try_cast({text} AS TIMESTAMP_NTZ)
+            END
+        END"""
+    )

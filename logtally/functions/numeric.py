@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,20 +35,19 @@ def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0.0))
 
 
-def log_cell(value: Column | str, unit: float, cells_per_e: int) -> Column:
+def log_cell(name: str, unit: float, cells_per_e: int) -> Column:
     """Number the cell of a value on a signed log scale; a larger value never gets a lower cell.
 
     Cells are about ``1 / cells_per_e`` of the value wide, and equally wide below ``unit``.
     The scale ends at 1e15 units, which bounds the number of cells whatever the data holds.
     """
-    value = as_column(value)
-    magnitude = F.log1p(F.least(F.abs(value) / unit, F.lit(1e15)))
-    return F.floor(F.signum(value) * magnitude * cells_per_e)
+    magnitude = f"log1p(least(abs({name}) / {unit:e}, 1e15))"
+    return F.expr(f"floor(signum({name}) * {magnitude} * {cells_per_e})")
 
 
 def all_present(*names: str) -> Column:
     """Whether none of these columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def total(terms: Iterable[Column]) -> Column:

@@ -11,10 +11,19 @@ Numbers may be quoted, other keys are ignored, and of a repeated key the last co
 range checks. Everything here works row by row, on batches and streams alike.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.json_values import finite_number, json_string, utc_time, whole_number
+from logtally.functions.json_values import (
+    finite_number,
+    json_string,
+    may_be_unquoted,
+    utc_time,
+    whole_number,
+)
 from logtally.functions.numeric import all_present
 from logtally.functions.requests import request_cost, status_log_level
 from logtally.rules import Rates
@@ -30,6 +39,8 @@ _NUMBER_KEYS = ("http_status", LATENCY, *RESOURCE_COLUMNS, COST)
 _EVENT_KEYS = (TIME_KEY, *_TEXT_KEYS, *_NUMBER_KEYS)
 _REPAIRABLE_KEYS = ("log_level", COST)
 
+_RAW_FIELDS = ", ".join(f"{key}: string" for key in _EVENT_KEYS)
+_ENVELOPE_SCHEMA = f"body array<struct<{_RAW_FIELDS}>>, seal bigint, trouble string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,21 +54,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The new columns are ``is_object``, the eight log columns and ``faults``, a struct that gives
     for each key the reason why it does not fit, or null.
     """
-    raw = F.col("_raw")
     typed = {
-        "event_time": utc_time(raw[TIME_KEY]),
-        **{key: json_string(raw[key]) for key in _TEXT_KEYS},
-        **{key: finite_number(raw[key]) for key in _NUMBER_KEYS},
+        "event_time": utc_time(f"_raw.{TIME_KEY}"),
+        **{key: json_string(f"_raw.{key}", f"_variants.{key}") for key in _TEXT_KEYS},
+        **{key: finite_number(f"_raw.{key}") for key in _NUMBER_KEYS},
     }
-    # Telling an absent key from a null one takes a second look, which few messages need.
-    incomplete = F.col("is_object") & ~all_present(*(f"_raw.{key}" for key in _EVENT_KEYS))
-    decoded = (
-        _with_raw_fields(messages)
-        .withColumns({**typed, "_keys": F.when(incomplete, F.json_object_keys("payload"))})
-        .withColumn("http_status", whole_number(F.col("http_status")))
-    )
-    faults = F.struct(*(_fault(key).alias(key) for key in _EVENT_KEYS))
-    fields = F.struct("is_object", *LOG_COLUMNS, faults.alias("faults"))
+    decoded = _with_raw_fields(messages).withColumns(typed)
+    decoded = decoded.withColumn("http_status", whole_number("http_status"))
+    fields = F.struct("is_object", *LOG_COLUMNS, F.struct(*map(_fault, _EVENT_KEYS)).alias("faults"))
     # Filters are not pushed through a generator. Without it, each field that a later filter
     # mentions would parse the payload once more.
     return decoded.select(*messages.columns, F.inline(F.array(fields)))
@@ -69,15 +73,18 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     ``bad_key`` is the first key that does not fit. A valid event without a timestamp gets its
     ``received_at``; an invalid message has no ``event_time``.
     """
-    faults = F.col("faults")
-    first_bad = F.coalesce(*(F.when(faults[key].isNotNull(), key) for key in _EVENT_KEYS))
-    reason = F.coalesce(F.when(~F.col("is_object"), NOT_OBJECT), *(faults[k] for k in _EVENT_KEYS))
-    valid = F.col("reason").isNull()
-    judged = decode_messages(messages).withColumns({"reason": reason, "bad_key": first_bad})
+    faults = ", ".join(f"faults.{key}" for key in _EVENT_KEYS)
+    keys = " ".join(f"WHEN faults.{key} IS NOT NULL THEN '{key}'" for key in _EVENT_KEYS)
+    judged = decode_messages(messages).selectExpr(
+        "*",
+        f"if(is_object, coalesce({faults}), '{NOT_OBJECT}') AS reason",
+        f"CASE {keys} END AS bad_key",
+    )
+    valid = F.isnull("reason")
     return judged.withColumns(
         {
             "is_valid": valid,
-            "time_defaulted": F.when(valid, F.col("event_time").isNull()),
+            "time_defaulted": F.when(valid, F.isnull("event_time")),
             "event_time": F.when(valid, F.coalesce("event_time", "received_at")),
         }
     )
@@ -138,42 +145,44 @@ def readings_as_events(readings: DataFrame, rates: Rates = Rates()) -> DataFrame
 
 
 def _fault(key: str) -> Column:
-    """Why an object's key does not fit; null if it does."""
-    value = F.col("event_time" if key == TIME_KEY else key)
-    written = F.col("_raw")[key]
-    has_value = written.isNotNull()
-    if key in _TEXT_KEYS:
-        has_value &= ~F.is_variant_null(written)
-    reason = (
-        F.when(has_value, BAD_VALUE)
-        .when(written.isNotNull() | F.array_contains("_keys", key), NULL_VALUE)
-        .otherwise(None if key == TIME_KEY else MISSING)
+    """Why an object's key does not fit, under the key's name; null if it does."""
+    value = "event_time" if key == TIME_KEY else key
+    if_absent = "NULL" if key == TIME_KEY else f"'{MISSING}'"
+    return F.expr(
+        f"""CASE WHEN {value} IS NOT NULL OR NOT is_object THEN NULL
+            WHEN _raw.{key} IS NOT NULL THEN '{BAD_VALUE}'
+            WHEN array_contains(_keys, '{key}') THEN '{NULL_VALUE}'
+            ELSE {if_absent}
+        END AS {key}"""
     )
-    return F.when(F.col("is_object") & value.isNull(), reason)
 
 
 def _with_raw_fields(messages: DataFrame) -> DataFrame:
-    """Add ``is_object`` and ``_raw``, the untyped values of the event's keys.
+    """Add ``is_object`` and ``_raw``, the values of the event's keys as text.
 
     Spark's parser stops after the first JSON value and overlooks what follows. So the payload is
     put in an envelope whose closing seal is only reached if the payload is whole.
+
+    Text alone cannot tell an absent key from a null one, nor the string "17" from the number. The
+    few messages that raise such a doubt get a second look, for their ``_keys`` or ``_variants``.
     """
     seal = F.xxhash64("payload")
     envelope = F.concat(F.lit('{"body":['), "payload", F.lit('],"seal":'), seal, F.lit("}"))
+    is_whole = F.expr("_parsed.trouble IS NULL AND size(_parsed.body) = 1")
+    raw = F.when(is_whole & (F.col("_parsed.seal") == seal), F.get("_parsed.body", 0))
 
-    def opened(fields: str) -> Column:
-        schema = f"body array<struct<{fields}>>, seal bigint, trouble string"
-        return F.from_json(envelope, schema, _STRICT_JSON)
-
-    # Variants keep the JSON type, which tells the string "17" from the number 17.
-    fields = ", ".join(f"{key}: {'variant' if key in _TEXT_KEYS else 'string'}" for key in _EVENT_KEYS)
-    parsed = F.col("_parsed")
-    body = F.get(parsed["body"], 0)
-    sealed = (parsed["seal"] == seal) & (F.size(parsed["body"]) == 1) & body.isNotNull()
-    # Trouble within a field may be bad syntax or a bad value. Reading no field tells which.
-    sound = parsed["trouble"].isNull() | opened("")["trouble"].isNull()
+    is_object = F.isnotnull("_raw")
+    has_gaps = is_object & ~all_present(*(f"_raw.{key}" for key in _EVENT_KEYS))
+    has_odd_text = reduce(or_, (may_be_unquoted(f"_raw.{key}") for key in _TEXT_KEYS))
+    variants = F.from_json("payload", ", ".join(f"{key} variant" for key in _TEXT_KEYS))
     return (
-        messages.withColumn("_parsed", opened(fields))
-        .withColumn("is_object", F.coalesce(sealed & sound, F.lit(False)))
-        .withColumn("_raw", F.when(F.col("is_object"), body))
+        messages.withColumn("_parsed", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+        .withColumn("_raw", raw)
+        .withColumns(
+            {
+                "is_object": is_object,
+                "_keys": F.when(has_gaps, F.json_object_keys("payload")),
+                "_variants": F.when(has_odd_text, variants),
+            }
+        )
     )

@@ -7,9 +7,8 @@ from logtally.functions.clock import log_day
 from logtally.functions.numeric import rounded, sum_or_zero
 from logtally.functions.requests import cost_per_1k, is_client_error, is_error, is_server_error
 from logtally.operators.enrichment import TAIL_LIMIT, score_costs, with_health
-from logtally.operators.latency import SKETCH_ACCURACY
+from logtally.operators.latency import estimate_tail_limits
 from logtally.rules import CRITICAL, HEALTHY, WARNING, Thresholds
-from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
 from logtally.schema import COST, LATENCY, SERVICE
 
@@ -47,11 +46,10 @@ def spend_by_label(enriched: DataFrame) -> DataFrame:
 
 def estimate_labels(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Count each service's labels against a sketched p95, which saves one scan of the latencies."""
-    estimate = F.percentile_approx(LATENCY, thresholds.tail_quantile, SKETCH_ACCURACY)
     scored, limits = together(
         logs.sparkSession,
         lambda: score_costs(logs, thresholds),
-        lambda: Lookup(logs.groupBy(SERVICE).agg(estimate.alias(TAIL_LIMIT)), [SERVICE]),
+        lambda: estimate_tail_limits(logs, thresholds),
     )
     counts = [_labelled(label).alias(f"{label.lower()}_count") for label in (HEALTHY, WARNING, CRITICAL)]
     return (

@@ -7,15 +7,16 @@ from logtally.functions.clock import log_day, week_start
 from logtally.functions.numeric import all_present, rounded
 from logtally.functions.scoring import is_latency_tail
 from logtally.operators.enrichment import TAIL_LIMIT
+from logtally.rules import Thresholds
+from logtally.scale import sketches
 from logtally.scale.joins import Lookup
 from logtally.scale.percentiles import POOL, exact_percentiles, pooled_percentiles
 from logtally.scale.ranking import with_rank
 from logtally.schema import LATENCY, SERVICE
+from logtally.sources.scratch import materialize
 
-# ``percentile_approx`` misses a rank by at most 1 / accuracy of the values: here 0.025%.
-SKETCH_ACCURACY = 4000
-
-# The size of a stored KLL sketch: about 2,400 values, for a rank error near 0.35%.
+# Sketch sizes for a rank error safely below 0.1%, and, for stored summaries, below 1%.
+ESTIMATE_SIZE = 10000
 SUMMARY_SIZE = 800
 
 PROFILE_COLUMNS = (SERVICE, "total_requests", "avg_latency_ms", "p95_latency_ms", "max_latency_ms")
@@ -100,37 +101,43 @@ def find_degradation(
     return days.where(all_present("requests")).withColumn("is_degraded", degraded)
 
 
-def estimate_percentiles(logs: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def estimate_percentiles(logs: DataFrame, size: int = ESTIMATE_SIZE) -> DataFrame:
     """Sketch the median, p95 and p99 of each service and of the whole fleet in a single scan."""
-    names = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    estimates = F.percentile_approx(LATENCY, list(names.values()), accuracy)
+    services = materialize(sketches.sketch_groups(logs, [SERVICE], LATENCY, size))
+    fleet = sketches.merge_sketches(services.withColumn("grain", F.lit("all")), ["grain"])
     return (
-        logs.where(all_present(LATENCY))
-        .rollup(SERVICE)
-        .agg(
-            F.when(F.grouping(SERVICE) == 1, "all").otherwise("service").alias("grain"),
-            F.count("*").alias("requests"),
-            *(estimates[place].alias(name) for place, name in enumerate(names)),
+        services.withColumn("grain", F.lit("service"))
+        .unionByName(fleet, allowMissingColumns=True)
+        .select(
+            "grain",
+            SERVICE,
+            sketches.value_count().alias("requests"),
+            *(sketches.quantile(percent / 100).alias(f"p{percent}_ms") for percent in (50, 95, 99)),
         )
-        .select("grain", SERVICE, "requests", *names)
     )
 
 
+def estimate_tail_limits(
+    logs: DataFrame, thresholds: Thresholds = Thresholds(), size: int = ESTIMATE_SIZE
+) -> Lookup:
+    """A stand-in for ``enrichment.tail_limits`` that takes one scan instead of two."""
+    limit = sketches.quantile(thresholds.tail_quantile).alias(TAIL_LIMIT)
+    services = sketches.sketch_groups(logs, [SERVICE], LATENCY, size)
+    return Lookup(services.select(SERVICE, limit), [SERVICE])
+
+
 def summarize_days(logs: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
     """One small, mergeable latency sketch per service and day."""
-    return (
-        logs.where(all_present("event_time", LATENCY))
-        .groupBy(SERVICE, log_day())
-        .agg(F.count("*").alias("requests"), F.kll_sketch_agg_double(LATENCY, size).alias("sketch"))
-    )
+    timed = logs.where(all_present("event_time")).select(SERVICE, log_day(), LATENCY)
+    return sketches.sketch_groups(timed, [SERVICE, "log_day"], LATENCY, size)
 
 
 def weekly_percentiles(summaries: DataFrame) -> DataFrame:
     """Each service's weekly median and p95, from the result of :func:`summarize_days` alone."""
-    merged = F.kll_merge_agg_double("sketch")
+    week = F.kll_merge_agg_double(sketches.SKETCH)
     return summaries.groupBy(SERVICE, week_start("log_day")).agg(
         F.count("*").cast("int").alias("active_days"),
-        F.sum("requests").alias("requests"),
-        F.kll_sketch_get_quantile_double(merged, F.lit(0.5)).alias("p50_ms"),
-        F.kll_sketch_get_quantile_double(merged, F.lit(0.95)).alias("p95_ms"),
+        sketches.value_count(week).alias("requests"),
+        sketches.quantile(0.5, week).alias("p50_ms"),
+        sketches.quantile(0.95, week).alias("p95_ms"),
     )

@@ -4,27 +4,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from logtally.functions.clock import instant_as_utc
-from logtally.schema import LOG_SCHEMA, RESOURCE_COLUMNS, STAGED_SCHEMA, TIME_KEY
+from logtally.schema import LOG_SCHEMA, RESOURCE_COLUMNS, STAGED_SCHEMA, TIME_KEY, conform
 
 
 def stage(*tables: DataFrame) -> DataFrame:
     """All rows of the given log tables in the six shared columns. Nothing is filtered or repaired."""
-    return reduce(DataFrame.unionByName, (_conform(table, STAGED_SCHEMA) for table in tables))
+    staged = [conform(_with_utc_time(table), STAGED_SCHEMA) for table in tables]
+    return reduce(DataFrame.union, staged)
 
 
 def widen(logs: DataFrame) -> DataFrame:
     """A log table in the eight-column form; CPU and memory are null if it has none."""
     lacking = {name: F.lit(None) for name in RESOURCE_COLUMNS if name not in logs.columns}
-    return _conform(logs.withColumns(lacking), LOG_SCHEMA)
+    return conform(_with_utc_time(logs).withColumns(lacking), LOG_SCHEMA)
 
 
-def _conform(logs: DataFrame, schema: StructType) -> DataFrame:
-    """Pick and cast columns by name. The time may be zoned, and may be called ``timestamp``."""
+def _with_utc_time(logs: DataFrame) -> DataFrame:
+    """Accept a time that is zoned, or that is called ``timestamp``."""
     if "event_time" not in logs.columns:
         logs = logs.withColumnRenamed(TIME_KEY, "event_time")
     if isinstance(logs.schema["event_time"].dataType, TimestampType):
         logs = logs.withColumn("event_time", instant_as_utc(F.col("event_time")))
-    return logs.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return logs

@@ -10,8 +10,6 @@ A cell is a row with the group's keys, its ``_low`` and ``_high`` value, the num
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,8 +71,8 @@ def _narrow_down(
     quantiles: Mapping[str, float],
 ) -> DataFrame:
     parent = [*group, "_total", "_before"]
-    fullest = F.max(F.when(F.col("_low") < F.col("_high"), F.col("_inside")))
-    in_cell = F.col("_value").between(F.col("_low"), F.col("_high"))
+    fullest = F.expr("max(if(_low < _high, _inside, 0))")
+    in_cell = F.expr("_low <= _value AND _value <= _high")
     while True:
         lookup = Lookup(cells, value_keys, fullest=fullest)
         fetched = lookup.join(values, "inner", in_cell)
@@ -109,10 +107,13 @@ def _count_cells(values: DataFrame, parent: Sequence[str], cell: Column) -> Data
 
 
 def _cell_measures(low: str, high: str, inside: str) -> list[Column]:
-    return [F.min(low).alias("_low"), F.max(high).alias("_high"), F.sum(inside).alias("_inside")]
+    measures = (f"min({low}) AS _low", f"max({high}) AS _high", f"sum({inside}) AS _inside")
+    return [F.expr(measure) for measure in measures]
 
 
-def _first_cells(histogram: DataFrame, group: Sequence[str], quantiles: Iterable[float]) -> DataFrame:
+def _first_cells(
+    histogram: DataFrame, group: Sequence[str], quantiles: Iterable[float]
+) -> DataFrame:
     total = F.sum("_inside").over(Window.partitionBy(*group))
     cells = histogram.withColumns({"_total": total, "_before": F.lit(0)})
     return _wanted_cells(cells, group, quantiles)
@@ -120,29 +121,26 @@ def _first_cells(histogram: DataFrame, group: Sequence[str], quantiles: Iterable
 
 def _wanted_cells(cells: DataFrame, group: Sequence[str], quantiles: Iterable[float]) -> DataFrame:
     """Turn the parent cell's ``_before`` into each cell's own; keep those with a wanted rank."""
-    siblings = Window.partitionBy(*group, "_before").orderBy("_low")
-    through = F.sum("_inside").over(siblings.rowsBetween(Window.unboundedPreceding, 0))
-    placed = cells.withColumn("_before", F.col("_before") + through - F.col("_inside"))
-    ranks = [side(_position(quantile)) for quantile in quantiles for side in (F.floor, F.ceil)]
-    return placed.where(reduce(or_, map(_holds, ranks))).drop("_cell")
+    through = F.sum("_inside").over(Window.partitionBy(*group, "_before").orderBy("_low"))
+    placed = cells.withColumn("_before", F.expr("_before - _inside") + through)
+    wanted = [_holds(side, quantile) for quantile in quantiles for side in ("floor", "ceil")]
+    return placed.where(" OR ".join(wanted)).drop("_cell")
 
 
 def _subcell() -> Column:
     """A cell's lowest and highest value always part, so subdividing comes to an end."""
-    share = F.try_divide(F.col("_value") - F.col("_low"), F.col("_high") - F.col("_low"))
-    return F.floor(share * _SUBCELLS)
+    return F.expr(f"floor(try_divide(_value - _low, _high - _low) * {_SUBCELLS})")
 
 
-def _position(quantile: float) -> Column:
-    return (F.col("_total") - 1) * float(quantile)
+def _position(quantile: float) -> str:
+    return f"((_total - 1) * {float(quantile)!r}D)"
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_inside"))
+def _holds(side: str, quantile: float) -> str:
+    """Whether a cell holds the value at a quantile's position, rounded to one side."""
+    return f"({side}({_position(quantile)}) - _before BETWEEN 0 AND _inside - 1)"
 
 
 def _interpolate(quantile: float) -> Column:
-    position = _position(quantile)
-    below = F.max(F.when(_holds(F.floor(position)), F.col("_low")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("_low")))
-    return below + (above - below) * F.max(position - F.floor(position))
+    below, above = (f"max(if({_holds(side, quantile)}, _low, NULL))" for side in ("floor", "ceil"))
+    return F.expr(f"{below} + ({above} - {below}) * max({_position(quantile)} % 1)")

@@ -3,6 +3,7 @@
 All times are ``timestamp_ntz`` values that mean UTC, so no result depends on the session's zone.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BOOLEAN = T.BooleanType()
@@ -19,6 +20,13 @@ def record(*base: T.StructField, **fields: T.DataType) -> T.StructType:
     return T.StructType([*base, *(T.StructField(name, kind) for name, kind in fields.items())])
 
 
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Pick the columns of ``schema`` by name and cast them to its types."""
+    return rows.selectExpr(
+        *(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema)
+    )
+
+
 SERVICE = "service_name"
 COST = "estimated_cost_usd"
 LATENCY = "response_ms"

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtally.functions.clock import log_day, time_literal
-from logtally.schema import LOG_SCHEMA
+from logtally.schema import LOG_SCHEMA, conform
 from logtally.sources.files import Location
 
 # A UTC day, or None for the rows without a time.
@@ -77,7 +77,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows, and whatever schema it had."""
-        self._typed(rows).write.mode("overwrite").parquet(self.path)
+        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
 
     def replace_with_values(self, rows: Iterable[tuple]) -> None:
         """Replace the table with a few rows from memory, such as the report of a job."""
@@ -85,14 +85,11 @@ class Table:
         values = pa.Table.from_pylist(records, to_arrow_schema(self.schema))
         self.replace(self.spark.createDataFrame(values, self.schema).coalesce(1))
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         paths = [folder.uri for folder in folders if folder.exists()]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.schema.names))
+            return conform(nulls, self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 
@@ -203,7 +200,7 @@ class DayTable(Table):
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Gather each day into files of an even size; Spark splits a day that is too large."""
-        return self._typed(rows).select("*", self._day()).hint("rebalance", PARTITION)
+        return conform(rows, self.schema).select("*", self._day()).hint("rebalance", PARTITION)
 
     def _day(self) -> Column:
         return log_day(self.time_column).alias(PARTITION)

@@ -54,6 +54,10 @@ class Ingestion(StreamJob):
                 lambda: self.quarantine.append(judged.where(~valid), batch.change_id),
             )
 
+    def snapshot(self) -> DataFrame:
+        """The metrics per service of the whole stored table, costliest first."""
+        return costliest_first(with_cost_rank(service_metrics(self.logs.read())))
+
     def _store(self, events: DataFrame, change_id: str) -> None:
         if self.deduplicate:
             merge_logs(self.logs, events)
@@ -81,6 +85,5 @@ def ingest_and_report(
     files_per_batch: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """:func:`ingest`, then the metrics per service of the whole stored table, costliest first."""
-    logs = ingest(spark, source, folder, files_per_batch, file_format).logs.read()
-    return costliest_first(with_cost_rank(service_metrics(logs)))
+    """:func:`ingest` all that has arrived, then take the table's :meth:`Ingestion.snapshot`."""
+    return ingest(spark, source, folder, files_per_batch, file_format).snapshot()

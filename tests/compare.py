@@ -1,9 +1,12 @@
 """Comparing tables regardless of row order."""
 
+import math
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from logtally.sources.datasets import SCHEMAS, table_path
@@ -41,7 +44,30 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def _in_order(table: pa.Table, doubles: list[str]) -> pa.Table:
-    keys = table.to_pandas(types_mapper=pd.ArrowDtype)
-    keys[doubles] = keys[doubles].astype("float32[pyarrow]")
-    exact = [name for name in table.column_names if name not in doubles]
-    return table.take(keys.sort_values([*exact, *doubles]).index.to_numpy())
+    """Sort by the exact columns first, then by the doubles without their noisy last bits."""
+    keys = {name: table[name] for name in table.column_names if name not in doubles}
+    keys |= {name: table[name].cast(pa.float32()) for name in doubles}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def assert_within_ranks(estimate: float, values, quantile: float, error: float) -> None:
+    """An estimate lies between the true values at the ranks ``error`` below and above."""
+    ordered = np.sort(values)
+    last = len(ordered) - 1
+    low, high = math.floor((quantile - error) * last), math.ceil((quantile + error) * last)
+    assert ordered[low] <= estimate <= ordered[high]
+
+
+def per_service(rows: pd.DataFrame) -> dict[str | None, pd.DataFrame]:
+    """Group a pandas frame by service, with the rows that have no name under ``None``."""
+    groups = rows.groupby("service_name", dropna=False)
+    return {None if pd.isna(name) else name: group for name, group in groups}
+
+
+def linked_groups(nodes, links) -> dict:
+    """Each node's set of all nodes that chains of links connect it to."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        groups.update(dict.fromkeys(merged, merged))
+    return groups
