@@ -23,10 +23,11 @@ from logtally.queries.catalog import all_reports
 from logtally.schema import LOG_SCHEMA
 from logtally.session import build_session
 from logtally.sources.datasets import read_logs
+from logtally.sources.days import days_of
 from logtally.sources.json_lines import write_json_events
 from logtally.sources.sql_files import bundled_sql
 from logtally.sources.streams import message_stream, parquet_stream
-from logtally.sources.tables import days_of, log_table
+from logtally.sources.tables import log_table
 from logtally.streaming.errors import ErrorAlerts, ErrorBursts
 from logtally.streaming.ingest import Ingestion
 from logtally.streaming.metrics import DailyLatency, HourlySeries, LiveMetrics
@@ -139,8 +140,8 @@ def _marts(spark: SparkSession, args: Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge new or late log rows into the marts, once per LOAD_ID."""
-    refresh_marts(marts.Marts(spark, args.folder), _logs(spark, args), args.load_id)
+    """Bring the marts up to date with the rows at LOAD, which LOGS must already hold."""
+    refresh_marts(marts.Marts(spark, args.folder), _logs(spark, args), read_logs(spark, args.load))
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
@@ -234,7 +235,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--views", default=bundled_sql("views"), help="a folder of view files")
     build = command(_marts, "logs", "folder")
     build.add_argument("--quarantine", action="store_true", help="set dirty rows aside")
-    command(_refresh, "logs", "folder", "load_id")
+    command(_refresh, "logs", "folder", "load")
     command(_dashboards, "logs", "folder")
     export = command(_export, "logs", "export_dir")
     export.add_argument("--layout", choices=("parquet", "days", "json"), default="parquet")

@@ -20,8 +20,8 @@ from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
 from logtally.scale.windows import over_trailing_rows
 from logtally.schema import LONG, REQUEST_ORDER, SERVICE, STAGED_COLUMNS, TEXT, TIME, record
+from logtally.sources.days import Day, as_days, distinct_days
 from logtally.sources.scratch import materialize
-from logtally.sources.tables import Day, as_days, distinct_days
 
 HOURLY_COUNT_SCHEMA = record(service_name=TEXT, hour_start=TIME, requests=LONG)
 
@@ -65,16 +65,18 @@ class Disturbance:
 
 
 def find_disturbance(
-    hourly_counts: DataFrame, added: DataFrame, thresholds: Thresholds = Thresholds()
+    hourly_counts: DataFrame, touched_hours: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> Disturbance:
-    """Work out what the ``added`` requests disturb, from hourly counts that already include them.
+    """Work out what new requests in ``touched_hours`` disturb.
 
-    The counts may list an hour in several parts.
+    Both tables are like :func:`count_hourly`. The counts include the new requests, and may list an
+    hour in several parts.
     """
     reach = thresholds.frame_rows - 1
-    touched = added.select(SERVICE, hour_start(), F.lit(True).alias("touched"))
+    touched = touched_hours.select(SERVICE, "hour_start", F.lit(True).alias("touched"))
     hours = (
-        hourly_counts.unionByName(touched, allowMissingColumns=True)
+        hourly_counts.select(*HOURLY_COUNT_SCHEMA.names)
+        .unionByName(touched, allowMissingColumns=True)
         .groupBy(SERVICE, "hour_start")
         .agg(F.sum("requests").alias("requests"), F.max("touched").alias("touched"))
     )

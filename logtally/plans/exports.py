@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from logtally.operators.staging import widen
-from logtally.sources.tables import Day, log_table, on_days
+from logtally.sources.days import Day, on_days
+from logtally.sources.tables import log_table
 
 
 def export_logs(logs: DataFrame, folder: str) -> None:

@@ -8,7 +8,8 @@ from logtally.operators.staging import widen
 from logtally.scale.joins import Lookup
 from logtally.schema import COST, LOG_COLUMNS
 from logtally.sources.datasets import read_logs
-from logtally.sources.tables import Day, DayTable, as_days, distinct_days, log_table
+from logtally.sources.days import Day, as_days, distinct_days
+from logtally.sources.tables import DayTable, log_table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 

@@ -1,81 +1,89 @@
 """Bringing stored marts up to date with a load, with the same result as a full rebuild.
 
-Only the hours whose frames the load disturbs are sorted and scored again. A service's p95 covers
-its whole history, though, so where it moves, older rows are relabelled too. Days on which nothing
-changes keep their files.
+Only the hours whose frames the load disturbs are shuffled, sorted and scored again. A service's p95
+covers its whole history, though, so where it moves, older rows are relabelled in place. Days on
+which nothing changes keep their files.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.clock import hour_start
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import TAIL_LIMIT, as_enriched, health_columns, tail_limits
+from logtally.operators.enrichment import as_enriched, health_columns, tail_limits, with_health
 from logtally.operators.health import summarize_services
-from logtally.operators.restatement import Disturbance, count_hourly, find_disturbance
+from logtally.operators.restatement import count_hourly, find_disturbance
 from logtally.operators.staging import stage
 from logtally.plans.marts import Marts
 from logtally.rules import Thresholds
-from logtally.scale.joins import Lookup
+from logtally.scale.joins import Lookup, join_on
 from logtally.scale.parallel import together
 from logtally.schema import SERVICE
-from logtally.sources.tables import DayTable, days_of
+from logtally.sources.days import as_days, distinct_days, on_days
+from logtally.sources.scratch import materialize_measured
 
 
 def refresh_marts(
-    marts: Marts, load: DataFrame, load_id: str, thresholds: Thresholds = Thresholds()
+    marts: Marts, logs: DataFrame, load: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> None:
-    """Merge new or late log rows into the three marts, once per ``load_id``.
+    """Merge a ``load`` of new or late rows into the marts. ``logs`` is all rows, the load included.
 
-    If a refresh stops midway, run it again before the next load. The enriched table takes the rows
-    only once, and the other two marts are derived from it.
+    The logs stay the only source of truth, so applying a load again changes nothing. If a refresh
+    stops midway, run it again: it also restores any hour or summary row that the stop lost.
     """
-    enriched, load = marts.enriched, stage(load)
-    enriched.recover()
-    merged_before = enriched.has_taken(load_id)
-    logs = stage(enriched.read()) if merged_before else stage(enriched.read(), load)
-    touched = Lookup(load.select(SERVICE).distinct(), [SERVICE])
+    logs, enriched = stage(logs), marts.enriched
+    limits = tail_limits(logs, thresholds)
+    hours, measured = materialize_measured(
+        _compare_hours(enriched.read(), logs, stage(load), limits),
+        relabelled=distinct_days("hour_start", F.col("outdated")),
+    )
+    touched = hours.where("touched")
+    disturbance = find_disturbance(hours, touched, thresholds)
+    rescored_days = disturbance.stale_days
+    days = rescored_days | as_days(measured["relabelled"])
 
-    if merged_before:
-        disturbance = find_disturbance(count_hourly(logs), load, thresholds)
-    else:
-        disturbance, limits = together(
-            marts.spark,
-            lambda: find_disturbance(count_hourly(logs), load, thresholds),
-            lambda: tail_limits(touched.join(logs, "semi"), thresholds),
-        )
-        _merge_load(enriched, load, load_id, disturbance, limits)
+    kept = with_health(disturbance.undisturbed(enriched.read(days)), limits)
+    rescored = disturbance.rescore(logs.where(on_days("event_time", disturbance.needed_days)))
+    enriched.overwrite_days(as_enriched(rescored, limits), days, kept=kept)
 
-    days = disturbance.stale_days
+    anomalies = list_anomalies(enriched.read(rescored_days), thresholds)
     together(
         marts.spark,
-        lambda: _upsert_summary(marts, touched),
-        lambda: marts.anomalies.overwrite_days(list_anomalies(enriched.read(days), thresholds), days),
+        lambda: _upsert_summary(marts, touched.select(SERVICE).distinct()),
+        lambda: marts.anomalies.overwrite_days(anomalies, rescored_days),
     )
 
 
-def _merge_load(
-    enriched: DayTable, load: DataFrame, load_id: str, disturbance: Disturbance, limits: Lookup
-) -> None:
-    labels = health_columns()
-    # A service without a new limit got no latencies, so its labels stand.
-    outdated = F.col(TAIL_LIMIT).isNotNull() & (F.struct(*labels) != F.struct(*labels.values()))
-    current = {name: F.when(outdated, new).otherwise(F.col(name)) for name, new in labels.items()}
+def _compare_hours(stored: DataFrame, logs: DataFrame, load: DataFrame, limits: Lookup) -> DataFrame:
+    """The logs' ``requests`` per service and hour, and how the stored mart falls short there.
 
-    relabelled_days, scored = together(
-        enriched.spark,
-        lambda: days_of(limits.join(enriched.read()).where(outdated), "event_time"),
-        lambda: disturbance.rescore(stage(enriched.read(disturbance.needed_days), load)),
+    An hour is ``touched`` if the load has rows in it or the mart lacks some, and ``outdated`` if a
+    stored label no longer fits the service's p95.
+    """
+    labels = health_columns()
+    outdated = F.struct(*labels) != F.struct(*labels.values())
+    in_mart = (
+        limits.join(stored)
+        .groupBy(SERVICE, hour_start())
+        .agg(F.count("*").alias("stored"), F.max(outdated).alias("outdated"))
+    )
+    in_load = count_hourly(load).withColumnRenamed("requests", "loaded")
+    incomplete = ~F.sum("stored").eqNullSafe(F.sum("requests"))
+    return (
+        count_hourly(logs)
+        .unionByName(in_mart, allowMissingColumns=True)
+        .unionByName(in_load, allowMissingColumns=True)
+        .groupBy(SERVICE, "hour_start")
+        .agg(
+            F.sum("requests").alias("requests"),
+            (incomplete | (F.count("loaded") > 0)).alias("touched"),
+            F.max("outdated").alias("outdated"),
+        )
     )
-
-    def restate(stored: DataFrame) -> DataFrame:
-        kept = limits.join(disturbance.undisturbed(stored)).withColumns(current).drop(TAIL_LIMIT)
-        return kept.unionByName(as_enriched(scored, limits))
-
-    enriched.rewrite_days(disturbance.stale_days | relabelled_days, restate, load_id)
 
 
-def _upsert_summary(marts: Marts, touched: Lookup) -> None:
-    """Keep the rows of untouched services and compute all others, even those lost in a stop."""
-    kept = Lookup(touched.join(marts.summary.read(), "anti"), [SERVICE])
+def _upsert_summary(marts: Marts, touched_services: DataFrame) -> None:
+    """Keep the stored rows of the other services, and compute the rest from the enriched mart."""
+    kept = Lookup(join_on(marts.summary.read(), touched_services, [SERVICE], "anti"), [SERVICE])
     renewed = summarize_services(kept.join(marts.enriched.read(), "anti"))
     marts.summary.replace(kept.table.unionByName(renewed))

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.operators.anomalies import list_anomalies
 from logtally.operators.enrichment import enrich
 from logtally.operators.health import summarize_services
-from logtally.operators.quality import Check, admission_checks, breaks_any, mart_checks, rejected_rows
+from logtally.operators.quality import (
+    Check,
+    admission_checks,
+    breaks_any,
+    mart_checks,
+    rejected_rows,
+)
 from logtally.operators.staging import stage, widen
 from logtally.plans.checks import VIOLATION_SCHEMA, run_checks
 from logtally.plans.views import STAGED_VIEW

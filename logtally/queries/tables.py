@@ -16,10 +16,11 @@ from logtally.queries.health import SERVICE_HEALTH_SUMMARY_SQL
 from logtally.scale.joins import join_on
 from logtally.schema import BOOLEAN, COST, LOG_SCHEMA, SERVICE, STAGED_SCHEMA, record
 from logtally.sources.datasets import legacy_logs, log_batches, raw_logs, read_logs, table_path
+from logtally.sources.days import days_of
 from logtally.sources.scratch import materialize, scratch_folder
 from logtally.sources.sql_files import bundled_sql
 from logtally.sources.streams import deliveries
-from logtally.sources.tables import DayTable, Table, days_of, log_table
+from logtally.sources.tables import DayTable, Table, log_table
 
 _RAW_LOGS_SQL = f"SELECT {sql.LOG_LIST} FROM raw_logs"
 _WIDE_LEGACY_SQL = f"""

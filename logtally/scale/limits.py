@@ -19,11 +19,20 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "65536"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle before Spark merges small partitions."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """One task's fair share of a shuffle of ``total_rows``. A larger group must be split."""
+    return max(group_rows(spark), total_rows // shuffle_partitions(spark))
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """The most rows of one group that should meet in one task of a shuffle of ``total_rows``.
+    """The size of the pieces that groups are split into.
 
-    It grows with the data, so the number of groups above it is bounded by the shuffle's width.
+    It grows with the data, so the number of pieces is bounded by the shuffle's width.
     """
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(group_rows(spark), total_rows // (partitions * _SLICES_PER_PARTITION))
+    return task_rows(spark, total_rows // _SLICES_PER_PARTITION)

@@ -18,11 +18,9 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has far fewer splits; a large scan is left as it is."""
+    """Deal a scan out to all cores if it has fewer splits; a large scan is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 @contextmanager

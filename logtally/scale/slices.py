@@ -56,10 +56,10 @@ def cut_large_groups(
     The sizes of the sample and of the cuts follow the shuffle's width, not the row count.
     """
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    limit = limits.slice_rows(rows.sparkSession, total or 0)
-    if not total or largest <= limit:
+    if not total or largest <= limits.task_rows(rows.sparkSession, total):
         return None
 
+    limit = limits.slice_rows(rows.sparkSession, total)
     wanted = max(_MIN_SAMPLES_PER_SLICE, reach * _SAMPLES_PER_ROW_OF_REACH)
     step = max(min(wanted, limit), reach)
     sample = rows.sample(min(1.0, step / limit), seed=0).groupBy(*keys, *order).count()

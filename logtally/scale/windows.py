@@ -96,7 +96,7 @@ def _further_copies(
     block = limits.group_rows(counted.sparkSession)
     starts = F.sequence(F.lit(frame_rows), F.col("_copies") - 1, F.lit(block))
     # An explicit width keeps Spark from merging these few rows, each of which stands for many.
-    width = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = limits.shuffle_partitions(counted.sparkSession)
     blocks = results.withColumn("_start", F.explode(starts)).repartition(width, "_start", *order)
     copies = _repeat(blocks, F.least(F.col("_copies") - F.col("_start"), F.lit(block)))
     return copies.drop("_copies", "_number", "_start")

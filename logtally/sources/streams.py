@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from logtally.functions.clock import instant_as_utc, time_literal
+from logtally.scale.parallel import spread
 from logtally.schema import MESSAGE_SCHEMA
 from logtally.sources.files import Location
 from logtally.sources.scratch import scratch_folder
@@ -81,7 +82,7 @@ def replay(
     inbox = scratch_folder(rows.sparkSession, "inbox")
     stream = parquet_stream(rows.sparkSession, inbox, rows.schema)
     for delivery in deliveries(rows, arrival, count):
-        delivery.write.mode("append").parquet(inbox)
+        spread(delivery).write.mode("append").parquet(inbox)
         drain(stream)
 
 

@@ -7,58 +7,24 @@ import json
 import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logtally.functions.clock import log_day, time_literal
+from logtally.functions.clock import log_day
 from logtally.schema import LOG_SCHEMA, conform
+from logtally.sources.days import Day, as_days, distinct_days
 from logtally.sources.files import Location
 
-# A UTC day, or None for the rows without a time.
-Day = date | None
-
 PARTITION = "utc_day"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _PLAN = "_plan.json"
 
 
-def distinct_days(time: Column | str, where: Column | None = None) -> Column:
-    """An aggregate of the days that a time column touches; read it with :func:`as_days`."""
-    label = F.coalesce(log_day(time).cast("string"), F.lit(_NO_DAY))
-    return F.collect_set(label if where is None else F.when(where, label))
-
-
-def as_days(labels: Iterable[str]) -> set[Day]:
-    """The days that partition labels name."""
-    return {None if label == _NO_DAY else date.fromisoformat(label) for label in labels}
-
-
-def days_of(rows: DataFrame, time: Column | str) -> set[Day]:
-    """The days that a table's time column touches."""
-    return as_days(rows.agg(distinct_days(time)).first()[0])
-
-
-def on_days(time: str, days: Collection[Day]) -> Column:
-    """Whether a time lies on one of ``days``, with outer bounds that a Parquet scan can use."""
-    dated = sorted(day for day in days if day is not None)
-    undated = F.col(time).isNull() & F.lit(None in days)
-    if not dated:
-        return undated
-    start = time_literal(datetime.combine(dated[0], datetime.min.time()))
-    end = time_literal(datetime.combine(dated[-1], datetime.max.time()))
-    return undated | (F.col(time).between(start, end) & log_day(time).isin(dated))
-
-
-def _label(day: Day) -> str:
-    return _NO_DAY if day is None else day.isoformat()
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a fixed schema."""
@@ -142,13 +108,18 @@ class DayTable(Table):
                 file.move_to(target / file.name)
         return days
 
-    def overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
+    def overwrite_days(
+        self, rows: DataFrame, days: Collection[Day], kept: DataFrame | None = None
+    ) -> None:
         """Make ``rows`` the contents of their own days and of ``days``; leave the rest untouched.
 
-        The rows must come from elsewhere. If computing them fails, the table stays as it was.
+        ``kept`` are further rows that were read from these days, and so need no shuffle. If
+        computing the rows fails, the table stays as it was. A stop while the files are swapped can
+        lose a day, so this is for tables that can be derived again; see :meth:`rewrite_days`.
         """
         self.recover()
-        self._publish(self._by_day(rows), days)
+        rows = self._by_day(rows)
+        self._publish(rows if kept is None else rows.union(self._with_day(kept)), days)
 
     def rewrite_days(
         self,
@@ -182,8 +153,7 @@ class DayTable(Table):
                 continue
             plan = json.loads((staged / _PLAN).read_text())
             if not self.has_taken(plan["id"]):
-                rows = self._scan([staged]).select("*", self._day())
-                self._publish(rows, as_days(plan["days"]))
+                self._publish(self._with_day(self._scan([staged])), _from_labels(plan["days"]))
                 self._receipt(plan["id"]).write_text("")
 
     def has_taken(self, change_id: str) -> bool:
@@ -200,10 +170,10 @@ class DayTable(Table):
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """Gather each day into files of an even size; Spark splits a day that is too large."""
-        return conform(rows, self.schema).select("*", self._day()).hint("rebalance", PARTITION)
+        return self._with_day(rows).hint("rebalance", PARTITION)
 
-    def _day(self) -> Column:
-        return log_day(self.time_column).alias(PARTITION)
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(PARTITION, log_day(self.time_column))
 
     @staticmethod
     def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -229,4 +199,12 @@ def log_table(spark: SparkSession, path: str) -> DayTable:
 
 def _days_in(folder: Location) -> set[Day]:
     parts = (entry.name.partition("=") for entry in folder.children())
-    return as_days(label for name, _, label in parts if name == PARTITION)
+    return _from_labels(label for name, _, label in parts if name == PARTITION)
+
+
+def _label(day: Day) -> str:
+    return _NO_DAY if day is None else day.isoformat()
+
+
+def _from_labels(labels: Iterable[str]) -> set[Day]:
+    return {None if label == _NO_DAY else date.fromisoformat(label) for label in labels}

@@ -14,7 +14,8 @@ from logtally.operators.incidents import error_counts, error_fragments, merge_bu
 from logtally.rules import FailureRule
 from logtally.scale.parallel import cached, spread
 from logtally.schema import COST, DOUBLE, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.tables import DayTable, as_days, days_of, distinct_days
+from logtally.sources.days import as_days, days_of, distinct_days
+from logtally.sources.tables import DayTable
 from logtally.streaming.runner import Batch, StreamJob
 
 _WINDOW_KEYS = (SERVICE, "window_start", "window_end")

@@ -13,7 +13,8 @@ from logtally.operators.spend import service_metrics, with_cost_rank
 from logtally.scale.joins import join_on
 from logtally.scale.parallel import cached
 from logtally.schema import COST, DATE, DOUBLE, LATENCY, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.tables import DayTable, Table, days_of
+from logtally.sources.days import days_of
+from logtally.sources.tables import DayTable, Table
 from logtally.streaming.runner import Batch, StreamJob
 
 _METRICS_SCHEMA = record(

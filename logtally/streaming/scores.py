@@ -83,8 +83,9 @@ class CostAnomalies(StreamJob):
         with cached(stage(valid_events(spread(batch.rows)))) as added:
 
             def disturbed_hours() -> Disturbance:
-                self.hourly_counts.append(count_hourly(added), batch.change_id)
-                return find_disturbance(self.hourly_counts.read(), added, self.thresholds)
+                touched = count_hourly(added)
+                self.hourly_counts.append(touched, batch.change_id)
+                return find_disturbance(self.hourly_counts.read(), touched, self.thresholds)
 
             disturbance, _ = together(
                 self.spark, disturbed_hours, lambda: self.events.append(added, batch.change_id)

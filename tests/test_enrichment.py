@@ -162,7 +162,7 @@ def test_a_late_row_disturbs_only_the_hours_within_reach(spark):
     history = [request(n * HOUR / 20, service) for service in ("shop", "other") for n in range(400)]
     late = [request(10.5 * HOUR)]
     logs = table(spark, history + late)
-    disturbance = find_disturbance(count_hourly(logs), table(spark, late))
+    disturbance = find_disturbance(count_hourly(logs), count_hourly(table(spark, late)))
     hours = {(row.service_name, row.hour_start.hour): row.stale for row in disturbance.hours.table.collect()}
     assert sorted(hours) == [("shop", hour) for hour in range(7, 14)]
     assert sorted(hour for (_, hour), stale in hours.items() if stale) == [10, 11, 12, 13]

@@ -14,7 +14,7 @@ from logtally.plans.marts import Marts, build_marts, build_marts_with_quarantine
 from logtally.schema import STAGED_SCHEMA
 from logtally.sources.scratch import materialize
 from logtally.sources.tables import DayTable
-from tests.builders import DAY, HOUR, column, dirty_requests, request, table
+from tests.builders import DAY, HOUR, at, column, dirty_requests, request, table
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
 
@@ -73,13 +73,22 @@ def test_refreshing_equals_rebuilding_even_after_a_stop(spark, marts):
     history = dirty_requests(500, seed=8) + [request(n * HOUR, "untouched") for n in range(70)]
     load = [*dirty_requests(30, seed=9, span=4 * DAY, nulls=0.1), request(-DAY, "newcomer")]
     store_marts(table(spark, history), marts)
-    with crash_at(DayTable, "overwrite_days"):
-        refresh_marts(marts, table(spark, load), "load")
-    marts.summary.replace(marts.summary.read().limit(0))
-    refresh_marts(marts, table(spark, load), "load")
+    logs = table(spark, history + load)
+    with crash_at(DayTable, "overwrite_days", after=True):
+        refresh_marts(marts, logs, table(spark, load))
+    refresh_marts(marts, logs, table(spark, load))
     assert_equal_to_rebuild(marts, history + load)
 
 
+def test_a_refresh_restores_a_lost_day_and_a_lost_summary(spark, marts):
+    history = [*dirty_requests(500, seed=8), request(0, "untouched")]
+    store_marts(table(spark, history), marts)
+    marts.enriched.overwrite_days(marts.enriched.read().limit(0), {at(DAY).date()})
+    marts.summary.replace(marts.summary.read().limit(0))
+    refresh_marts(marts, table(spark, history), table(spark, []))
+    assert_equal_to_rebuild(marts, history)
+
+
 def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, marts):
     history = [request(day * DAY + n) for day in (0, 1, 3, 5) for n in range(60)]
     history.append(request(2 * DAY, cost=0.01))
@@ -88,7 +97,7 @@ def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, marts):
     assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.01]
     files = set(Path(marts.enriched.path).glob("*=*/*.parquet"))
 
-    refresh_marts(marts, table(spark, late), "late")
+    refresh_marts(marts, table(spark, history + late), table(spark, late))
     assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.5]
     assert sorted(file.parent.name[-2:] for file in files if file.exists()) == ["02", "07"]
     assert_equal_to_rebuild(marts, history + late)

@@ -9,7 +9,17 @@ from logtally.plans.views import CORE_VIEW, run_saved_query
 from logtally.schema import ENRICHED_SCHEMA, MESSAGE_SCHEMA, STAGED_SCHEMA, TIME, record
 from logtally.sources.sql_files import register_view_folder
 from logtally.sources.tables import log_table
-from tests.builders import DAY, at, column, dirty_requests, drop_file, event, messages, request, table
+from tests.builders import (
+    DAY,
+    at,
+    column,
+    dirty_requests,
+    drop_file,
+    event,
+    messages,
+    request,
+    table,
+)
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
 
