@@ -55,3 +55,8 @@ def utc_time(text: str) -> Column:
             END
         END"""
     )
+
+
+def calendar_time(time: str) -> Column:
+    """The time, unless its zone has carried it beyond the years 1 to 9999."""
+    return F.expr(f"CASE WHEN year({time}) BETWEEN 1 AND 9999 THEN {time} END")

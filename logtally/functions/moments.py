@@ -1,0 +1,50 @@
+"""The mean and deviation of long trailing frames, put together from shorter ones.
+
+Spark goes through a sliding frame anew for every row, so a frame's cost grows with its length. But
+a frame of 200 rows is four blocks of 50, and the three earlier ones can simply be looked up.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+
+def block_moments(value: str, in_order: WindowSpec, rows: int, blocks: int) -> list[Column]:
+    """The moments of the last ``blocks`` stretches of ``rows`` rows each, the newest first."""
+    frame = in_order.rowsBetween(1 - rows, 0)
+    count, variance = F.count(value).over(frame), F.var_pop(value).over(frame)
+    moments = F.struct(
+        count.alias("count"),
+        F.sum(value).over(frame).alias("sum"),
+        F.max(value).over(frame).alias("max"),
+        variance.alias("variance"),
+    )
+    return [F.lag(moments, rows * back).over(in_order) for back in range(blocks)]
+
+
+def pooled_mean(blocks: Sequence[str]) -> Column:
+    """The mean over the named columns of :func:`block_moments`; exact if all values are equal."""
+    pivot = f"coalesce({', '.join(f'{block}.max' for block in blocks)})"
+    offset = _weighted_sum(blocks, [f"{_mean(block)} - {pivot}" for block in blocks])
+    return F.expr(f"{pivot} + try_divide({offset}, {_count(blocks)})")
+
+
+def pooled_deviation(blocks: Sequence[str], mean: str) -> Column:
+    """The sample standard deviation over these blocks, given their :func:`pooled_mean`."""
+    spreads = [f"{block}.variance + pow({_mean(block)} - {mean}, 2)" for block in blocks]
+    count = _count(blocks)
+    return F.expr(f"if({count} > 1, sqrt({_weighted_sum(blocks, spreads)} / ({count} - 1)), NULL)")
+
+
+def _mean(block: str) -> str:
+    return f"if({block}.variance = 0, {block}.max, try_divide({block}.sum, {block}.count))"
+
+
+def _count(blocks: Sequence[str]) -> str:
+    return _weighted_sum(blocks, ["1"] * len(blocks))
+
+
+def _weighted_sum(blocks: Sequence[str], terms: Sequence[str]) -> str:
+    pairs = zip(blocks, terms, strict=True)
+    return f"({' + '.join(f'coalesce({block}.count * ({term}), 0)' for block, term in pairs)})"

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # From here on a double has no fraction left to round.
 _WHOLE_DOUBLES = float(2**52)
 
+# Sums and means of equal values can differ by about this share.
+_NOISE = 1e-13
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""
@@ -56,8 +59,11 @@ def total(terms: Iterable[Column]) -> Column:
 
 
 def varies(value: Column | str) -> Column:
-    """Whether a group has two different values. A merged variance is not exactly 0 without."""
-    return F.min(value) < F.max(value)
+    """Whether a group's values differ by more than rounding noise.
+
+    A variance cannot tell: merged from several tasks, it is not exactly 0 for equal values.
+    """
+    return F.max(value) - F.min(value) > F.abs(F.max(value)) * _NOISE
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

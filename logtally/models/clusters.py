@@ -23,6 +23,9 @@ _OUTERMOST_CELL = 16
 
 _RANDOM_STARTS = 3
 
+# Points closer than this many deviations cannot be told apart by their distances.
+_SAME_POINT = 1e-9
+
 
 def cluster_requests(logs: DataFrame, clusters: int = 4, tolerance: float = 0.02) -> DataFrame:
     """One row per profile, by rising latency: its centre, requests, server errors and spend.
@@ -40,7 +43,7 @@ def cluster_requests(logs: DataFrame, clusters: int = 4, tolerance: float = 0.02
             break
         means = np.array([cluster.mean for cluster in found])
         extents = np.array([cluster.extent for cluster in found])
-        if len(found) < clusters and extents.any():
+        if len(found) < clusters and extents.max() > _SAME_POINT:
             centres = _split_widest(means, extents)
         elif len(found) < len(centres) or np.linalg.norm(means - centres, axis=1).max() > tolerance:
             centres = means

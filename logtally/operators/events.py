@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.json_values import (
+    calendar_time,
     finite_number,
     json_string,
     may_be_unquoted,
@@ -59,8 +60,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         **{key: json_string(f"_raw.{key}", f"_variants.{key}") for key in _TEXT_KEYS},
         **{key: finite_number(f"_raw.{key}") for key in _NUMBER_KEYS},
     }
-    decoded = _with_raw_fields(messages).withColumns(typed)
-    decoded = decoded.withColumn("http_status", whole_number("http_status"))
+    in_range = {"event_time": calendar_time("event_time"), "http_status": whole_number("http_status")}
+    decoded = _with_raw_fields(messages).withColumns(typed).withColumns(in_range)
     fields = F.struct("is_object", *LOG_COLUMNS, F.struct(*map(_fault, _EVENT_KEYS)).alias("faults"))
     # Filters are not pushed through a generator. Without it, each field that a later filter
     # mentions would parse the payload once more.

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_start
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import as_enriched, health_columns, tail_limits, with_health
+from logtally.operators.enrichment import (
+    TAIL_LIMIT,
+    as_enriched,
+    health_columns,
+    tail_limits,
+    with_health,
+)
 from logtally.operators.health import summarize_services
 from logtally.operators.restatement import count_hourly, find_disturbance
 from logtally.operators.staging import stage
@@ -44,7 +50,7 @@ def refresh_marts(
 
     kept = with_health(disturbance.undisturbed(enriched.read(days)), limits)
     rescored = disturbance.rescore(logs.where(on_days("event_time", disturbance.needed_days)))
-    enriched.overwrite_days(as_enriched(rescored, limits), days, kept=kept)
+    enriched.overwrite_days(kept.drop(TAIL_LIMIT).unionByName(as_enriched(rescored, limits)), days)
 
     anomalies = list_anomalies(enriched.read(rescored_days), thresholds)
     together(

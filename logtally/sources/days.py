@@ -18,9 +18,15 @@ _EPOCH = date(1970, 1, 1)
 _NO_DAY_NUMBER = -(2**31)
 
 
+def filing_day(time: Column | str) -> Column:
+    """The day that a row is filed under. A time beyond the years 1 to 9999 goes to the nearest."""
+    day, first, last = log_day(time), F.expr(f"DATE '{date.min}'"), F.expr(f"DATE '{date.max}'")
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
+
+
 def distinct_days(time: Column | str, where: Column | None = None) -> Column:
     """An aggregate of the days that a time column touches; read it with :func:`as_days`."""
-    number = F.coalesce(F.unix_date(log_day(time)), F.lit(_NO_DAY_NUMBER))
+    number = F.coalesce(F.unix_date(filing_day(time)), F.lit(_NO_DAY_NUMBER))
     return F.collect_set(number if where is None else F.when(where, number))
 
 
@@ -31,7 +37,7 @@ def as_days(numbers: Iterable[int]) -> set[Day]:
 
 def days_of(rows: DataFrame, time: Column | str) -> set[Day]:
     """The days that a table's time column touches."""
-    return {day for (day,) in rows.select(log_day(time)).distinct().collect()}
+    return {day for (day,) in rows.select(filing_day(time)).distinct().collect()}
 
 
 def on_days(time: str, days: Collection[Day]) -> Column:
@@ -42,4 +48,5 @@ def on_days(time: str, days: Collection[Day]) -> Column:
         return undated
     start = time_literal(datetime.combine(dated[0], datetime.min.time()))
     end = time_literal(datetime.combine(dated[-1], datetime.max.time()))
-    return undated | (F.col(time).between(start, end) & log_day(time).isin(dated))
+    listed = F.unix_date(log_day(time)).isin([(day - _EPOCH).days for day in dated])
+    return undated | (F.col(time).between(start, end) & listed)

@@ -1,7 +1,6 @@
 """A user's own SQL: view definitions and stored queries, one Spark SQL statement per file."""
 
 from importlib.resources import files
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,7 @@ from logtally.sources.files import Location
 
 def bundled_sql(relative_path: str) -> str:
     """The location of a file or folder under this package's ``sql`` folder."""
-    return Path(str(files("logtally") / "sql" / relative_path)).as_uri()
+    return f"file:{files('logtally') / 'sql' / relative_path}"
 
 
 def register_view_file(spark: SparkSession, path: str) -> bool:

@@ -14,14 +14,17 @@ from logtally.schema import MESSAGE_SCHEMA
 from logtally.sources.files import Location
 from logtally.sources.scratch import scratch_folder
 
-DEFAULT_DELIVERIES = 3
+# Unless told otherwise, a batch takes in about this much input for each core of the cluster.
+_BATCH_BYTES_PER_CORE = 1024**3
+_BATCH_SPLITS_PER_CORE = 8
+_MIN_BATCHES = 3
 
 
 def parquet_stream(
     spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder in which such files keep arriving."""
-    return _reader(spark, files_per_batch).schema(schema).parquet(_watched(spark, source))
+    """Stream a Parquet file, or a folder in which such files keep arriving, in bounded batches."""
+    return _bounded_reader(spark, files_per_batch).schema(schema).parquet(_watched(spark, source))
 
 
 def message_stream(
@@ -36,7 +39,7 @@ def message_stream(
         return parquet_stream(spark, source, MESSAGE_SCHEMA, files_per_batch)
     if file_format != "text":
         raise ValueError(f"messages come as 'parquet' or 'text', not {file_format!r}")
-    lines = _reader(spark, files_per_batch).text(_watched(spark, source))
+    lines = _bounded_reader(spark, files_per_batch).text(_watched(spark, source))
     return lines.select(
         F.lit(None).cast("long").alias("message_id"),
         instant_as_utc(F.col("_metadata.file_modification_time")).alias("received_at"),
@@ -44,53 +47,58 @@ def message_stream(
     )
 
 
-def batched_stream(rows: DataFrame, *order: str, batches: int = DEFAULT_DELIVERIES) -> DataFrame:
-    """Stream a stored backlog in about ``batches`` bounded batches, however its files are cut.
+def batched_stream(rows: DataFrame, *order: str) -> DataFrame:
+    """Stream a stored backlog in several bounded batches, even if it is a single file.
 
     Each file covers a range of the ``order`` columns. The files come in no particular order.
     """
-    spark = rows.sparkSession
+    spark, batches = rows.sparkSession, _batch_count(rows)
     spool = scratch_folder(spark, "spool")
-    files = batches * max(1, rows.rdd.getNumPartitions() // batches)
+    files = max(batches, rows.rdd.getNumPartitions())
     rows.repartitionByRange(files, *order).write.mode("append").parquet(spool)
     written = sum(file.name.endswith(".parquet") for file in Location(spark, spool).children())
     return parquet_stream(spark, spool, rows.schema, files_per_batch=max(1, written // batches))
 
 
-def deliveries(rows: DataFrame, arrival: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive periods of its non-null ``arrival`` time."""
+def deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
+    """Cut a stored backlog into several consecutive periods of its non-null ``arrival`` time."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first == last:
         return [rows]
+    count, time = _batch_count(rows), F.col(arrival)
     starts = [time_literal(first + (last - first) * number / count) for number in range(count)]
-    time = F.col(arrival)
     closed = [rows.where((time >= start) & (time < end)) for start, end in pairwise(starts)]
     return [*closed, rows.where(time >= starts[-1])]
 
 
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    drain: Callable[[DataFrame], None],
-    count: int = DEFAULT_DELIVERIES,
-) -> None:
+def replay(rows: DataFrame, arrival: str, drain: Callable[[DataFrame], None]) -> None:
     """Backfill a streaming job from stored rows, in their order of arrival.
 
-    Each delivery is dropped into an inbox, and ``drain`` is called with the inbox's stream. It
-    must process what is there and return, resuming from its checkpoint the next time.
+    Each delivery is dropped into an inbox as one batch, and ``drain`` is called with the inbox's
+    stream. It must process what is there and return, resuming from its checkpoint the next time.
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
-    stream = parquet_stream(rows.sparkSession, inbox, rows.schema)
-    for delivery in deliveries(rows, arrival, count):
+    stream = _reader(rows.sparkSession).schema(rows.schema).parquet(inbox)
+    for delivery in deliveries(rows, arrival):
         spread(delivery).write.mode("append").parquet(inbox)
         drain(stream)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
+def _batch_count(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(_MIN_BATCHES, rows.rdd.getNumPartitions() // (cores * _BATCH_SPLITS_PER_CORE))
+
+
+def _reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark silently skips files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
+def _bounded_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch:
+        return _reader(spark).option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _reader(spark).option("maxBytesPerTrigger", batch_bytes)
 
 
 def _watched(spark: SparkSession, source: str) -> str:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logtally.functions.clock import log_day
 from logtally.schema import LOG_SCHEMA, conform
-from logtally.sources.days import Day, as_days, distinct_days
+from logtally.sources.days import Day, as_days, distinct_days, filing_day
 from logtally.sources.files import Location
 
 PARTITION = "utc_day"
@@ -66,6 +65,9 @@ class DayTable(Table):
 
     Changes are written aside first, in folders that readers skip, and only then published. A change
     with an id leaves a receipt, so running it again finishes it or does nothing.
+
+    Writing never shuffles: each task writes one file for each day that it holds. Small files are
+    left to compaction.
     """
 
     time_column: str = "event_time"
@@ -90,7 +92,7 @@ class DayTable(Table):
         return super().read() if days is None else self._scan(map(self._day_folder, days))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(self._by_day(rows), self.path, "static")
+        self._write(rows, self.path, "static")
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> set[Day]:
         """Add rows, taking columns by name, once per ``change_id``. Returns the days touched."""
@@ -98,7 +100,7 @@ class DayTable(Table):
         change_id = change_id or uuid4().hex
         staged = self._receipt_folder(change_id)
         if not self.has_taken(change_id):
-            self._write(self._by_day(rows), staged.uri, "static")
+            self._write(rows, staged.uri, "static")
             self._receipt(change_id).write_text("")
         days = _days_in(staged)
         for day in days:
@@ -108,18 +110,14 @@ class DayTable(Table):
                 file.move_to(target / file.name)
         return days
 
-    def overwrite_days(
-        self, rows: DataFrame, days: Collection[Day], kept: DataFrame | None = None
-    ) -> None:
+    def overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
         """Make ``rows`` the contents of their own days and of ``days``; leave the rest untouched.
 
-        ``kept`` are further rows that were read from these days, and so need no shuffle. If
-        computing the rows fails, the table stays as it was. A stop while the files are swapped can
-        lose a day, so this is for tables that can be derived again; see :meth:`rewrite_days`.
+        If computing the rows fails, the table stays as it was. A stop while the files are swapped
+        can lose a day, so this is for tables that can be derived again; see :meth:`rewrite_days`.
         """
         self.recover()
-        rows = self._by_day(rows)
-        self._publish(rows if kept is None else rows.union(self._with_day(kept)), days)
+        self._publish(rows, days)
 
     def rewrite_days(
         self,
@@ -139,7 +137,7 @@ class DayTable(Table):
         if self.has_taken(change_id):
             return
         staged = (self.folder / "_rewrites").make_work_folder("rewrite")
-        self._write(self._by_day(change(self.read(days))), staged.uri, "static")
+        self._write(change(self.read(days)), staged.uri, "static")
         draft = staged / f"{_PLAN}.draft"
         draft.write_text(json.dumps({"id": change_id, "days": sorted(map(_label, days))}))
         draft.move_to(staged / _PLAN)
@@ -153,7 +151,7 @@ class DayTable(Table):
                 continue
             plan = json.loads((staged / _PLAN).read_text())
             if not self.has_taken(plan["id"]):
-                self._publish(self._with_day(self._scan([staged])), _from_labels(plan["days"]))
+                self._publish(self._scan([staged]), _from_labels(plan["days"]))
                 self._receipt(plan["id"]).write_text("")
 
     def has_taken(self, change_id: str) -> bool:
@@ -168,15 +166,8 @@ class DayTable(Table):
         for day in self.days().intersection(days) - as_days(written.get["days"]):
             self._scan([]).write.mode("overwrite").parquet(self._day_folder(day).uri)
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Gather each day into files of an even size; Spark splits a day that is too large."""
-        return self._with_day(rows).hint("rebalance", PARTITION)
-
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, self.schema).withColumn(PARTITION, log_day(self.time_column))
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        rows = conform(rows, self.schema).withColumn(PARTITION, filing_day(self.time_column))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(PARTITION).parquet(path)
 

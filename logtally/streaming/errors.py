@@ -1,12 +1,11 @@
 """Alerts and bursts from arriving server errors."""
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import MINUTE
+from logtally.functions.clock import MINUTE, seconds
 from logtally.functions.numeric import sum_or_zero
 from logtally.functions.requests import is_failing, is_server_error
 from logtally.operators.events import valid_events
@@ -14,7 +13,7 @@ from logtally.operators.incidents import error_counts, error_fragments, merge_bu
 from logtally.rules import FailureRule
 from logtally.scale.parallel import cached, spread
 from logtally.schema import COST, DOUBLE, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.days import as_days, days_of, distinct_days
+from logtally.sources.days import Day, days_of
 from logtally.sources.tables import DayTable
 from logtally.streaming.runner import Batch, StreamJob
 
@@ -85,16 +84,16 @@ class ErrorBursts(StreamJob):
         return DayTable(self.spark, f"{self.folder}/bursts", _BURST_SCHEMA, "last_error")
 
     def commit(self, batch: Batch) -> None:
-        errors = batch.rows.where(is_server_error() & F.col("event_time").isNotNull())
-        labels, earliest = errors.agg(distinct_days("event_time"), F.min("event_time")).first()
-        if earliest is None:
-            return
+        with cached(error_fragments(batch.rows, self.gap)) as fragments:
 
-        def add_batch(stored: DataFrame) -> DataFrame:
-            return merge_bursts(stored.unionByName(error_fragments(errors, self.gap)), self.gap)
+            def add_batch(stored: DataFrame) -> DataFrame:
+                return merge_bursts(stored.unionByName(fragments), self.gap)
+
+            self.table.rewrite_days(self._days_within_reach(fragments), add_batch, batch.change_id)
 
-        # A burst is filed under its end, and one that ended before the batch's reach cannot change.
+    def _days_within_reach(self, fragments: DataFrame) -> set[Day]:
+        """A burst is filed under its end, and one that ended before the batch's reach is final."""
+        reach = F.explode(F.array(F.col("first_error") - seconds(self.gap), "last_error"))
+        touched = days_of(fragments.select(reach.alias("time")), "time")
         self.table.recover()
-        first_day = (earliest - timedelta(seconds=self.gap)).date()
-        days = as_days(labels) | {day for day in self.table.days() if day >= first_day}
-        self.table.rewrite_days(days, add_batch, batch.change_id)
+        return touched | {day for day in self.table.days() if touched and day >= min(touched)}

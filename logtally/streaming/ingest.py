@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtally.operators.events import validate_messages
 from logtally.operators.spend import costliest_first, service_metrics, with_cost_rank
 from logtally.plans.log_table import merge_logs
-from logtally.scale.parallel import cached, spread, together
+from logtally.scale.parallel import cached, spread
 from logtally.schema import LOG_COLUMNS, LOG_SCHEMA, LONG, QUARANTINE_SCHEMA, record
 from logtally.sources.streams import message_stream
 from logtally.sources.tables import DayTable
@@ -48,22 +48,16 @@ class Ingestion(StreamJob):
             .select(valid, *LOG_COLUMNS, *QUARANTINE_SCHEMA.names)
         )
         with cached(judged):
-            together(
-                self.spark,
-                lambda: self._store(judged.where(valid), batch.change_id),
-                lambda: self.quarantine.append(judged.where(~valid), batch.change_id),
-            )
+            if self.deduplicate:
+                merge_logs(self.logs, judged.where(valid))
+            else:
+                self.logs.append(judged.where(valid), batch.change_id)
+            self.quarantine.append(judged.where(~valid), batch.change_id)
 
     def snapshot(self) -> DataFrame:
         """The metrics per service of the whole stored table, costliest first."""
         return costliest_first(with_cost_rank(service_metrics(self.logs.read())))
 
-    def _store(self, events: DataFrame, change_id: str) -> None:
-        if self.deduplicate:
-            merge_logs(self.logs, events)
-        else:
-            self.logs.append(events, change_id)
-
 
 def ingest(
     spark: SparkSession,

@@ -13,12 +13,7 @@ from logtally.functions.scoring import is_latency_tail, severity
 from logtally.operators.anomalies import list_anomalies
 from logtally.operators.enrichment import TAIL_LIMIT, frame_statistics, with_cost_scores
 from logtally.operators.events import valid_events
-from logtally.operators.restatement import (
-    HOURLY_COUNT_SCHEMA,
-    Disturbance,
-    count_hourly,
-    find_disturbance,
-)
+from logtally.operators.restatement import HOURLY_COUNT_SCHEMA, count_hourly, find_disturbance
 from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
@@ -81,15 +76,10 @@ class CostAnomalies(StreamJob):
 
     def commit(self, batch: Batch) -> None:
         with cached(stage(valid_events(spread(batch.rows)))) as added:
-
-            def disturbed_hours() -> Disturbance:
-                touched = count_hourly(added)
-                self.hourly_counts.append(touched, batch.change_id)
-                return find_disturbance(self.hourly_counts.read(), touched, self.thresholds)
-
-            disturbance, _ = together(
-                self.spark, disturbed_hours, lambda: self.events.append(added, batch.change_id)
-            )
+            self.events.append(added, batch.change_id)
+            touched = count_hourly(added)
+            self.hourly_counts.append(touched, batch.change_id)
+            disturbance = find_disturbance(self.hourly_counts.read(), touched, self.thresholds)
 
         def restate(stored: DataFrame) -> DataFrame:
             scored = disturbance.rescore(self.events.read(disturbance.needed_days))

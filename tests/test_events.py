@@ -80,6 +80,7 @@ VERDICTS = [
             "2025-06-02T00:00:00+0200",
             "2025-06-02T00:00:00+25:00",
             "0000-06-02T00:00:00",
+            "9999-12-31T23:00:00-05:00",
             "02/06/2025 00:00:00",
             1748822400,
         )

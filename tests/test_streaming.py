@@ -196,6 +196,13 @@ def test_late_successes_withdraw_an_alert(spark, feed):
     assert job.table.read().collect() == [("shop", at(0), at(10 * MINUTE), 12, 3, 3.0)]
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_a_job(spark, feed):
+    job = ErrorAlerts(spark, feed.job_folder)
+    stamps = ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z")
+    job.run(feed.send(*[event(timestamp=stamp, http_status=500) for stamp in stamps] * 3))
+    assert job.table.read().count() == 4
+
+
 def test_a_late_error_joins_two_bursts_across_midnight(spark, feed):
     def error(seconds):
         return request(seconds, None, status=500, cost=1.0)

@@ -90,7 +90,8 @@ def test_compaction_changes_no_row_and_the_table_still_takes_appends(spark, logs
     assert compact(logs) == set(before)
     assert compact(logs) == set()
     for day, row in by(describe_days(logs), "log_day").items():
-        assert (before[day].file_count, row.file_count) == (3, 1)
+        assert before[day].file_count >= 3
+        assert row.file_count == 1
         assert row.distinct_rows == before[day].distinct_rows < row.row_count
     logs.append(table(spark, ROWS))
     assert_holds(logs, ROWS * 4)
