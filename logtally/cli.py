@@ -208,7 +208,9 @@ def _parser() -> ArgumentParser:
     pace.add_argument("--files-per-batch", type=int, help="the most files in one commit")
     pace.add_argument("--every", help="keep polling at this interval, such as '30 seconds'")
 
-    def command(run: Callable, *paths: str, options: ArgumentParser | None = None) -> ArgumentParser:
+    def command(
+        run: Callable, *paths: str, options: ArgumentParser | None = None
+    ) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         parents = [options] if options else []
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)

@@ -43,7 +43,7 @@ def find_cost_shifts(logs: DataFrame, min_days: int = 3, min_change: float = 0.1
         found = [(days[SERVICE].iloc[0], days["log_day"].iloc[at], *rest) for at, *rest in cuts]
         return pd.DataFrame(found, columns=_SHIFT_SCHEMA.names)
 
-    served = logs.where(all_present("event_time") & ~is_server_error()).select(SERVICE, log_day(), COST)
+    served = logs.where(all_present("event_time") & ~is_server_error()).select("*", log_day())
     return (
         exact_percentiles(served, [SERVICE, "log_day"], COST, {"median": 0.5})
         .withColumn("days", F.count("*").over(Window.partitionBy(SERVICE)))
@@ -63,7 +63,7 @@ def _segment(
         places = range(start + min_days, end - min_days + 1)
         if not places:
             continue
-        errors = np.array([_squared_error(series[start:at]) + _squared_error(series[at:end]) for at in places])
+        errors = np.array([_squared_error(series[start:at], series[at:end]) for at in places])
         cut = places[np.argmax(errors <= errors.min() * (1 + _TIE))]
         before, after = series[start:cut].mean(), series[cut:end].mean()
         if abs(after - before) > min_change * abs(before):
@@ -71,5 +71,5 @@ def _segment(
             stretches += [(start, cut, depth + 1), (cut, end, depth + 1)]
 
 
-def _squared_error(values: np.ndarray) -> float:
-    return len(values) * values.var()
+def _squared_error(*sides: np.ndarray) -> float:
+    return sum(len(side) * side.var() for side in sides)

@@ -49,7 +49,8 @@ def clip_costs(logs: DataFrame, deviations: float = 3.0, cells_per_e: int = 1638
     all_costs = costs = logs.where(all_present(COST)).select(SERVICE, COST)
     passes = None
     while True:
-        cells = costs.groupBy(SERVICE, log_cell(COST, _SMALLEST_UNIT, cells_per_e).alias("cell")).agg(
+        cell = log_cell(COST, _SMALLEST_UNIT, cells_per_e)
+        cells = costs.groupBy(SERVICE, cell.alias("cell")).agg(
             F.count("*").alias("requests"),
             F.sum(COST).alias("cost"),
             F.var_pop(COST).alias("variance"),

@@ -65,7 +65,7 @@ def _standardise(logs: DataFrame) -> DataFrame:
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """One pass: give each point to its nearest centre, the first on ties, and describe the groups."""
+    """Give each point to its nearest centre, the first on ties, and describe the groups."""
 
     def squared_distance(centre: list[float]) -> Column:
         offsets = [F.col(axis) - value for axis, value in zip(_AXES, centre, strict=True)]
@@ -96,13 +96,15 @@ def _split_widest(means: np.ndarray, extents: np.ndarray) -> np.ndarray:
     """Replace the widest cluster's centre by two, one on each side of its mean."""
     cluster, axis = np.unravel_index(extents.argmax(), extents.shape)
     step = np.eye(len(_AXES))[axis] * extents[cluster, axis] / 1000
-    return np.vstack([np.delete(means, cluster, axis=0), means[cluster] - step, means[cluster] + step])
+    halves = [means[cluster] - step, means[cluster] + step]
+    return np.vstack([np.delete(means, cluster, axis=0), *halves])
 
 
 def _first_centres(points: DataFrame, clusters: int) -> np.ndarray:
     """The best k-means solution on the grid, from equal latency bands and from random starts."""
     edge = F.lit(_OUTERMOST_CELL)
-    cell = [F.greatest(-edge, F.least(edge, F.floor(F.col(a) * _CELLS_PER_DEVIATION))) for a in _AXES]
+    steps = [F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]
+    cell = [F.greatest(-edge, F.least(edge, step)) for step in steps]
     grid = np.array(sorted(points.groupBy(*cell).agg(F.count("*"), *map(F.avg, _AXES)).collect()))
     if not len(grid):
         return np.zeros((1, len(_AXES)))

@@ -36,7 +36,9 @@ _DAMPING_REQUESTS = 2
 _PRIOR_BUCKETS = 10.0
 
 
-def backtest_warnings(logs: DataFrame, days: int = 7, rule: FailureRule = FailureRule()) -> DataFrame:
+def backtest_warnings(
+    logs: DataFrame, days: int = 7, rule: FailureRule = FailureRule()
+) -> DataFrame:
     """Score the buckets of the last ``days`` days with a model trained on the days before."""
     buckets, start = store_with_holdout(describe_buckets(logs, rule), days)
     # The last bucket before the start is left out: its label lies in the scored days.
@@ -94,7 +96,8 @@ def learn_risks(buckets: DataFrame, trains: Column) -> DataFrame:
     There are at most 320 combinations, whatever the size of the logs.
     """
     cells = buckets.groupBy(*SIGNALS).agg(
-        F.count_if(trains).alias("cases"), F.count_if(trains & F.col("fails_next")).alias("failures")
+        F.count_if(trains).alias("cases"),
+        F.count_if(trains & F.col("fails_next")).alias("failures"),
     )
     overall = cells.agg(F.try_divide(F.sum("failures"), F.sum("cases"))).scalar()
     risk = F.coalesce(overall, F.lit(0.0))

@@ -7,7 +7,11 @@ from logtally.functions import matrices
 from logtally.functions.numeric import all_present
 from logtally.schema import COST, LATENCY, SERVICE
 
-_RATES = {"cpu_rate": "cpu_utilization", "memory_rate": "memory_utilization", "latency_rate": LATENCY}
+_RATES = {
+    "cpu_rate": "cpu_utilization",
+    "memory_rate": "memory_utilization",
+    "latency_rate": LATENCY,
+}
 
 
 def fit_rates(logs: DataFrame, min_rows: int = 30) -> DataFrame:

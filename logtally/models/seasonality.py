@@ -29,10 +29,12 @@ def find_seasonal_anomalies(
     spend, days = F.when(trains, F.col("spend")), F.col("days")
     # The empty hours have no rows; their part of the moments is added by formula.
     busy_days, mean = F.count(spend), F.sum(spend) / days
-    squares = busy_days * (F.var_pop(spend) + (F.avg(spend) - mean) ** 2) + (days - busy_days) * mean**2
+    busy_squares = busy_days * (F.var_pop(spend) + (F.avg(spend) - mean) ** 2)
+    squares = busy_squares + (days - busy_days) * mean**2
+    first_day = F.min("log_day").over(Window.partitionBy(SERVICE))
     differs = (F.min(spend) < F.max(spend)) | ((busy_days < days) & (F.max(spend) != 0))
     profiles = (
-        hourly.withColumn("days", F.datediff(start, F.min("log_day").over(Window.partitionBy(SERVICE))))
+        hourly.withColumn("days", F.datediff(start, first_day))
         .where(days >= min_training_days)
         .groupBy(SERVICE, "hour", "days")
         .agg(
@@ -45,7 +47,7 @@ def find_seasonal_anomalies(
     actual = F.coalesce(F.try_element_at(F.map_from_entries("scored"), "log_day"), F.lit(0.0))
     scores = profiles.withColumn("log_day", each_day(start, scored_days)).select(
         SERVICE,
-        (F.col("log_day").cast("timestamp_ntz") + seconds(HOUR) * F.col("hour")).alias("hour_start"),
+        (F.to_timestamp_ntz("log_day") + seconds(HOUR) * F.col("hour")).alias("hour_start"),
         actual.alias("total_cost_usd"),
         "expected_cost_usd",
         z_score(actual, "expected_cost_usd", "deviation").alias("z_score"),

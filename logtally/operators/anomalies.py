@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import log_day
-from logtally.functions.moments import block_moments, pooled_deviation, pooled_mean
 from logtally.functions.numeric import rounded, sum_or_zero
 from logtally.functions.requests import is_server_error
 from logtally.functions.scoring import severity, z_score
+from logtally.operators.enrichment import frame_statistics
 from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.ranking import with_descending_rank, with_rank
@@ -37,14 +37,15 @@ def as_feed(anomalies: DataFrame) -> DataFrame:
 def worst_per_service(anomalies: DataFrame) -> DataFrame:
     """Each service's single worst anomaly, numbered by ``overall_rank`` from the worst of all."""
     # Within a struct a null field is the smallest, so the maximum puts nulls last.
-    worst = anomalies.groupBy(SERVICE).agg(F.max(F.struct(*_WORST_FIRST, "severity")).alias("worst"))
+    candidate = F.struct(*_WORST_FIRST, "severity")
+    worst = anomalies.groupBy(SERVICE).agg(F.max(candidate).alias("worst"))
     worst = worst.select(SERVICE, "worst.*").select(*ANOMALY_SCHEMA.names)
     order = [*map(F.desc_nulls_last, _WORST_FIRST), F.asc_nulls_last(SERVICE)]
     return with_rank(worst, order, "overall_rank").orderBy("overall_rank")
 
 
 def lowest_scores(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """Each service's lowest score, which exposes a broken baseline or implausibly cheap requests."""
+    """Each service's lowest score, which exposes a broken baseline or oddly cheap requests."""
     return scored.groupBy(SERVICE).agg(
         F.count("cost_z_score").alias("scored_requests"),
         F.min("cost_z_score").alias("min_z_score"),
@@ -77,6 +78,13 @@ def sweep_thresholds(
     All settings share one shuffle, one sort and one aggregation.
     """
 
+    def scores(in_order: WindowSpec) -> dict[str, Column]:
+        frames = {size: frame_statistics(in_order, size) for size in frame_sizes}
+        return {
+            f"z_{size}": z_score(COST, frame["rolling_cost_mean"], frame["rolling_cost_std"])
+            for size, frame in frames.items()
+        }
+
     def outcome(size: int, threshold: int) -> Column:
         alert = F.col(f"z_{size}") >= threshold
         caught = alert & is_server_error()
@@ -89,30 +97,7 @@ def sweep_thresholds(
             sum_or_zero(COST, caught).alias("caught_waste_usd"),
         )
 
+    scored = over_trailing_rows(stage(logs), [SERVICE], REQUEST_ORDER, max(frame_sizes), scores)
+    shown = scored.withColumns({f"z_{size}": rounded(f"z_{size}", 2) for size in frame_sizes})
     outcomes = [outcome(size, threshold) for size in frame_sizes for threshold in z_thresholds]
-    scored = _score_per_frame_size(stage(logs), frame_sizes)
-    return scored.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-
-
-def _score_per_frame_size(staged: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add ``z_<size>``, the rounded score. A frame is built from the shortest that divides it."""
-    units = {size: min(unit for unit in sizes if size % unit == 0) for size in sizes}
-    blocks = {
-        size: [f"block_{unit}_{back}" for back in range(size // unit)] for size, unit in units.items()
-    }
-
-    def all_blocks(in_order: WindowSpec) -> dict[str, Column]:
-        columns = {}
-        for size, names in blocks.items():
-            columns.update(zip(names, block_moments(COST, in_order, units[size], len(names))))
-        return columns
-
-    def score(size: int) -> Column:
-        return z_score(COST, f"mean_{size}", pooled_deviation(blocks[size], f"mean_{size}"))
-
-    return (
-        over_trailing_rows(staged, [SERVICE], REQUEST_ORDER, max(sizes), all_blocks)
-        .withColumns({f"mean_{size}": pooled_mean(blocks[size]) for size in sizes})
-        .withColumns({f"z_{size}": score(size) for size in sizes})
-        .withColumns({f"z_{size}": rounded(f"z_{size}", 2) for size in sizes})
-    )
+    return shown.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -15,7 +15,7 @@ from logtally.sources.scratch import materialize
 
 
 def audit_prices(logs: DataFrame, rates: Rates = Rates(), tolerance: float = 0.01) -> DataFrame:
-    """Reprice every request and count, per service, the stored costs that are off by ``tolerance``."""
+    """Reprice every request; count per service the stored costs off by over ``tolerance``."""
     audited = all_present(COST, LATENCY, *RESOURCE_COLUMNS)
     price = list_price(rates)
     gap, allowed = F.col(COST) - price, F.abs(price) * tolerance
@@ -64,7 +64,9 @@ def audit_feed(messages: DataFrame, late_after_seconds: float = 60.0) -> DataFra
     lag = F.when(~F.col("time_defaulted"), seconds_between("event_time", "received_at"))
     # Stored in this narrow form, the payloads are parsed once for all the passes below.
     arrivals = materialize(
-        validate_messages(messages).select(hour_start("received_at"), "time_defaulted", lag.alias("lag"))
+        validate_messages(messages)
+        .withColumn("lag", lag)
+        .select(hour_start("received_at"), "time_defaulted", "lag")
     )
     counts = arrivals.groupBy("hour_start").agg(
         F.count("*").alias("messages"),

@@ -66,7 +66,7 @@ def group_by_shared_failures(
 
 
 def _partner_words(patterns: DataFrame, min_shared_hours: int) -> DataFrame:
-    """For each pattern and block of 64 patterns, the word of those that share enough hours with it."""
+    """Per pattern and block of 64 patterns, the word of those that share enough hours with it."""
     failures = patterns.select("pattern", "number", F.explode("hours").alias("hour"))
     block = F.expr(f"number div {_WORD_BITS}").alias("block")
     by_hour = failures.groupBy("hour", block).agg(F.bit_or(_bit(F.col("number"))).alias("word"))

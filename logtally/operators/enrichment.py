@@ -6,6 +6,8 @@ over all of its history, so new requests can relabel old ones. To filter by time
 and filter afterwards.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -49,10 +51,12 @@ def frame_statistics(in_order: WindowSpec, frame_rows: int) -> dict[str, Column]
     }
 
 
-def with_cost_baseline(staged: DataFrame, frame_rows: int = Thresholds.frame_rows) -> DataFrame:
+def with_cost_baseline(
+    staged: DataFrame, frame_rows: int = Thresholds.frame_rows, order: Sequence[str] = REQUEST_ORDER
+) -> DataFrame:
     """Add :func:`frame_statistics` to every request."""
     return over_trailing_rows(
-        staged, [SERVICE], REQUEST_ORDER, frame_rows, lambda order: frame_statistics(order, frame_rows)
+        staged, [SERVICE], order, frame_rows, lambda window: frame_statistics(window, frame_rows)
     )
 
 

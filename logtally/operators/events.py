@@ -5,7 +5,8 @@ A valid event is one JSON object with these top-level, case-sensitive keys:
 * ``timestamp``: optional, an ISO-8601 string; without a zone it is UTC;
 * ``service_name`` and ``log_level``: strings;
 * ``http_status``: a whole number within 32 bits;
-* ``response_ms``, ``cpu_utilization``, ``memory_utilization``, ``estimated_cost_usd``: finite numbers.
+* ``response_ms``, ``cpu_utilization``, ``memory_utilization`` and ``estimated_cost_usd``:
+  finite numbers.
 
 Numbers may be quoted, other keys are ignored, and of a repeated key the last counts. There are no
 range checks. Everything here works row by row, on batches and streams alike.
@@ -60,16 +61,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         **{key: json_string(f"_raw.{key}", f"_variants.{key}") for key in _TEXT_KEYS},
         **{key: finite_number(f"_raw.{key}") for key in _NUMBER_KEYS},
     }
-    in_range = {"event_time": calendar_time("event_time"), "http_status": whole_number("http_status")}
+    in_range = {
+        "event_time": calendar_time("event_time"),
+        "http_status": whole_number("http_status"),
+    }
     decoded = _with_raw_fields(messages).withColumns(typed).withColumns(in_range)
-    fields = F.struct("is_object", *LOG_COLUMNS, F.struct(*map(_fault, _EVENT_KEYS)).alias("faults"))
+    faults = F.struct(*map(_fault, _EVENT_KEYS))
+    fields = F.struct("is_object", *LOG_COLUMNS, faults.alias("faults"))
     # Filters are not pushed through a generator. Without it, each field that a later filter
     # mentions would parse the payload once more.
     return decoded.select(*messages.columns, F.inline(F.array(fields)))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages and judge them: add ``is_valid``, ``reason``, ``bad_key``, ``time_defaulted``.
+    """Decode messages and add ``is_valid``, ``reason``, ``bad_key`` and ``time_defaulted``.
 
     ``bad_key`` is the first key that does not fit. A valid event without a timestamp gets its
     ``received_at``; an invalid message has no ``event_time``.
@@ -86,7 +91,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
         {
             "is_valid": valid,
             "time_defaulted": F.when(valid, F.isnull("event_time")),
-            "event_time": F.when(valid, F.coalesce("event_time", "received_at")),
+            "event_time": F.when(valid, _time_or_arrival()),
         }
     )
 
@@ -113,7 +118,7 @@ def repair_messages(messages: DataFrame, rates: Rates = Rates()) -> DataFrame:
             "cost_filled": cost_filled,
             "log_level": F.when(level_filled, status_log_level()).otherwise(F.col("log_level")),
             COST: F.when(cost_filled, request_cost(rates)).otherwise(F.col(COST)),
-            "event_time": F.when(faults[TIME_KEY].isNull(), F.coalesce("event_time", "received_at")),
+            "event_time": F.when(faults[TIME_KEY].isNull(), _time_or_arrival()),
         }
     )
     supplied = F.col("level_filled") | F.col("cost_filled")
@@ -121,8 +126,9 @@ def repair_messages(messages: DataFrame, rates: Rates = Rates()) -> DataFrame:
 
 
 def validate_readings(readings: DataFrame) -> DataFrame:
-    """Add ``bad_key`` and ``reason`` for the first unfit field of a reading; null if it is valid."""
-    unfit = {name: F.col(name).isNull() for name in (SERVICE, "http_status", LATENCY, *RESOURCE_COLUMNS)}
+    """Add ``bad_key`` and ``reason`` for a reading's first unfit field; null if it is valid."""
+    required = (SERVICE, "http_status", LATENCY, *RESOURCE_COLUMNS)
+    unfit = {name: F.col(name).isNull() for name in required}
     unfit["http_status"] |= ~F.col("http_status").rlike(r"\A *[0-9]{1,9} *\z")
     bad_key = F.coalesce(*(F.when(test, name) for name, test in unfit.items()))
     unreadable = (F.col("bad_key") == "http_status") & F.col("http_status").isNotNull()
@@ -145,6 +151,10 @@ def readings_as_events(readings: DataFrame, rates: Rates = Rates()) -> DataFrame
     )
 
 
+def _time_or_arrival() -> Column:
+    return F.coalesce("event_time", "received_at")
+
+
 def _fault(key: str) -> Column:
     """Why an object's key does not fit, under the key's name; null if it does."""
     value = "event_time" if key == TIME_KEY else key

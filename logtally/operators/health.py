@@ -51,11 +51,15 @@ def estimate_labels(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> D
         lambda: score_costs(logs, thresholds),
         lambda: estimate_tail_limits(logs, thresholds),
     )
-    counts = [_labelled(label).alias(f"{label.lower()}_count") for label in (HEALTHY, WARNING, CRITICAL)]
+    labels = (HEALTHY, WARNING, CRITICAL)
     return (
         with_health(scored, limits)
         .groupBy(SERVICE)
-        .agg(F.count("*").alias("total_requests"), F.max(TAIL_LIMIT).alias("p95_estimate_ms"), *counts)
+        .agg(
+            F.count("*").alias("total_requests"),
+            F.max(TAIL_LIMIT).alias("p95_estimate_ms"),
+            *(_labelled(label).alias(f"{label.lower()}_count") for label in labels),
+        )
     )
 
 
@@ -84,7 +88,8 @@ def drill_down(scored: DataFrame) -> DataFrame:
         "total_cost_usd": sum_or_zero(COST),
         "wasted_cost_usd": sum_or_zero(COST, is_server_error()),
     }
-    finest = scored.groupBy(SERVICE, log_day()).agg(*(m.alias(name) for name, m in measures.items()))
+    named = [measure.alias(name) for name, measure in measures.items()]
+    finest = scored.groupBy(SERVICE, log_day()).agg(*named)
     grain = F.get(F.lit(["service_day", "service", "day", "all"]), F.grouping_id().cast("int"))
     return (
         finest.cube(SERVICE, "log_day")

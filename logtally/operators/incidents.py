@@ -51,26 +51,32 @@ def find_episodes(
     runs = (
         buckets.where(is_failing(rule))
         .groupBy(SERVICE, F.session_window("bucket", f"{bucket_seconds} seconds"))
-        .agg(*(F.sum(name).alias(name) for name in summed), F.max("max_latency_ms").alias("slowest"))
+        .agg(
+            *(F.sum(name).alias(name) for name in summed),
+            F.max("max_latency_ms").alias("max_latency_ms"),
+        )
     )
     return runs.select(
         SERVICE,
         F.col("session_window.start").alias("episode_start"),
         F.col("session_window.end").alias("episode_end"),
         *summed,
-        F.col("slowest").alias("max_latency_ms"),
+        "max_latency_ms",
     )
 
 
 def find_error_spikes(
     logs: DataFrame, baseline_hours: int = 24, factor: int = 3, min_errors: int = 3
 ) -> DataFrame:
-    """The hours in which a service's client or server error rate is ``factor`` times its baseline."""
+    """The hours with a client or server error rate of ``factor`` times the service's baseline."""
     classes = {"client": is_client_error(), "server": is_server_error()}
     hours = (
         logs.where(all_present("event_time"))
         .groupBy(SERVICE, bucket_number("event_time", HOUR).alias("hour"))
-        .agg(F.count("*").alias("requests"), *(F.count_if(c).alias(name) for name, c in classes.items()))
+        .agg(
+            F.count("*").alias("requests"),
+            *(F.count_if(is_member).alias(name) for name, is_member in classes.items()),
+        )
     )
     before = Window.partitionBy(SERVICE).orderBy("hour").rangeBetween(-baseline_hours, -1)
     per_class = [
@@ -87,7 +93,8 @@ def find_error_spikes(
         SERVICE, bucket_time("hour", HOUR).alias("hour_start"), F.inline("classes")
     )
     # The rates are compared as exact products, which can outgrow 64 bits.
-    errors, baseline_errors = (F.col(name).cast("decimal(18, 0)") for name in ("errors", "baseline_errors"))
+    errors = F.col("errors").cast("decimal(18, 0)")
+    baseline_errors = F.col("baseline_errors").cast("decimal(18, 0)")
     jumped = errors * F.col("baseline_requests") >= baseline_errors * (F.col("requests") * factor)
     return compared.where((F.col("errors") >= min_errors) & jumped)
 
@@ -103,11 +110,11 @@ def find_silences(logs: DataFrame, longer_than: int = HOUR) -> DataFrame:
         .groupBy(SERVICE, bucket_number("event_time", longer_than).alias("bucket"))
         .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
     )
-    latest = spans.agg(F.max("last_seen")).scalar()
+    end = F.coalesce("resumed_at", spans.agg(F.max("last_seen")).scalar())
     resumed = F.lead("first_seen").over(Window.partitionBy(SERVICE).orderBy("bucket"))
     return (
         spans.select(SERVICE, "last_seen", resumed.alias("resumed_at"))
-        .withColumn("silent_seconds", seconds_between("last_seen", F.coalesce("resumed_at", latest)))
+        .withColumn("silent_seconds", seconds_between("last_seen", end))
         .where(F.col("silent_seconds") > longer_than)
     )
 
@@ -148,7 +155,7 @@ def merge_bursts(fragments: DataFrame, gap: int) -> DataFrame:
 def critical_context(
     logs: DataFrame, span: int = 5 * MINUTE, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
-    """For each critical request, what its service and the others did in the ``span`` seconds before."""
+    """What each critical request's service, and the rest, did in the ``span`` seconds before."""
     critical = materialize(
         score_costs(logs, thresholds)
         .where(F.col("is_cost_anomaly") & is_server_error() & all_present("event_time"))
@@ -170,7 +177,7 @@ def critical_context(
     def fleet_totals() -> Lookup:
         errors = events.where(all_present("errors"))
         totals = totals_before(errors, critical, [], "event_time", span, {"errors": F.sum})
-        return Lookup(totals.select("event_time", F.col("errors").alias("all_errors")), ["event_time"])
+        return Lookup(totals.withColumnRenamed("errors", "all_errors"), ["event_time"])
 
     own, everyone = together(logs.sparkSession, own_totals, fleet_totals)
     known = everyone.join(own.join(critical)).fillna(0, ["requests", "errors", "all_errors"])

@@ -47,7 +47,7 @@ def with_latency_rank(profile: DataFrame) -> DataFrame:
 
 
 def with_service_percentiles(logs: DataFrame) -> DataFrame:
-    """Put the service's unrounded p95 and p99 on every request and flag the requests beyond each."""
+    """Put the service's unrounded p95 and p99 on every request, and flag those beyond each."""
     quantiles = {"service_p95_ms": 0.95, "service_p99_ms": 0.99}
     percentiles = exact_percentiles(logs, [SERVICE], LATENCY, quantiles).select(SERVICE, *quantiles)
     flags = {

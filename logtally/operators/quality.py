@@ -23,7 +23,7 @@ _ROW_AS_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T
 
 @dataclass(frozen=True, eq=False)
 class Check:
-    """A rule on a table. ``broken`` marks the offending rows; without it ``column`` must be unique."""
+    """A rule on a table. ``broken`` marks offending rows; without it, ``column`` must be unique."""
 
     name: str
     column: str
@@ -37,7 +37,8 @@ class Check:
         return values.where(F.col("count") > 1)
 
     def label(self) -> Column:
-        return F.struct(F.lit(self.name).alias("check_name"), F.lit(self.column).alias("column_name"))
+        name, column = F.lit(self.name), F.lit(self.column)
+        return F.struct(name.alias("check_name"), column.alias("column_name"))
 
     def tally(self) -> Column:
         """An aggregate that counts this check's lines in a list of violations."""
@@ -103,7 +104,12 @@ def mart_checks() -> dict[str, list[Check]]:
             critical_is_5xx(),
             waste_follows_status(),
         ],
-        "summary": [not_null(SERVICE), not_null("total_requests"), unique(SERVICE), p95_within_max()],
+        "summary": [
+            not_null(SERVICE),
+            not_null("total_requests"),
+            unique(SERVICE),
+            p95_within_max(),
+        ],
         "anomalies": [not_null("severity"), accepted_values("severity", WARNING, CRITICAL)],
     }
 
@@ -126,7 +132,8 @@ def rejected_rows(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def row_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One line per row and row check that it breaks, found in a single scan."""
-    return rejected_rows(rows, checks).select(F.inline("broken_rules"), *rows.columns)
+    # For the inner variant Spark would add a filter that builds the list for every row.
+    return rejected_rows(rows, checks).select(F.inline_outer("broken_rules"), *rows.columns)
 
 
 def all_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

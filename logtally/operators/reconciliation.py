@@ -29,9 +29,10 @@ def differing_rows(
     """
     signed = mart.select(*columns, F.lit(1).alias("sign")).union(view.select(*columns, F.lit(-1)))
     balance = F.sum("sign")
+    side = F.when(balance > 0, "mart").otherwise("view")
     return (
         signed.groupBy(*columns)
-        .agg(F.when(balance > 0, "mart").otherwise("view").alias("side"), F.abs(balance).alias("copies"))
+        .agg(side.alias("side"), F.abs(balance).alias("copies"))
         .where(F.col("copies") > 0)
     )
 
@@ -58,7 +59,8 @@ def reconcile_totals(logs: DataFrame, summary: DataFrame, tolerance: float = 0.0
     Counts must be equal. Costs, being rounded per service, may be off by a relative ``tolerance``.
     """
     raw = logs.select(F.lit(1).alias("raw_request"), COST)
-    both = raw.unionByName(summary.select("total_requests", "total_cost_usd"), allowMissingColumns=True)
+    summed = summary.select("total_requests", "total_cost_usd")
+    both = raw.unionByName(summed, allowMissingColumns=True)
     totals = both.agg(
         F.count("raw_request").alias("raw_requests"),
         F.coalesce(F.sum("total_requests"), F.lit(0)).alias("summary_requests"),
@@ -69,5 +71,9 @@ def reconcile_totals(logs: DataFrame, summary: DataFrame, tolerance: float = 0.0
     gap = F.abs(F.col("raw_cost_usd") - F.col("summary_cost_usd"))
     costs_match = gap <= F.abs("raw_cost_usd") * tolerance
     return totals.withColumns(
-        {"counts_match": counts_match, "costs_match": costs_match, "passed": counts_match & costs_match}
+        {
+            "counts_match": counts_match,
+            "costs_match": costs_match,
+            "passed": counts_match & costs_match,
+        }
     )

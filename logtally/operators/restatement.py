@@ -61,7 +61,8 @@ class Disturbance:
         return self._where_stale(rows, "anti")
 
     def _where_stale(self, rows: DataFrame, how: str) -> DataFrame:
-        return self.hours.join(rows.select("*", hour_start()), how, F.col("stale")).drop("hour_start")
+        with_hour = rows.select("*", hour_start())
+        return self.hours.join(with_hour, how, F.col("stale")).drop("hour_start")
 
 
 def find_disturbance(
@@ -84,7 +85,8 @@ def find_disturbance(
     def so_far(order: Column) -> WindowSpec:
         return Window.partitionBy(SERVICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
-    forward, backward = so_far(F.asc_nulls_last("hour_start")), so_far(F.desc_nulls_first("hour_start"))
+    forward = so_far(F.asc_nulls_last("hour_start"))
+    backward = so_far(F.desc_nulls_first("hour_start"))
     end, stale = F.col("end"), F.col("stale")
     start = end - F.col("requests")
     needed = (
@@ -117,12 +119,15 @@ def compare_labels(
 
     def label_before() -> DataFrame:
         framed = over_trailing_rows(published, [SERVICE], REQUEST_ORDER, size, frame_and_copy)
-        labelled = with_health(with_cost_scores(framed, thresholds), tail_limits(published, thresholds))
+        scored = with_cost_scores(framed, thresholds)
+        labelled = with_health(scored, tail_limits(published, thresholds))
         label = F.col("service_health_status").alias("health_before")
         return materialize(labelled.select(*STAGED_COLUMNS, "copy", label))
 
     before, limits_after = together(
-        published.sparkSession, label_before, lambda: tail_limits(published.union(added), thresholds)
+        published.sparkSession,
+        label_before,
+        lambda: tail_limits(published.union(added), thresholds),
     )
     # Added rows have no copy number, which sorts them after the published rows that they equal.
     framed = with_cost_baseline(before.unionByName(added, allowMissingColumns=True), size)

@@ -8,13 +8,7 @@ error may be a stray one, so each service's onset is dated as a change point in
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import (
-    bucket_number,
-    bucket_start,
-    bucket_time,
-    seconds,
-    seconds_between,
-)
+from logtally.functions.clock import bucket_number, bucket_time, seconds_between
 from logtally.functions.requests import is_server_error
 from logtally.operators.incidents import BUCKET_SECONDS, error_counts, find_episodes
 from logtally.rules import FailureRule
@@ -101,11 +95,10 @@ def _with_onsets(logs: DataFrame, members: DataFrame, rule: FailureRule) -> Data
 
     It is the error from which on the errors most exceed the failing share of the requests.
     """
-    first_failing = F.col("first_failing")
-    searched = F.explode(F.array(first_failing - seconds(BUCKET_SECONDS), first_failing))
-    requests = logs.select(
-        SERVICE, "event_time", "http_status", bucket_start("event_time", BUCKET_SECONDS).alias("bucket")
-    )
+    first_failing = bucket_number("first_failing", BUCKET_SECONDS)
+    searched = F.explode(F.array(first_failing - 1, first_failing))
+    requests = logs.withColumn("bucket", bucket_number("event_time", BUCKET_SECONDS))
+    requests = requests.select(SERVICE, "event_time", "http_status", "bucket")
     steps = (
         Lookup(members.withColumn("bucket", searched), [SERVICE, "bucket"])
         .join(requests, "inner")

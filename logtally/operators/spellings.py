@@ -25,7 +25,8 @@ def map_spellings(logs: DataFrame) -> DataFrame:
         .withColumn("node", _digest(F.col("form")))
     )
     components = connected_components(_one_edit_links(names.select("node", "form").distinct()))
-    grouped = names.join(components, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    group = F.coalesce("component", "node")
+    grouped = names.join(components, "node", "left").withColumn("group", group)
     groups = grouped.groupBy("group").agg(
         F.min_by(SERVICE, F.struct(-F.col("requests"), SERVICE)).alias("canonical_name"),
         F.count("*").alias("spellings"),
@@ -39,7 +40,7 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     """Enough edges to connect all forms that are one edit apart, without comparing any two.
 
     Each form gets a wildcard in place of each character and between each two. Forms share such a
-    template exactly when they are one edit apart, so each is linked to the template's smallest form.
+    template exactly when they are one edit apart, so each is linked to its templates' smallest.
     A template has at most one form per character of the alphabet.
     """
     form, at = F.col("form"), F.col("at")

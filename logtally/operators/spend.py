@@ -51,7 +51,7 @@ def hourly_series(logs: DataFrame) -> DataFrame:
 
 
 def correlate_cost_with_latency(logs: DataFrame) -> DataFrame:
-    """How closely each service's cost follows its latency, per request and per hour, in one scan."""
+    """How closely each service's cost follows its latency, by request and by hour, in one scan."""
     hour = bucket_number("event_time", HOUR).alias("hour")
     paired = logs.where(all_present(LATENCY, COST)).select(SERVICE, hour, LATENCY, COST)
     hours_and_totals = paired.groupingSets([[SERVICE, "hour"], [SERVICE]], SERVICE, "hour").agg(

@@ -11,7 +11,7 @@ from logtally.schema import LOG_SCHEMA, RESOURCE_COLUMNS, STAGED_SCHEMA, TIME_KE
 
 
 def stage(*tables: DataFrame) -> DataFrame:
-    """All rows of the given log tables in the six shared columns. Nothing is filtered or repaired."""
+    """All rows of these log tables in the six shared columns. Nothing is filtered or repaired."""
     staged = [conform(_with_utc_time(table), STAGED_SCHEMA) for table in tables]
     return reduce(DataFrame.union, staged)
 

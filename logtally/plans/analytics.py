@@ -23,7 +23,7 @@ class Reports:
 def run_analytics(
     spark: SparkSession, table_path: str, export_dir: str, thresholds: Thresholds = Thresholds()
 ) -> Reports:
-    """Define the views over a log table, export it, and return the reports. A rerun replaces all."""
+    """Define the views over a log table, export it and return the reports. Reruns replace all."""
     logs = read_logs(spark, table_path)
     together(spark, lambda: register_views(logs, thresholds), lambda: export_logs(logs, export_dir))
     return Reports(

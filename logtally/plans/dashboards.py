@@ -11,12 +11,10 @@ from logtally.operators.latency import profile_latency
 from logtally.operators.spend import fleet_overview, hourly_series
 from logtally.rules import Thresholds
 from logtally.scale.parallel import together
-from logtally.schema import COST, LATENCY, SERVICE
+from logtally.schema import STAGED_COLUMNS
 from logtally.sources.scratch import materialize
 from logtally.sources.tables import Table
 
-_SCORE_COLUMNS = ("event_time", SERVICE, "http_status", LATENCY, COST, "cost_z_score", "is_cost_anomaly")
-
 
 def publish_dashboards(
     logs: DataFrame, folder: str, thresholds: Thresholds = Thresholds()
@@ -27,7 +25,7 @@ def publish_dashboards(
     """
     spark = logs.sparkSession
     scored, limits = baselines(logs, thresholds)
-    scored = materialize(scored.select(*_SCORE_COLUMNS))
+    scored = materialize(scored.select(*STAGED_COLUMNS, "cost_z_score", "is_cost_anomaly"))
     contents = {
         "drill_down": drill_down(scored),
         "spend_overview": fleet_overview(scored),
@@ -37,6 +35,8 @@ def publish_dashboards(
         "error_triage": triage_errors(scored),
         "anomalies": list_anomalies(scored, thresholds),
     }
-    tables = {name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in contents.items()}
+    tables = {
+        name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in contents.items()
+    }
     together(spark, *(partial(tables[name].replace, rows) for name, rows in contents.items()))
     return tables

@@ -11,7 +11,11 @@ from logtally.sources.json_lines import write_json_events
 
 
 def emit_events(
-    spark: SparkSession, readings_path: str, events_dir: str, rejects_dir: str, rates: Rates = Rates()
+    spark: SparkSession,
+    readings_path: str,
+    events_dir: str,
+    rejects_dir: str,
+    rates: Rates = Rates(),
 ) -> None:
     """Write each valid reading as a priced, levelled JSON line, and each other with its reason."""
     readings = validate_readings(spark.read.schema(READING_SCHEMA).parquet(readings_path))

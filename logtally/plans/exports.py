@@ -10,7 +10,7 @@ from logtally.sources.tables import log_table
 
 
 def export_logs(logs: DataFrame, folder: str) -> None:
-    """Write all rows with the eight raw columns, replacing an earlier export. Nothing is shuffled."""
+    """Write all rows with the eight raw columns, replacing an earlier export. No shuffle."""
     widen(logs).write.mode("overwrite").parquet(folder)
 
 

@@ -8,7 +8,7 @@ from logtally.operators.staging import widen
 from logtally.scale.joins import Lookup
 from logtally.schema import COST, LOG_COLUMNS
 from logtally.sources.datasets import read_logs
-from logtally.sources.days import Day, as_days, distinct_days, filing_day
+from logtally.sources.days import Day, as_days, distinct_days
 from logtally.sources.tables import DayTable, log_table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -76,10 +76,6 @@ def compact(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Da
 
     Spark cuts a large day into files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
-
-    def gather(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("day", filing_day(table.time_column)).hint("rebalance", "day")
-
     table.recover()
     fragmented = {
         day
@@ -87,5 +83,5 @@ def compact(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Da
         if files > 1 and size < files * small_file_bytes
     }
     if fragmented:
-        table.rewrite_days(fragmented, gather)
+        table.rewrite_days(fragmented, table.gather)
     return fragmented

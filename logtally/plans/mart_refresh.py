@@ -48,9 +48,9 @@ def refresh_marts(
     rescored_days = disturbance.stale_days
     days = rescored_days | as_days(measured["relabelled"])
 
-    kept = with_health(disturbance.undisturbed(enriched.read(days)), limits)
+    kept = with_health(disturbance.undisturbed(enriched.read(days)), limits).drop(TAIL_LIMIT)
     rescored = disturbance.rescore(logs.where(on_days("event_time", disturbance.needed_days)))
-    enriched.overwrite_days(kept.drop(TAIL_LIMIT).unionByName(as_enriched(rescored, limits)), days)
+    enriched.overwrite_days(kept.unionByName(enriched.gather(as_enriched(rescored, limits))), days)
 
     anomalies = list_anomalies(enriched.read(rescored_days), thresholds)
     together(
@@ -60,7 +60,9 @@ def refresh_marts(
     )
 
 
-def _compare_hours(stored: DataFrame, logs: DataFrame, load: DataFrame, limits: Lookup) -> DataFrame:
+def _compare_hours(
+    stored: DataFrame, logs: DataFrame, load: DataFrame, limits: Lookup
+) -> DataFrame:
     """The logs' ``requests`` per service and hour, and how the stored mart falls short there.
 
     An hour is ``touched`` if the load has rows in it or the mart lacks some, and ``outdated`` if a

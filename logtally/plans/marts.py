@@ -5,6 +5,7 @@
 """
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,9 @@ FAILED = "failed"
 SKIPPED = "skipped"
 
 _STEP_SCHEMA = record(relation=TEXT, outcome=TEXT, row_count=LONG, failed_checks=INT)
-_CHECK_SCHEMA = record(relation=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=BOOLEAN)
+_CHECK_SCHEMA = record(
+    relation=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=BOOLEAN
+)
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class Step:
 
 def store_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds()) -> None:
     """Replace the three marts without running any check."""
-    marts.enriched.replace(enrich(logs, thresholds))
+    marts.enriched.replace(marts.enriched.gather(enrich(logs, thresholds)))
     enriched = marts.enriched.read()
     together(
         marts.spark,
@@ -110,7 +113,10 @@ def store_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Threshol
 
 
 def build_marts(
-    logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds(), stop_on_failure: bool = True
+    logs: DataFrame,
+    marts: Marts,
+    thresholds: Thresholds = Thresholds(),
+    stop_on_failure: bool = True,
 ) -> list[Step]:
     """Build and check each relation in turn, replacing earlier marts, and store the reports.
 
@@ -122,7 +128,8 @@ def build_marts(
 
     def passes(relation: str, rows: DataFrame) -> bool:
         path = marts.violations(relation).path
-        outcome = together(marts.spark, rows.count, lambda: run_checks(rows, checks[relation], path))
+        check = partial(run_checks, rows, checks[relation], path)
+        outcome = together(marts.spark, rows.count, check)
         steps[relation] = Step(relation, *outcome)
         return steps[relation].outcome == PASSED or not stop_on_failure
 
@@ -130,16 +137,21 @@ def build_marts(
         table.replace(rows)
         return passes(relation, table.read())
 
-    if passes("source", widen(logs)):
+    def stage_view() -> bool:
         staged = stage(logs)
         staged.createOrReplaceTempView(STAGED_VIEW)
-        if passes("staged", staged) and publish("enriched", marts.enriched, enrich(staged, thresholds)):
-            enriched = marts.enriched.read()
-            together(
-                marts.spark,
-                lambda: publish("summary", marts.summary, summarize_services(enriched)),
-                lambda: publish("anomalies", marts.anomalies, list_anomalies(enriched, thresholds)),
-            )
+        return passes("staged", staged)
+
+    def enriched_mart() -> bool:
+        return publish("enriched", marts.enriched, marts.enriched.gather(enrich(logs, thresholds)))
+
+    if passes("source", widen(logs)) and stage_view() and enriched_mart():
+        enriched = marts.enriched.read()
+        together(
+            marts.spark,
+            lambda: publish("summary", marts.summary, summarize_services(enriched)),
+            lambda: publish("anomalies", marts.anomalies, list_anomalies(enriched, thresholds)),
+        )
     _store_reports(marts, list(steps.values()))
     return list(steps.values())
 
@@ -147,14 +159,16 @@ def build_marts(
 def build_marts_with_quarantine(
     logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds()
 ) -> list[Step]:
-    """Set aside the rows that would fail the first checks, with their rules; build from the rest."""
+    """Set aside the rows that would fail the first checks, and build from the rest."""
     logs, checks = widen(logs), admission_checks()
     rejected_rows(logs, checks).write.mode("overwrite").parquet(marts.quarantine_path)
     return build_marts(logs.where(~breaks_any(checks)), marts, thresholds)
 
 
 def _store_reports(marts: Marts, steps: list[Step]) -> None:
-    step_rows = [(step.relation, step.outcome, step.row_count, step.failed_checks) for step in steps]
+    step_rows = [
+        (step.relation, step.outcome, step.row_count, step.failed_checks) for step in steps
+    ]
     check_rows = [
         (step.relation, check.name, check.column, violations, violations == 0)
         for step in steps

@@ -39,7 +39,7 @@ def register_views(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> di
 
 
 def run_saved_query(logs: DataFrame, views_dir: str, query_file: str) -> DataFrame:
-    """Name the logs ``raw_logs``, register a folder of view files over them and run a query file."""
+    """Name the logs ``raw_logs``, register a folder of view files, and run a query file."""
     logs.createOrReplaceTempView(LOGS_VIEW)
     register_view_folder(logs.sparkSession, views_dir)
     return run_query_file(logs.sparkSession, query_file)

@@ -95,7 +95,8 @@ def _read_exports(spark: SparkSession, export_dir: str) -> DataFrame | None:
     if not Location(spark, export_dir).exists():
         return None
     either_name = record(*LOG_SCHEMA, **{TIME_KEY: TIME})
-    reader = spark.read.schema(either_name).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    exports = reader.parquet(export_dir).withColumn("event_time", F.coalesce("event_time", TIME_KEY))
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    exports = spark.read.schema(either_name).parquet(export_dir, **options)
+    exports = exports.withColumn("event_time", F.coalesce("event_time", TIME_KEY))
     # Listing the files by name is slow, and only needed to tell empty files from none.
     return exports if not exports.isEmpty() or exports.inputFiles() else None

@@ -55,7 +55,9 @@ FROM {sql.DECODED}
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message judged against the event schema: which field is wrong, and why."""
     judged = validate_messages(spread(log_payloads(spark, data_dir)))
-    return judged.select("message_id", "is_valid", "reason", "bad_key", "event_time", "time_defaulted")
+    return judged.select(
+        "message_id", "is_valid", "reason", "bad_key", "event_time", "time_defaulted"
+    )
 
 
 VALIDATE_EVENTS_SQL = f"""

@@ -31,7 +31,7 @@ FROM numbered GROUP BY service_name, bucket - to_minutes(10 * number)
 
 
 def error_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a service's client or server error rate triples against its previous day."""
+    """The hours in which a service's client or server error rate is triple its previous day's."""
     return incidents.find_error_spikes(raw_logs(spark, data_dir))
 
 

@@ -20,7 +20,8 @@ SLOWEST_SERVICES_SQL = f"""
 SELECT service_name, n AS total_requests, round(mean_ms, 2) AS avg_latency_ms,
     round(p95, 2) AS p95_latency_ms, round(most_ms, 2) AS max_latency_ms
 FROM (
-    SELECT service_name, p95, count(*) AS n, avg(response_ms) AS mean_ms, max(response_ms) AS most_ms
+    SELECT service_name, p95, count(*) AS n, avg(response_ms) AS mean_ms,
+        max(response_ms) AS most_ms
     FROM {sql.with_percentiles("raw_logs")} GROUP BY ALL
 )
 """
@@ -86,7 +87,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small latency summary per service and day, and answer weekly percentiles from these."""
+    """Store a small latency summary per service and day; answer weekly percentiles from these."""
     summaries = latency.summarize_days(raw_logs(spark, data_dir))
     stored = Table(spark, scratch_folder(spark, "latency-summaries"), summaries.schema)
     stored.replace(summaries)

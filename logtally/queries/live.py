@@ -88,7 +88,7 @@ FROM {sql.WITH_BATCHES} GROUP BY ALL
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding ten-minute windows in which a service's server errors pass the alert threshold."""
+    """The sliding ten-minute windows in which a service's server errors pass the threshold."""
     job = ErrorAlerts(spark, scratch_folder(spark, "alerts"))
     replay(log_payloads(spark, data_dir), "received_at", job.run)
     return job.table.read()
@@ -99,7 +99,8 @@ SELECT service_name, window_start, window_start + INTERVAL 10 MINUTE AS window_e
     count(*) AS requests, count(*) FILTER (http_status >= 500) AS server_errors,
     sum({sql.WASTE}) AS wasted_cost_usd
 FROM (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT *,
+        time_bucket(INTERVAL 5 MINUTE, event_time) - to_minutes(unnest([0, 5])) AS window_start
     FROM {sql.EVENTS}
 )
 GROUP BY 1, 2 HAVING server_errors >= 3 AND 4 * server_errors >= requests
@@ -115,7 +116,8 @@ def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_ERROR_BURSTS_SQL = """
 WITH errors AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY service_name ORDER BY event_time) AS gap
+    SELECT *,
+        event_time - lag(event_time) OVER (PARTITION BY service_name ORDER BY event_time) AS gap
     FROM log_batches WHERE http_status >= 500 AND event_time IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (gap > INTERVAL 120 SECOND)

@@ -55,7 +55,8 @@ BUILD_MARTS_SQL = " UNION ALL ".join(
 
 def _mart_digest(marts: Marts) -> DataFrame:
     """One row per service that draws on all three stored marts."""
-    tails = marts.enriched.read().groupBy(SERVICE).agg(F.count_if("is_latency_tail").alias("tail_rows"))
+    tail_rows = F.count_if("is_latency_tail").alias("tail_rows")
+    tails = marts.enriched.read().groupBy(SERVICE).agg(tail_rows)
     anomalies = marts.anomalies.read().groupBy(SERVICE).agg(F.count("*").alias("anomaly_rows"))
     summary = marts.summary.read().select(
         SERVICE, "total_requests", "p95_latency_ms", "total_cost_usd", "critical_count"

@@ -15,7 +15,7 @@ from logtally.sources.datasets import log_batches, raw_logs
 
 
 def clipped_cost_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's normal request cost, after removing three-deviation spikes until none is left."""
+    """Each service's normal request cost, with three-deviation spikes removed until none stays."""
     return clip_costs(raw_logs(spark, data_dir))
 
 

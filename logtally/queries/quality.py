@@ -25,7 +25,7 @@ from logtally.sources.tables import Table
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All twenty data checks on the source, the staging view and the marts, with their violations."""
+    """The violations of all twenty data checks on the source, the staging view and the marts."""
     marts = Marts(spark, scratch_folder(spark, "marts"))
     build_marts(raw_logs(spark, data_dir), marts, stop_on_failure=False)
     return marts.check_report.read()
@@ -57,7 +57,10 @@ _CHECKS_SQL = [
         "service_health_status NOT IN ('HEALTHY', 'WARNING', 'CRITICAL')",
     ),
     _count_sql(
-        "enriched", "critical_is_5xx", "*", "http_status < 500 AND service_health_status = 'CRITICAL'"
+        "enriched",
+        "critical_is_5xx",
+        "*",
+        "http_status < 500 AND service_health_status = 'CRITICAL'",
     ),
     _count_sql(
         "enriched",
@@ -66,10 +69,15 @@ _CHECKS_SQL = [
         f"is_server_error = (wasted_cost_usd = 0) AND (NOT is_server_error OR {COST} > 1e-6)",
     ),
     _count_sql(
-        "summary", "unique", SERVICE, f"{SERVICE} IS NOT NULL GROUP BY {SERVICE} HAVING count(*) > 1"
+        "summary",
+        "unique",
+        SERVICE,
+        "service_name IS NOT NULL GROUP BY service_name HAVING count(*) > 1",
     ),
     _count_sql("summary", "p95_within_max", "*", "max_latency_ms < p95_latency_ms"),
-    _count_sql("anomalies", "accepted_values", "severity", "severity NOT IN ('WARNING', 'CRITICAL')"),
+    _count_sql(
+        "anomalies", "accepted_values", "severity", "severity NOT IN ('WARNING', 'CRITICAL')"
+    ),
 ]
 
 QUALITY_REPORT_SQL = f"""
@@ -157,7 +165,8 @@ def source_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _offenders_sql(check: str, test: str, columns: Sequence[str]) -> list[str]:
     return [
-        f"SELECT '{check}' AS check_name, '{name}' AS column_name, * FROM raw_logs WHERE {name} {test}"
+        f"SELECT '{check}' AS check_name, '{name}' AS column_name, * "
+        f"FROM raw_logs WHERE {name} {test}"
         for name in columns
     ]
 
@@ -169,7 +178,8 @@ SOURCE_VIOLATIONS_SQL = " UNION ALL ".join(
 
 
 def _fresh_and_stale(fresh: DataFrame, stale: DataFrame) -> DataFrame:
-    return fresh.select(F.lit("fresh").alias("comparison"), "*").union(stale.select(F.lit("stale"), "*"))
+    fresh = fresh.select(F.lit("fresh").alias("comparison"), "*")
+    return fresh.union(stale.select(F.lit("stale"), "*"))
 
 
 def check_parity(spark: SparkSession, data_dir: str) -> DataFrame:

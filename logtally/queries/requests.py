@@ -93,7 +93,7 @@ SELECT event_time, service_name, response_ms, is_latency_tail FROM ({SERVICE_PER
 
 
 def rolling_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, deviation, sum and unit cost of each service's last 50 requests, request by request."""
+    """Every request with the mean, deviation, sum and unit cost of its service's last 50."""
     statistics = ("frame_rows", "rolling_cost_mean", "rolling_cost_std", "rolling_cost_sum")
     baseline = _cost_scores(spark, data_dir, *statistics, _UNIT_COST)
     return baseline.withColumnRenamed("rolling_cost_sum", "rolling_50_req_cost_usd")

@@ -78,7 +78,8 @@ def _number(key: str) -> str:
 
 DECODED = rf"""(
     SELECT message_id, received_at, body, body IS NOT NULL AS is_object,
-        if(regexp_full_match(stamp, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'),
+        if(regexp_full_match(stamp,
+                '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?'),
             TRY_CAST(regexp_extract(stamp, '.*T[\d:.]*') AS TIMESTAMP) - to_minutes(coalesce(
                 TRY_CAST(zone[1:3] AS INT) * 60 + TRY_CAST(zone[1] || zone[5:6] AS INT), 0)),
             NULL) AS sent_time,

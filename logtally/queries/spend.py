@@ -116,7 +116,8 @@ SELECT now.*, now.total_cost_usd / now.requests * 1000 AS unit_cost_per_1k_req_u
     was.requests AS prior_requests, was.total_cost_usd AS prior_cost_usd,
     now.requests * was.total_cost_usd / was.requests AS cost_at_prior_unit_usd
 FROM weeks now LEFT JOIN weeks was
-    ON now.service_name IS NOT DISTINCT FROM was.service_name AND now.week_start = was.week_start + 7
+    ON now.service_name IS NOT DISTINCT FROM was.service_name
+    AND now.week_start = was.week_start + 7
 """
 
 

@@ -25,13 +25,14 @@ from logtally.sources.tables import DayTable, Table, log_table
 _RAW_LOGS_SQL = f"SELECT {sql.LOG_LIST} FROM raw_logs"
 _WIDE_LEGACY_SQL = f"""
 SELECT {sql.LOG_LIST}
-FROM (SELECT *, NULL::DOUBLE AS cpu_utilization, NULL::DOUBLE AS memory_utilization FROM legacy_logs)
+FROM (FROM legacy_logs UNION ALL BY NAME (FROM raw_logs WHERE false))
 """
 
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All requests of the eight-column and the six-column log table, in the eight-column form."""
-    current, older = (read_logs(spark, table_path(data_dir, name)) for name in ("raw_logs", "legacy_logs"))
+    current = read_logs(spark, table_path(data_dir, "raw_logs"))
+    older = read_logs(spark, table_path(data_dir, "legacy_logs"))
     return widen(current).union(widen(older))
 
 
@@ -59,7 +60,7 @@ TABLE_INIT_SQL = f"SELECT {sql.LOG_LIST} FROM log_batches"
 
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the history and then the waiting batches, load by load, creating the table if absent."""
+    """Append the history and then the waiting batches in loads, creating the table if absent."""
     table = log_table(spark, scratch_folder(spark, "logs"))
     loads = [raw_logs(spark, data_dir), *deliveries(log_batches(spark, data_dir), "flushed_at")]
     for number, load in enumerate(loads):
@@ -105,13 +106,18 @@ HISTORY_RELOAD_SQL = " UNION ALL ".join(
         max(event_time) AS last_time, sum(estimated_cost_usd) AS total_cost_usd
     FROM ({logs})
     """
-    for load_no, width, logs in [(0, 6, _WIDE_LEGACY_SQL), (1, 8, _RAW_LOGS_SQL), (2, 8, _RAW_LOGS_SQL)]
+    for load_no, width, logs in [
+        (0, 6, _WIDE_LEGACY_SQL),
+        (1, 8, _RAW_LOGS_SQL),
+        (2, 8, _RAW_LOGS_SQL),
+    ]
 )
 
 
 def merge_new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the waiting batches into the log table, twice, without counting a request twice."""
-    table = DayTable(spark, scratch_folder(spark, "logs"), record(*LOG_SCHEMA, was_inserted=BOOLEAN))
+    with_origin = record(*LOG_SCHEMA, was_inserted=BOOLEAN)
+    table = DayTable(spark, scratch_folder(spark, "logs"), with_origin)
     table.replace(raw_logs(spark, data_dir).withColumn("was_inserted", F.lit(False)))
     incoming = log_batches(spark, data_dir).withColumn("was_inserted", F.lit(True))
     merge_logs(table, incoming)
@@ -148,7 +154,7 @@ PARQUET_SYNC_SQL = _RAW_LOGS_SQL
 
 
 def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a day-partitioned export with the waiting batches, and show which days that rewrote."""
+    """Refresh a day-partitioned export with the waiting batches; show which days that rewrote."""
     export = log_table(spark, scratch_folder(spark, "export"))
     history, added = raw_logs(spark, data_dir), widen(log_batches(spark, data_dir))
 
@@ -161,7 +167,8 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     export_logs_by_day(history, export.path)
-    before = materialize(partitions().select("log_day", F.struct("row_count", "file").alias("before")))
+    state = F.struct("row_count", "file").alias("before")
+    before = materialize(partitions().select("log_day", state))
     export_logs_by_day(history.union(added), export.path, days_of(added, "event_time"))
     return join_on(partitions(), before, ["log_day"], "left").select(
         "log_day",
@@ -173,7 +180,8 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCREMENTAL_EXPORT_SQL = """
-SELECT event_time::DATE AS log_day, count(*) AS row_count, sum(estimated_cost_usd) AS total_cost_usd,
+SELECT event_time::DATE AS log_day, count(*) AS row_count,
+    sum(estimated_cost_usd) AS total_cost_usd,
     count(batch_id) AS added_rows, added_rows > 0 AS rewritten
 FROM (FROM raw_logs UNION ALL BY NAME FROM log_batches) GROUP BY 1
 """
@@ -216,7 +224,8 @@ def analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     anomalies = reports.anomalies.groupBy(SERVICE).agg(
         F.count("*").alias("anomaly_rows"), F.max("event_time").alias("newest_anomaly")
     )
-    exported = read_logs(spark, export_dir).groupBy(SERVICE).agg(F.count("*").alias("exported_rows"))
+    export = read_logs(spark, export_dir)
+    exported = export.groupBy(SERVICE).agg(F.count("*").alias("exported_rows"))
     digest = join_on(join_on(latency, anomalies, [SERVICE], "left"), exported, [SERVICE], "left")
     return digest.fillna(0, ["anomaly_rows", "exported_rows"])
 

@@ -50,7 +50,7 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class FailureRule:
-    """A period fails with at least ``min_errors`` server errors that make up ``min_share`` of it."""
+    """A period fails with ``min_errors`` or more server errors that are ``min_share`` of it."""
 
     min_errors: int = 3
     min_share: float = 0.25

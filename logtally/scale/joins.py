@@ -43,7 +43,9 @@ class Lookup:
         self.table, self.measured = materialize_measured(table, size=size, **measures)
         self._fits = (self.measured["size"] or 0) <= limits.broadcast_bytes(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left", condition: Column | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", condition: Column | None = None
+    ) -> DataFrame:
         """Join the table to ``rows``, which form the left side."""
         if self._fits:
             return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
@@ -52,12 +54,13 @@ class Lookup:
         salts = F.coalesce("_salts", F.lit(1))
         # The partition number spreads even identical rows, and is the same when a task is retried.
         spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salted = join_on(rows, hot_keys, self.keys, "left").withColumn("_salt", F.pmod(spread, salts))
+        salted = join_on(rows, hot_keys, self.keys, "left")
+        salted = salted.select(*rows.columns, F.pmod(spread, salts).alias("_salt"))
         copies = join_on(self.table, hot_keys, self.keys, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )
         keys = [*self.keys, "_salt"]
-        return join_on(salted.drop("_salts"), copies.drop("_salts"), keys, how, condition).drop("_salt")
+        return join_on(salted, copies.drop("_salts"), keys, how, condition).drop("_salt")
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

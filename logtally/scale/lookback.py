@@ -8,7 +8,7 @@ a block has seconds or a second has microseconds, however dense the traffic.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import bucket_number, seconds
@@ -79,20 +79,24 @@ def _stretches(
     length: Column,
     include_start: bool,
 ) -> DataFrame:
-    """Per end mark: what precedes it in its block, with what follows its start mark in that one's."""
+    """Per end mark: the rest of its start mark's block, plus its own block up to the mark."""
     flags = [F.max(flag).alias(flag) for flag in ("_starts", "_ends")]
-    points = rows.groupBy(*keys, point).agg(*_combined(measures), *flags).withColumn("_block", block)
+    points = rows.groupBy(*keys, point).agg(*_combined(measures), *flags)
+    points = points.withColumn("_block", block)
 
     in_block = Window.partitionBy(*keys, "_block")
     earlier = in_block.orderBy(point).rowsBetween(Window.unboundedPreceding, -1)
     later = in_block.orderBy(F.desc(point))
     later = later.rowsBetween(Window.unboundedPreceding, 0 if include_start else -1)
 
-    def side(flag: str, end: Column, window) -> Column:
+    def side(flag: str, end: Column, window: WindowSpec) -> Column:
         totals = [combine(name).over(window).alias(name) for name, combine in measures.items()]
         return F.when(F.col(flag), F.struct(end.alias(point), *totals))
 
-    sides = F.array(side("_ends", F.col(point), earlier), side("_starts", F.col(point) + length, later))
+    sides = F.array(
+        side("_ends", F.col(point), earlier),
+        side("_starts", F.col(point) + length, later),
+    )
     return (
         points.select(*keys, sides.alias("_sides"))
         .select(*keys, F.inline("_sides"))

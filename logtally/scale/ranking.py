@@ -21,10 +21,13 @@ def with_rank(
     """
     weight = F.lit(1) if weight is None else weight
     # The bounds of the ranges are sampled, so they are pinned before anything is counted.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     sizes = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    offset = F.get(F.from_json(F.lit(str(list(offsets))), "array<bigint>"), "_range")
+    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offsets = accumulate(earlier_sizes, initial=0)
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
 
     in_range = Window.partitionBy("_range").orderBy(*order)
     tied = F.sum(weight).over(in_range.rangeBetween(Window.currentRow, Window.currentRow))

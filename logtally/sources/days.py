@@ -1,6 +1,6 @@
 """Sets of UTC days, by which jobs tell which partitions to read or write.
 
-They are bounded by the calendar, so they are the one thing that jobs hold in memory.
+They are bounded by the calendar, so it is safe to hold them in memory.
 """
 
 from collections.abc import Collection, Iterable

@@ -26,7 +26,8 @@ def register_view_folder(spark: SparkSession, folder: str) -> list[str]:
 
     Returns the names of the files run: none if the folder is missing.
     """
-    definitions = [file for file in Location(spark, folder).children() if file.name.endswith(".sql")]
+    entries = Location(spark, folder).children()
+    definitions = [file for file in entries if file.name.endswith(".sql")]
     for file in definitions:
         register_view_file(spark, file.uri)
     return [file.name for file in definitions]

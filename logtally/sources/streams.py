@@ -28,7 +28,10 @@ def parquet_stream(
 
 
 def message_stream(
-    spark: SparkSession, source: str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream messages from ``parquet`` files or from ``text`` files with one event per line.
 

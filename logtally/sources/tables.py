@@ -53,7 +53,8 @@ class Table:
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         paths = [folder.uri for folder in folders if folder.exists()]
         if not paths:
-            nulls = self.spark.range(1).selectExpr(*(f"NULL AS {name}" for name in self.schema.names))
+            columns = [f"NULL AS {name}" for name in self.schema.names]
+            nulls = self.spark.range(1).selectExpr(*columns)
             return conform(nulls, self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
@@ -66,8 +67,8 @@ class DayTable(Table):
     Changes are written aside first, in folders that readers skip, and only then published. A change
     with an id leaves a receipt, so running it again finishes it or does nothing.
 
-    Writing never shuffles: each task writes one file for each day that it holds. Small files are
-    left to compaction.
+    Writing does not shuffle: each task writes one file for each day that it holds. That suits logs,
+    which come roughly in time order. Other rows should go through :meth:`gather` first.
     """
 
     time_column: str = "event_time"
@@ -91,6 +92,11 @@ class DayTable(Table):
         """The rows stored right now. With ``days``, no other partition is even listed."""
         return super().read() if days is None else self._scan(map(self._day_folder, days))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each day becomes few files. Spark splits a large day by size."""
+        by_day = rows.withColumn(PARTITION, filing_day(self.time_column))
+        return by_day.hint("rebalance", PARTITION).drop(PARTITION)
+
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, self.path, "static")
 

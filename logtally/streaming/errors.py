@@ -58,7 +58,7 @@ class ErrorAlerts(StreamJob):
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
-        sums = [F.sum(name).alias(name) for name in _WINDOW_SCHEMA.names if name not in _WINDOW_KEYS]
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in _WINDOW_KEYS]
 
         def add_batch(stored: DataFrame) -> DataFrame:
             return stored.unionByName(counts).groupBy(*_WINDOW_KEYS).agg(*sums)

@@ -36,7 +36,9 @@ class Ingestion(StreamJob):
     def quarantine(self) -> DayTable:
         return DayTable(self.spark, f"{self.folder}/quarantine", QUARANTINE_SCHEMA, "received_at")
 
-    def run(self, stream: DataFrame, interval: str | None = None, max_batches: int | None = None) -> None:
+    def run(
+        self, stream: DataFrame, interval: str | None = None, max_batches: int | None = None
+    ) -> None:
         self.logs.create()
         super().run(stream, interval, max_batches)
 

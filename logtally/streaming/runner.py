@@ -44,7 +44,9 @@ class StreamJob(ABC):
     def commit(self, batch: Batch) -> None:
         """Apply a batch to the job's tables. Doing the same batch again must change nothing."""
 
-    def run(self, stream: DataFrame, interval: str | None = None, max_batches: int | None = None) -> None:
+    def run(
+        self, stream: DataFrame, interval: str | None = None, max_batches: int | None = None
+    ) -> None:
         """Take in all that has arrived since the last run, then stop.
 
         With ``interval`` (such as ``"30 seconds"``) the job keeps polling instead. With

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from logtally.functions.scoring import is_latency_tail, severity
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import TAIL_LIMIT, frame_statistics, with_cost_scores
+from logtally.operators.enrichment import TAIL_LIMIT, with_cost_baseline, with_cost_scores
 from logtally.operators.events import valid_events
 from logtally.operators.restatement import HOURLY_COUNT_SCHEMA, count_hourly, find_disturbance
 from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
 from logtally.scale.parallel import cached, spread, together
-from logtally.scale.windows import over_trailing_rows, with_max_before
+from logtally.scale.windows import with_max_before
 from logtally.schema import (
     ANOMALY_SCHEMA,
     BOOLEAN,
@@ -48,7 +48,9 @@ _SCORE_SCHEMA = record(
     severity=TEXT,
     rolling_unit_cost_per_1k_req_usd=DOUBLE,
 )
-_TAIL_SCHEMA = record(*_ARRIVAL, response_ms=DOUBLE, baseline_p95_ms=DOUBLE, is_latency_tail=BOOLEAN)
+_TAIL_SCHEMA = record(
+    *_ARRIVAL, response_ms=DOUBLE, baseline_p95_ms=DOUBLE, is_latency_tail=BOOLEAN
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class CostAnomalies(StreamJob):
     @property
     def hourly_counts(self) -> DayTable:
         """An index of the events, so that a batch need not scan them to find what it disturbs."""
-        return DayTable(self.spark, f"{self.folder}/hourly_counts", HOURLY_COUNT_SCHEMA, "hour_start")
+        return DayTable(self.spark, f"{self.folder}/counts", HOURLY_COUNT_SCHEMA, "hour_start")
 
     @property
     def table(self) -> DayTable:
@@ -108,9 +110,7 @@ class ArrivalScores(StreamJob):
         on_time = arrivals.where(~F.col("is_late"))
 
         def write_scores() -> None:
-            framed = over_trailing_rows(
-                on_time, [SERVICE], _ARRIVAL_ORDER, size, lambda order: frame_statistics(order, size)
-            )
+            framed = with_cost_baseline(on_time, size, _ARRIVAL_ORDER)
             scored = with_cost_scores(framed, self.thresholds)
             scored = scored.withColumn("severity", severity("cost_z_score", self.thresholds))
             judged = scored.unionByName(arrivals.where("is_late"), allowMissingColumns=True)
@@ -153,6 +153,7 @@ class TailFlags(StreamJob):
         return DayTable(self.spark, f"{self.folder}/flags", _TAIL_SCHEMA, "received_at")
 
     def commit(self, batch: Batch) -> None:
-        flags = {"baseline_p95_ms": F.col(TAIL_LIMIT), "is_latency_tail": is_latency_tail(TAIL_LIMIT)}
+        limit = F.col(TAIL_LIMIT)
+        flags = {"baseline_p95_ms": limit, "is_latency_tail": is_latency_tail(limit)}
         flagged = self.limits.join(valid_events(spread(batch.rows))).withColumns(flags)
         self.table.append(flagged, batch.change_id)

@@ -73,7 +73,9 @@ def test_a_request_is_part_of_its_own_frame(spark):
         rows += [request(n, f"row {length}") for n in range(length - 1)]
         rows.append(request(length, f"row {length}", cost=0.05))
     services = in_time_order(spark, rows)
-    spikes = {name: (rows[-1].cost_z_score, rows[-1].is_cost_anomaly) for name, rows in services.items()}
+    spikes = {
+        name: (rows[-1].cost_z_score, rows[-1].is_cost_anomaly) for name, rows in services.items()
+    }
     assert spikes == {
         "row 5": (1.79, False),
         "row 6": (2.04, False),
@@ -124,7 +126,8 @@ def test_health_needs_an_anomaly_and_a_server_error_to_be_critical(spark):
 def test_the_tail_is_judged_against_the_unrounded_p95(spark):
     rows = [request(0, ms=100.0), request(1, ms=100.01), request(0, "single")]
     services = in_time_order(spark, rows)
-    shown = [(row.service_p95_ms, row.is_latency_tail) for row in services["shop"] + services["single"]]
+    rows = services["shop"] + services["single"]
+    shown = [(row.service_p95_ms, row.is_latency_tail) for row in rows]
     assert shown == [(100.01, False), (100.01, True), (100.0, False)]
 
 
@@ -152,7 +155,8 @@ def test_staging_accepts_other_names_types_and_widths(spark, setting):
     setting("spark.sql.session.timeZone", "Asia/Kolkata")
     loose = spark.sql(
         """SELECT 0.0004 AS estimated_cost_usd, 100 AS response_ms, 200L AS http_status,
-        'INFO' AS log_level, 'shop' AS service_name, TIMESTAMP '2025-06-02 02:00:00+02:00' AS timestamp"""
+        'INFO' AS log_level, 'shop' AS service_name,
+        TIMESTAMP '2025-06-02 02:00:00+02:00' AS timestamp"""
     )
     assert_same_rows(stage(loose), table(spark, [request()], STAGED_SCHEMA))
     assert_same_rows(widen(loose), table(spark, [request(cpu=None, memory=None)]))
@@ -163,7 +167,8 @@ def test_a_late_row_disturbs_only_the_hours_within_reach(spark):
     late = [request(10.5 * HOUR)]
     logs = table(spark, history + late)
     disturbance = find_disturbance(count_hourly(logs), count_hourly(table(spark, late)))
-    hours = {(row.service_name, row.hour_start.hour): row.stale for row in disturbance.hours.table.collect()}
+    needed = disturbance.hours.table.collect()
+    hours = {(row.service_name, row.hour_start.hour): row.stale for row in needed}
     assert sorted(hours) == [("shop", hour) for hour in range(7, 14)]
     assert sorted(hour for (_, hour), stale in hours.items() if stale) == [10, 11, 12, 13]
     patched = disturbance.undisturbed(score_costs(table(spark, history)))
@@ -173,7 +178,8 @@ def test_a_late_row_disturbs_only_the_hours_within_reach(spark):
 def test_published_copies_keep_their_labels_when_more_copies_arrive(spark):
     spike = request(100, status=500, cost=0.1)
     published = table(spark, [*(request(n) for n in range(60)), *[spike] * 70])
-    pairs = by(compare_labels(published, table(spark, [spike] * 5)), "health_before", "health_after")
+    compared = compare_labels(published, table(spark, [spike] * 5))
+    pairs = by(compared, "health_before", "health_after")
     assert {pair: row.requests for pair, row in pairs.items()} == {
         ("HEALTHY", "HEALTHY"): 126,
         ("CRITICAL", "CRITICAL"): 4,

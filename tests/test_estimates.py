@@ -68,7 +68,8 @@ def test_the_archive_keeps_all_errors_and_estimates_the_rest(spark, large_data_d
         failed, costs = rows.http_status >= 500, rows.estimated_cost_usd.fillna(0)
         assert (row.total_requests, row.server_errors) == (len(rows), failed.sum())
         assert row.estimated_requests == 10 * row.kept_rows - 9 * row.server_errors
-        for estimate, values in ((row.estimated_requests, costs * 0 + 1), (row.estimated_total_usd, costs)):
+        totals = [(row.estimated_requests, costs * 0 + 1), (row.estimated_total_usd, costs)]
+        for estimate, values in totals:
             drawn = np.abs(values[~failed].to_numpy())
             six_deviations = 18 * np.linalg.norm(drawn) + 40 * drawn.max(initial=0)
             assert abs(estimate - values.sum()) <= six_deviations + 1e-12

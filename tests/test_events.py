@@ -1,4 +1,4 @@
-"""Decoding, judging, repairing and writing events. The damaged payloads are made up for the tests."""
+"""Decoding, judging, repairing and writing events. All damaged payloads are made up for this."""
 
 import json
 from datetime import datetime
@@ -132,7 +132,8 @@ def test_only_a_lacking_cost_or_level_is_repaired(spark):
         event(without=["log_level", "cpu_utilization"]),
         "oops",
     ]
-    repaired = repair_messages(table(spark, messages(payloads), MESSAGE_SCHEMA)).where("is_repaired")
+    feed = table(spark, messages(payloads), MESSAGE_SCHEMA)
+    repaired = repair_messages(feed).where("is_repaired")
     columns = ("message_id", "log_level", "estimated_cost_usd", "level_filled", "cost_filled")
     assert sorted(repaired.select(*columns).collect()) == [
         (0, "CRITICAL", 0.0004, True, False),
@@ -168,9 +169,8 @@ def test_json_lines_lose_nothing_and_are_plain_json(spark, tmp_path):
     ] * 2
     for _ in range(2):
         write_json_events(table(spark, rows), str(tmp_path))
-    assert sorted(map(repr, read_json_events(spark, str(tmp_path)).drop("json_line").collect())) == sorted(
-        map(repr, table(spark, rows).collect())
-    )
+    read_back = read_json_events(spark, str(tmp_path)).drop("json_line").collect()
+    assert sorted(map(repr, read_back)) == sorted(map(repr, table(spark, rows).collect()))
     lines = [line for file in tmp_path.glob("part-*") for line in file.read_text().splitlines()]
     first = {**json.loads(event(rows[0])), "timestamp": "2025-06-02T00:00:00.000001Z"}
     assert len(lines) == len(rows)

@@ -15,7 +15,8 @@ from tests.compare import linked_groups
 
 
 def traffic(seconds, service="shop", errors=0, served=0, status=500):
-    return [request(seconds, service, status, cost=1.0)] * errors + [request(seconds, service)] * served
+    error, success = request(seconds, service, status, cost=1.0), request(seconds, service)
+    return [error] * errors + [success] * served
 
 
 def test_an_episode_spans_midnight_but_no_healthy_or_empty_bucket(spark):
@@ -28,7 +29,8 @@ def test_an_episode_spans_midnight_but_no_healthy_or_empty_bucket(spark):
         *traffic(50 * MINUTE, errors=2),
         *traffic(None, errors=9),
     ]
-    assert [row[1:6] for row in find_episodes(table(spark, rows)).orderBy("episode_start").collect()] == [
+    episodes = find_episodes(table(spark, rows)).orderBy("episode_start")
+    assert [row[1:6] for row in episodes.collect()] == [
         (at(-10 * MINUTE), at(10 * MINUTE), 16, 7, 7.0),
         (at(20 * MINUTE), at(30 * MINUTE), 3, 3, 3.0),
         (at(40 * MINUTE), at(50 * MINUTE), 3, 3, 3.0),
@@ -44,7 +46,8 @@ def test_a_spike_triples_the_rate_of_the_last_24_clock_hours(spark):
         *traffic(0, "no baseline", served=9),
         *traffic(DAY + HOUR, "no baseline", errors=9),
     ]
-    assert find_error_spikes(table(spark, rows)).collect() == [("tripled", at(DAY), "client", 10, 3, 10, 1)]
+    spikes = find_error_spikes(table(spark, rows))
+    assert spikes.collect() == [("tripled", at(DAY), "client", 10, 3, 10, 1)]
 
 
 def test_a_silence_is_strictly_longer_than_an_hour(spark):
@@ -60,7 +63,8 @@ def test_shared_failures_equal_a_comparison_of_all_pairs(spark):
     rng = random.Random(14)
     hours = {f"svc-{n:03}": {0, *rng.sample(range(1, 400), rng.randrange(4))} for n in range(150)}
     hours |= {f"twin-{n}": {500, 501} for n in range(3)} | {"alone": {600, 601}}
-    rows = [row for name, own in hours.items() for hour in own for row in traffic(hour * HOUR, name, 3)]
+    failures = [(hour * HOUR, name) for name, own in hours.items() for hour in own]
+    rows = [row for failure in failures for row in traffic(*failure, errors=3)]
     links = [(a, b) for a, b in combinations(hours, 2) if len(hours[a] & hours[b]) >= 2]
     groups = linked_groups(hours, links)
 
@@ -82,7 +86,8 @@ def test_the_service_that_fails_first_is_blamed(spark):
             onset, step = start + 90 * place, 6 / (place + 1)
             for tick in range(int(-HOUR / step), int(HOUR / step)):
                 failure_rate = 0.7 if 0 <= tick * step < 25 * MINUTE else 0.01
-                rows.append(request(onset + tick * step, service, 500 if rng.random() < failure_rate else 200))
+                status = 500 if rng.random() < failure_rate else 200
+                rows.append(request(onset + tick * step, service, status))
         rows += traffic(start - 6 * MINUTE, "bystander", errors=3)
     rows += traffic(3 * DAY, "loner", errors=50)
 

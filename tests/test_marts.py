@@ -53,7 +53,8 @@ def test_clean_logs_pass_all_twenty_checks(spark, marts):
 def test_nothing_is_written_after_a_failed_check(spark, marts, bad, reached):
     steps = build_marts(table(spark, [*CLEAN, bad]), marts)
     assert outcomes(steps) == reached + [("skipped", None, None)] * (5 - len(reached))
-    assert not any(Path(mart.path).exists() for mart in (marts.enriched, marts.summary, marts.anomalies))
+    for mart in (marts.enriched, marts.summary, marts.anomalies):
+        assert not Path(mart.path).exists()
     failed = steps[len(reached) - 1]
     assert marts.violations(failed.relation).read().count() == failed.failed_checks
 
@@ -117,5 +118,6 @@ def test_all_dashboard_tables_describe_the_same_requests(spark, tmp_path):
     for name, requests in totals.items():
         assert sum(column(tables[name].read(), requests)) == len(rows)
     grains = tables["drill_down"].read().groupBy("grain").agg(F.sum("requests"))
-    assert dict(grains.collect()) == dict.fromkeys(["service_day", "service", "day", "all"], len(rows))
+    expected = dict.fromkeys(["service_day", "service", "day", "all"], len(rows))
+    assert dict(grains.collect()) == expected
     assert_same_rows(tables["anomalies"].read(), list_anomalies(enrich(table(spark, rows))))

@@ -57,8 +57,9 @@ def test_clipping_the_stored_logs(spark, data_dir, logs):
 def test_clipping_is_exact_when_cuts_fall_inside_cells(spark):
     costs = np.random.default_rng(16).lognormal(-7, 0.4, 2000).tolist()
     rows = [request(service=None, cost=cost) for cost in [*costs, -0.001]]
-    rows += [request(cost=0.0007)] * 99 + [request(service="one"), request(service="none", cost=None)]
-    assert_clipped_like_brute_force(clip_costs(table(spark, rows), cells_per_e=4), pd.DataFrame(rows))
+    rows += [request(cost=0.0007)] * 99 + [request(0, "one"), request(0, "none", cost=None)]
+    clipped = clip_costs(table(spark, rows), cells_per_e=4)
+    assert_clipped_like_brute_force(clipped, pd.DataFrame(rows))
 
 
 def brute_force_cuts(series, depth=1):
@@ -89,7 +90,8 @@ def test_change_points_of_the_stored_logs(spark, data_dir, logs):
 
 
 def test_of_two_equally_good_cuts_the_earlier_comes_first(spark):
-    rows = [request(day * DAY, None, cost=cost) for day, cost in enumerate([1.0] * 3 + [2.0] * 3 + [1.0] * 3)]
+    costs = [1.0] * 3 + [2.0] * 3 + [1.0] * 3
+    rows = [request(day * DAY, None, cost=cost) for day, cost in enumerate(costs)]
     rows += [request(0, None, status=500, cost=99.0), request(0, None, status=None, cost=99.0)]
     assert find_cost_shifts(table(spark, rows)).orderBy("change_day").collect() == [
         (None, at(3 * DAY).date(), 1, 1.0, 1.5),
@@ -109,9 +111,9 @@ def test_rates_equal_least_squares(spark, data_dir, logs):
 
 
 def test_dependent_or_constant_measurements_give_no_model(spark):
-    rows = [request(service="tied", ms=float(n % 7), cpu=n * 0.3, memory=n * 0.7) for n in range(99)]
-    rows += [request(service="idle", ms=float(n % 7), cpu=0.0, memory=n * 0.7) for n in range(99)]
-    steady = [request(service="steady", ms=float(n % 7), cpu=n * 0.3, memory=50.1) for n in range(99)]
+    rows = [request(0, "tied", ms=float(n % 7), cpu=n * 0.3, memory=n * 0.7) for n in range(99)]
+    rows += [request(0, "idle", ms=float(n % 7), cpu=0.0, memory=n * 0.7) for n in range(99)]
+    steady = [request(0, "steady", ms=float(n % 7), cpu=n * 0.3, memory=50.1) for n in range(99)]
     assert {row[2:6] for row in fit_rates(table(spark, rows)).collect()} == {(None,) * 4}
     history = table(spark, rows + steady).repartition(7)
     scores = with_outlier_scores(history, fit_normal_mix(history))
@@ -129,7 +131,8 @@ def test_outlier_scores_are_mahalanobis_distances(spark, data_dir, logs):
             offsets = features(rows) - normal.mean(axis=0)
             expected = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(np.cov(normal.T)), offsets)
         np.testing.assert_allclose(rows.outlier_score, expected, rtol=1e-8)
-        assert list(rows.is_outlier) == [None if np.isnan(score) else score > 16 for score in expected]
+        flags = [None if np.isnan(score) else score > 16 for score in expected]
+        assert list(rows.is_outlier) == flags
 
 
 def test_clusters_are_settled_and_beat_latency_bands(spark, data_dir, logs):
@@ -174,7 +177,8 @@ def test_the_forecast_beats_the_running_mean(spark, data_dir, logs):
         baseline = rows[COST][rows.day < start].sum() / (start - rows.day.min()).days
         actual = rows[COST][rows.day == pd.Timestamp(row.log_day)].sum()
         assert (row.actual_cost_usd, row.baseline_cost_usd) == pytest.approx((actual, baseline))
-    errors = forecast[["forecast_cost_usd", "baseline_cost_usd"]].sub(forecast.actual_cost_usd, axis=0)
+    forecasts = forecast[["forecast_cost_usd", "baseline_cost_usd"]]
+    errors = forecasts.sub(forecast.actual_cost_usd, axis=0)
     assert errors.forecast_cost_usd.abs().sum() <= 0.9 * errors.baseline_cost_usd.abs().sum()
 
 
@@ -216,14 +220,16 @@ def test_early_warnings_see_nothing_later_than_their_bucket(spark, data_dir, log
     real = raw_logs(spark, data_dir)
     disaster = real.withColumn("http_status", F.when(later, 500).otherwise(F.col("http_status")))
     earlier = F.col("bucket_start") < time_literal(moment)
-    assert_same_rows(*(backtest_warnings(rows).where(earlier).drop("fails_next") for rows in (real, disaster)))
+    risks = [backtest_warnings(rows).where(earlier).drop("fails_next") for rows in (real, disaster)]
+    assert_same_rows(*risks)
 
 
 def test_empty_hours_count_in_the_usual_spend(spark):
     rows = [request(day * DAY + 9 * HOUR, "patchy", cost=1.0) for day in (0, 2, 4, 6)]
     rows += [request(day * DAY + 9 * HOUR, "constant", cost=0.1) for day in range(8)]
     rows += [request(2 * DAY, "young")]
-    rows += [request(14 * DAY + 9 * HOUR, name, cost=5.0) for name in ("patchy", "constant", "young")]
+    services = ("patchy", "constant", "young")
+    rows += [request(14 * DAY + 9 * HOUR, name, cost=5.0) for name in services]
     deviation = np.std([1, 0] * 4, ddof=1)
     assert find_seasonal_anomalies(table(spark, rows)).collect() == [
         ("patchy", at(14 * DAY + 9 * HOUR), 5.0, 0.5, pytest.approx(4.5 / deviation))
@@ -232,7 +238,14 @@ def test_empty_hours_count_in_the_usual_spend(spark):
 
 @pytest.mark.parametrize(
     "model",
-    [backtest_spend, backtest_warnings, clip_costs, find_cost_shifts, find_seasonal_anomalies, fit_rates],
+    [
+        backtest_spend,
+        backtest_warnings,
+        clip_costs,
+        find_cost_shifts,
+        find_seasonal_anomalies,
+        fit_rates,
+    ],
 )
 def test_rows_without_values_teach_nothing(spark, model):
     assert model(table(spark, [dict.fromkeys(request())])).isEmpty()

@@ -23,7 +23,8 @@ def enriched_row(status=200, health="HEALTHY", waste=0.0, **values):
 
 
 def failed(report):
-    return {key: row.violations for key, row in by(report.where("NOT passed"), "check_name", "column_name").items()}
+    failures = by(report.where("NOT passed"), "check_name", "column_name")
+    return {check: row.violations for check, row in failures.items()}
 
 
 def test_checks_of_the_enriched_mart(spark):
@@ -60,11 +61,12 @@ def test_checks_of_the_summary_store_their_offending_rows(spark, tmp_path):
         ("p95_within_max", "*"): 1,
     }
     repeated = spark.read.parquet(str(tmp_path)).where("check_name = 'unique'")
-    assert [json.loads(row) for row in column(repeated, "offending_row")] == [{SERVICE: "a", "count": 3}]
+    assert list(map(json.loads, column(repeated, "offending_row"))) == [{SERVICE: "a", "count": 3}]
 
 
 def test_checks_of_the_anomaly_mart(spark):
-    rows = table(spark, [{"severity": name} for name in ("WARNING", "NORMAL", None)], ANOMALY_SCHEMA)
+    severities = ("WARNING", "NORMAL", None)
+    rows = table(spark, [{"severity": name} for name in severities], ANOMALY_SCHEMA)
     assert failed(quality.count_violations(rows, quality.mart_checks()["anomalies"])) == {
         ("accepted_values", "severity"): 1,
         ("not_null", "severity"): 1,
@@ -86,7 +88,11 @@ def test_repeats_pair_off_one_to_one_and_zero_has_no_sign(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("extra_requests", "cost_factor", "verdict"),
-    [(0, 1.00009, (True, True, True)), (0, 1.0002, (True, False, False)), (1, 1.0, (False, True, False))],
+    [
+        (0, 1.00009, (True, True, True)),
+        (0, 1.0002, (True, False, False)),
+        (1, 1.0, (False, True, False)),
+    ],
 )
 def test_totals_must_match_exactly_in_count_and_closely_in_cost(
     spark, extra_requests, cost_factor, verdict

@@ -59,7 +59,9 @@ def test_sliced_frames_equal_a_plain_window(spark, setting, hot_spot):
 
 def test_sampled_cuts_split_a_hot_group_evenly_and_exactly(spark, setting):
     setting(limits.GROUP_ROWS, 1000)
-    rows = spark.range(120_000).selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "hash(id) AS value")
+    rows = spark.range(120_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 100) AS key", "hash(id) AS value"
+    )
     slices = cut_large_groups(rows, ["key"], ["value"], reach=4)
     sizes = column(slices.assign(rows).groupBy("key", SLICE).count(), "count")
     assert max(sizes) < 1.5 * limits.slice_rows(spark, 120_000)
@@ -109,7 +111,9 @@ def test_percentiles_are_exact_for_any_distribution(spark, at_any_size):
 
 
 def test_pooled_percentiles_cover_overlapping_groups(spark, at_any_size):
-    rows = spark.range(3000).selectExpr("'a' AS key", "id % 5 AS part", "50 + hash(id) / 1e9 AS value")
+    rows = spark.range(3000).selectExpr(
+        "'a' AS key", "id % 5 AS part", "50 + hash(id) / 1e9 AS value"
+    )
     pools = F.array("part", F.col("part") + 1)
     found = by(pooled_percentiles(rows, ["key"], "part", pools, "value", {"p90": 0.9}), POOL)
     values = rows.toPandas()

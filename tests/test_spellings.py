@@ -36,7 +36,7 @@ def assert_equals_all_pairs(mapped, logs):
 def test_odd_spellings(spark):
     names = ["cart", "cart", " CART ", "card", "cards", "wards", "crat", "", "x", "🙂", None]
     names += ["café-bar", "café-baz", "ab🙂cdef", "abcdef", "abdcef", "z" * 400, "z" * 401]
-    logs = table(spark, [request(service=name, cost=None if name == "crat" else 1.0) for name in names])
+    logs = table(spark, [request(0, name, cost=None if name == "crat" else 1.0) for name in names])
     assert_equals_all_pairs(map_spellings(logs), logs)
 
 

@@ -116,7 +116,8 @@ def test_copies_are_recognised_across_spellings_and_restarts(spark, feed):
     job.run(feed.send(request(), request(), request(5 * DAY)))
     respelled = event(timestamp="2025-06-02T02:00:00+02:00", http_status="200", note="again")
     run_twice_over(job, feed.send(respelled, request(-9 * DAY)))
-    assert_same_rows(job.logs.read(), table(spark, [request(-9 * DAY), request(), request(5 * DAY)]))
+    distinct = [request(-9 * DAY), request(), request(5 * DAY)]
+    assert_same_rows(job.logs.read(), table(spark, distinct))
 
 
 def test_a_replay_that_stops_neither_loses_nor_repeats_repairs(spark, feed):
@@ -135,7 +136,10 @@ def test_live_metrics_are_published_after_every_batch(spark, feed):
     job.run(feed.send(request(ms=10.0), None))
     assert job.current().collect() == [("shop", 1, 10.0, 0.0004, 1)]
     run_twice_over(job, feed.send(request(-DAY, ms=20.0), request(service="tied", cost=0.0008)))
-    assert sorted(job.current().collect()) == [("shop", 2, 15.0, 0.0008, 1), ("tied", 1, 100.0, 0.0008, 1)]
+    assert sorted(job.current().collect()) == [
+        ("shop", 2, 15.0, 0.0008, 1),
+        ("tied", 1, 100.0, 0.0008, 1),
+    ]
 
 
 def test_late_events_change_and_withdraw_anomalies(spark, feed):
@@ -178,9 +182,10 @@ def test_tail_flags_use_the_history_alone(spark, feed):
 
 def test_a_batch_done_again_counts_once_in_the_hourly_series(spark, feed):
     job = HourlySeries(spark, feed.job_folder)
-    job.load_history(table(spark, [request(10, ms=10.0, cost=1.0), request(None, None, ms=None, cost=None)]))
+    blank = request(None, None, ms=None, cost=None)
+    job.load_history(table(spark, [request(10, ms=10.0, cost=1.0), blank]))
     late = [request(20, status=500, ms=30.0, cost=2.0), request(30, ms=None, cost=None)]
-    run_twice_over(job, feed.send_rows(*late, request(HOUR), request(None, None, ms=None, cost=None)))
+    run_twice_over(job, feed.send_rows(*late, request(HOUR), blank))
     assert set(job.current().collect()) == {
         ("shop", at(0), 3, 3.0, 2.0, 20.0),
         ("shop", at(HOUR), 1, 0.0004, 0.0, 100.0),
@@ -208,7 +213,7 @@ def test_a_late_error_joins_two_bursts_across_midnight(spark, feed):
         return request(seconds, None, status=500, cost=1.0)
 
     job = ErrorBursts(spark, feed.job_folder)
-    job.run(feed.send_rows(error(-100), error(140), error(260.000001), error(None), request(20, None)))
+    job.run(feed.send_rows(*map(error, (-100, 140, 260.000001, None)), request(20, None)))
     assert job.table.read().count() == 3
     run_twice_over(job, feed.send_rows(error(20)))
     job.run(feed.send_rows(request()))

@@ -73,7 +73,9 @@ def test_the_path_to_the_warehouse_can_be_rerun_after_a_stop(spark, tmp_path):
 
 
 def test_view_files_run_in_name_order_and_can_be_run_again(spark, tmp_path):
-    (tmp_path / "b.sql").write_text("CREATE OR REPLACE TEMP VIEW tally AS SELECT count(*) FROM slow;")
+    (tmp_path / "b.sql").write_text(
+        "CREATE OR REPLACE TEMP VIEW tally AS SELECT count(*) FROM slow;"
+    )
     (tmp_path / "a.sql").write_text(
         "CREATE OR REPLACE TEMP VIEW slow AS SELECT * FROM raw_logs WHERE response_ms > 100"
     )
@@ -89,6 +91,8 @@ def test_a_second_analytics_run_replaces_views_and_export(spark, tmp_path):
     run_analytics(spark, str(drop_file(tmp_path / "first", [request()])), export)
     reports = run_analytics(spark, str(drop_file(tmp_path / "second", rows)), export)
     assert spark.table(CORE_VIEW).count() == spark.read.parquet(export).count() == len(rows)
-    for values in (column(reports.latency, "p95_latency_ms"), column(reports.anomalies, "event_time")):
+    slowest = column(reports.latency, "p95_latency_ms")
+    newest = column(reports.anomalies, "event_time")
+    for values in (slowest, newest):
         assert len(values) > 3
         assert values == sorted(values, reverse=True)
