@@ -49,8 +49,8 @@ def merge_logs(table: DayTable, incoming: DataFrame) -> set[Day]:
     """Add, once each, the incoming requests that the table lacks. Returns the days that got rows.
 
     Requests are the same when all eight log columns are, nulls included. Only the days of the
-    incoming rows are read, and only the stored rows with a matching hash are shuffled. A merge
-    that stopped midway is simply run again.
+    incoming rows are read, and for a small load only the stored rows with a matching hash are
+    shuffled. A merge that stopped midway is simply run again.
     """
     table.recover()
     row_hash = F.xxhash64(*LOG_COLUMNS).alias("row_hash")
@@ -60,7 +60,7 @@ def merge_logs(table: DayTable, incoming: DataFrame) -> set[Day]:
         days=distinct_days("event_time"),
     )
     stored = table.read(as_days(hashes.measured["days"])).select(*LOG_COLUMNS, row_hash)
-    alike = hashes.join(stored, "semi").select(*LOG_COLUMNS, F.lit(True).alias("is_stored"))
+    alike = hashes.narrow(stored).select(*LOG_COLUMNS, F.lit(True).alias("is_stored"))
 
     others = [F.min(name).alias(name) for name in table.schema.names if name not in LOG_COLUMNS]
     requests = (

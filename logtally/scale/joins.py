@@ -62,6 +62,10 @@ class Lookup:
         keys = [*self.keys, "_salt"]
         return join_on(salted, copies.drop("_salts"), keys, how, condition).drop("_salt")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle; otherwise keep them all."""
+        return self.join(rows, "semi") if self._fits else rows
+
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several tasks. There are at most a few per shuffle partition."""

@@ -8,6 +8,9 @@ GROUP_ROWS = "spark.logtally.groupRows"
 # Several slices per shuffle partition even out the luck of hashing them.
 _SLICES_PER_PARTITION = 4
 
+# Enough to keep any cluster busy, and few enough that the list of their cuts can be broadcast.
+_MAX_SLICES = 50_000
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest lookup table that is sent to every executor."""
@@ -25,14 +28,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_rows(spark: SparkSession, total_rows: int) -> int:
-    """One task's fair share of a shuffle of ``total_rows``. A larger group must be split."""
-    return max(group_rows(spark), total_rows // shuffle_partitions(spark))
-
-
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """The size of the pieces that groups are split into.
+    """The size of the pieces that the groups of a table of ``total_rows`` are split into.
 
-    It grows with the data, so the number of pieces is bounded by the shuffle's width.
+    It grows with the data, so the number of pieces is bounded.
     """
-    return task_rows(spark, total_rows // _SLICES_PER_PARTITION)
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    return max(group_rows(spark), total_rows // slices)
+
+
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """One task's fair share of a shuffle of ``total_rows``. A larger group must be split."""
+    return max(slice_rows(spark, total_rows), total_rows // shuffle_partitions(spark))

@@ -52,7 +52,7 @@ def totals_before(
     )
     marked_seconds = Lookup(marks.select(*keys, "_second").distinct(), [*keys, "_second"])
     broken_seconds = _stretches(
-        marked_seconds.join(events, "semi").unionByName(marks, allowMissingColumns=True),
+        marked_seconds.narrow(events).unionByName(marks, allowMissingColumns=True),
         keys,
         measures,
         point=time,

@@ -99,6 +99,7 @@ class DayTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, self.path, "static")
+        self.create()
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> set[Day]:
         """Add rows, taking columns by name, once per ``change_id``. Returns the days touched."""

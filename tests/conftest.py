@@ -21,6 +21,9 @@ SETTINGS = {
     ),
 }
 
+# These make small tables take the paths meant for huge ones: groups are split, lookups are salted.
+AS_IF_HUGE = {limits.GROUP_ROWS: "5", limits.BROADCAST_BYTES: "0"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -64,9 +67,8 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(setting: Callable[[str, object], None]) -> None:
-    """Make small tables take the paths meant for huge ones: split groups, broadcast no lookup."""
-    setting(limits.GROUP_ROWS, 5)
-    setting(limits.BROADCAST_BYTES, 0)
+    for key, value in AS_IF_HUGE.items():
+        setting(key, value)
 
 
 @pytest.fixture(params=["small", "huge"])

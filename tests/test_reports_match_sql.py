@@ -1,6 +1,7 @@
 """Each ready-made report gives the same rows as the SQL that stands beside it."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,6 +9,7 @@ from logtally.queries.catalog import all_reports
 from logtally.sources.datasets import SCHEMAS
 from tests.builders import drop_file
 from tests.compare import assert_same_rows, run_sql
+from tests.conftest import AS_IF_HUGE
 
 REPORTS = all_reports()
 STATEMENTS = {
@@ -16,26 +18,16 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[report.__module__], f"{name.upper()}_SQL", None))
 }
 
-
-def assert_matches_sql(spark, name, folder):
-    assert_same_rows(REPORTS[name](spark, folder), run_sql(STATEMENTS[name], folder))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["enrich_logs", "latency_degradation", "late_log_restatement", "anomaly_feed"]
-)
-def test_splitting_groups_changes_no_result(spark, small_data_dir, as_if_huge, name):
-    assert_matches_sql(spark, name, small_data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+SITUATIONS = {
+    "usual": list(STATEMENTS),
+    "as_if_huge": [
+        "anomaly_feed",
+        "critical_request_context",
+        "enrich_logs",
+        "late_log_restatement",
+        "latency_degradation",
+    ],
+    "odd_time_zone": [
         "cost_latency_series",
         "emit_log_events",
         "incident_episodes",
@@ -45,16 +37,7 @@ def test_splitting_groups_changes_no_result(spark, small_data_dir, as_if_huge, n
         "validate_events",
         "weekly_spend_change",
     ],
-)
-def test_session_time_zone_changes_no_result(spark, data_dir, setting, name):
-    # This zone's clocks jump forward in the middle of the logs.
-    setting("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(spark, name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "empty_tables": [
         "check_totals",
         "cofailure_groups",
         "latency_profile",
@@ -63,11 +46,47 @@ def test_session_time_zone_changes_no_result(spark, data_dir, setting, name):
         "stream_drain_restart",
         "threshold_sweep",
     ],
-)
-def test_empty_tables(spark, tmp_path, name):
+}
+SETTINGS = {
+    "as_if_huge": AS_IF_HUGE,
+    # This zone is off by half an hour, and its clocks jump forward in the middle of the logs.
+    "odd_time_zone": {"spark.sql.session.timeZone": "America/St_Johns"},
+}
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, small_data_dir, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
     for table, schema in SCHEMAS.items():
-        drop_file(tmp_path / f"{table}.parquet", [], schema)
-    assert_matches_sql(spark, name, str(tmp_path))
+        drop_file(empty / f"{table}.parquet", [], schema)
+    special = {"as_if_huge": small_data_dir, "empty_tables": str(empty)}
+    return dict.fromkeys(SITUATIONS, data_dir) | special
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """Start the selected reports side by side, as a single small job leaves most cores idle."""
+
+    def run(situation, name):
+        session = spark.newSession()
+        for key, value in SETTINGS.get(situation, {}).items():
+            session.conf.set(key, value)
+        return REPORTS[name](session, folders[situation]).toArrow()
+
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["situation"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("situation", "name"),
+    [(situation, name) for situation, names in SITUATIONS.items() for name in names],
+)
+def test_report_matches_its_sql(results, folders, situation, name):
+    expected = run_sql(STATEMENTS[name], folders[situation])
+    assert_same_rows(results[situation, name].result(), expected)
 
 
 def test_every_report_says_what_it_is():

@@ -131,6 +131,11 @@ def test_reload_replaces_rows_schema_and_layout(spark, logs, tmp_path):
     assert_holds(logs, [*ROWS, request()])
 
 
+def test_a_reload_without_rows_keeps_the_schema(spark, logs, tmp_path):
+    assert reload_history(spark, str(drop_file(tmp_path / "history", [])), logs.path) == 0
+    assert tuple(read_logs(spark, logs.path).columns) == LOG_COLUMNS
+
+
 def test_an_export_makes_its_folders_and_replaces_itself(spark, tmp_path):
     folder = str(tmp_path / "not" / "yet" / "there")
     export_logs(table(spark, [request(service="stale")]), folder)
