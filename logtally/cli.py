@@ -24,6 +24,7 @@ from logtally.schema import LOG_SCHEMA
 from logtally.session import build_session
 from logtally.sources.datasets import read_logs
 from logtally.sources.days import days_of
+from logtally.sources.files import refuse_overlap
 from logtally.sources.json_lines import write_json_events
 from logtally.sources.sql_files import bundled_sql
 from logtally.sources.streams import message_stream, parquet_stream
@@ -151,18 +152,21 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the logs, replacing an earlier export."""
+    refuse_overlap(spark, args.logs, args.export_dir)
     writers = {"parquet": export_logs, "days": export_logs_by_day, "json": write_json_events}
     writers[args.layout](_logs(spark, args), args.export_dir)
 
 
 def _export_days(spark: SparkSession, args: Namespace) -> None:
     """Rewrite, in an export by days, only the days that the rows at LOAD touch."""
+    refuse_overlap(spark, args.logs, args.export_dir)
     days = days_of(widen(read_logs(spark, args.load)), "event_time")
     export_logs_by_day(_logs(spark, args), args.export_dir, days)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive all server errors and a weighted tenth of the other requests."""
+    refuse_overlap(spark, args.logs, args.folder)
     logs = _logs(spark, args)
     _deliver(estimate_from_archive(logs, archive_logs(logs, args.folder).read()))
 

@@ -9,6 +9,7 @@ from logtally.plans.views import register_views
 from logtally.rules import Thresholds
 from logtally.scale.parallel import together
 from logtally.sources.datasets import read_logs
+from logtally.sources.files import refuse_overlap
 from logtally.sources.sql_files import bundled_sql, run_query_file
 
 
@@ -24,6 +25,7 @@ def run_analytics(
     spark: SparkSession, table_path: str, export_dir: str, thresholds: Thresholds = Thresholds()
 ) -> Reports:
     """Define the views over a log table, export it and return the reports. Reruns replace all."""
+    refuse_overlap(spark, table_path, export_dir)
     logs = read_logs(spark, table_path)
     together(spark, lambda: register_views(logs, thresholds), lambda: export_logs(logs, export_dir))
     return Reports(

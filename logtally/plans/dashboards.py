@@ -12,10 +12,11 @@ from logtally.operators.spend import fleet_overview, hourly_series
 from logtally.rules import Thresholds
 from logtally.scale.parallel import together
 from logtally.schema import STAGED_COLUMNS
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, scratch_scope
 from logtally.sources.tables import Table
 
 
+@scratch_scope()
 def publish_dashboards(
     logs: DataFrame, folder: str, thresholds: Thresholds = Thresholds()
 ) -> dict[str, Table]:

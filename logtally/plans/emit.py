@@ -7,6 +7,7 @@ from logtally.operators.events import readings_as_events, validate_readings
 from logtally.rules import Rates
 from logtally.scale.parallel import together
 from logtally.schema import READING_SCHEMA
+from logtally.sources.files import refuse_overlap
 from logtally.sources.json_lines import write_json_events
 
 
@@ -18,6 +19,7 @@ def emit_events(
     rates: Rates = Rates(),
 ) -> None:
     """Write each valid reading as a priced, levelled JSON line, and each other with its reason."""
+    refuse_overlap(spark, readings_path, events_dir, rejects_dir)
     readings = validate_readings(spark.read.schema(READING_SCHEMA).parquet(readings_path))
     valid = F.col("reason").isNull()
     together(

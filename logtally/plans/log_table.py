@@ -9,6 +9,8 @@ from logtally.scale.joins import Lookup
 from logtally.schema import COST, LOG_COLUMNS
 from logtally.sources.datasets import read_logs
 from logtally.sources.days import Day, as_days, distinct_days
+from logtally.sources.files import refuse_overlap
+from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import DayTable, log_table
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
@@ -16,6 +18,7 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 def reload_history(spark: SparkSession, source: str, table_path: str) -> int:
     """Replace the log table, rows and schema, with the logs at ``source``; count what it holds."""
+    refuse_overlap(spark, source, table_path)
     table = log_table(spark, table_path)
     table.replace(widen(read_logs(spark, source)))
     return table.read().count()
@@ -45,6 +48,7 @@ def describe_days(table: DayTable) -> DataFrame:
     )
 
 
+@scratch_scope()
 def merge_logs(table: DayTable, incoming: DataFrame) -> set[Day]:
     """Add, once each, the incoming requests that the table lacks. Returns the days that got rows.
 

@@ -26,9 +26,10 @@ from logtally.scale.joins import Lookup, join_on
 from logtally.scale.parallel import together
 from logtally.schema import SERVICE
 from logtally.sources.days import as_days, distinct_days, on_days
-from logtally.sources.scratch import materialize_measured
+from logtally.sources.scratch import materialize_measured, scratch_scope
 
 
+@scratch_scope()
 def refresh_marts(
     marts: Marts, logs: DataFrame, load: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> None:

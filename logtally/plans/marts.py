@@ -34,6 +34,7 @@ from logtally.schema import (
     TEXT,
     record,
 )
+from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import DayTable, Table
 
 PASSED = "passed"
@@ -101,6 +102,7 @@ class Step:
         return FAILED if self.failed_checks else PASSED
 
 
+@scratch_scope()
 def store_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds()) -> None:
     """Replace the three marts without running any check."""
     marts.enriched.replace(marts.enriched.gather(enrich(logs, thresholds)))
@@ -112,6 +114,7 @@ def store_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Threshol
     )
 
 
+@scratch_scope()
 def build_marts(
     logs: DataFrame,
     marts: Marts,

@@ -11,7 +11,7 @@ from logtally.plans.exports import export_logs
 from logtally.rules import Thresholds
 from logtally.scale.joins import join_on
 from logtally.schema import LOG_SCHEMA, SERVICE, TIME, TIME_KEY, record
-from logtally.sources.files import Location
+from logtally.sources.files import Location, refuse_overlap
 from logtally.sources.sql_files import register_view_file
 from logtally.sources.tables import log_table
 from logtally.streaming.ingest import ingest
@@ -28,6 +28,7 @@ def load_exports(spark: SparkSession, export_dir: str, table_path: str) -> bool:
     Files may have six columns or eight. Without any files nothing changes, and the result is
     false. A file that cannot be read raises, and leaves the table as it was.
     """
+    refuse_overlap(spark, export_dir, table_path)
     exports = _read_exports(spark, export_dir)
     if exports is None:
         _logger.warning("no Parquet files under %s; %s is left as it is", export_dir, table_path)

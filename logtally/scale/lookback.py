@@ -31,16 +31,16 @@ def totals_before(
     ``measures`` maps columns of ``events`` to ``F.sum``, ``F.min`` or ``F.max``. A total is null
     without values.
     """
-    events = events.where(F.col(time).isNotNull()).select(*keys, time, *measures)
-    events = events.withColumn("_second", bucket_number(time, 1))
-    marks = instants.select(*keys, time, F.explode(F.lit([True, False])).alias("_starts")).select(
-        *keys,
-        F.when(F.col("_starts"), F.col(time) - seconds(span)).otherwise(F.col(time)).alias(time),
-        "_starts",
-        (~F.col("_starts")).alias("_ends"),
-    )
-    marks = marks.withColumn("_second", bucket_number(time, 1))
+    second = bucket_number(time, 1).alias("_second")
+    events = events.where(F.col(time).isNotNull()).select(*keys, time, *measures, second)
+
+    # Each stretch leaves two marks among the events: rows without values, at its end and its start.
+    ends = instants.select(*keys, time, F.lit(True).alias("_ends"))
+    start = (F.col(time) - seconds(span)).alias(time)
+    starts = instants.select(*keys, start, F.lit(True).alias("_starts"))
+    marks = ends.unionByName(starts, allowMissingColumns=True).select("*", second)
 
+    # The seconds that lie wholly within the stretch.
     whole_seconds = _stretches(
         events.unionByName(marks, allowMissingColumns=True),
         keys,
@@ -50,6 +50,8 @@ def totals_before(
         length=F.lit(span),
         include_start=False,
     )
+
+    # The two seconds that the marks cut through.
     marked_seconds = Lookup(marks.select(*keys, "_second").distinct(), [*keys, "_second"])
     broken_seconds = _stretches(
         marked_seconds.narrow(events).unionByName(marks, allowMissingColumns=True),
@@ -61,12 +63,11 @@ def totals_before(
         include_start=True,
     )
 
-    def packed(rows: DataFrame, name: str, *kept: Column | str) -> DataFrame:
-        return rows.select(*keys, *kept, F.struct(*measures).alias(name))
-
-    ends = packed(broken_seconds, "_ends", time, bucket_number(time, 1).alias("_second"))
-    both = join_on(ends, packed(whole_seconds, "_middle", "_second"), [*keys, "_second"])
-    parts = both.select(*keys, time, F.inline(F.array("_ends", "_middle")))
+    values = F.struct(*measures)
+    edges = broken_seconds.select(*keys, time, second, values.alias("_edges"))
+    middles = whole_seconds.select(*keys, "_second", values.alias("_middle"))
+    both = join_on(edges, middles, [*keys, "_second"])
+    parts = both.select(*keys, time, F.inline(F.array("_edges", "_middle")))
     return parts.groupBy(*keys, time).agg(*_combined(measures))
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side. Wait for all; return their results or raise."""
     with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(with_job_properties(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, with_job_properties(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -72,7 +72,7 @@ def _over_slices(
     rows: DataFrame, keys: Sequence[str], slices: Slices, columns: WindowColumns
 ) -> DataFrame:
     hops = F.when(F.col(LEADS_IN), F.lit([0, 1])).otherwise(F.lit([0]))
-    window = Window.partitionBy(SLICE, *keys).orderBy(*ascending(slices.order))
+    window = Window.partitionBy(*keys, SLICE).orderBy(*ascending(slices.order))
     return (
         slices.assign(rows)
         .withColumn("_hop", F.explode(hops))

@@ -29,6 +29,11 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
+    def contains(self, other: Location) -> bool:
+        """Whether ``other`` is this location or lies below it."""
+        own, others = (place._file_system.makeQualified(place._path) for place in (self, other))
+        return f"{others}/".startswith(f"{own}".rstrip("/") + "/")
+
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if the folder is missing."""
         if not self.exists():
@@ -85,3 +90,11 @@ class WorkFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._path)
+
+
+def refuse_overlap(spark: SparkSession, source: str, *targets: str) -> None:
+    """Raise if a target lies within the source or around it. Replacing it would harm the input."""
+    origin = Location(spark, source)
+    for target in (Location(spark, target) for target in targets):
+        if target.contains(origin) or origin.contains(target):
+            raise ValueError(f"the output {target.uri} overlaps the input {source}")

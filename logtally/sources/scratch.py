@@ -5,20 +5,45 @@ They are written as tables, so they survive the loss of any executor.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from logtally.sources.files import Location
+from logtally.sources.files import Location, WorkFolder
+
+_scoped_folders: ContextVar[list[WorkFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that every executor can reach and that lasts for this run."""
+    """Make a new, empty folder that every executor can reach.
+
+    It lasts until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
     folder = Location(spark, _shared_root(spark)).make_work_folder(f"logtally-{label}")
-    folder.remove_at_exit()
+    scoped = _scoped_folders.get()
+    if scoped is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes. No DataFrame over them may outlive it."""
+    folders: list[WorkFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, cut their lineage, and return them as stored."""
     path = scratch_folder(rows.sparkSession, "step")

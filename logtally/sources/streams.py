@@ -17,7 +17,6 @@ from logtally.sources.scratch import scratch_folder
 # Unless told otherwise, a batch takes in about this much input for each core of the cluster.
 _BATCH_BYTES_PER_CORE = 1024**3
 _BATCH_SPLITS_PER_CORE = 8
-_MIN_BATCHES = 3
 
 
 def parquet_stream(
@@ -50,12 +49,12 @@ def message_stream(
     )
 
 
-def batched_stream(rows: DataFrame, *order: str) -> DataFrame:
+def batched_stream(rows: DataFrame, *order: str, at_least: int = 3) -> DataFrame:
     """Stream a stored backlog in several bounded batches, even if it is a single file.
 
     Each file covers a range of the ``order`` columns. The files come in no particular order.
     """
-    spark, batches = rows.sparkSession, _batch_count(rows)
+    spark, batches = rows.sparkSession, _batch_count(rows, at_least)
     spool = scratch_folder(spark, "spool")
     files = max(batches, rows.rdd.getNumPartitions())
     rows.repartitionByRange(files, *order).write.mode("append").parquet(spool)
@@ -63,15 +62,15 @@ def batched_stream(rows: DataFrame, *order: str) -> DataFrame:
     return parquet_stream(spark, spool, rows.schema, files_per_batch=max(1, written // batches))
 
 
-def deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """Cut a stored backlog into several consecutive periods of its non-null ``arrival`` time."""
+def deliveries(rows: DataFrame, arrival: str, at_least: int = 3) -> list[DataFrame]:
+    """Cut a stored backlog into consecutive periods of ``arrival``, more for a larger one."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first == last:
         return [rows]
-    count, time = _batch_count(rows), F.col(arrival)
+    count, time = _batch_count(rows, at_least), F.col(arrival)
     starts = [time_literal(first + (last - first) * number / count) for number in range(count)]
     closed = [rows.where((time >= start) & (time < end)) for start, end in pairwise(starts)]
-    return [*closed, rows.where(time >= starts[-1])]
+    return [*closed, rows.where((time >= starts[-1]) | time.isNull())]
 
 
 def replay(rows: DataFrame, arrival: str, drain: Callable[[DataFrame], None]) -> None:
@@ -82,14 +81,14 @@ def replay(rows: DataFrame, arrival: str, drain: Callable[[DataFrame], None]) ->
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
     stream = _reader(rows.sparkSession).schema(rows.schema).parquet(inbox)
-    for delivery in deliveries(rows, arrival):
+    for delivery in deliveries(rows, arrival, at_least=2):
         spread(delivery).write.mode("append").parquet(inbox)
         drain(stream)
 
 
-def _batch_count(rows: DataFrame) -> int:
+def _batch_count(rows: DataFrame, at_least: int) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(_MIN_BATCHES, rows.rdd.getNumPartitions() // (cores * _BATCH_SPLITS_PER_CORE))
+    return max(at_least, rows.rdd.getNumPartitions() // (cores * _BATCH_SPLITS_PER_CORE))
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

@@ -11,11 +11,13 @@ from logtally.functions.requests import is_failing, is_server_error
 from logtally.operators.events import valid_events
 from logtally.operators.incidents import error_counts, error_fragments, merge_bursts
 from logtally.rules import FailureRule
-from logtally.scale.parallel import cached, spread
+from logtally.scale.parallel import spread
 from logtally.schema import COST, DOUBLE, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.days import Day, days_of
+from logtally.sources.days import as_days, distinct_days
+from logtally.sources.scratch import materialize_measured
 from logtally.sources.tables import DayTable
 from logtally.streaming.runner import Batch, StreamJob
+from logtally.streaming.upserts import add_totals
 
 _WINDOW_KEYS = (SERVICE, "window_start", "window_end")
 _WINDOW_SCHEMA = record(
@@ -58,14 +60,7 @@ class ErrorAlerts(StreamJob):
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in _WINDOW_KEYS]
-
-        def add_batch(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(counts).groupBy(*_WINDOW_KEYS).agg(*sums)
-
-        with cached(counts):
-            days = days_of(counts, "window_start")
-            self.windows.rewrite_days(days, add_batch, batch.change_id)
+        days = add_totals(self.windows, counts, _WINDOW_KEYS, batch.change_id)
         self.table.overwrite_days(self.windows.read(days).where(is_failing(self.rule)), days)
 
 
@@ -84,16 +79,19 @@ class ErrorBursts(StreamJob):
         return DayTable(self.spark, f"{self.folder}/bursts", _BURST_SCHEMA, "last_error")
 
     def commit(self, batch: Batch) -> None:
-        with cached(error_fragments(batch.rows, self.gap)) as fragments:
-
-            def add_batch(stored: DataFrame) -> DataFrame:
-                return merge_bursts(stored.unionByName(fragments), self.gap)
+        fragments, measured = materialize_measured(
+            error_fragments(batch.rows, self.gap),
+            ends=distinct_days("last_error"),
+            reach=distinct_days(F.col("first_error") - seconds(self.gap)),
+        )
+        if not measured["ends"]:
+            return
 
-            self.table.rewrite_days(self._days_within_reach(fragments), add_batch, batch.change_id)
+        def add_batch(stored: DataFrame) -> DataFrame:
+            return merge_bursts(stored.unionByName(fragments), self.gap)
 
-    def _days_within_reach(self, fragments: DataFrame) -> set[Day]:
-        """A burst is filed under its end, and one that ended before the batch's reach is final."""
-        reach = F.explode(F.array(F.col("first_error") - seconds(self.gap), "last_error"))
-        touched = days_of(fragments.select(reach.alias("time")), "time")
+        # A burst is filed under its end, and one that ended before the batch's reach cannot change.
         self.table.recover()
-        return touched | {day for day in self.table.days() if touched and day >= min(touched)}
+        first_day = min(as_days(measured["reach"]))
+        open_days = {day for day in self.table.days() if day >= first_day}
+        self.table.rewrite_days(open_days | as_days(measured["ends"]), add_batch, batch.change_id)

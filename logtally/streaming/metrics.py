@@ -10,17 +10,14 @@ from logtally.functions.numeric import all_present, sum_or_zero
 from logtally.functions.requests import is_server_error
 from logtally.operators.events import valid_events
 from logtally.operators.spend import service_metrics, with_cost_rank
-from logtally.scale.joins import join_on
-from logtally.scale.parallel import cached
 from logtally.schema import COST, DATE, DOUBLE, LATENCY, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.days import days_of
 from logtally.sources.tables import DayTable, Table
 from logtally.streaming.runner import Batch, StreamJob
+from logtally.streaming.upserts import add_totals, replace_rows
 
 _METRICS_SCHEMA = record(
     service_name=TEXT, total_requests=LONG, avg_latency_ms=DOUBLE, total_cost_usd=DOUBLE
 )
-_HOUR_KEYS = (SERVICE, "hour_start")
 _HOUR_SCHEMA = record(
     service_name=TEXT,
     hour_start=TIME,
@@ -70,12 +67,7 @@ class HourlySeries(StreamJob):
         self.table.replace(_hourly_totals(logs))
 
     def commit(self, batch: Batch) -> None:
-        sums = [F.sum(name).alias(name) for name in _HOUR_SCHEMA.names if name not in _HOUR_KEYS]
-
-        def add_batch(stored: DataFrame) -> DataFrame:
-            return stored.unionByName(_hourly_totals(batch.rows)).groupBy(*_HOUR_KEYS).agg(*sums)
-
-        self.table.rewrite_days(days_of(batch.rows, "event_time"), add_batch, batch.change_id)
+        add_totals(self.table, _hourly_totals(batch.rows), [SERVICE, "hour_start"], batch.change_id)
 
     def current(self) -> DataFrame:
         """The series as of the last batch."""
@@ -111,12 +103,7 @@ class DailyLatency(StreamJob):
         )
 
     def commit(self, batch: Batch) -> None:
-        with cached(batch.rows) as updates:
-
-            def upsert(stored: DataFrame) -> DataFrame:
-                return join_on(stored, updates, [SERVICE, "log_day"], "anti").unionByName(updates)
-
-            self.table.rewrite_days(days_of(updates, "log_day"), upsert, batch.change_id)
+        replace_rows(self.table, batch.rows, [SERVICE, "log_day"], batch.change_id)
 
 
 def _hourly_totals(logs: DataFrame) -> DataFrame:

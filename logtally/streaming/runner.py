@@ -7,8 +7,10 @@ from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.sources.files import Location
+from logtally.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -61,17 +63,19 @@ class StreamJob(ABC):
                 limit_reached = True
                 raise _BatchLimitReached(f"stopping as asked after {committed} batches")
             query_id = json.loads((checkpoint / "metadata").read_text())["id"]
-            self.commit(Batch(rows, number, f"{query_id}-{number}"))
+            with scratch_scope():
+                self.commit(Batch(rows, number, f"{query_id}-{number}"))
             committed += 1
 
-        query = (
+        writer = (
             self.transform(stream)
             .writeStream.foreachBatch(on_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.uri)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
         )
+        is_stateful = self.output_mode != "append"
+        query = _start_narrow(stream.sparkSession, writer) if is_stateful else writer.start()
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -79,3 +83,18 @@ class StreamJob(ABC):
                 raise
         finally:
             query.stop()
+
+
+def _start_narrow(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with at most one state partition per core.
+
+    Every batch commits every state partition, and Spark never merges them. It takes their number
+    from the shuffle's width at the first start, which is meant for far larger data than this state.
+    """
+    key = "spark.sql.shuffle.partitions"
+    width = spark.conf.get(key)
+    spark.conf.set(key, min(int(width), spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, width)

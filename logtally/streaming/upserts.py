@@ -1,0 +1,42 @@
+"""Folding a batch's keyed rows into a day-partitioned table, once per batch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logtally.scale.joins import join_on
+from logtally.sources.days import Day, as_days, distinct_days
+from logtally.sources.scratch import materialize_measured
+from logtally.sources.tables import DayTable
+
+
+def add_totals(table: DayTable, totals: DataFrame, keys: Sequence[str], change_id: str) -> set[Day]:
+    """Add ``totals`` to the stored rows of the same keys, or insert them. Returns their days."""
+    sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*keys).agg(*sums)
+
+    return _fold(table, totals, add, change_id)
+
+
+def replace_rows(table: DayTable, rows: DataFrame, keys: Sequence[str], change_id: str) -> set[Day]:
+    """Put ``rows`` in place of those with the same keys, or insert them. Returns their days."""
+
+    def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return join_on(stored, new, keys, "anti").unionByName(new)
+
+    return _fold(table, rows, replace, change_id)
+
+
+def _fold(
+    table: DayTable,
+    rows: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    change_id: str,
+) -> set[Day]:
+    rows, measured = materialize_measured(rows, days=distinct_days(table.time_column))
+    days = as_days(measured["days"])
+    table.rewrite_days(days, lambda stored: combine(stored, rows), change_id)
+    return days

@@ -1,5 +1,7 @@
 """Streaming jobs give the batch result, however the feed is cut and wherever a job is stopped."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -142,6 +144,14 @@ def test_live_metrics_are_published_after_every_batch(spark, feed):
     ]
 
 
+def test_a_wide_shuffle_does_not_multiply_state_partitions(spark, feed, setting):
+    setting("spark.sql.shuffle.partitions", 5000)
+    LiveMetrics(spark, feed.job_folder).run(feed.send(request()))
+    partitions = list(Path(feed.job_folder, "checkpoint/state/0").glob("[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_late_events_change_and_withdraw_anomalies(spark, feed):
     job = CostAnomalies(spark, feed.job_folder)
     first = [*(request(n) for n in range(20)), request(9 * DAY, cost=0.01)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.plans.exports import export_logs, export_logs_by_day
 from logtally.plans.log_table import compact, describe_days, merge_logs, reload_history
+from logtally.scale.parallel import together
 from logtally.schema import LOG_COLUMNS, STAGED_SCHEMA
 from logtally.sources import scratch
 from logtally.sources.datasets import read_logs
@@ -131,6 +132,14 @@ def test_reload_replaces_rows_schema_and_layout(spark, logs, tmp_path):
     assert_holds(logs, [*ROWS, request()])
 
 
+def test_a_table_is_not_reloaded_from_itself(spark, logs, tmp_path):
+    file = drop_file(Path(logs.path), ROWS)
+    for source in (logs.path, f"file:{file}", str(tmp_path)):
+        with pytest.raises(ValueError, match="overlaps"):
+            reload_history(spark, source, logs.path)
+    assert reload_history(spark, logs.path, f"{logs.path}-copy") == len(ROWS)
+
+
 def test_a_reload_without_rows_keeps_the_schema(spark, logs, tmp_path):
     assert reload_history(spark, str(drop_file(tmp_path / "history", [])), logs.path) == 0
     assert tuple(read_logs(spark, logs.path).columns) == LOG_COLUMNS
@@ -153,6 +162,17 @@ def test_refreshing_an_export_leaves_other_days_files_alone(spark, logs):
     assert_holds(logs, history + late)
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def new_folder():
+        return Location(spark, scratch.scratch_folder(spark, "test"))
+
+    outside = new_folder()
+    with scratch.scratch_scope():
+        inside = [new_folder(), *together(spark, new_folder)]
+        assert all(folder.exists() for folder in inside)
+    assert [folder.exists() for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
