@@ -53,7 +53,8 @@ class Disturbance:
 
     def rescore(self, logs: DataFrame) -> DataFrame:
         """Score the stale hours anew. ``logs`` holds at least all rows of :attr:`needed_days`."""
-        needed = self.hours.join(stage(logs).select("*", hour_start()), "semi")
+        # Scoring reads its input up to three times, so the few rows needed are set aside first.
+        needed = materialize(stage(self.hours.join(logs.select("*", hour_start()), "semi")))
         return self._where_stale(score_costs(needed, self.thresholds), "semi")
 
     def undisturbed(self, rows: DataFrame) -> DataFrame:

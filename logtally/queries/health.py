@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.operators import health
+from logtally.operators import health, releases
 from logtally.operators.enrichment import enrich
 from logtally.operators.restatement import compare_labels
 from logtally.plans.dashboards import publish_dashboards
@@ -101,3 +101,49 @@ FROM {sql.labelled("published", _NUMBERED_ORDER)} was
 JOIN {sql.labelled("restated", _NUMBERED_ORDER)} now USING (number)
 GROUP BY ALL
 """
+
+
+def canary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each canary is slower, dearer or fails more than its service in the same hours."""
+    return releases.compare_canaries(raw_logs(spark, data_dir))
+
+
+CANARY_COMPARISON_SQL = f"""
+WITH logs AS (
+    SELECT *, date_trunc('hour', event_time) AS hour_start, if(http_status >= 500, 1, 0) AS failed
+    FROM raw_logs WHERE response_ms + estimated_cost_usd IS NOT NULL
+), usual AS (
+    SELECT service_name, hour_start, avg(response_ms) AS ms, avg(estimated_cost_usd) AS cost,
+        avg(failed) AS failure_rate
+    FROM logs WHERE service_name <> '' GROUP BY ALL
+)
+SELECT logs.service_name AS canary_name, usual.service_name, count(*) AS requests,
+    sum(response_ms) / nullif(sum(ms), 0) AS latency_ratio,
+    sum(estimated_cost_usd) / nullif(sum(cost), 0) AS cost_ratio,
+    sum(failed)::BIGINT AS server_errors, sum(failure_rate) AS expected_errors,
+    if(requests >= 30, greatest(latency_ratio, cost_ratio) > 1.25
+        OR server_errors > expected_errors + 3 * sqrt(expected_errors + 1), NULL) AS is_worse
+FROM logs JOIN usual ON logs.hour_start = usual.hour_start
+    AND regexp_extract(logs.service_name, '{releases.CANARY_NAME}', 1) = usual.service_name
+GROUP BY 1, 2
+"""
+
+
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each service spends the server errors that a 99% objective over 28 days allows."""
+    return releases.track_error_budget(raw_logs(spark, data_dir))
+
+
+ERROR_BUDGET_BURN_SQL = """
+WITH days AS (
+    SELECT service_name, event_time::DATE AS log_day, count(*) AS requests,
+        count(*) FILTER (http_status >= 500) AS server_errors
+    FROM raw_logs WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT now.*, now.server_errors / now.requests / 1e-2 AS burn_rate,
+    sum(was.server_errors) / sum(was.requests) / 1e-2 AS budget_used,
+    budget_used > 1 AS objective_missed
+FROM days now JOIN days was ON now.service_name IS NOT DISTINCT FROM was.service_name
+    AND now.log_day - was.log_day BETWEEN 0 AND 27
+GROUP BY 1, 2, 3, 4
+"""

@@ -44,7 +44,7 @@ def request_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """A log table anywhere, flat or partitioned, with the six or eight columns its files have."""
-    return spark.read.option("recursiveFileLookup", True).parquet(path)
+    return spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -75,8 +75,7 @@ class DayTable(Table):
 
     def create(self) -> None:
         """Create the empty table if it is absent. An existing table keeps its rows."""
-        if any(entry.name.endswith(".parquet") for entry in self.folder.children()):
-            raise ValueError(f"{self.path} is not partitioned by day; reload it first")
+        self._require_day_layout()
         if not self.days():
             self._scan([]).write.mode("ignore").parquet(self._day_folder(None).uri)
 
@@ -153,6 +152,7 @@ class DayTable(Table):
 
     def recover(self) -> None:
         """Publish any rewrite that was stored in full but not finished."""
+        self._require_day_layout()
         for staged in (self.folder / "_rewrites").children():
             if not (staged / _PLAN).exists():
                 continue
@@ -165,6 +165,11 @@ class DayTable(Table):
         """Whether the rows of this change have been computed and stored."""
         return self._receipt(change_id).exists()
 
+    def _require_day_layout(self) -> None:
+        """Changing some days of a flat folder would leave their old rows beside the new ones."""
+        if any(entry.name.endswith(".parquet") for entry in self.folder.children()):
+            raise ValueError(f"{self.path} is not partitioned by day; reload it first")
+
     def _publish(self, rows: DataFrame, days: Collection[Day]) -> None:
         written = Observation()
         rows = rows.observe(written, distinct_days(self.time_column).alias("days"))

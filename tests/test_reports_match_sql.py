@@ -7,7 +7,7 @@ import pytest
 
 from logtally.queries.catalog import all_reports
 from logtally.sources.datasets import SCHEMAS
-from tests.builders import drop_file
+from tests.builders import DAY, HOUR, dirty_requests, drop_file, request
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import AS_IF_HUGE
 
@@ -37,6 +37,22 @@ SITUATIONS = {
         "validate_events",
         "weekly_spend_change",
     ],
+    "odd_rows": [
+        "cost_driver_breakdown",
+        "cost_formula_audit",
+        "cost_latency_correlation",
+        "critical_request_context",
+        "dashboard_refresh",
+        "duplicate_spend",
+        "enrich_logs",
+        "latency_tail_share",
+        "log_level_audit",
+        "min_z_score",
+        "rogue_services",
+        "source_violations",
+        "top_anomalies",
+        "weekly_spend_change",
+    ],
     "empty_tables": [
         "check_totals",
         "cofailure_groups",
@@ -54,12 +70,27 @@ SETTINGS = {
 }
 
 
+def odd_requests():
+    """Many nulls, a crowded stretch, and services with no values, no times or extreme ones."""
+    return [
+        *dirty_requests(3000, seed=20, span=20 * DAY, nulls=0.1),
+        *dirty_requests(1000, seed=21, span=2 * HOUR, nulls=0.1),
+        *[request(5, "valueless", None, None, None, None, None, None)] * 60,
+        *[request(None, "untimed", status=500)] * 60,
+        *[request(-60 * 365 * DAY + 0.5, "before 1970", status=500)] * 4,
+        request(9, "extreme", status=2**31 - 1, ms=1e9, cost=1e4),
+        request(9, "x" * 3000, status=-1, ms=-5.0, cost=-1.0),
+    ]
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir, small_data_dir, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
+    empty, odd = tmp_path_factory.mktemp("empty"), tmp_path_factory.mktemp("odd")
     for table, schema in SCHEMAS.items():
         drop_file(empty / f"{table}.parquet", [], schema)
-    special = {"as_if_huge": small_data_dir, "empty_tables": str(empty)}
+        drop_file(odd / f"{table}.parquet", [], schema)
+    drop_file(odd / "raw_logs.parquet", odd_requests())
+    special = {"as_if_huge": small_data_dir, "empty_tables": str(empty), "odd_rows": str(odd)}
     return dict.fromkeys(SITUATIONS, data_dir) | special
 
 

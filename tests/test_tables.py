@@ -126,6 +126,8 @@ def test_reload_replaces_rows_schema_and_layout(spark, logs, tmp_path):
     drop_file(Path(logs.path), [request(service="old")], STAGED_SCHEMA)
     with pytest.raises(ValueError, match="not partitioned"):
         logs.create()
+    with pytest.raises(ValueError, match="not partitioned"):
+        logs.overwrite_days(table(spark, ROWS), {FIRST_DAY})
     source = str(drop_file(tmp_path / "history", ROWS))
     assert [reload_history(spark, source, logs.path) for _ in range(2)] == [len(ROWS)] * 2
     logs.append(table(spark, [request()]))
