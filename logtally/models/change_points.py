@@ -6,25 +6,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from logtally.functions.clock import log_day
 from logtally.functions.numeric import all_present
 from logtally.functions.requests import is_server_error
 from logtally.scale.percentiles import exact_percentiles
-from logtally.schema import COST, DATE, DOUBLE, INT, SERVICE, TEXT, record
+from logtally.schema import COST, DOUBLE, INT, SERVICE, record
 
 # Executors get this module's functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SHIFT_SCHEMA = record(
-    service_name=TEXT,
-    change_day=DATE,
-    split_depth=INT,
-    cost_before_usd=DOUBLE,
-    cost_after_usd=DOUBLE,
-)
+_CUT = record(place=INT, split_depth=INT, cost_before_usd=DOUBLE, cost_after_usd=DOUBLE)
 
 # Cuts whose squared errors differ by less than this share are tied, and the earliest wins.
 _TIE = 1e-9
@@ -34,22 +29,22 @@ def find_cost_shifts(logs: DataFrame, min_days: int = 3, min_change: float = 0.1
     """Split each service's daily median cost of served requests by binary segmentation.
 
     A cut leaves ``min_days`` points on each side, and counts if the two means differ by more than
-    ``min_change`` of the earlier. A task sees one point per day, never the requests.
+    ``min_change`` of the earlier. A service's series has one point per day, whatever its traffic.
     """
 
-    def shifts(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("log_day")
-        cuts = _segment(days["median"].to_numpy(), min_days, min_change)
-        found = [(days[SERVICE].iloc[0], days["log_day"].iloc[at], *rest) for at, *rest in cuts]
-        return pd.DataFrame(found, columns=_SHIFT_SCHEMA.names)
+    @F.pandas_udf(ArrayType(_CUT))
+    def cuts(all_series: pd.Series) -> pd.Series:
+        return all_series.map(lambda series: list(_segment(series, min_days, min_change)))
 
     served = logs.where(all_present("event_time") & ~is_server_error()).select("*", log_day())
+    change_day = F.get("days.log_day", "place").alias("change_day")
     return (
         exact_percentiles(served, [SERVICE, "log_day"], COST, {"median": 0.5})
-        .withColumn("days", F.count("*").over(Window.partitionBy(SERVICE)))
-        .where(F.col("days") >= 2 * min_days)
         .groupBy(SERVICE)
-        .applyInPandas(shifts, _SHIFT_SCHEMA)
+        .agg(F.sort_array(F.collect_list(F.struct("log_day", "median"))).alias("days"))
+        .select(SERVICE, "days", F.inline_outer(cuts("days.median")))
+        .where(all_present("place"))
+        .select(SERVICE, change_day, "split_depth", "cost_before_usd", "cost_after_usd")
     )
 
 

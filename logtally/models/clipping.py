@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.numeric import all_present, log_cell
 from logtally.scale.joins import Lookup
-from logtally.schema import COST, DOUBLE, INT, LONG, SERVICE, TEXT, record
+from logtally.schema import COST, DOUBLE, INT, LONG, SERVICE, record
 from logtally.sources.scratch import materialize_measured
 
 # Executors get this module's functions with the task and need not have the package installed.
@@ -24,9 +24,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SMALLEST_UNIT = 1e-9
 
+# What is kept of each cell, in this order.
+_CELL_MEASURES = ("min", "max", "count", "sum", "var_pop")
+
 # ``ceiling`` is set where clipping must go on; otherwise the three ``kept`` columns are.
 _PASS_SCHEMA = record(
-    service_name=TEXT,
     rounds=INT,
     seen_requests=LONG,
     seen_cost=DOUBLE,
@@ -40,26 +42,28 @@ _PASS_SCHEMA = record(
 def clip_costs(logs: DataFrame, deviations: float = 3.0, cells_per_e: int = 16384) -> DataFrame:
     """Remove the costs more than ``deviations`` above the mean of the rest, until none is.
 
-    A service has at most 70 times ``cells_per_e`` cells. The setting never changes the result.
+    Whatever its traffic, a service has at most 70 times ``cells_per_e`` cells. That setting affects
+    only the number of scans, never the result.
     """
 
-    def clip(cells: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_clip_cells(cells, deviations)], columns=_PASS_SCHEMA.names)
+    @F.pandas_udf(_PASS_SCHEMA)
+    def clip(services: pd.Series) -> pd.DataFrame:
+        outcomes = [_clip_cells(cells, deviations) for cells in services]
+        return pd.DataFrame(outcomes, columns=_PASS_SCHEMA.names)
 
+    measures = F.array(*(F.call_function(name, COST).cast("double") for name in _CELL_MEASURES))
     all_costs = costs = logs.where(all_present(COST)).select(SERVICE, COST)
     passes = None
     while True:
-        cell = log_cell(COST, _SMALLEST_UNIT, cells_per_e)
-        cells = costs.groupBy(SERVICE, cell.alias("cell")).agg(
-            F.count("*").alias("requests"),
-            F.sum(COST).alias("cost"),
-            F.var_pop(COST).alias("variance"),
-            F.min(COST).alias("low"),
-            F.max(COST).alias("high"),
-        )
-        outcome, measured = materialize_measured(
-            cells.groupBy(SERVICE).applyInPandas(clip, _PASS_SCHEMA), unfinished=F.count("ceiling")
+        clipped = (
+            costs.groupBy(SERVICE, log_cell(COST, _SMALLEST_UNIT, cells_per_e))
+            .agg(measures.alias("cell"))
+            .groupBy(SERVICE)
+            .agg(F.flatten(F.sort_array(F.collect_list("cell"))).alias("cells"))
+            .select(SERVICE, clip("cells").alias("outcome"))
+            .select(SERVICE, "outcome.*")
         )
+        outcome, measured = materialize_measured(clipped, unfinished=F.count("ceiling"))
         passes = outcome if passes is None else passes.union(outcome)
         if not measured["unfinished"]:
             break
@@ -77,19 +81,11 @@ def clip_costs(logs: DataFrame, deviations: float = 3.0, cells_per_e: int = 1638
     )
 
 
-def _clip_cells(cells: pd.DataFrame, deviations: float) -> dict:
-    """Clip one service for as long as whole cells allow."""
-    cells = cells.sort_values("cell")
-    requests, cost, variance, low, high = (
-        cells[name].to_numpy() for name in ("requests", "cost", "variance", "low", "high")
-    )
-    outcome = {
-        SERVICE: cells[SERVICE].iloc[0],
-        "rounds": 0,
-        "seen_requests": requests.sum(),
-        "seen_cost": cost.sum(),
-    }
-    kept = len(cells)
+def _clip_cells(cells: np.ndarray, deviations: float) -> dict:
+    """Clip one service, given the measures of its cells in order, as far as whole cells allow."""
+    low, high, requests, cost, variance = cells.reshape(-1, len(_CELL_MEASURES)).T
+    outcome = {"rounds": 0, "seen_requests": requests.sum(), "seen_cost": cost.sum()}
+    kept = len(low)
     while low[0] < high[kept - 1]:
         counts, sums = requests[:kept], cost[:kept]
         mean = sums.sum() / counts.sum()

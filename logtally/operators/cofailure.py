@@ -5,7 +5,7 @@ Services with the same failing hours are merged into one *pattern*. Each hour ke
 64-bit words, and a pattern finds its partners by folding the words of its hours.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import HOUR, bucket_number
@@ -13,6 +13,7 @@ from logtally.functions.numeric import all_present
 from logtally.functions.requests import is_failing
 from logtally.operators.incidents import error_counts
 from logtally.rules import FailureRule
+from logtally.scale import limits
 from logtally.scale.components import connected_components
 from logtally.scale.joins import Lookup
 from logtally.schema import SERVICE
@@ -46,13 +47,12 @@ def group_by_shared_failures(
     )
     partners = materialize(_partner_words(patterns.table, min_shared_hours))
     words = Lookup(_describe_words(partners, patterns.table), ["block", "word"])
-    links = words.join(partners)
+    links = words.join(partners).select("pattern", "anchor", "services")
 
     # Every pattern is its own partner, so the count includes the service itself.
     degrees = links.groupBy("pattern").agg((F.sum("services") - 1).alias("linked_services"))
-    anchor = F.array_min("members")
-    edges = links.select("pattern", anchor).union(words.table.select(F.explode("members"), anchor))
-    components = connected_components(edges).withColumnRenamed("node", "pattern")
+    components = connected_components(_spanning_edges(links, words.table))
+    components = components.withColumnRenamed("node", "pattern")
 
     linked = Lookup(degrees.join(components, "pattern", "left"), ["pattern"])
     grouped = linked.join(patterns.join(services)).select(
@@ -78,9 +78,12 @@ def _partner_words(patterns: DataFrame, min_shared_hours: int) -> DataFrame:
 
     nothing = F.array_repeat(F.lit(0).cast("long"), min_shared_hours)
     shared = F.aggregate(F.collect_list("word"), nothing, count_in)[min_shared_hours - 1]
+    # The join multiplies rows. Dealing the patterns out first spreads that work and spares its
+    # output a shuffle.
+    width = limits.shuffle_partitions(patterns.sparkSession)
     return (
         Lookup(by_hour, ["hour"])
-        .join(failures.select("pattern", "hour"), "inner")
+        .join(failures.select("pattern", "hour").repartition(width, "pattern"), "inner")
         .groupBy("pattern", "block")
         .agg(shared.alias("word"))
         .where(F.col("word") != 0)
@@ -98,9 +101,24 @@ def _describe_words(partners: DataFrame, patterns: DataFrame) -> DataFrame:
         .withColumn("number", F.explode(set_bits))
         .join(patterns, "number")
         .groupBy("block", "word")
-        .agg(F.collect_list("pattern").alias("members"), F.sum("services").alias("services"))
+        .agg(
+            F.collect_list("pattern").alias("members"),
+            F.min("pattern").alias("anchor"),
+            F.sum("services").alias("services"),
+        )
     )
 
 
+def _spanning_edges(links: DataFrame, words: DataFrame) -> DataFrame:
+    """Few edges that connect what the links do.
+
+    A word's members are tied to its anchor. A pattern, and the anchors of all its words, are tied
+    to the smallest of these anchors, so the patterns of a tight group mostly repeat the same edges.
+    """
+    hubs = links.withColumn("hub", F.min("anchor").over(Window.partitionBy("pattern")))
+    to_hubs = hubs.select(F.explode(F.array("pattern", "anchor")), "hub")
+    return to_hubs.union(words.select(F.explode("members"), "anchor"))
+
+
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), (number % _WORD_BITS).cast("int"))
