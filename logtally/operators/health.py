@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import log_day
 from logtally.functions.numeric import rounded, sum_or_zero
-from logtally.functions.requests import cost_per_1k, is_client_error, is_error, is_server_error
+from logtally.functions.requests import (
+    cost_per_1k,
+    is_client_error,
+    is_error,
+    is_server_error,
+    wasted_cost,
+)
 from logtally.operators.enrichment import TAIL_LIMIT, score_costs, with_health
 from logtally.operators.latency import estimate_tail_limits
 from logtally.rules import CRITICAL, HEALTHY, WARNING, Thresholds
@@ -22,7 +28,7 @@ def summarize_services(enriched: DataFrame) -> DataFrame:
         F.max("service_p95_ms").alias("p95_latency_ms"),
         rounded(F.max(LATENCY), 2).alias("max_latency_ms"),
         rounded(F.sum(COST), 6).alias("total_cost_usd"),
-        rounded(F.sum("wasted_cost_usd"), 6).alias("wasted_cost_usd"),
+        rounded(F.sum(wasted_cost()), 6).alias("wasted_cost_usd"),
         rounded(cost_per_1k(F.sum(COST), requests), 4).alias("unit_cost_per_1k_req_usd"),
         rounded(_percent(F.col("is_server_error")), 2).alias("server_error_rate_pct"),
         F.count_if("is_cost_anomaly").alias("cost_anomaly_count"),
