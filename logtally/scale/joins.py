@@ -68,7 +68,7 @@ class Lookup:
 
 
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need several tasks. There are at most a few per shuffle partition."""
+    """The keys that need several tasks: fewer than there are slices, so safe to broadcast."""
     sizes, measured = materialize_measured(rows.groupBy(*keys).count(), total=F.sum("count"))
     limit = limits.slice_rows(rows.sparkSession, measured["total"] or 0)
     hot = sizes.where(F.col("count") > limit)

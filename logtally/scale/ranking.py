@@ -24,10 +24,12 @@ def with_rank(
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     )
+    # One number per partition.
     sizes = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     offsets = accumulate(earlier_sizes, initial=0)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
+    offset_list = ", ".join(map(str, offsets))
+    offset = F.expr(f"array({offset_list})[_range]")
 
     in_range = Window.partitionBy("_range").orderBy(*order)
     tied = F.sum(weight).over(in_range.rangeBetween(Window.currentRow, Window.currentRow))

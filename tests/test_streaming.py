@@ -78,6 +78,17 @@ def test_bounded_batches_a_stop_and_the_last_partial_batch(spark, feed):
         assert job.logs.read().count() == 12
 
 
+def test_a_polling_job_picks_up_files_that_arrive_later(spark, feed):
+    class Watcher(Ingestion):
+        def commit(self, batch):
+            super().commit(batch)
+            feed.send(request(batch.number + 1))
+
+    job = Watcher(spark, feed.job_folder)
+    job.run(feed.send(request(0)), interval="100 milliseconds", max_batches=2)
+    assert_same_rows(job.logs.read(), table(spark, [request(0), request(1)]))
+
+
 def test_a_failure_between_table_and_quarantine_repeats_nothing(spark, feed):
     job = Ingestion(spark, feed.job_folder)
     # The broken payloads are made up for this test.
