@@ -40,3 +40,13 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
 def task_rows(spark: SparkSession, total_rows: int) -> int:
     """One task's fair share of a shuffle of ``total_rows``. A larger group must be split."""
     return max(slice_rows(spark, total_rows), total_rows // shuffle_partitions(spark))
+
+
+def window_partitions(spark: SparkSession, total_rows: int) -> int | None:
+    """A finer shuffle for a costly window, or ``None`` where the session's own is fine enough.
+
+    With about one partition per core, the stage would wait for whichever got several large groups.
+    """
+    useful = min(spark.sparkContext.defaultParallelism, total_rows // group_rows(spark))
+    partitions = useful * _SLICES_PER_PARTITION
+    return partitions if partitions > shuffle_partitions(spark) else None

@@ -7,6 +7,7 @@ work is spread. Any set of cuts gives the same results.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +47,21 @@ class Slices:
         return found.select(*rows.columns, SLICE, leads_in.alias(LEADS_IN))
 
 
+class GroupSizes(NamedTuple):
+    """The number of rows in a table, and in its largest group."""
+
+    total: int
+    largest: int
+
+
+def measure_groups(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Size up a table's groups, reading only its keys."""
+    sizes = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    return GroupSizes(*(size or 0 for size in sizes))
+
+
 def cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: GroupSizes, reach: int = 0
 ) -> Slices | None:
     """Choose cuts along ``order`` (ascending, nulls last); ``None`` if no group needs any.
 
@@ -55,11 +69,10 @@ def cut_large_groups(
     so the stretch between the two is certain to hold the last ``reach`` rows before the cut.
     The sizes of the sample and of the cuts follow the shuffle's width, not the row count.
     """
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest <= limits.task_rows(rows.sparkSession, total):
+    if sizes.largest <= limits.task_rows(rows.sparkSession, sizes.total):
         return None
 
-    limit = limits.slice_rows(rows.sparkSession, total)
+    limit = limits.slice_rows(rows.sparkSession, sizes.total)
     wanted = max(_MIN_SAMPLES_PER_SLICE, reach * _SAMPLES_PER_ROW_OF_REACH)
     step = max(min(wanted, limit), reach)
     sample = rows.sample(min(1.0, step / limit), seed=0).groupBy(*keys, *order).count()

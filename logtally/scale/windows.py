@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from logtally.scale import limits
 from logtally.scale.joins import Lookup
-from logtally.scale.slices import LEADS_IN, SLICE, Slices, ascending, cut_large_groups
+from logtally.scale.slices import (
+    LEADS_IN,
+    SLICE,
+    Slices,
+    ascending,
+    cut_large_groups,
+    measure_groups,
+)
 from logtally.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -30,18 +37,30 @@ def over_trailing_rows(
     ``rows`` is read more than once and must hold the same rows each time.
     """
     order = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    slices = cut_large_groups(rows, keys, order, reach=frame_rows - 1)
+    sizes = measure_groups(rows, keys)
+    width = limits.window_partitions(rows.sparkSession, sizes.total)
+
+    def over_groups(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+        table = table.repartition(width, *groups) if width else table
+        return table.withColumns(columns(Window.partitionBy(*groups).orderBy(*ascending(order))))
+
+    slices = cut_large_groups(rows, keys, order, sizes, reach=frame_rows - 1)
     if slices is None:
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*ascending(order))))
+        return over_groups(rows, keys)
+
+    def over_slices(table: DataFrame) -> DataFrame:
+        framed = over_groups(_with_lead_ins(table, slices), [*keys, SLICE])
+        return framed.where(~F.col("_borrowed")).drop(SLICE, "_borrowed")
+
     if not slices.has_hot_copies:
-        return _over_slices(rows, keys, slices, columns)
+        return over_slices(rows)
 
     # No cut can part equal rows. But once a frame is full of copies of one row, all further
     # copies get the same result, so these need not pass through the window at all.
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
     leading = _repeat(counted, F.least("_copies", F.lit(frame_rows))).drop("_copies")
     further = _further_copies(counted, order, frame_rows, columns)
-    return _over_slices(leading, keys, slices, columns).unionByName(further)
+    return over_slices(leading).unionByName(further)
 
 
 def with_max_before(
@@ -53,7 +72,7 @@ def with_max_before(
         window = Window.partitionBy(*partition).orderBy(*ascending(by))
         return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    slices = cut_large_groups(rows, keys, order)
+    slices = cut_large_groups(rows, keys, order, measure_groups(rows, keys))
     if slices is None:
         return rows.withColumn(name, max_before(value, keys, order))
 
@@ -68,18 +87,14 @@ def with_max_before(
     return Lookup(carried, slice_keys).join(sliced).select(*rows.columns, greatest.alias(name))
 
 
-def _over_slices(
-    rows: DataFrame, keys: Sequence[str], slices: Slices, columns: WindowColumns
-) -> DataFrame:
-    hops = F.when(F.col(LEADS_IN), F.lit([0, 1])).otherwise(F.lit([0]))
-    window = Window.partitionBy(*keys, SLICE).orderBy(*ascending(slices.order))
+def _with_lead_ins(rows: DataFrame, slices: Slices) -> DataFrame:
+    """Each row in its ``SLICE``, and a ``_borrowed`` copy in the next if it leads into that."""
+    copies = F.when(F.col(LEADS_IN), F.lit([False, True])).otherwise(F.lit([False]))
     return (
         slices.assign(rows)
-        .withColumn("_hop", F.explode(hops))
-        .withColumn(SLICE, F.col(SLICE) + F.col("_hop"))
-        .withColumns(columns(window))
-        .where(F.col("_hop") == 0)
-        .drop(SLICE, LEADS_IN, "_hop")
+        .withColumn("_borrowed", F.explode(copies))
+        .withColumn(SLICE, F.col(SLICE) + F.col("_borrowed").cast("int"))
+        .drop(LEADS_IN)
     )
 
 

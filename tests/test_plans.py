@@ -6,6 +6,7 @@ import pytest
 
 from logtally.operators.events import valid_events
 from logtally.queries.catalog import all_reports
+from logtally.scale import limits
 from logtally.scale.joins import Lookup
 from logtally.sources.datasets import log_payloads
 
@@ -33,6 +34,14 @@ def test_enrichment_shuffles_the_requests_once_and_stays_in_the_jvm(spark, small
     assert "cpu_utilization" not in text
 
 
+def test_slicing_busy_services_adds_no_shuffle(spark, data_dir, setting, plan):
+    setting(limits.GROUP_ROWS, 1000)
+    setting("spark.sql.shuffle.partitions", 16)
+    text = plan(REPORTS["cost_anomalies"](spark, data_dir))
+    assert re.search(r"hashpartitioning\(service_name#\d+, _slice", text)
+    assert operators(text).count("Exchange") == 1
+
+
 def test_all_frame_sizes_share_one_window(spark, small_data_dir, plan):
     assert operators(plan(REPORTS["threshold_sweep"](spark, small_data_dir))).count("Window") == 1
 

@@ -15,7 +15,7 @@ from logtally.scale.lookback import totals_before
 from logtally.scale.parallel import together
 from logtally.scale.percentiles import POOL, exact_percentiles, pooled_percentiles
 from logtally.scale.ranking import with_descending_rank, with_rank
-from logtally.scale.slices import SLICE, ascending, cut_large_groups
+from logtally.scale.slices import SLICE, ascending, cut_large_groups, measure_groups
 from logtally.scale.windows import over_trailing_rows, with_max_before
 from logtally.schema import DOUBLE, LONG, REQUEST_ORDER, SERVICE, STAGED_SCHEMA, TEXT, record
 from tests.builders import by, column, dirty_requests, request, table
@@ -62,7 +62,7 @@ def test_sampled_cuts_split_a_hot_group_evenly_and_exactly(spark, setting):
     rows = spark.range(120_000).selectExpr(
         "if(id % 3 = 0, 0, id % 100) AS key", "hash(id) AS value"
     )
-    slices = cut_large_groups(rows, ["key"], ["value"], reach=4)
+    slices = cut_large_groups(rows, ["key"], ["value"], measure_groups(rows, ["key"]), reach=4)
     sizes = column(slices.assign(rows).groupBy("key", SLICE).count(), "count")
     assert max(sizes) < 1.5 * limits.slice_rows(spark, 120_000)
     assert not slices.has_hot_copies
@@ -75,8 +75,8 @@ def test_sampled_cuts_split_a_hot_group_evenly_and_exactly(spark, setting):
 
 
 def test_small_groups_are_not_cut(spark):
-    assert cut_large_groups(pairs(spark, {"a": [1.0, 2.0]}), ["key"], ["value"]) is None
-    assert cut_large_groups(pairs(spark, {}), ["key"], ["value"]) is None
+    for rows in (pairs(spark, {"a": [1.0, 2.0]}), pairs(spark, {})):
+        assert cut_large_groups(rows, ["key"], ["value"], measure_groups(rows, ["key"])) is None
 
 
 def test_max_before_equals_a_plain_window(spark, at_any_size):
