@@ -29,7 +29,7 @@ class ToxicitySettings:
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
-    steps: int = 600
+    steps: int = 300
     learning_rate: float = 0.2
     # Applies where a language is unknown, or has too few texts of either label set aside.
     default_threshold: float = 0.3
@@ -140,15 +140,19 @@ def _fit(
 
 
 def _evidence(texts: HashedTexts, targets: np.ndarray, n_buckets: int) -> np.ndarray:
-    """Per bucket, 0 to 1: how far its texts lean to toxic, where that is more than chance."""
-    holding = np.zeros((2, n_buckets), np.int32)
+    """Per bucket, 0 to 1: how far its words lean to toxic texts, where that is more than chance.
+
+    A word counts once in a text, so a stem counts once for each of its forms there.
+    """
+    uses, toxic_texts = np.zeros((2, n_buckets), np.int32), np.zeros(n_buckets, np.int32)
     for target, start, end in zip(targets, texts.bounds, texts.bounds[1:]):
-        # A repeated index is counted once.
-        holding[target, texts.buckets[start:end]] += 1
-    common = np.flatnonzero(holding[1] > 1)
-    observed = holding[:, common]
-    total, toxic_share = observed.sum(axis=0), targets.mean()
-    expected = np.outer([1 - toxic_share, toxic_share], total)
+        words = texts.buckets[start:end]
+        distinct = words[np.unique(words[:, 0], return_index=True)[1]].ravel()
+        np.add.at(uses[target], distinct, 1)
+        toxic_texts[np.unique(distinct)] += target
+    common = np.flatnonzero(toxic_texts > 1)
+    observed, totals = uses[:, common], uses.sum(axis=1) + 1
+    expected = np.outer(totals / totals.sum(), observed.sum(axis=0))
     g = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
     lean = (observed[1] - expected[1]) / expected[0]
     evidence = np.zeros(n_buckets, np.float32)
