@@ -9,7 +9,8 @@ from logtally.models.holdout import each_day, store_with_holdout
 from logtally.scale.joins import join_on
 from logtally.schema import COST, SERVICE
 
-_HISTORY_DAYS = 28
+# Every training day counts towards the long-run level, an older one half as much per this many days.
+_HALF_LIFE_DAYS = 28
 _RECENT_DAYS = 7
 
 # A service that logged nothing for this many days is taken to be retired.
@@ -41,25 +42,25 @@ def forecast_spend(daily: DataFrame, start: Column, days: int = 7) -> DataFrame:
     """Forecast ``days`` days from ``start`` on, given the ``spend`` per service and earlier day.
 
     A service's level is the mean of its long-run and its recent median, the weekly rhythm taken
-    out. Medians ignore incidents, and the recent one follows releases that shifted the cost.
+    out. Medians ignore incidents, and the recent one follows releases that shifted the cost. The
+    long-run median and the rhythm are taken over every day since the service's first.
     """
     age = F.datediff(start, "log_day")
-    recent_spend = F.when(age <= _HISTORY_DAYS, F.struct("log_day", "spend"))
     services = daily.groupBy(SERVICE).agg(
         F.min("log_day").alias("first_day"),
         (F.min(age) > _RETIRED_AFTER_DAYS).alias("retired"),
         (F.sum("spend") / F.max(age)).alias("baseline_cost_usd"),
-        F.map_from_entries(F.collect_list(recent_spend)).alias("spend_by_day"),
-    )
-    history = (
-        services.withColumn("log_day", each_day(F.date_sub(start, _HISTORY_DAYS), _HISTORY_DAYS))
-        .where(F.col("log_day") >= F.col("first_day"))
-        .withColumn("spend", F.greatest(F.try_element_at("spend_by_day", "log_day"), F.lit(0.0)))
+        F.map_from_entries(F.collect_list(F.struct("log_day", "spend"))).alias("spend_by_day"),
     )
+    every_day = F.explode(F.sequence("first_day", F.date_sub(start, 1)))
+    spend = F.greatest(F.try_element_at("spend_by_day", "log_day"), F.lit(0.0))
+    history = services.withColumn("log_day", every_day).withColumn("spend", spend)
 
     rhythm = F.get(F.lit(_weekday_factors(history)), F.weekday("log_day"))
     adjusted = F.try_divide("spend", rhythm)
-    level = (F.median(adjusted) + F.median(F.when(age <= _RECENT_DAYS, adjusted))) / 2
+    weight = F.greatest(F.round(1000 * F.pow(0.5, age / _HALF_LIFE_DAYS)), F.lit(1)).cast("long")
+    long_run = F.percentile(adjusted, 0.5, weight)
+    level = (long_run + F.median(F.when(age <= _RECENT_DAYS, adjusted))) / 2
     forecast = F.coalesce(F.when(~F.col("retired"), F.col("level") * rhythm), F.lit(0.0))
     return (
         history.groupBy(SERVICE, "retired", "baseline_cost_usd")

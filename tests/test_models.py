@@ -182,6 +182,21 @@ def test_the_forecast_beats_the_running_mean(spark, data_dir, logs):
     assert errors.forecast_cost_usd.abs().sum() <= 0.9 * errors.baseline_cost_usd.abs().sum()
 
 
+def test_the_forecast_learns_from_all_of_a_long_history(spark):
+    def backtest(early_weekend_cost):
+        def cost(day):
+            return 10.0 if day % 7 < 5 else early_weekend_cost if day < 28 else 4.0
+
+        logs = table(spark, [request(day * DAY, cost=cost(day)) for day in range(98)])
+        return backtest_spend(logs).orderBy("log_day").toPandas()
+
+    steady, changed = backtest(4.0), backtest(10.0)
+    assert steady.forecast_cost_usd.tolist() == pytest.approx(steady.actual_cost_usd.tolist())
+    assert changed.forecast_cost_usd[6] > 1.2 * steady.forecast_cost_usd[6]
+    errors = changed[["forecast_cost_usd", "baseline_cost_usd"]].sub(changed.actual_cost_usd, axis=0)
+    assert errors.forecast_cost_usd.abs().sum() <= 0.9 * errors.baseline_cost_usd.abs().sum()
+
+
 def test_the_forecast_ignores_held_out_rows_and_is_never_negative(spark):
     training = dirty_requests(300, seed=17) + [request(2 * DAY, "refunds", cost=-5.0)]
     quiet, busy = [request(9 * DAY)], [request(day * DAY, "busy", cost=9.0) for day in (3, 9)]
