@@ -1,8 +1,13 @@
 """Groups of services that keep failing in the same hours.
 
-One fleet-wide outage would make a list of all service pairs explode, so no pairs are formed.
-Services with the same failing hours are merged into one *pattern*. Each hour keeps its patterns as
-64-bit words, and a pattern finds its partners by folding the words of its hours.
+One fleet-wide outage would make a list of all service pairs explode, so links are counted in bulk.
+
+- Services with the same failing hours are merged into one *pattern*.
+- Patterns with the same *wide* hours, those in which much of the fleet fails, form a *class*.
+  What the wide hours link is settled between classes, however many patterns these hold.
+- The other hours matter only between classes that are not linked yet. Each keeps its patterns as
+  64-bit words, and a pattern finds its partners by folding the words of its hours. That work still
+  grows with the square of the patterns in one such hour.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +26,9 @@ from logtally.sources.scratch import materialize
 
 _WORD_BITS = 64
 
+# An hour is wide if this share of all patterns fails in it.
+_WIDE_SHARE = 1 / 16
+
 
 def group_by_shared_failures(
     logs: DataFrame, rule: FailureRule = FailureRule(), min_shared_hours: int = 2
@@ -41,20 +49,29 @@ def group_by_shared_failures(
     patterns = Lookup(
         services.where(F.size("hours") >= min_shared_hours)
         .groupBy("hours")
-        .agg(F.min(SERVICE).alias("pattern"), F.count("*").alias("services"))
-        .withColumn("number", F.monotonically_increasing_id()),
+        .agg(F.min(SERVICE).alias("pattern"), F.count("*").alias("services")),
         ["hours"],
+        patterns=F.count("*"),
     )
-    partners = materialize(_partner_words(patterns.table, min_shared_hours))
-    words = Lookup(_describe_words(partners, patterns.table), ["block", "word"])
-    links = words.join(partners).select("pattern", "anchor", "services")
-
-    # Every pattern is its own partner, so the count includes the service itself.
-    degrees = links.groupBy("pattern").agg((F.sum("services") - 1).alias("linked_services"))
-    components = connected_components(_spanning_edges(links, words.table))
+    classed = _with_classes(patterns)
+    nodes = _classes_and_patterns(classed, min_shared_hours)
+    partners = materialize(_partner_words(nodes, min_shared_hours))
+    words = Lookup(_describe_words(partners, nodes), ["block", "word"])
+    links = words.join(partners).select("pattern", "is_class", "anchor", "services")
+
+    def reached(is_class: bool, name: str) -> DataFrame:
+        own = links.where(F.col("is_class") == is_class).withColumnRenamed("pattern", name)
+        return own.groupBy(name).agg(F.sum("services").alias(f"by_{name}"))
+
+    degrees = Lookup(reached(True, "class"), ["class"]).join(classed)
+    degrees = degrees.join(reached(False, "pattern"), "pattern", "left").fillna(0)
+    # Every pattern is its own partner, in one way or the other.
+    degree = (F.col("by_class") + F.col("by_pattern") - 1).alias("linked_services")
+    within_classes = classed.where(F.size("wide") >= min_shared_hours).select("pattern", "class")
+    components = connected_components(_spanning_edges(links, words.table).union(within_classes))
     components = components.withColumnRenamed("node", "pattern")
 
-    linked = Lookup(degrees.join(components, "pattern", "left"), ["pattern"])
+    linked = Lookup(degrees.select("pattern", degree).join(components, "pattern", "left"), ["pattern"])
     grouped = linked.join(patterns.join(services)).select(
         SERVICE,
         F.size("hours").cast("long").alias("failing_hours"),
@@ -65,11 +82,38 @@ def group_by_shared_failures(
     return Lookup(sizes, ["group_name"]).join(grouped)
 
 
-def _partner_words(patterns: DataFrame, min_shared_hours: int) -> DataFrame:
-    """Per pattern and block of 64 patterns, the word of those that share enough hours with it."""
-    failures = patterns.select("pattern", "number", F.explode("hours").alias("hour"))
+def _with_classes(patterns: Lookup) -> DataFrame:
+    """Add each pattern's ``wide`` hours, and its ``class``: the least pattern that has the same."""
+    hours = patterns.table.select(F.explode("hours").alias("hour")).groupBy("hour").count()
+    least = max(_WORD_BITS, patterns.measured["patterns"] * _WIDE_SHARE)
+    # Hours are bounded by the calendar.
+    wide_hours = sorted(hour for hour, _ in hours.where(F.col("count") >= least).collect())
+    table = patterns.table.withColumn("wide", F.filter("hours", lambda hour: hour.isin(wide_hours)))
+    return Lookup(table.groupBy("wide").agg(F.min("pattern").alias("class")), ["wide"]).join(table)
+
+
+def _classes_and_patterns(classed: DataFrame, min_shared_hours: int) -> DataFrame:
+    """Both in one numbered table. Classes get the wide ``hours``, and patterns the others."""
+    classes = classed.where(F.size("wide") >= min_shared_hours).groupBy("class", "wide")
+    classes = classes.agg(F.sum("services"), F.slice("wide", 1, 0), F.lit(True))
+    narrow = F.array_except("hours", "wide").alias("hours")
+    patterns = classed.select("pattern", narrow, "services", "wide", F.lit(False).alias("is_class"))
+    in_order = patterns.union(classes).sortWithinPartitions("wide", "hours")
+    return materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _partner_words(nodes: DataFrame, min_shared_hours: int) -> DataFrame:
+    """Per node and block of 64 nodes, the word of those that its ``hours`` complete a link with."""
+    failures = nodes.select("pattern", "is_class", "wide", "number", F.explode("hours").alias("hour"))
     block = F.expr(f"number div {_WORD_BITS}").alias("block")
-    by_hour = failures.groupBy("hour", block).agg(F.bit_or(_bit(F.col("number"))).alias("word"))
+    by_hour = failures.groupBy("hour", F.col("wide").alias("theirs"), block)
+    by_hour = Lookup(by_hour.agg(F.bit_or(_bit(F.col("number"))).alias("word")), ["hour"])
+    lacking = min_shared_hours - F.size(F.array_intersect("wide", "theirs"))
+    unlinked = (
+        by_hour.join(failures.select("hour", "wide").distinct(), "inner", lacking > 0)
+        .groupBy("hour", "wide", "block", lacking.alias("lacking"))
+        .agg(F.bit_or("word").alias("word"))
+    )
 
     def count_in(seen: Column, word: Column) -> Column:
         """Entry ``n`` of ``seen`` has the bits that were set in more than ``n`` words so far."""
@@ -77,14 +121,14 @@ def _partner_words(patterns: DataFrame, min_shared_hours: int) -> DataFrame:
         return F.array(*(seen[n].bitwiseOR(carry) for n, carry in enumerate(carried)))
 
     nothing = F.array_repeat(F.lit(0).cast("long"), min_shared_hours)
-    shared = F.aggregate(F.collect_list("word"), nothing, count_in)[min_shared_hours - 1]
+    shared = F.aggregate(F.collect_list("word"), nothing, count_in)[F.col("lacking") - 1]
     # The join multiplies rows. Dealing the patterns out first spreads that work and spares its
     # output a shuffle.
-    width = limits.shuffle_partitions(patterns.sparkSession)
+    width = limits.shuffle_partitions(nodes.sparkSession)
     return (
-        Lookup(by_hour, ["hour"])
-        .join(failures.select("pattern", "hour").repartition(width, "pattern"), "inner")
-        .groupBy("pattern", "block")
+        Lookup(unlinked, ["hour", "wide"])
+        .join(failures.drop("number").repartition(width, "pattern"), "inner")
+        .groupBy("pattern", "is_class", "block", "lacking")
         .agg(shared.alias("word"))
         .where(F.col("word") != 0)
     )

@@ -5,18 +5,24 @@ began failing first. Ten-minute buckets are too coarse to show that, and a servi
 error may be a stray one, so each service's onset is dated as a change point in its error rate.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import bucket_number, bucket_time, seconds_between
+from logtally.functions.clock import HOUR, bucket_number, bucket_time, seconds_between
 from logtally.functions.requests import is_server_error
 from logtally.operators.incidents import BUCKET_SECONDS, error_counts, find_episodes
 from logtally.rules import FailureRule
 from logtally.scale.joins import Lookup
 from logtally.schema import SERVICE
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, materialize_measured
 
 _ONSET_STEP_SECONDS = 5
+_BUCKETS_PER_DAY = 24 * HOUR // BUCKET_SECONDS
+
+# A service that fails again within this time has relapsed; that is no new onset.
+_RELAPSE_SECONDS = HOUR // 2
 
 # A service's suspicion falls by a factor of e with each such delay after the incident's onset.
 _SPREAD_SECONDS = 120.0
@@ -30,9 +36,12 @@ _INCIDENT = ("incident_start", "incident_end")
 def rank_suspects(logs: DataFrame, rule: FailureRule = FailureRule()) -> DataFrame:
     """One row per incident of several services and service in it, the likeliest cause first.
 
-    An incident is a chain of failure episodes that overlap or touch in time. ``lag_seconds`` is the
-    service's ``onset`` after that of the incident's first major member. ``cause_score`` adds up to
-    1 within an incident; it is a heuristic weight, not a calibrated probability.
+    An incident is a run of adjacent buckets in which more services *begin* to fail than is usual
+    for the fleet. So neither a service that always fails nor a large fleet's steady trickle of
+    failures ties separate incidents together.
+
+    ``lag_seconds`` is the service's ``onset`` after that of the incident's first major member.
+    ``cause_score`` adds up to 1 within an incident; it is a heuristic weight, not a probability.
     """
     members = _with_onsets(logs, _incident_members(find_episodes(logs, rule)), rule)
 
@@ -61,35 +70,63 @@ def rank_suspects(logs: DataFrame, rule: FailureRule = FailureRule()) -> DataFra
 
 
 def _incident_members(episodes: DataFrame) -> DataFrame:
-    """One row per incident and service, with the start of the service's first episode in it."""
-    episodes = materialize(episodes)
-
-    def buckets(start: str, end: str) -> Column:
-        first, after = (bucket_number(time, BUCKET_SECONDS) for time in (start, end))
-        numbers = F.sequence(first, after - 1)
-        return F.explode(F.transform(numbers, lambda number: bucket_time(number, BUCKET_SECONDS)))
-
-    # The fleet's failing buckets are at most 144 a day, whatever the traffic.
-    incidents = (
-        episodes.select(buckets("episode_start", "episode_end").alias("bucket"))
-        .distinct()
-        .groupBy(F.session_window("bucket", f"{BUCKET_SECONDS} seconds"))
-        .count()
-        .select("session_window.*")
-        .toDF(*_INCIDENT)
+    """One row per incident and service, with the start of the service's first spell in it."""
+    spells = materialize(_spells(episodes))
+    onsets, measured = materialize_measured(
+        spells.groupBy("bucket").count(),
+        first=F.min("bucket"),
+        last=F.max("bucket"),
+        # At most 144 numbers a day, whatever the traffic.
+        counts=F.collect_list("count"),
+    )
+    surges = onsets.where(F.col("count") > _background(**measured))
+    # Adjacent buckets have the same distance from their row number.
+    run = F.col("bucket") - F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("bucket"))
+    first_bucket = F.min("bucket").over(Window.partitionBy("run"))
+    calendar = surges.withColumn("run", run).select(
+        "bucket", bucket_time(first_bucket, BUCKET_SECONDS).alias("incident_start")
     )
-    calendar = Lookup(incidents.withColumn("episode_start", buckets(*_INCIDENT)), ["episode_start"])
+    spells = Lookup(calendar, ["bucket"]).join(spells, "inner")
+    ends = spells.groupBy("incident_start").agg(F.max("spell_end").alias("incident_end"))
     return (
-        calendar.join(episodes)
+        Lookup(ends, ["incident_start"])
+        .join(spells)
         .groupBy(*_INCIDENT, SERVICE)
         .agg(
-            F.min("episode_start").alias("first_failing"),
+            bucket_time(F.min("bucket"), BUCKET_SECONDS).alias("first_failing"),
             F.sum("server_errors").alias("incident_errors"),
             F.sum("wasted_cost_usd").alias("wasted_cost_usd"),
         )
     )
 
 
+def _spells(episodes: DataFrame) -> DataFrame:
+    """Each service's episodes with their relapses, by the ``bucket`` in which they set in."""
+    in_order = Window.partitionBy(SERVICE).orderBy("episode_start")
+    healthy_for = seconds_between(F.lag("episode_end").over(in_order), "episode_start")
+    return (
+        episodes.withColumn("is_new", F.coalesce(healthy_for > _RELAPSE_SECONDS, F.lit(True)))
+        .withColumn("spell", F.count_if("is_new").over(in_order))
+        .groupBy(SERVICE, "spell")
+        .agg(
+            bucket_number(F.min("episode_start"), BUCKET_SECONDS).alias("bucket"),
+            F.max("episode_end").alias("spell_end"),
+            F.sum("server_errors").alias("server_errors"),
+            F.sum("wasted_cost_usd").alias("wasted_cost_usd"),
+        )
+    )
+
+
+def _background(first: int | None, last: int | None, counts: list[int]) -> float:
+    """How many onsets a bucket may have by chance: the usual number plus three of its deviations.
+
+    In a small fleet most buckets have none, so this is 0. Less than a day counts as a calm day.
+    """
+    buckets = max((last or 0) - (first or 0) + 1, _BUCKETS_PER_DAY)
+    usual = sorted(counts, reverse=True)[buckets // 2] if len(counts) > buckets // 2 else 0
+    return usual + 3 * math.sqrt(usual)
+
+
 def _with_onsets(logs: DataFrame, members: DataFrame, rule: FailureRule) -> DataFrame:
     """Date each onset within the first failing bucket and the one before it.
 

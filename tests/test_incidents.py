@@ -12,6 +12,7 @@ from logtally.queries.incidents import incident_root_cause
 from logtally.schema import SERVICE
 from tests.builders import DAY, HOUR, MINUTE, at, by, request, table
 from tests.compare import linked_groups
+from tests.work import measured_work
 
 
 def traffic(seconds, service="shop", errors=0, served=0, status=500):
@@ -59,9 +60,13 @@ def test_a_silence_is_strictly_longer_than_an_hour(spark):
     }
 
 
-def test_shared_failures_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("outages", [[{0}], [{0, -1}, {0, -1, -2}, {0}, {-2}, {-1, -2}, {-3}]])
+def test_shared_failures_equal_a_comparison_of_all_pairs(spark, outages):
     rng = random.Random(14)
-    hours = {f"svc-{n:03}": {0, *rng.sample(range(1, 400), rng.randrange(4))} for n in range(150)}
+    hours = {
+        f"svc-{n:03}": {*rng.choice(outages), *rng.sample(range(1, 400), rng.randrange(4))}
+        for n in range(250)
+    }
     hours |= {f"twin-{n}": {500, 501} for n in range(3)} | {"alone": {600, 601}}
     failures = [(hour * HOUR, name) for name, own in hours.items() for hour in own]
     rows = [row for failure in failures for row in traffic(*failure, errors=3)]
@@ -75,6 +80,34 @@ def test_shared_failures_equal_a_comparison_of_all_pairs(spark):
     }
 
 
+def test_twice_the_services_in_shared_outages_take_twice_the_work(spark):
+    def rows_written(services):
+        hours = {f"svc-{n}": (-1, -2, n % 60, 60 + n % 59) for n in range(services)}
+        failures = [(hour * HOUR, name) for name, own in hours.items() for hour in own]
+        logs = table(spark, [row for failure in failures for row in traffic(*failure, errors=3)])
+        with measured_work(spark) as work:
+            found = group_by_shared_failures(logs).select("linked_services", "group_size")
+            assert found.distinct().collect() == [(services - 1, services)]
+        return work.rows_written
+
+    assert rows_written(2_000) <= 2.05 * rows_written(1_000)
+
+
+@pytest.mark.parametrize("background", ["always failing", "flapping", "large fleet"])
+def test_failures_in_the_background_do_not_fuse_two_outages(spark, background):
+    def failing_in(bucket):
+        if background == "large fleet":
+            return [f"stray-{bucket}-{n}" for n in range(2)]
+        return ["broken"] if background == "always failing" or bucket % 2 else []
+
+    rows = [row for n in range(144) for name in failing_in(n) for row in traffic(n * 600 + 300, name, 3)]
+    for hour in (5, 15):
+        for place in range(8):
+            rows += traffic(hour * HOUR + 20 * place, f"outage-{hour}-{place}", errors=50)
+    blamed = rank_suspects(table(spark, rows)).where("cause_rank = 1").select("incident_start", SERVICE)
+    assert sorted(blamed.collect()) == [(at(5 * HOUR), "outage-5-0"), (at(15 * HOUR), "outage-15-0")]
+
+
 def test_the_service_that_fails_first_is_blamed(spark):
     rng = random.Random(15)
     rows, chains = [], []
