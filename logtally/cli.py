@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,19 +12,21 @@ from logtally.operators.staging import widen
 from logtally.plans import marts
 from logtally.plans.analytics import run_analytics
 from logtally.plans.archive import archive_logs, estimate_from_archive
+from logtally.plans.catalog import append_to_catalog_table, publish_views
 from logtally.plans.dashboards import publish_dashboards
 from logtally.plans.emit import emit_events
 from logtally.plans.exports import export_logs, export_logs_by_day
 from logtally.plans.log_table import compact, merge_logs, reload_history
 from logtally.plans.mart_refresh import refresh_marts
 from logtally.plans.quarantine import replay_quarantine
+from logtally.plans.retention import expire_logs
 from logtally.plans.views import register_views, run_saved_query
 from logtally.plans.warehouse import describe_warehouse, events_to_warehouse, sync_warehouse
 from logtally.queries.catalog import all_reports
 from logtally.schema import LOG_SCHEMA
 from logtally.session import build_session
 from logtally.sources.datasets import read_logs
-from logtally.sources.days import days_of
+from logtally.sources.days import PARTITION, days_of
 from logtally.sources.files import refuse_overlap
 from logtally.sources.json_lines import write_json_events
 from logtally.sources.sql_files import bundled_sql
@@ -34,7 +37,7 @@ from logtally.streaming.ingest import Ingestion
 from logtally.streaming.metrics import DailyLatency, HourlySeries, LiveMetrics
 from logtally.streaming.scores import ArrivalScores, CostAnomalies, TailFlags
 
-_SHOWN_ROWS = 50
+_PREVIEW_ROWS = 50
 
 _MESSAGE_JOBS = {
     "metrics": LiveMetrics,
@@ -69,7 +72,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream messages into FOLDER/logs, then show each service's metrics."""
     job = Ingestion(spark, args.folder, deduplicate=args.deduplicate)
     job.run(_messages(spark, args), args.every)
-    _deliver(job.snapshot())
+    _publish(args, args.folder, services=job.snapshot())
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -117,16 +120,20 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(f"{len(compact(log_table(spark, args.table)))} days rewritten")
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Move a log table's rows before the UTC day CUTOFF into daily totals."""
+    print(f"{len(expire_logs(log_table(spark, args.table), args.totals, args.cutoff))} days expired")
+
+
 def _analytics(spark: SparkSession, args: Namespace) -> None:
-    """Show the latency and anomaly reports and export the raw logs."""
+    """Write the latency and anomaly reports and export the raw logs."""
     reports = run_analytics(spark, args.logs, args.export_dir)
-    _deliver(reports.latency)
-    _deliver(reports.anomalies)
+    _publish(args, args.export_dir, latency=reports.latency, anomalies=reports.anomalies)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL file over the standard views and those defined in a folder."""
-    logs = _logs(spark, args)
+    logs = _logs_by_day(spark, args)
     register_views(logs)
     _deliver(run_saved_query(logs, args.views, args.sql_file), args.output)
 
@@ -142,7 +149,8 @@ def _marts(spark: SparkSession, args: Namespace) -> int:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the marts up to date with the rows at LOAD, which LOGS must already hold."""
-    refresh_marts(marts.Marts(spark, args.folder), _logs(spark, args), read_logs(spark, args.load))
+    load = read_logs(spark, args.load)
+    refresh_marts(marts.Marts(spark, args.folder), _logs(spark, args), load, args.load_id)
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
@@ -161,32 +169,49 @@ def _export_days(spark: SparkSession, args: Namespace) -> None:
     """Rewrite, in an export by days, only the days that the rows at LOAD touch."""
     refuse_overlap(spark, args.logs, args.export_dir)
     days = days_of(widen(read_logs(spark, args.load)), "event_time")
-    export_logs_by_day(_logs(spark, args), args.export_dir, days)
+    export_logs_by_day(_logs_by_day(spark, args), args.export_dir, days)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive all server errors and a weighted tenth of the other requests."""
     refuse_overlap(spark, args.logs, args.folder)
     logs = _logs(spark, args)
-    _deliver(estimate_from_archive(logs, archive_logs(logs, args.folder).read()))
+    archive = archive_logs(logs, args.folder)
+    _publish(args, args.folder, estimates=estimate_from_archive(logs, archive.read()))
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse table with every Parquet file under a folder."""
-    if sync_warehouse(spark, args.export_dir, args.table):
-        _deliver(describe_warehouse(spark))
+    if sync_warehouse(spark, args.export_dir, args.table, args.view_file):
+        _publish(args, args.table, services=describe_warehouse(spark))
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
     """Take new messages through the log table and its export into the warehouse."""
     events_to_warehouse(spark, args.source, args.folder, args.format)
-    _deliver(describe_warehouse(spark))
+    _publish(args, args.folder, services=describe_warehouse(spark))
+
+
+def _catalog_append(spark: SparkSession, args: Namespace) -> None:
+    """Append log rows to a table of the catalog, creating it if it is absent."""
+    append_to_catalog_table(_logs(spark, args), args.table_name, args.location)
+
+
+def _publish_views(spark: SparkSession, args: Namespace) -> None:
+    """Run a file of view definitions over a table of the catalog."""
+    publish_views(spark, args.table_name, args.view_file)
 
 
 def _logs(spark: SparkSession, args: Namespace) -> DataFrame:
     return widen(read_logs(spark, args.logs))
 
 
+def _logs_by_day(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The logs with their partition column, if they have one, so that filters can prune by it."""
+    logs = read_logs(spark, args.logs)
+    return logs if PARTITION in logs.columns else widen(logs)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     return message_stream(spark, args.source, args.format, args.files_per_batch)
 
@@ -195,7 +220,18 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(_SHOWN_ROWS, truncate=40)
+        rows.show(_PREVIEW_ROWS, truncate=False)
+
+
+def _publish(args: Namespace, beside: str, **reports: DataFrame) -> None:
+    """Write each report in full, replacing that of an earlier run, and preview it."""
+    folder = args.reports or f"{beside.rstrip('/')}-reports"
+    for name, rows in reports.items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        stored = rows.sparkSession.read.parquet(f"{folder}/{name}")
+        print(f"{name}: {stored.count()} rows written to {folder}/{name}; the first are")
+        # The files are numbered in the order of the rows.
+        _deliver(rows.sparkSession.read.parquet(min(stored.inputFiles())))
 
 
 def _parser() -> ArgumentParser:
@@ -205,48 +241,54 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="List the ready-made reports.")
 
     output = ArgumentParser(add_help=False)
-    output.add_argument("--output", help="write all rows to this new Parquet folder")
+    output.add_argument("--output", help="write all rows to this new folder, not just a preview")
     feed = ArgumentParser(add_help=False)
     feed.add_argument("--format", choices=("parquet", "text"), default="parquet")
     pace = ArgumentParser(add_help=False, parents=[feed])
     pace.add_argument("--files-per-batch", type=int, help="the most files in one commit")
     pace.add_argument("--every", help="keep polling at this interval, such as '30 seconds'")
+    reports = ArgumentParser(add_help=False)
+    reports.add_argument("--reports", help="where to write the reports; default: <target>-reports")
 
-    def command(
-        run: Callable, *paths: str, options: ArgumentParser | None = None
-    ) -> ArgumentParser:
+    def command(run: Callable, *paths: str, options: Sequence = ()) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        parents = [options] if options else []
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
         for path in paths:
             sub.add_argument(path, metavar=path.upper())
         sub.set_defaults(run=run)
         return sub
 
-    report = command(_report, "data_dir", options=output)
+    report = command(_report, "data_dir", options=[output])
     report.add_argument("name", metavar="NAME", choices=all_reports())
     command(_emit, "readings", "events_dir", "rejects_dir")
-    ingest = command(_ingest, "source", "folder", options=pace)
+    ingest = command(_ingest, "source", "folder", options=[pace, reports])
     ingest.add_argument("--deduplicate", action="store_true", help="store repeated events once")
     command(_repair, "folder")
-    watch = command(_watch, "source", "folder", options=pace)
+    watch = command(_watch, "source", "folder", options=[pace])
     watch.add_argument("job", choices=[*_MESSAGE_JOBS, *_LOG_ROW_JOBS])
-    command(_watch_tail, "source", "folder", "history", options=pace)
+    command(_watch_tail, "source", "folder", "history", options=[pace])
     command(_reload, "logs", "table")
     command(_append, "logs", "table", "load_id")
     command(_merge, "logs", "table")
     command(_compact, "table")
-    command(_analytics, "logs", "export_dir")
-    query = command(_query, "logs", "sql_file", options=output)
+    expire = command(_expire, "table", "totals")
+    expire.add_argument("cutoff", metavar="CUTOFF", type=date.fromisoformat)
+    command(_analytics, "logs", "export_dir", options=[reports])
+    query = command(_query, "logs", "sql_file", options=[output])
     query.add_argument("--views", default=bundled_sql("views"), help="a folder of view files")
     build = command(_marts, "logs", "folder")
     build.add_argument("--quarantine", action="store_true", help="set dirty rows aside")
-    command(_refresh, "logs", "folder", "load")
+    command(_refresh, "logs", "folder", "load", "load_id")
     command(_dashboards, "logs", "folder")
     export = command(_export, "logs", "export_dir")
     export.add_argument("--layout", choices=("parquet", "days", "json"), default="parquet")
     command(_export_days, "logs", "export_dir", "load")
-    command(_archive, "logs", "folder")
-    command(_sync, "export_dir", "table")
-    command(_warehouse, "source", "folder", options=feed)
+    command(_archive, "logs", "folder", options=[reports])
+    sync = command(_sync, "export_dir", "table", options=[reports])
+    sync.add_argument("--view-file", help="more views to publish over the table")
+    command(_warehouse, "source", "folder", options=[feed, reports])
+    load = command(_catalog_append, "logs", "table_name")
+    load.add_argument("--location", help="the folder of a new table")
+    views = command(_publish_views, "table_name")
+    views.add_argument("--view-file", default=bundled_sql("catalog/health_views.sql"))
     return parser

@@ -7,6 +7,7 @@ and filter afterwards.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
-from logtally.scale.percentiles import exact_percentiles
+from logtally.scale.percentiles import Census
+from logtally.scale.slices import GroupSizes
 from logtally.scale.windows import over_trailing_rows
 from logtally.schema import COST, ENRICHED_SCHEMA, LATENCY, REQUEST_ORDER, SERVICE
 
@@ -52,12 +54,14 @@ def frame_statistics(in_order: WindowSpec, frame_rows: int) -> dict[str, Column]
 
 
 def with_cost_baseline(
-    staged: DataFrame, frame_rows: int = Thresholds.frame_rows, order: Sequence[str] = REQUEST_ORDER
+    staged: DataFrame,
+    frame_rows: int = Thresholds.frame_rows,
+    order: Sequence[str] = REQUEST_ORDER,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add :func:`frame_statistics` to every request."""
-    return over_trailing_rows(
-        staged, [SERVICE], order, frame_rows, lambda window: frame_statistics(window, frame_rows)
-    )
+    columns = partial(frame_statistics, frame_rows=frame_rows)
+    return over_trailing_rows(staged, [SERVICE], order, frame_rows, columns, sizes)
 
 
 def with_cost_scores(framed: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -76,24 +80,32 @@ def with_cost_scores(framed: DataFrame, thresholds: Thresholds = Thresholds()) -
     )
 
 
-def score_costs(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def score_costs(
+    logs: DataFrame, thresholds: Thresholds = Thresholds(), sizes: GroupSizes | None = None
+) -> DataFrame:
     """The staged requests with their cost baseline and scores."""
-    return with_cost_scores(with_cost_baseline(stage(logs), thresholds.frame_rows), thresholds)
+    framed = with_cost_baseline(stage(logs), thresholds.frame_rows, sizes=sizes)
+    return with_cost_scores(framed, thresholds)
+
+
+def latency_census(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> Census:
+    """One scan that counts each service's requests and prepares its ``TAIL_LIMIT``."""
+    return Census(logs, [SERVICE], LATENCY, {TAIL_LIMIT: thresholds.tail_quantile})
 
 
 def tail_limits(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> Lookup:
     """Each service's exact p95 latency as ``TAIL_LIMIT``, ready to be joined to requests."""
-    limits = exact_percentiles(logs, [SERVICE], LATENCY, {TAIL_LIMIT: thresholds.tail_quantile})
-    return Lookup(limits.select(SERVICE, TAIL_LIMIT), [SERVICE])
+    return Lookup(latency_census(logs, thresholds).percentiles().drop("value_count"), [SERVICE])
 
 
 def baselines(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> tuple[DataFrame, Lookup]:
-    """:func:`score_costs` and :func:`tail_limits`, prepared side by side."""
+    """:func:`score_costs`, and :func:`tail_limits` with a ``value_count``, from one census."""
     staged = stage(logs)
+    census = latency_census(staged, thresholds)
     scored, limits = together(
         logs.sparkSession,
-        lambda: score_costs(staged, thresholds),
-        lambda: tail_limits(staged, thresholds),
+        lambda: score_costs(staged, thresholds, census.sizes),
+        lambda: Lookup(census.percentiles(), [SERVICE]),
     )
     return scored, limits
 

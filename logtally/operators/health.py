@@ -12,28 +12,79 @@ from logtally.functions.requests import (
     is_server_error,
     wasted_cost,
 )
-from logtally.operators.enrichment import TAIL_LIMIT, score_costs, with_health
+from logtally.operators.enrichment import TAIL_LIMIT, latency_census, score_costs, with_health
 from logtally.operators.latency import estimate_tail_limits
+from logtally.operators.staging import stage
 from logtally.rules import CRITICAL, HEALTHY, WARNING, Thresholds
 from logtally.scale.parallel import together
-from logtally.schema import COST, LATENCY, SERVICE
+from logtally.schema import COST, DOUBLE, LATENCY, LONG, SERVICE, TEXT, record
+
+SUMS_SCHEMA = record(
+    service_name=TEXT,
+    requests=LONG,
+    timed_requests=LONG,
+    total_latency_ms=DOUBLE,
+    max_latency_ms=DOUBLE,
+    total_cost_usd=DOUBLE,
+    wasted_cost_usd=DOUBLE,
+    server_errors=LONG,
+    cost_anomaly_count=LONG,
+    critical_count=LONG,
+)
+
+
+def service_summary(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Per service: latency, total and wasted spend, unit cost, error rate and anomaly counts.
+
+    The p95 is joined after grouping, as no figure here needs it on a request.
+    """
+    census = latency_census(stage(logs), thresholds)
+    sums = sum_requests(score_costs(logs, thresholds, census.sizes))
+    return summary_from_sums(sums, census.percentiles())
 
 
 def summarize_services(enriched: DataFrame) -> DataFrame:
-    """Per service: latency, total and wasted spend, unit cost, error rate and anomaly counts."""
-    requests = F.count("*")
-    return enriched.groupBy(SERVICE).agg(
+    """:func:`service_summary` of requests that are enriched already."""
+    return _summarize(sum_requests(enriched, F.col("service_p95_ms").alias(TAIL_LIMIT)))
+
+
+def sum_requests(scored: DataFrame, *finer: Column) -> DataFrame:
+    """The sums behind a summary, ``SUMS_SCHEMA``, per service and any ``finer`` keys."""
+    anomaly = F.col("is_cost_anomaly")
+    return scored.groupBy(SERVICE, *finer).agg(
+        F.count("*").alias("requests"),
+        F.count(LATENCY).alias("timed_requests"),
+        F.sum(LATENCY).alias("total_latency_ms"),
+        F.max(LATENCY).alias("max_latency_ms"),
+        F.sum(COST).alias("total_cost_usd"),
+        F.sum(rounded(wasted_cost(), 6)).alias("wasted_cost_usd"),
+        F.count_if(is_server_error()).alias("server_errors"),
+        F.count_if(anomaly).alias("cost_anomaly_count"),
+        F.count_if(anomaly & is_server_error()).alias("critical_count"),
+    )
+
+
+def summary_from_sums(sums: DataFrame, limits: DataFrame) -> DataFrame:
+    """:func:`service_summary` from :func:`sum_requests` and each service's ``TAIL_LIMIT``."""
+    return _summarize(sums.unionByName(limits, allowMissingColumns=True))
+
+
+def _summarize(sums: DataFrame) -> DataFrame:
+    requests, cost = F.sum("requests"), F.sum("total_cost_usd")
+    mean_latency = F.try_divide(F.sum("total_latency_ms"), F.sum("timed_requests"))
+    summary = sums.groupBy(SERVICE).agg(
         requests.alias("total_requests"),
-        rounded(F.avg(LATENCY), 2).alias("avg_latency_ms"),
-        F.max("service_p95_ms").alias("p95_latency_ms"),
-        rounded(F.max(LATENCY), 2).alias("max_latency_ms"),
-        rounded(F.sum(COST), 6).alias("total_cost_usd"),
-        rounded(F.sum(wasted_cost()), 6).alias("wasted_cost_usd"),
-        rounded(cost_per_1k(F.sum(COST), requests), 4).alias("unit_cost_per_1k_req_usd"),
-        rounded(_percent(F.col("is_server_error")), 2).alias("server_error_rate_pct"),
-        F.count_if("is_cost_anomaly").alias("cost_anomaly_count"),
-        _labelled(CRITICAL).alias("critical_count"),
+        rounded(mean_latency, 2).alias("avg_latency_ms"),
+        rounded(F.max(TAIL_LIMIT), 2).alias("p95_latency_ms"),
+        rounded(F.max("max_latency_ms"), 2).alias("max_latency_ms"),
+        rounded(cost, 6).alias("total_cost_usd"),
+        rounded(F.sum("wasted_cost_usd"), 6).alias("wasted_cost_usd"),
+        rounded(cost_per_1k(cost, requests), 4).alias("unit_cost_per_1k_req_usd"),
+        rounded(F.sum("server_errors") * 100.0 / requests, 2).alias("server_error_rate_pct"),
+        F.sum("cost_anomaly_count").alias("cost_anomaly_count"),
+        F.sum("critical_count").alias("critical_count"),
     )
+    return summary.where(F.col("total_requests").isNotNull())
 
 
 def count_labels(enriched: DataFrame) -> DataFrame:

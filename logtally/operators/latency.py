@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logtally.functions.clock import log_day, week_start
 from logtally.functions.numeric import all_present, rounded
 from logtally.functions.scoring import is_latency_tail
-from logtally.operators.enrichment import TAIL_LIMIT
+from logtally.operators.enrichment import TAIL_LIMIT, latency_census
 from logtally.rules import Thresholds
 from logtally.scale import sketches
 from logtally.scale.joins import Lookup
@@ -22,18 +22,16 @@ SUMMARY_SIZE = 800
 PROFILE_COLUMNS = (SERVICE, "total_requests", "avg_latency_ms", "p95_latency_ms", "max_latency_ms")
 
 
-def profile_latency(logs: DataFrame, limits: Lookup) -> DataFrame:
-    """Each service's request count and its mean, p95 and maximum latency.
-
-    ``limits`` is ``enrichment.tail_limits`` of the same logs.
-    """
-    totals = logs.groupBy(SERVICE).agg(
-        F.count("*").alias("total_requests"),
-        rounded(F.avg(LATENCY), 2).alias("avg_latency_ms"),
-        rounded(F.max(LATENCY), 2).alias("max_latency_ms"),
+def profile_latency(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Each service's request count and its mean, p95 and maximum latency, in two scans."""
+    census = latency_census(logs, thresholds)
+    figures = census.totals().unionByName(census.percentiles(), allowMissingColumns=True)
+    return figures.groupBy(SERVICE).agg(
+        F.max("row_count").alias("total_requests"),
+        rounded(F.max("value_mean"), 2).alias("avg_latency_ms"),
+        rounded(F.max(TAIL_LIMIT), 2).alias("p95_latency_ms"),
+        rounded(F.max("value_max"), 2).alias("max_latency_ms"),
     )
-    profile = limits.join(totals).withColumn("p95_latency_ms", rounded(TAIL_LIMIT, 2))
-    return profile.select(*PROFILE_COLUMNS)
 
 
 def slowest_first(profile: DataFrame) -> DataFrame:

@@ -136,6 +136,11 @@ def row_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rejected_rows(rows, checks).select(F.inline_outer("broken_rules"), *rows.columns)
 
 
+def as_json(columns: Sequence[str]) -> Column:
+    """A row as text, in which it can be stored beside rows of other shapes."""
+    return F.to_json(F.struct(*columns), _ROW_AS_JSON)
+
+
 def all_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The violations of any checks in one shape, with the ``offending_row`` as JSON."""
     row_checks = [check for check in checks if check.broken is not None]
@@ -147,7 +152,7 @@ def all_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     ]
 
     def in_shape(violations: DataFrame) -> DataFrame:
-        row = F.to_json(F.struct(*violations.columns[2:]), _ROW_AS_JSON)
+        row = as_json(violations.columns[2:])
         return violations.select("check_name", "column_name", row.alias("offending_row"))
 
     return reduce(DataFrame.unionByName, map(in_shape, found))

@@ -57,13 +57,13 @@ class Disturbance:
         needed = materialize(stage(self.hours.join(logs.select("*", hour_start()), "semi")))
         return self._where_stale(score_costs(needed, self.thresholds), "semi")
 
-    def undisturbed(self, rows: DataFrame) -> DataFrame:
+    def undisturbed(self, rows: DataFrame, time: str = "event_time") -> DataFrame:
         """The rows outside the stale hours."""
-        return self._where_stale(rows, "anti")
+        return self._where_stale(rows, "anti", time)
 
-    def _where_stale(self, rows: DataFrame, how: str) -> DataFrame:
-        with_hour = rows.select("*", hour_start())
-        return self.hours.join(with_hour, how, F.col("stale")).drop("hour_start")
+    def _where_stale(self, rows: DataFrame, how: str, time: str = "event_time") -> DataFrame:
+        with_hour = rows.withColumn("hour_start", hour_start(time))
+        return self.hours.join(with_hour, how, F.col("stale")).select(*rows.columns)
 
 
 def find_disturbance(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from logtally.functions.clock import instant_as_utc
 from logtally.schema import LOG_SCHEMA, RESOURCE_COLUMNS, STAGED_SCHEMA, TIME_KEY, conform
 
 
@@ -22,10 +21,13 @@ def widen(logs: DataFrame) -> DataFrame:
     return conform(_with_utc_time(logs).withColumns(lacking), LOG_SCHEMA)
 
 
+def utc_time_sql(logs: DataFrame) -> str:
+    """SQL for the zoneless UTC time of logs whose time may be zoned, or be called ``timestamp``."""
+    name = "event_time" if "event_time" in logs.columns else TIME_KEY
+    if isinstance(logs.schema[name].dataType, TimestampType):
+        return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(`{name}`)"
+    return f"`{name}`"
+
+
 def _with_utc_time(logs: DataFrame) -> DataFrame:
-    """Accept a time that is zoned, or that is called ``timestamp``."""
-    if "event_time" not in logs.columns:
-        logs = logs.withColumnRenamed(TIME_KEY, "event_time")
-    if isinstance(logs.schema["event_time"].dataType, TimestampType):
-        logs = logs.withColumn("event_time", instant_as_utc(F.col("event_time")))
-    return logs
+    return logs.withColumn("event_time", F.expr(utc_time_sql(logs)))

@@ -2,24 +2,104 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from logtally.operators.quality import Check, all_violations, tally_violations
+from logtally.functions.scoring import severity
+from logtally.operators.enrichment import as_enriched, baselines
+from logtally.operators.health import sum_requests, summary_from_sums
+from logtally.operators.quality import (
+    Check,
+    all_violations,
+    as_json,
+    breaks_any,
+    mart_checks,
+    tally_violations,
+)
 from logtally.operators.reconciliation import differing_rows, parity_by_service
-from logtally.schema import TEXT, record
-from logtally.sources.tables import Table
+from logtally.operators.staging import widen
+from logtally.rules import Thresholds
+from logtally.scale.parallel import together
+from logtally.schema import (
+    ANOMALY_SCHEMA,
+    BOOLEAN,
+    ENRICHED_SCHEMA,
+    LOG_COLUMNS,
+    LONG,
+    STAGED_COLUMNS,
+    TEXT,
+    record,
+)
+from logtally.sources.scratch import materialize, scratch_scope
+from logtally.sources.tables import Table, from_values
 
 VIOLATION_SCHEMA = record(check_name=TEXT, column_name=TEXT, offending_row=TEXT)
+REPORT_SCHEMA = record(
+    relation=TEXT, check_name=TEXT, column_name=TEXT, violations=LONG, passed=BOOLEAN
+)
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check], violations_path: str) -> dict[Check, int]:
-    """Store every violation at ``violations_path`` and count them per check, in one pass."""
-    counted = Observation()
+def run_checks(
+    rows: DataFrame, checks: Sequence[Check], violations_path: str
+) -> tuple[int, dict[Check, int]]:
+    """Store every violation at ``violations_path``; count the rows, and the violations per check."""
+    scanned, counted = Observation(), Observation()
     counts = [check.tally().alias(str(n)) for n, check in enumerate(checks)]
-    violations = all_violations(rows, checks).observe(counted, *counts)
-    violations.write.mode("overwrite").parquet(violations_path)
+    violations = all_violations(rows.observe(scanned, F.count("*").alias("rows")), checks)
+    violations.observe(counted, *counts).write.mode("overwrite").parquet(violations_path)
     found = counted.get
-    return {check: found[str(n)] for n, check in enumerate(checks)}
+    return scanned.get["rows"], {check: found[str(n)] for n, check in enumerate(checks)}
+
+
+@scratch_scope()
+def check_without_building(
+    logs: DataFrame, violations_path: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Report on all twenty checks of the mart build, storing nothing but their violations.
+
+    Those have a ``relation``, the columns of ``VIOLATION_SCHEMA``, and the row's number of
+    ``copies``. The requests are enriched once. That pass sums them for the summary, and keeps
+    offending rows apart by grouping on what they break.
+    """
+    checks = mart_checks()
+
+    def findings(**relations: tuple[Sequence[str], Column]) -> Column:
+        """What a row breaks, or null; each relation comes with its columns and its filter."""
+        entries = [
+            F.when(within & check.broken, _finding(relation, check, as_json(columns)))
+            for relation, (columns, within) in relations.items()
+            for check in checks[relation]
+        ]
+        offends = [within & breaks_any(checks[name]) for name, (_, within) in relations.items()]
+        return F.when(F.greatest(*offends), F.array_compact(F.array(*entries))).alias("findings")
+
+    def check_inputs() -> DataFrame:
+        found = findings(source=(LOG_COLUMNS, F.lit(True)), staged=(STAGED_COLUMNS, F.lit(True)))
+        offending = widen(logs).where(breaks_any([*checks["source"], *checks["staged"]]))
+        return materialize(offending.select(F.inline_outer(found)))
+
+    def check_derived() -> DataFrame:
+        scored, limits = baselines(logs, thresholds)
+        graded = as_enriched(scored, limits).withColumn("severity", severity("cost_z_score", thresholds))
+        found = findings(
+            enriched=(ENRICHED_SCHEMA.names, F.lit(True)),
+            anomalies=(ANOMALY_SCHEMA.names, F.col("cost_z_score") >= thresholds.warning_z),
+        )
+        sums = materialize(sum_requests(graded, found))
+        in_summary = all_violations(summary_from_sums(sums, limits.table), checks["summary"])
+        return sums.select(F.inline("findings"), F.col("requests").alias("copies")).unionByName(
+            in_summary.withColumn("relation", F.lit("summary")), allowMissingColumns=True
+        )
+
+    in_inputs, in_derived = together(logs.sparkSession, check_inputs, check_derived)
+    violations = in_derived.unionByName(in_inputs, allowMissingColumns=True).fillna({"copies": 1})
+    lines = [(name, check.name, check.column) for name, own in checks.items() for check in own]
+    label, counted = F.array("relation", "check_name", "column_name"), Observation()
+    counts = [F.sum(F.when(label == F.lit(list(line)), F.col("copies"))) for line in lines]
+    observed = violations.observe(counted, F.array(*counts).alias("counts"))
+    observed.write.mode("overwrite").parquet(violations_path)
+    report = [(*line, count or 0, not count) for line, count in zip(lines, counted.get["counts"])]
+    return from_values(logs.sparkSession, report, REPORT_SCHEMA)
 
 
 def report_checks(rows: DataFrame, checks: Sequence[Check], violations_path: str) -> DataFrame:
@@ -35,3 +115,7 @@ def check_parity(mart: DataFrame, view: DataFrame, differences_path: str) -> Dat
     stored = Table(mart.sparkSession, differences_path, differences.schema)
     stored.replace(differences)
     return parity_by_service(mart, stored.read())
+
+
+def _finding(relation: str, check: Check, row: Column) -> Column:
+    return check.label().withField("relation", F.lit(relation)).withField("offending_row", row)

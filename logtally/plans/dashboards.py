@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 
 from logtally.operators.anomalies import list_anomalies
 from logtally.operators.enrichment import baselines, with_health
-from logtally.operators.health import count_labels, drill_down, triage_errors
-from logtally.operators.latency import profile_latency
+from logtally.operators.health import (
+    count_labels,
+    drill_down,
+    sum_requests,
+    summary_from_sums,
+    triage_errors,
+)
+from logtally.operators.latency import PROFILE_COLUMNS
 from logtally.operators.spend import fleet_overview, hourly_series
 from logtally.rules import Thresholds
 from logtally.scale.parallel import together
@@ -27,12 +33,13 @@ def publish_dashboards(
     spark = logs.sparkSession
     scored, limits = baselines(logs, thresholds)
     scored = materialize(scored.select(*STAGED_COLUMNS, "cost_z_score", "is_cost_anomaly"))
+    summary = summary_from_sums(sum_requests(scored), limits.table)
     contents = {
         "drill_down": drill_down(scored),
         "spend_overview": fleet_overview(scored),
         "health_breakdown": count_labels(with_health(scored, limits)),
         "cost_latency_series": hourly_series(scored),
-        "latency_profile": profile_latency(scored, limits),
+        "latency_profile": summary.select(*PROFILE_COLUMNS),
         "error_triage": triage_errors(scored),
         "anomalies": list_anomalies(scored, thresholds),
     }

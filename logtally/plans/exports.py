@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from logtally.operators.staging import widen
-from logtally.sources.days import Day, on_days
+from logtally.sources.days import PARTITION, Day, only_days
 from logtally.sources.tables import log_table
 
 
@@ -18,10 +18,12 @@ def export_logs_by_day(logs: DataFrame, folder: str, days: Collection[Day] | Non
     """Export with one partition per UTC day; with ``days``, rewrite only these from ``logs``.
 
     The days that a load touched are what ``DayTable.append`` returns. Other days' files stay as
-    they are, and a refresh that stopped midway is simply run again.
+    they are, and are not read either if ``logs`` is ``read_logs`` of a table partitioned by day.
+    A refresh that stopped midway is simply run again.
     """
-    logs, export = widen(logs), log_table(logs.sparkSession, folder)
+    export = log_table(logs.sparkSession, folder)
     if days is None:
-        export.replace(logs)
+        export.replace(widen(logs))
     else:
-        export.overwrite_days(logs.where(on_days("event_time", days)), days)
+        chosen = only_days(logs if PARTITION in logs.columns else widen(logs), days)
+        export.overwrite_days(export.gather(widen(chosen)), days)

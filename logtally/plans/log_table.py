@@ -1,5 +1,7 @@
 """Looking after the log table: full loads, merges and compaction."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,17 +9,24 @@ from logtally.functions.clock import log_day
 from logtally.operators.staging import widen
 from logtally.scale.joins import Lookup
 from logtally.schema import COST, LOG_COLUMNS
+from logtally.session import session_with
 from logtally.sources.datasets import read_logs
-from logtally.sources.days import Day, as_days, distinct_days
+from logtally.sources.days import PARTITION, Day, as_days, distinct_days
 from logtally.sources.files import refuse_overlap
 from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import DayTable, log_table
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SHUFFLE_BYTES_PER_FILE_BYTE = 4
 
 
 def reload_history(spark: SparkSession, source: str, table_path: str) -> int:
-    """Replace the log table, rows and schema, with the logs at ``source``; count what it holds."""
+    """Replace the log table, rows and schema, with the logs at ``source``; count what it holds.
+
+    If the source cannot be read to its end, the table keeps its rows.
+    """
     refuse_overlap(spark, source, table_path)
     table = log_table(spark, table_path)
     table.replace(widen(read_logs(spark, source)))
@@ -26,7 +35,7 @@ def reload_history(spark: SparkSession, source: str, table_path: str) -> int:
 
 def describe_stored_logs(spark: SparkSession, table_path: str) -> DataFrame:
     """One row on a stored log table of either width: its size, time span and spend."""
-    stored = read_logs(spark, table_path)
+    stored = read_logs(spark, table_path).drop(PARTITION)
     return widen(stored).agg(
         F.lit(len(stored.columns)).alias("column_count"),
         F.count("*").alias("row_count"),
@@ -75,17 +84,12 @@ def merge_logs(table: DayTable, incoming: DataFrame) -> set[Day]:
     return table.append(requests.where(F.col("times_stored") == 0))
 
 
-def compact(table: DayTable, small_file_bytes: int = SMALL_FILE_BYTES) -> set[Day]:
-    """Rewrite the days whose files are small on average, changing no row. Returns those days.
+def compact(table: DayTable, file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
+    """Merge each day's files of less than half ``file_bytes``, changing no row. Returns those days.
 
-    Spark cuts a large day into files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    Larger files are neither read nor rewritten.
     """
-    table.recover()
-    fragmented = {
-        day
-        for day, (files, size) in table.day_sizes().items()
-        if files > 1 and size < files * small_file_bytes
-    }
-    if fragmented:
-        table.rewrite_days(fragmented, table.gather)
-    return fragmented
+    # Spark cuts a large day by the size of its shuffled rows, which Parquet packs tighter.
+    shuffled_bytes = file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE
+    spark = session_with(table.spark, {_ADVISORY_SIZE: shuffled_bytes})
+    return replace(table, spark=spark).merge_small_files(file_bytes // 2)

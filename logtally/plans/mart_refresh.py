@@ -1,98 +1,104 @@
 """Bringing stored marts up to date with a load, with the same result as a full rebuild.
 
-Only the hours whose frames the load disturbs are shuffled, sorted and scored again. A service's p95
-covers its whole history, though, so where it moves, older rows are relabelled in place. Days on
-which nothing changes keep their files.
+A refresh does not read the logs. The stored hourly sums tell which hours' frames the load disturbs,
+and give the new summary rows; the stored latencies near each p95 give the new p95. Of the enriched
+mart, only the parts are read and rewritten that hold a disturbed hour, or a service whose p95 moved
+enough to show.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_start
+from logtally.operators import tail_index
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import (
-    TAIL_LIMIT,
-    as_enriched,
-    health_columns,
-    tail_limits,
-    with_health,
-)
-from logtally.operators.health import summarize_services
+from logtally.operators.enrichment import TAIL_LIMIT, as_enriched, with_health
+from logtally.operators.health import sum_requests, summary_from_sums
 from logtally.operators.restatement import count_hourly, find_disturbance
 from logtally.operators.staging import stage
-from logtally.plans.marts import Marts
+from logtally.plans.marts import Marts, store_marts
 from logtally.rules import Thresholds
-from logtally.scale.joins import Lookup, join_on
+from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
 from logtally.schema import SERVICE
-from logtally.sources.days import as_days, distinct_days, on_days
-from logtally.sources.scratch import materialize_measured, scratch_scope
+from logtally.sources.scratch import materialize, scratch_scope
+from logtally.sources.tables import DayTable, Part, Table, checked_id
 
 
 @scratch_scope()
 def refresh_marts(
-    marts: Marts, logs: DataFrame, load: DataFrame, thresholds: Thresholds = Thresholds()
+    marts: Marts,
+    logs: DataFrame,
+    load: DataFrame,
+    load_id: str,
+    thresholds: Thresholds = Thresholds(),
 ) -> None:
-    """Merge a ``load`` of new or late rows into the marts. ``logs`` is all rows, the load included.
+    """Merge a ``load`` of new or late rows into the marts, once per ``load_id``.
 
-    The logs stay the only source of truth, so applying a load again changes nothing. If a refresh
-    stops midway, run it again: it also restores any hour or summary row that the stop lost.
+    ``logs`` is all rows, the load included. They are read only to repair: if the marts are missing,
+    were built with other thresholds, or were left half written by a stop, they are built anew.
     """
-    logs, enriched = stage(logs), marts.enriched
-    limits = tail_limits(logs, thresholds)
-    hours, measured = materialize_measured(
-        _compare_hours(enriched.read(), logs, stage(load), limits),
-        relabelled=distinct_days("hour_start", F.col("outdated")),
-    )
-    touched = hours.where("touched")
-    disturbance = find_disturbance(hours, touched, thresholds)
-    rescored_days = disturbance.stale_days
-    days = rescored_days | as_days(measured["relabelled"])
+    receipt = marts.location / "_loads" / checked_id(load_id)
+    if not marts.is_whole(thresholds):
+        marts.mark_unfinished()
+        receipt.write_text("")
+        store_marts(logs, marts, thresholds)
+    elif not receipt.exists():
+        writes = _prepare(marts, materialize(stage(load)), thresholds)
+        marts.mark_unfinished()
+        receipt.write_text("")
+        together(marts.spark, *writes)
+        marts.mark_whole(thresholds)
 
-    kept = with_health(disturbance.undisturbed(enriched.read(days)), limits).drop(TAIL_LIMIT)
-    rescored = disturbance.rescore(logs.where(on_days("event_time", disturbance.needed_days)))
-    enriched.overwrite_days(kept.unionByName(enriched.gather(as_enriched(rescored, limits))), days)
 
-    anomalies = list_anomalies(enriched.read(rescored_days), thresholds)
-    together(
-        marts.spark,
-        lambda: _upsert_summary(marts, touched.select(SERVICE).distinct()),
-        lambda: marts.anomalies.overwrite_days(anomalies, rescored_days),
-    )
+def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list:
+    """Work out all that changes, and return the steps that store it."""
+    touched = Lookup(load.select(SERVICE).distinct(), [SERVICE])
+    stored_hours = materialize(touched.join(marts.hourly_sums.read(), "semi"))
+    load_hours = count_hourly(load)
+    hours = stored_hours.select(*load_hours.columns).union(load_hours)
 
+    def parts(of_hours: DataFrame) -> set[Part]:
+        return marts.enriched.parts_of(of_hours.withColumnRenamed("hour_start", "event_time"))
 
-def _compare_hours(
-    stored: DataFrame, logs: DataFrame, load: DataFrame, limits: Lookup
-) -> DataFrame:
-    """The logs' ``requests`` per service and hour, and how the stored mart falls short there.
+    def requests_in(of_hours: DataFrame) -> DataFrame:
+        return stage(marts.enriched.read_parts(parts(of_hours)), load)
 
-    An hour is ``touched`` if the load has rows in it or the mart lacks some, and ``outdated`` if a
-    stored label no longer fits the service's p95.
-    """
-    labels = health_columns()
-    outdated = F.struct(*labels) != F.struct(*labels.values())
-    in_mart = (
-        limits.join(stored)
-        .groupBy(SERVICE, hour_start())
-        .agg(F.count("*").alias("stored"), F.max(outdated).alias("outdated"))
+    disturbance, tails = together(
+        marts.spark,
+        lambda: find_disturbance(hours, load_hours, thresholds),
+        lambda: tail_index.fold(
+            touched.join(marts.tail_index.read(), "semi"),
+            load,
+            lambda services: services.join(requests_in(services.join(hours, "semi")), "semi"),
+            thresholds,
+        ),
     )
-    in_load = count_hourly(load).withColumnRenamed("requests", "loaded")
-    incomplete = ~F.sum("stored").eqNullSafe(F.sum("requests"))
-    return (
-        count_hourly(logs)
-        .unionByName(in_mart, allowMissingColumns=True)
-        .unionByName(in_load, allowMissingColumns=True)
-        .groupBy(SERVICE, "hour_start")
-        .agg(
-            F.sum("requests").alias("requests"),
-            (incomplete | (F.count("loaded") > 0)).alias("touched"),
-            F.max("outdated").alias("outdated"),
-        )
+    index = materialize(touched.join(marts.tail_index.read(), "anti").unionByName(tails.index))
+    limits, scored, changed = together(
+        marts.spark,
+        lambda: Lookup(index.select(SERVICE, TAIL_LIMIT).distinct(), [SERVICE]),
+        lambda: disturbance.rescore(requests_in(disturbance.hours.table)),
+        lambda: parts(disturbance.hours.table.where("stale")) | parts(tails.moved.join(hours, "semi")),
     )
+    rescored = materialize(as_enriched(scored, limits))
+    kept = with_health(disturbance.undisturbed(marts.enriched.read_parts(changed)), limits)
+    enriched = marts.enriched.gather(kept.drop(TAIL_LIMIT).unionByName(rescored))
+
+    new_hours = sum_requests(rescored, hour_start())
+    all_hours = disturbance.undisturbed(stored_hours, "hour_start").unionByName(new_hours)
+
+    def restate(table: DayTable, rows: DataFrame) -> None:
+        stored = disturbance.undisturbed(table.read(disturbance.stale_days), table.time_column)
+        table.overwrite_days(table.gather(stored.unionByName(rows)), disturbance.stale_days)
 
+    def upsert(table: Table, rows: DataFrame) -> None:
+        table.replace(touched.join(table.read(), "anti").unionByName(rows))
 
-def _upsert_summary(marts: Marts, touched_services: DataFrame) -> None:
-    """Keep the stored rows of the other services, and compute the rest from the enriched mart."""
-    kept = Lookup(join_on(marts.summary.read(), touched_services, [SERVICE], "anti"), [SERVICE])
-    renewed = summarize_services(kept.join(marts.enriched.read(), "anti"))
-    marts.summary.replace(kept.table.unionByName(renewed))
+    return [
+        lambda: marts.enriched.overwrite_days(enriched),
+        lambda: restate(marts.anomalies, list_anomalies(rescored, thresholds)),
+        lambda: restate(marts.hourly_sums, new_hours),
+        lambda: upsert(marts.summary, summary_from_sums(all_hours, limits.table)),
+        lambda: marts.tail_index.replace(index),
+    ]

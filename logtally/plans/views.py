@@ -1,13 +1,17 @@
-"""Making the logs and their derived forms available to SQL by name."""
+"""Making the logs and their derived forms available to SQL by name.
 
-from pyspark.sql import DataFrame
+Defining a view reads no rows and stores nothing but its text. Each read computes just what it
+asks for, from the logs as they are then.
+"""
 
-from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import CORE_COLUMNS, as_enriched, baselines
-from logtally.operators.health import summarize_services
-from logtally.operators.latency import profile_latency
-from logtally.operators.staging import stage
+from pyspark.sql import DataFrame, SparkSession
+
+from logtally.operators.enrichment import CORE_COLUMNS
+from logtally.operators.staging import utc_time_sql
+from logtally.plans import view_sql
 from logtally.rules import Thresholds
+from logtally.schema import TIME_KEY
+from logtally.sources.files import Location
 from logtally.sources.sql_files import register_view_folder, run_query_file
 
 LOGS_VIEW = "raw_logs"
@@ -16,26 +20,24 @@ CORE_VIEW = "core_enriched_logs"
 ENRICHED_VIEW = "enriched_logs"
 
 
-def register_views(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> dict[str, DataFrame]:
-    """Create or replace the standard temporary views over ``logs``, and return them by name.
+def register_live_views(
+    spark: SparkSession, table_path: str, thresholds: Thresholds = Thresholds()
+) -> None:
+    """Create or replace the session's standard views over a stored log table.
 
-    Like any view over a folder they show the files of this moment. Register again after a load.
+    Every read lists the table's files again, so it sees appends and reloads without any refresh.
     """
-    staged = stage(logs)
-    scored, limits = baselines(staged, thresholds)
-    enriched = as_enriched(scored, limits)
-    views = {
-        LOGS_VIEW: logs,
-        STAGED_VIEW: staged,
-        CORE_VIEW: enriched.select(*CORE_COLUMNS),
-        ENRICHED_VIEW: enriched,
-        "latency_profile": profile_latency(staged, limits),
-        "cost_anomalies": list_anomalies(scored, thresholds),
-        "service_summary": summarize_services(enriched),
-    }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return views
+    _define(spark, LOGS_VIEW, f"SELECT * FROM {files_sql(spark, table_path)}")
+    _define_derived(spark, thresholds)
+
+
+def register_views(logs: DataFrame, thresholds: Thresholds = Thresholds()) -> None:
+    """Create or replace the session's standard views over any DataFrame of logs.
+
+    A DataFrame keeps the list of files that it was made with, until ``REFRESH TABLE raw_logs``.
+    """
+    logs.createOrReplaceTempView(LOGS_VIEW)
+    _define_derived(logs.sparkSession, thresholds)
 
 
 def run_saved_query(logs: DataFrame, views_dir: str, query_file: str) -> DataFrame:
@@ -43,3 +45,28 @@ def run_saved_query(logs: DataFrame, views_dir: str, query_file: str) -> DataFra
     logs.createOrReplaceTempView(LOGS_VIEW)
     register_view_folder(logs.sparkSession, views_dir)
     return run_query_file(logs.sparkSession, query_file)
+
+
+def files_sql(spark: SparkSession, path: str) -> str:
+    """The name under which SQL reads whatever Parquet files a folder holds at that moment."""
+    return f"parquet.`{Location(spark, path).qualified.replace('`', '``')}`"
+
+
+def _define_derived(spark: SparkSession, thresholds: Thresholds) -> None:
+    logs = spark.table(LOGS_VIEW)
+    others = ", ".join(f"`{name}`" for name in logs.columns if name not in ("event_time", TIME_KEY))
+    in_utc = f"(SELECT {utc_time_sql(logs)} AS event_time, {others} FROM {LOGS_VIEW})"
+    views = {
+        STAGED_VIEW: view_sql.staged_sql(in_utc),
+        ENRICHED_VIEW: view_sql.enriched_sql(STAGED_VIEW, thresholds),
+        CORE_VIEW: f"SELECT {', '.join(CORE_COLUMNS)} FROM {ENRICHED_VIEW}",
+        "latency_profile": view_sql.latency_profile_sql(STAGED_VIEW, thresholds),
+        "cost_anomalies": view_sql.anomalies_sql(ENRICHED_VIEW, thresholds),
+        "service_summary": view_sql.summary_sql(ENRICHED_VIEW),
+    }
+    for name, query in views.items():
+        _define(spark, name, query)
+
+
+def _define(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.numeric import rounded
-from logtally.operators.enrichment import enrich
+from logtally.plans.catalog import publish_views
 from logtally.plans.exports import export_logs
+from logtally.plans.view_sql import enriched_sql
+from logtally.plans.views import files_sql
 from logtally.rules import Thresholds
 from logtally.scale.joins import join_on
-from logtally.schema import LOG_SCHEMA, SERVICE, TIME, TIME_KEY, record
+from logtally.schema import LOG_COLUMNS, LOG_SCHEMA, SERVICE, TIME, TIME_KEY, record
+from logtally.sources.days import PARTITION
 from logtally.sources.files import Location, refuse_overlap
-from logtally.sources.sql_files import register_view_file
 from logtally.sources.tables import log_table
 from logtally.streaming.ingest import ingest
 
 WAREHOUSE_VIEW = "warehouse_logs"
-WAREHOUSE_ENRICHED_VIEW = "warehouse_enriched_logs"
 
 _logger = logging.getLogger(__name__)
 
@@ -33,8 +34,7 @@ def load_exports(spark: SparkSession, export_dir: str, table_path: str) -> bool:
     if exports is None:
         _logger.warning("no Parquet files under %s; %s is left as it is", export_dir, table_path)
         return False
-    table = log_table(spark, table_path)
-    table.overwrite_days(exports, table.days())
+    log_table(spark, table_path).replace(exports)
     return True
 
 
@@ -44,30 +44,33 @@ def sync_warehouse(
     table_path: str,
     view_file: str | None = None,
     thresholds: Thresholds = Thresholds(),
+    name: str = WAREHOUSE_VIEW,
 ) -> bool:
-    """:func:`load_exports`, then publish the views over the table if anything was loaded.
+    """:func:`load_exports`, then publish views over the table if anything was loaded.
 
-    ``view_file`` may define one more view on top of them; it is skipped if it is missing.
+    The catalog gets the views ``name`` and ``<name>_enriched``, which any session can read and
+    which always show the table as it is. ``view_file`` may define more on top of them; see
+    :func:`logtally.plans.catalog.publish_views`.
     """
     loaded = load_exports(spark, export_dir, table_path)
     if loaded:
-        logs = log_table(spark, table_path).read()
-        logs.createOrReplaceTempView(WAREHOUSE_VIEW)
-        enrich(logs, thresholds).createOrReplaceTempView(WAREHOUSE_ENRICHED_VIEW)
-        if view_file and not register_view_file(spark, view_file):
-            _logger.warning("view definition %s is missing", view_file)
+        logs = f"SELECT {', '.join(LOG_COLUMNS)}, CAST({PARTITION} AS DATE) AS {PARTITION}"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {logs} FROM {files_sql(spark, table_path)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name}_enriched AS {enriched_sql(name, thresholds)}")
+        if view_file:
+            publish_views(spark, name, view_file, thresholds)
     return loaded
 
 
-def describe_warehouse(spark: SparkSession) -> DataFrame:
+def describe_warehouse(spark: SparkSession, name: str = WAREHOUSE_VIEW) -> DataFrame:
     """Per service, what the last sync loaded and what the enriched view makes of it."""
     loaded = (
-        spark.table(WAREHOUSE_VIEW)
+        spark.table(name)
         .groupBy(SERVICE)
         .agg(F.count("*").alias("loaded_rows"), F.count("cpu_utilization").alias("rows_with_cpu"))
     )
     derived = (
-        spark.table(WAREHOUSE_ENRICHED_VIEW)
+        spark.table(f"{name}_enriched")
         .groupBy(SERVICE)
         .agg(
             F.max("service_p95_ms").alias("service_p95_ms"),
@@ -79,7 +82,11 @@ def describe_warehouse(spark: SparkSession) -> DataFrame:
 
 
 def events_to_warehouse(
-    spark: SparkSession, source: str, folder: str, file_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    file_format: str = "parquet",
+    name: str = WAREHOUSE_VIEW,
 ) -> DataFrame:
     """Ingest new messages, export the log table, sync the warehouse; return its enriched view.
 
@@ -88,8 +95,8 @@ def events_to_warehouse(
     """
     ingestion = ingest(spark, source, folder, file_format=file_format)
     export_logs(ingestion.logs.read(), f"{folder}/export")
-    sync_warehouse(spark, f"{folder}/export", f"{folder}/warehouse")
-    return spark.table(WAREHOUSE_ENRICHED_VIEW)
+    sync_warehouse(spark, f"{folder}/export", f"{folder}/warehouse", name=name)
+    return spark.table(f"{name}_enriched")
 
 
 def _read_exports(spark: SparkSession, export_dir: str) -> DataFrame | None:

@@ -14,7 +14,7 @@ from logtally.sources.scratch import scratch_folder
 
 def service_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's latency, total and wasted spend, unit cost, error rate and anomaly counts."""
-    return health.summarize_services(enrich(raw_logs(spark, data_dir)))
+    return health.service_summary(raw_logs(spark, data_dir))
 
 
 SERVICE_HEALTH_SUMMARY_SQL = f"""
@@ -26,7 +26,7 @@ SELECT service_name, n AS total_requests, round(mean_ms, 2) AS avg_latency_ms,
 FROM (
     SELECT service_name, service_p95_ms, count(*) AS n, avg(response_ms) AS mean_ms,
         max(response_ms) AS most_ms, sum(estimated_cost_usd) AS spend,
-        sum({sql.WASTE}) AS waste, count(*) FILTER (http_status >= 500) AS failed,
+        sum(round({sql.WASTE}, 6)) AS waste, count(*) FILTER (http_status >= 500) AS failed,
         count(*) FILTER (z > 3) AS cost_anomaly_count,
         count(*) FILTER (z > 3 AND http_status >= 500) AS critical_count
     FROM {sql.labelled("raw_logs")} GROUP BY ALL

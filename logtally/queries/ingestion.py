@@ -10,7 +10,7 @@ from logtally.queries import shared_sql as sql
 from logtally.queries.spend import metrics_sql
 from logtally.schema import COST, LOG_COLUMNS, SERVICE
 from logtally.sources.datasets import log_payloads, raw_logs, table_path
-from logtally.sources.scratch import scratch_folder
+from logtally.sources.scratch import scratch_folder, scratch_name
 from logtally.sources.streams import batched_stream, replay
 from logtally.streaming.ingest import Ingestion, ingest, ingest_and_report
 
@@ -78,7 +78,8 @@ INGEST_WITH_SNAPSHOT_SQL = metrics_sql(f"(FROM raw_logs UNION ALL {STREAM_INGEST
 def ingest_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed all the way to the warehouse view; show requests and spend per health label."""
     feed = table_path(data_dir, "log_payloads")
-    return spend_by_label(events_to_warehouse(spark, feed, scratch_folder(spark, "warehouse")))
+    folder, name = scratch_folder(spark, "warehouse"), scratch_name("warehouse")
+    return spend_by_label(events_to_warehouse(spark, feed, folder, name=name))
 
 
 INGEST_TO_WAREHOUSE_SQL = f"""

@@ -12,8 +12,7 @@ from logtally.sources.tables import Table
 
 def slowest_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's request count and mean, p95 and maximum latency, slowest first."""
-    logs = raw_logs(spark, data_dir)
-    return latency.slowest_first(latency.profile_latency(logs, tail_limits(logs)))
+    return latency.slowest_first(latency.profile_latency(raw_logs(spark, data_dir)))
 
 
 SLOWEST_SERVICES_SQL = f"""
@@ -29,8 +28,7 @@ FROM (
 
 def latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's latency profile with its rank by p95, slowest first."""
-    logs = raw_logs(spark, data_dir)
-    profile = latency.profile_latency(logs, tail_limits(logs))
+    profile = latency.profile_latency(raw_logs(spark, data_dir))
     return latency.slowest_first(latency.with_latency_rank(profile))
 
 

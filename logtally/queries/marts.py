@@ -94,9 +94,9 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     marts = Marts(spark, scratch_folder(spark, "marts"))
     logs = stage(raw_logs(spark, data_dir))
     jobs.store_marts(logs, marts)
-    for load in deliveries(log_batches(spark, data_dir), "flushed_at"):
+    for number, load in enumerate(deliveries(log_batches(spark, data_dir), "flushed_at")):
         logs = stage(logs, load)
-        refresh_marts(marts, logs, load)
+        refresh_marts(marts, logs, load, f"load-{number}")
     return _mart_digest(marts)
 
 

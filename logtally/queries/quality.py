@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from logtally.operators import quality
 from logtally.operators.enrichment import enrich, enrich_core, with_spend
-from logtally.operators.health import summarize_services
+from logtally.operators.health import service_summary
 from logtally.operators.reconciliation import PARITY_COLUMNS, reconcile_totals
 from logtally.operators.spend import service_metrics
 from logtally.operators.staging import stage
 from logtally.plans import checks
-from logtally.plans.marts import Marts, build_marts
 from logtally.queries import shared_sql as sql
 from logtally.queries.anomalies import COST_ANOMALIES_SQL
 from logtally.queries.health import SERVICE_HEALTH_SUMMARY_SQL
@@ -26,9 +25,8 @@ from logtally.sources.tables import Table
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of all twenty data checks on the source, the staging view and the marts."""
-    marts = Marts(spark, scratch_folder(spark, "marts"))
-    build_marts(raw_logs(spark, data_dir), marts, stop_on_failure=False)
-    return marts.check_report.read()
+    violations = scratch_folder(spark, "violations")
+    return checks.check_without_building(raw_logs(spark, data_dir), violations)
 
 
 def _count_sql(relation: str, check: str, column: str, offending: str) -> str:
@@ -142,7 +140,7 @@ CHECK_WASTED_COST_SQL = _one_check_sql("enriched", "wasted_cost")
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the services that the summary lists more than once."""
-    summary = summarize_services(enrich(raw_logs(spark, data_dir)))
+    summary = service_summary(raw_logs(spark, data_dir))
     return quality.count_violations(summary, [quality.unique(SERVICE)])
 
 
@@ -151,7 +149,7 @@ CHECK_UNIQUE_SQL = _one_check_sql("summary", "unique")
 
 def check_p95_within_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the services whose p95 in the summary exceeds their maximum latency."""
-    summary = summarize_services(enrich(raw_logs(spark, data_dir)))
+    summary = service_summary(raw_logs(spark, data_dir))
     return quality.count_violations(summary, [quality.p95_within_max()])
 
 

@@ -6,10 +6,10 @@ from logtally.functions import requests, scoring
 from logtally.operators import enrichment
 from logtally.operators.latency import with_service_percentiles
 from logtally.operators.staging import stage
-from logtally.plans.views import CORE_VIEW, STAGED_VIEW
+from logtally.plans.views import CORE_VIEW, register_live_views, STAGED_VIEW
 from logtally.queries import shared_sql as sql
 from logtally.schema import COST, LATENCY, RESOURCE_COLUMNS, SERVICE
-from logtally.sources.datasets import legacy_logs, raw_logs
+from logtally.sources.datasets import legacy_logs, raw_logs, table_path
 
 _REQUEST = ("event_time", SERVICE)
 _UNIT_COST = "rolling_unit_cost_per_1k_req_usd"
@@ -42,9 +42,8 @@ FROM {sql.labelled("raw_logs")}
 
 def enrich_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The older six-column logs with p95, tail flag and cost score, offered as a view."""
-    core = enrichment.enrich_core(legacy_logs(spark, data_dir))
-    core.createOrReplaceTempView(CORE_VIEW)
-    return core
+    register_live_views(spark, table_path(data_dir, "legacy_logs"))
+    return spark.table(CORE_VIEW)
 
 
 ENRICH_CORE_SQL = f"SELECT {', '.join(enrichment.CORE_COLUMNS)} FROM {sql.labelled('legacy_logs')}"

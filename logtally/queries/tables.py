@@ -1,5 +1,7 @@
 """Reports that load, merge, export or query the log table and show what it then holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,18 @@ from logtally.operators.staging import widen
 from logtally.plans import views
 from logtally.plans.analytics import run_analytics
 from logtally.plans.archive import archive_logs, estimate_from_archive
+from logtally.plans.catalog import append_to_catalog_table, publish_views
 from logtally.plans.exports import export_logs, export_logs_by_day
 from logtally.plans.log_table import describe_stored_logs, merge_logs, reload_history
+from logtally.plans.retention import all_time_totals, expire_logs
 from logtally.plans.warehouse import load_exports
 from logtally.queries import shared_sql as sql
 from logtally.queries.health import SERVICE_HEALTH_SUMMARY_SQL
 from logtally.scale.joins import join_on
 from logtally.schema import BOOLEAN, COST, LOG_SCHEMA, SERVICE, STAGED_SCHEMA, record
+from logtally.session import session_with
 from logtally.sources.datasets import legacy_logs, log_batches, raw_logs, read_logs, table_path
-from logtally.sources.days import days_of
-from logtally.sources.scratch import materialize, scratch_folder
+from logtally.sources.scratch import materialize, scratch_folder, scratch_name
 from logtally.sources.sql_files import bundled_sql
 from logtally.sources.streams import deliveries
 from logtally.sources.tables import DayTable, Table, log_table
@@ -156,7 +160,8 @@ PARQUET_SYNC_SQL = _RAW_LOGS_SQL
 def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a day-partitioned export with the waiting batches; show which days that rewrote."""
     export = log_table(spark, scratch_folder(spark, "export"))
-    history, added = raw_logs(spark, data_dir), widen(log_batches(spark, data_dir))
+    logs = log_table(spark, scratch_folder(spark, "logs"))
+    logs.replace(raw_logs(spark, data_dir))
 
     def partitions() -> DataFrame:
         stored = export.read().select(log_day(), COST, "_metadata.file_name")
@@ -166,10 +171,11 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("file_name").alias("file"),
         )
 
-    export_logs_by_day(history, export.path)
+    export_logs_by_day(logs.read(), export.path)
     state = F.struct("row_count", "file").alias("before")
     before = materialize(partitions().select("log_day", state))
-    export_logs_by_day(history.union(added), export.path, days_of(added, "event_time"))
+    days = logs.append(log_batches(spark, data_dir))
+    export_logs_by_day(logs.read(days), export.path, days)
     return join_on(partitions(), before, ["log_day"], "left").select(
         "log_day",
         "row_count",
@@ -196,13 +202,89 @@ def sampled_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the logs and their derived forms as named views, and read the summary through SQL."""
-    views.register_views(raw_logs(spark, data_dir))
+    views.register_live_views(spark, table_path(data_dir, "raw_logs"))
     return spark.sql("SELECT * FROM service_summary")
 
 
 REGISTER_VIEWS_SQL = SERVICE_HEALTH_SUMMARY_SQL
 
 
+def live_view_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the core view once, and read it at the start, after an append and after a reload."""
+    table = log_table(spark, scratch_folder(spark, "logs"))
+    table.replace(raw_logs(spark, data_dir))
+    views.register_live_views(spark, table.path)
+
+    def read(read_no: int) -> DataFrame:
+        services = spark.table(views.CORE_VIEW).groupBy(F.lit(read_no).alias("read_no"), SERVICE)
+        return materialize(
+            services.agg(
+                F.count("*").alias("requests"),
+                F.max("service_p95_ms").alias("service_p95_ms"),
+                F.count_if("is_latency_tail").alias("tail_rows"),
+                F.count_if("is_cost_anomaly").alias("cost_anomaly_count"),
+            )
+        )
+
+    reads = read(1)
+    table.append(log_batches(spark, data_dir))
+    reads = reads.union(read(2))
+    table.replace(widen(legacy_logs(spark, data_dir)))
+    return reads.union(read(3))
+
+
+LIVE_VIEW_READS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT {read_no} AS read_no, service_name, count(*) AS requests, service_p95_ms,
+        count(*) FILTER (is_latency_tail) AS tail_rows,
+        count(*) FILTER (is_cost_anomaly) AS cost_anomaly_count
+    FROM {sql.labelled(logs)} GROUP BY ALL
+    """
+    for read_no, logs in enumerate(["raw_logs", sql.WITH_BATCHES, "legacy_logs"], 1)
+)
+
+
+def publish_catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the health views over a catalog table, load more, and read them in a new session."""
+    table = scratch_name("logs")
+    append_to_catalog_table(raw_logs(spark, data_dir), table, scratch_folder(spark, "logs"))
+    publish_views(spark, table, bundled_sql("catalog/health_views.sql"))
+    publish_views(spark, table, bundled_sql("catalog/health_views.sql"))
+    append_to_catalog_table(log_batches(spark, data_dir), table)
+    return session_with(spark, {}).table(f"{table}_health")
+
+
+PUBLISH_CATALOG_VIEWS_SQL = f"""
+SELECT service_name, service_health_status, count(*) AS requests,
+    count(*) FILTER (http_status >= 500) AS server_errors,
+    coalesce(sum(round({sql.WASTE}, 6)), 0) AS wasted_cost_usd
+FROM {sql.labelled(sql.WITH_BATCHES)} GROUP BY ALL
+"""
+
+
+def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire old days into daily totals, before and after a load; show each service's days."""
+    table = log_table(spark, scratch_folder(spark, "logs"))
+    totals = scratch_folder(spark, "totals")
+    table.replace(raw_logs(spark, data_dir))
+    expire_logs(table, totals, date(2025, 3, 27))
+    table.append(log_batches(spark, data_dir))
+    expire_logs(table, totals, date(2025, 3, 29))
+    expire_logs(table, totals, date(2025, 3, 29))
+    return all_time_totals(table, totals)
+
+
+LOG_RETENTION_SQL = f"""
+SELECT service_name, event_time::DATE AS log_day,
+    count(*) - count(*) FILTER (event_time < DATE '2025-03-29') AS kept_rows,
+    count(*) FILTER (event_time < DATE '2025-03-29') AS expired_rows,
+    count(*) FILTER (http_status >= 500) AS server_errors,
+    coalesce(sum(estimated_cost_usd), 0) AS total_cost_usd,
+    coalesce(sum({sql.WASTE}), 0) AS wasted_cost_usd, avg(response_ms) AS avg_latency_ms
+FROM {sql.WITH_BATCHES} GROUP BY ALL
+"""
+
+
 def saved_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wasted spend per service and status, from a stored query over a folder of view files."""
     query_file = bundled_sql("queries/wasted_spend.sql")

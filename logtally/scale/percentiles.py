@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logtally.functions.numeric import as_column, log_cell
 from logtally.scale import limits
 from logtally.scale.joins import Lookup
+from logtally.scale.slices import GroupSizes
 from logtally.sources.scratch import materialize
 
 POOL = "pool"
@@ -26,6 +27,55 @@ _SMALLEST_UNIT = 1e-6
 _SUBCELLS = 1024
 
 
+class Census:
+    """The first scan for exact percentiles, which on its way sizes up and totals every group.
+
+    A row counts ``weight`` times. Values must be finite or null.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        value: Column | str,
+        quantiles: Mapping[str, float],
+        weight: Column | None = None,
+    ) -> None:
+        self._keys, self._quantiles = keys, quantiles
+        self._values = _values(rows, keys, value, weight)
+        group = Window.partitionBy(*keys)
+        present = F.expr("if(_cell IS NULL, 0, _inside)")
+        cells = _histogram(self._values, keys).withColumns(
+            {
+                "row_count": F.sum("_inside").over(group),
+                "value_sum": F.sum("_sum").over(group),
+                "value_max": F.max("_high").over(group),
+                "_inside": present,
+            }
+        )
+        # Exactly one wanted cell of each group meets this.
+        self._once = F.expr(f"_total = 0 OR {_holds('floor', next(iter(quantiles.values())))}")
+        self._cells = _cell_lookup(
+            _first_cells(cells.drop("_sum"), keys, quantiles.values()),
+            keys,
+            total=F.sum(F.when(self._once, F.col("row_count"))),
+            largest=F.max("row_count"),
+        )
+
+    @property
+    def sizes(self) -> GroupSizes:
+        return GroupSizes(*(self._cells.measured[name] or 0 for name in GroupSizes._fields))
+
+    def totals(self) -> DataFrame:
+        """One row per group: ``row_count``, ``value_mean`` and ``value_max``."""
+        mean = F.try_divide("value_sum", "_total").alias("value_mean")
+        return self._cells.table.where(self._once).select(*self._keys, "row_count", mean, "value_max")
+
+    def percentiles(self) -> DataFrame:
+        """The result of :func:`exact_percentiles`, by one more scan."""
+        return _narrow_down(self._values, self._cells, self._keys, self._quantiles)
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: Column | str, quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -34,9 +84,7 @@ def exact_percentiles(
     With the ``n`` values sorted and numbered from 0, quantile ``q`` lies at position
     ``q * (n - 1)``, interpolated linearly. Values must be finite.
     """
-    values = _values(rows, keys, value)
-    cells = _first_cells(_histogram(values, keys), keys, quantiles.values())
-    return _narrow_down(values, keys, cells, keys, quantiles)
+    return Census(rows, keys, value, quantiles).percentiles()
 
 
 def pooled_percentiles(
@@ -52,7 +100,8 @@ def pooled_percentiles(
     ``pools`` computes from the column ``part`` the array of pools that the part's rows belong to.
     The result has one row per ``keys`` and ``POOL``. Only cell counts are copied to each pool.
     """
-    values, group = _values(rows, [*keys, part], value), [*keys, POOL]
+    values = _values(rows, [*keys, part], value).where(F.col("_value").isNotNull())
+    group = [*keys, POOL]
     histogram = (
         _histogram(values, [*keys, part])
         .withColumn(POOL, F.explode(pools))
@@ -60,28 +109,27 @@ def pooled_percentiles(
         .agg(*_cell_measures("_low", "_high", "_inside"), F.collect_list(part).alias(part))
     )
     cells = _first_cells(histogram, group, quantiles.values()).withColumn(part, F.explode(part))
-    return _narrow_down(values, [*keys, part], cells, group, quantiles)
+    return _narrow_down(values, _cell_lookup(cells, [*keys, part]), group, quantiles)
+
+
+def _cell_lookup(cells: DataFrame, keys: Sequence[str], **measures: Column) -> Lookup:
+    return Lookup(cells, keys, fullest=F.expr("max(if(_low < _high, _inside, 0))"), **measures)
 
 
 def _narrow_down(
-    values: DataFrame,
-    value_keys: Sequence[str],
-    cells: DataFrame,
-    group: Sequence[str],
-    quantiles: Mapping[str, float],
+    values: DataFrame, lookup: Lookup, group: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     parent = [*group, "_total", "_before"]
-    fullest = F.expr("max(if(_low < _high, _inside, 0))")
     in_cell = F.expr("_low <= _value AND _value <= _high")
     while True:
-        lookup = Lookup(cells, value_keys, fullest=fullest)
         fetched = lookup.join(values, "inner", in_cell)
         if (lookup.measured["fullest"] or 0) <= limits.group_rows(values.sparkSession):
             break
         distinct = fetched.groupBy(*parent, "_low", "_high", "_value")
         fetched = materialize(distinct.agg(F.sum("_weight").alias("_weight")))
-        values, value_keys = fetched.select(*group, "_value", "_weight"), group
+        values = fetched.select(*group, "_value", "_weight")
         cells = _wanted_cells(_count_cells(fetched, parent, _subcell()), group, quantiles.values())
+        lookup = _cell_lookup(cells, group)
 
     single_values = _count_cells(fetched, parent, F.col("_value")).repartition(*group)
     results = [_interpolate(quantile).alias(name) for name, quantile in quantiles.items()]
@@ -92,18 +140,21 @@ def _narrow_down(
     )
 
 
-def _values(rows: DataFrame, keys: Sequence[str], value: Column | str) -> DataFrame:
-    values = rows.select(*keys, as_column(value).alias("_value"), F.lit(1).alias("_weight"))
-    return values.where(F.col("_value").isNotNull())
+def _values(
+    rows: DataFrame, keys: Sequence[str], value: Column | str, weight: Column | None = None
+) -> DataFrame:
+    weight = F.lit(1) if weight is None else weight
+    return rows.select(*keys, as_column(value).alias("_value"), weight.alias("_weight"))
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _count_cells(values, keys, log_cell("_value", _SMALLEST_UNIT, _CELLS_PER_E))
+    cell = log_cell("_value", _SMALLEST_UNIT, _CELLS_PER_E)
+    return _count_cells(values, keys, cell, F.expr("sum(_value * _weight) AS _sum"))
 
 
-def _count_cells(values: DataFrame, parent: Sequence[str], cell: Column) -> DataFrame:
+def _count_cells(values: DataFrame, parent: Sequence[str], cell: Column, *more: Column) -> DataFrame:
     measures = _cell_measures("_value", "_value", "_weight")
-    return values.groupBy(*parent, cell.alias("_cell")).agg(*measures)
+    return values.groupBy(*parent, cell.alias("_cell")).agg(*measures, *more)
 
 
 def _cell_measures(low: str, high: str, inside: str) -> list[Column]:
@@ -120,11 +171,14 @@ def _first_cells(
 
 
 def _wanted_cells(cells: DataFrame, group: Sequence[str], quantiles: Iterable[float]) -> DataFrame:
-    """Turn the parent cell's ``_before`` into each cell's own; keep those with a wanted rank."""
+    """Turn the parent cell's ``_before`` into each cell's own; keep those with a wanted rank.
+
+    A group without values keeps its one empty cell.
+    """
     through = F.sum("_inside").over(Window.partitionBy(*group, "_before").orderBy("_low"))
     placed = cells.withColumn("_before", F.expr("_before - _inside") + through)
     wanted = [_holds(side, quantile) for quantile in quantiles for side in ("floor", "ceil")]
-    return placed.where(" OR ".join(wanted)).drop("_cell")
+    return placed.where(" OR ".join([*wanted, "_total = 0"])).drop("_cell")
 
 
 def _subcell() -> Column:

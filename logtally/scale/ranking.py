@@ -1,13 +1,13 @@
 """Ranks over a whole table, without a window that moves it into one partition."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.scale.joins import Lookup
-from logtally.sources.scratch import materialize
+from logtally.scale import limits
+from logtally.sources.scratch import materialize, materialize_measured
 
 
 def with_rank(
@@ -27,9 +27,7 @@ def with_rank(
     # One number per partition.
     sizes = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = accumulate(earlier_sizes, initial=0)
-    offset_list = ", ".join(map(str, offsets))
-    offset = F.expr(f"array({offset_list})[_range]")
+    offset = _of_range(accumulate(earlier_sizes, initial=0))
 
     in_range = Window.partitionBy("_range").orderBy(*order)
     tied = F.sum(weight).over(in_range.rangeBetween(Window.currentRow, Window.currentRow))
@@ -40,9 +38,33 @@ def with_rank(
 def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher ``column``, null being lowest.
 
-    Only the distinct values are ranked, so any number of rows may tie.
+    Any number of rows may tie, as a tie may be cut into several ranges. The rows that continue it
+    in a later range get the rank at which it began.
     """
-    rows = materialize(rows)
-    values = rows.groupBy(column).agg(F.count("*").alias("_rows"))
-    ranks = with_rank(values, [F.desc_nulls_last(column)], name, weight=F.col("_rows"))
-    return Lookup(ranks.drop("_rows"), [column]).join(rows)
+    rows, measured = materialize_measured(rows, total=F.count("*"))
+    order = F.desc_nulls_last(column)
+    in_range = F.rank().over(Window.partitionBy("_range").orderBy(order)).cast("long")
+    if measured["total"] <= limits.group_rows(rows.sparkSession):
+        one_range = rows.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return one_range.withColumn(name, in_range).drop("_range")
+
+    ranged = rows.withColumn("_range", F.monotonically_increasing_id())
+    ranged = ranged.repartitionByRange(order, "_range").withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    ties = ranged.groupBy("_range", column).count()
+    tie = F.struct(column, F.col(column).cast("string").alias("text"), F.col("count").alias("rows"))
+    # One row per partition.
+    ranges = sorted(ties.groupBy("_range").agg(F.sum("count"), F.max(tie), F.min(tie)).collect())
+
+    offsets, first_ranks = ([0] * (ranges[-1][0] + 1) for _ in range(2))
+    earlier, tie_starts = 0, {}
+    for number, size, first, last in ranges:
+        offsets[number], first_ranks[number] = earlier, tie_starts.setdefault(first.text, earlier + 1)
+        earlier += size
+        tie_starts.setdefault(last.text, earlier - last.rows + 1)
+    rank = F.when(in_range == 1, _of_range(first_ranks)).otherwise(_of_range(offsets) + in_range)
+    return ranged.withColumn(name, rank).drop("_range")
+
+
+def _of_range(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, numbers))})[_range]")

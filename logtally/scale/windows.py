@@ -10,6 +10,7 @@ from logtally.scale.joins import Lookup
 from logtally.scale.slices import (
     LEADS_IN,
     SLICE,
+    GroupSizes,
     Slices,
     ascending,
     cut_large_groups,
@@ -26,6 +27,7 @@ def over_trailing_rows(
     order: Sequence[str],
     frame_rows: int,
     columns: WindowColumns,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """Add window columns that look at a row and at most ``frame_rows - 1`` rows before it.
 
@@ -34,10 +36,11 @@ def over_trailing_rows(
     columns breaking ties. Large groups are cut into slices, and each slice is sent a copy of the
     rows just before it, so the table is still shuffled only once.
 
-    ``rows`` is read more than once and must hold the same rows each time.
+    ``rows`` is read more than once and must hold the same rows each time. Passing the groups'
+    ``sizes``, where they are known, saves one of these scans.
     """
     order = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    sizes = measure_groups(rows, keys)
+    sizes = sizes or measure_groups(rows, keys)
     width = limits.window_partitions(rows.sparkSession, sizes.total)
 
     def over_groups(table: DataFrame, groups: Sequence[str]) -> DataFrame:

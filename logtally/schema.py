@@ -6,6 +6,7 @@ All times are ``timestamp_ntz`` values that mean UTC, so no result depends on th
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()

@@ -24,3 +24,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session with the settings of ``spark`` and these, so that no other job is affected."""
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if _may_set(spark, key)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def _may_set(spark: SparkSession, key: str) -> bool:
+    return key.startswith("spark.logtally.") or spark.conf.isModifiable(key)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.schema import BATCH_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, READING_SCHEMA, STAGED_SCHEMA
+from logtally.schema import (
+    BATCH_SCHEMA,
+    LOG_SCHEMA,
+    MESSAGE_SCHEMA,
+    READING_SCHEMA,
+    RESOURCE_COLUMNS,
+    STAGED_SCHEMA,
+)
+from logtally.sources.days import PARTITION
+from logtally.sources.files import Location
 
 SCHEMAS = {
     "raw_logs": LOG_SCHEMA,
@@ -43,8 +52,17 @@ def request_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """A log table anywhere, flat or partitioned, with the six or eight columns its files have."""
-    return spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+    """A log table anywhere, flat or partitioned, with the six or eight columns its files have.
+
+    A table partitioned by day comes with ``utc_day``; a filter on it opens only those days.
+    """
+    names = [entry.name for entry in Location(spark, path).data_children()]
+    by_day = bool(names) and all(name.startswith(f"{PARTITION}=") for name in names)
+    logs = spark.read.parquet(path, recursiveFileLookup=not by_day)
+    if set(RESOURCE_COLUMNS) <= set(logs.columns):
+        return logs
+    # One file has told the schema. Only if it is a narrow one may the others have more to tell.
+    return spark.read.parquet(path, recursiveFileLookup=not by_day, mergeSchema=True)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,16 +4,19 @@ They are bounded by the calendar, so it is safe to hold them in memory.
 """
 
 from collections.abc import Collection, Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import log_day, time_literal
+from logtally.functions.clock import log_day
 
 # A UTC day, or None for the rows without a time.
 Day = date | None
 
+# The column by which stored tables are partitioned.
+PARTITION = "utc_day"
+
 _EPOCH = date(1970, 1, 1)
 _NO_DAY_NUMBER = -(2**31)
 
@@ -40,13 +43,8 @@ def days_of(rows: DataFrame, time: Column | str) -> set[Day]:
     return {day for (day,) in rows.select(filing_day(time)).distinct().collect()}
 
 
-def on_days(time: str, days: Collection[Day]) -> Column:
-    """Whether a time lies on one of ``days``, with outer bounds that a Parquet scan can use."""
-    dated = sorted(day for day in days if day is not None)
-    undated = F.col(time).isNull() & F.lit(None in days)
-    if not dated:
-        return undated
-    start = time_literal(datetime.combine(dated[0], datetime.min.time()))
-    end = time_literal(datetime.combine(dated[-1], datetime.max.time()))
-    listed = F.unix_date(log_day(time)).isin([(day - _EPOCH).days for day in dated])
-    return undated | (F.col(time).between(start, end) & listed)
+def only_days(logs: DataFrame, days: Collection[Day]) -> DataFrame:
+    """The logs of ``days``. If they come with their partition column, no other day is opened."""
+    day = F.col(PARTITION) if PARTITION in logs.columns else filing_day("event_time")
+    listed = F.unix_date(day).isin([(day - _EPOCH).days for day in days if day is not None])
+    return logs.where(listed | (day.isNull() & F.lit(None in days)))

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -23,6 +25,15 @@ class Location:
     def name(self) -> str:
         return self.uri.rstrip("/").rsplit("/", 1)[-1]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute form, with its scheme, which means the same to every session."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def relative_to(self, folder: Location) -> str:
+        """The steps by which this location was reached from ``folder``."""
+        return self.uri.removeprefix(f"{folder.uri.rstrip('/')}/")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -31,15 +42,23 @@ class Location:
 
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
-        own, others = (place._file_system.makeQualified(place._path) for place in (self, other))
-        return f"{others}/".startswith(f"{own}".rstrip("/") + "/")
+        return f"{other.qualified}/".startswith(f"{self.qualified.rstrip('/')}/")
 
     def children(self) -> list[Location]:
         """The entries of a folder in name order; none if the folder is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._path)
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return [self / name for name in sorted(self._entries())]
+
+    def data_children(self) -> list[Location]:
+        """The children that Parquet readers do not skip."""
+        return [child for child in self.children() if not child.name.startswith(_HIDDEN)]
+
+    def data_sizes(self) -> dict[Location, int | None]:
+        """Those children with their size in bytes, or ``None`` for a folder."""
+        return {
+            self / name: None if entry.isDirectory() else entry.getLen()
+            for name, entry in self._entries().items()
+            if not name.startswith(_HIDDEN)
+        }
 
     def files_and_bytes(self) -> tuple[int, int]:
         """How many files lie at any depth below, and their total size."""
@@ -56,6 +75,7 @@ class Location:
         return folder
 
     def move_to(self, target: Location) -> None:
+        target._file_system.mkdirs(target._path.getParent())
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
@@ -73,6 +93,10 @@ class Location:
         finally:
             stream.close()
 
+    def _entries(self) -> dict:
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName(): entry for entry in entries}
+
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,6 +32,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.uri
 
 
+def scratch_name(label: str) -> str:
+    """A name for a catalog table or view that no other job has."""
+    return f"logtally_{label}_{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that a block makes. No DataFrame over them may outlive it."""
@@ -51,7 +57,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and take the given aggregates over the rows in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
@@ -65,5 +73,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logtally-"))
+    own_root = Location(spark, f"file:{tempfile.gettempdir()}").make_work_folder("logtally")
+    own_root.remove_at_exit()
+    context.setCheckpointDir(own_root.uri)
     return context.getCheckpointDir()

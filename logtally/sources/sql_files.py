@@ -1,38 +1,89 @@
-"""A user's own SQL: view definitions and stored queries, one Spark SQL statement per file."""
+"""A user's own Spark SQL: files of view definitions and stored queries."""
 
+import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.files import Location
 
+# What can hide a semicolon (raw and plain strings, quoted names, comments), or a semicolon.
+_QUOTE_COMMENT_OR_END = re.compile(
+    r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*(?!\+)|;""",
+    re.DOTALL,
+)
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
+_PLAIN_VIEW = re.compile(r"CREATE\s+(OR\s+REPLACE\s+)?VIEW(\s+IF\s+NOT\s+EXISTS)?\b", re.IGNORECASE)
+
 
 def bundled_sql(relative_path: str) -> str:
     """The location of a file or folder under this package's ``sql`` folder."""
     return f"file:{files('logtally') / 'sql' / relative_path}"
 
 
-def register_view_file(spark: SparkSession, path: str) -> bool:
-    """Run a ``CREATE OR REPLACE TEMPORARY VIEW`` file. Returns false if the file is missing."""
+def split_statements(text: str) -> list[str]:
+    """The statements of a script, without their comments. Empty ones are left out."""
+    statements, position = [""], 0
+    while found := _QUOTE_COMMENT_OR_END.search(text, position):
+        statements[-1] += text[position : found.start()]
+        position = _end_of_comment(text, found.start()) if found[0] == "/*" else found.end()
+        if found[0] == ";":
+            statements.append("")
+        else:
+            statements[-1] += " " if found[0].startswith(("--", "/*")) else found[0]
+    statements[-1] += text[position:]
+    return [statement for statement in map(str.strip, statements) if statement]
+
+
+def register_view_file(
+    spark: SparkSession,
+    path: str,
+    variables: Mapping[str, str] | None = None,
+    temporary: bool = False,
+) -> bool:
+    """Run every statement of a file in order. Returns false, and does nothing, if it is missing.
+
+    Each ``${name}`` of ``variables`` is replaced first. With ``temporary``, a plain ``CREATE VIEW``
+    makes a view of this session only, which may then be built on other temporary views.
+    """
     file = Location(spark, path)
     if not file.exists():
         return False
-    spark.sql(file.read_text())
+    for statement in split_statements(file.read_text()):
+        for name, value in (variables or {}).items():
+            statement = statement.replace(f"${{{name}}}", value)
+        if temporary and (head := _PLAIN_VIEW.match(statement)):
+            statement = f"CREATE OR REPLACE TEMPORARY VIEW{statement[head.end() :]}"
+        spark.sql(statement)
     return True
 
 
 def register_view_folder(spark: SparkSession, folder: str) -> list[str]:
-    """Run every ``*.sql`` file in name order, so later views may use earlier ones.
+    """Define this session's views from every ``*.sql`` file, in name order.
 
     Returns the names of the files run: none if the folder is missing.
     """
     entries = Location(spark, folder).children()
     definitions = [file for file in entries if file.name.endswith(".sql")]
     for file in definitions:
-        register_view_file(spark, file.uri)
+        register_view_file(spark, file.uri, temporary=True)
     return [file.name for file in definitions]
 
 
 def run_query_file(spark: SparkSession, path: str) -> DataFrame:
-    """The result of a stored query over the session's tables and views."""
-    return spark.sql(Location(spark, path).read_text())
+    """Run a stored script over the session's tables and views; the result is its last one's."""
+    statements = split_statements(Location(spark, path).read_text())
+    if not statements:
+        raise ValueError(f"{path} holds no statement")
+    return [spark.sql(statement) for statement in statements][-1]
+
+
+def _end_of_comment(text: str, start: int) -> int:
+    """Bracketed comments nest in Spark SQL."""
+    depth = 0
+    for bracket in _COMMENT_BRACKET.finditer(text, start):
+        depth += 1 if bracket[0] == "/*" else -1
+        if not depth:
+            return bracket.end()
+    raise ValueError("a comment is not closed")

@@ -1,32 +1,37 @@
 """Stored tables: plain Parquet folders that any engine can read, written so that reruns are safe.
 
 A table takes one writer at a time. As with any Parquet folder, a reader may see a write half done.
+Old rows only ever go by Spark overwriting them, and only once the new ones are computed.
 """
 
 import json
 import re
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtally.schema import LOG_SCHEMA, conform
-from logtally.sources.days import Day, as_days, distinct_days, filing_day
+from logtally.sources.days import PARTITION, Day, filing_day
 from logtally.sources.files import Location
+from logtally.sources.scratch import materialize, scratch_scope
 
-PARTITION = "utc_day"
+# A day, and the number of one part of it.
+Part = tuple[Day, int]
+
+_PART = "part"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _PLAN = "_plan.json"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with a fixed schema."""
+    """A Parquet folder with a fixed schema, for results that are small beside the logs."""
 
     spark: SparkSession
     path: str
@@ -41,14 +46,17 @@ class Table:
         return self._scan([self.folder])
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows, and whatever schema it had."""
-        conform(rows, self.schema).write.mode("overwrite").parquet(self.path)
+        """Replace the table's rows, and whatever schema it had. If computing fails, both stay."""
+        rows = conform(rows, self.schema)
+        with scratch_scope():
+            self._write_whole(materialize(rows) if self.folder.data_children() else rows)
 
     def replace_with_values(self, rows: Iterable[tuple]) -> None:
         """Replace the table with a few rows from memory, such as the report of a job."""
-        records = [dict(zip(self.schema.names, row, strict=True)) for row in rows]
-        values = pa.Table.from_pylist(records, to_arrow_schema(self.schema))
-        self.replace(self.spark.createDataFrame(values, self.schema).coalesce(1))
+        self._write_whole(from_values(self.spark, rows, self.schema).coalesce(1))
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self.path)
 
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         paths = [folder.uri for folder in folders if folder.exists()]
@@ -64,11 +72,9 @@ class Table:
 class DayTable(Table):
     """A table partitioned by the UTC day of ``time_column``, so that changes touch few files.
 
-    Changes are written aside first, in folders that readers skip, and only then published. A change
-    with an id leaves a receipt, so running it again finishes it or does nothing.
-
-    Writing does not shuffle: each task writes one file for each day that it holds. That suits logs,
-    which come roughly in time order. Other rows should go through :meth:`gather` first.
+    Appends and rewrites are written aside first, with a plan, in a folder that readers skip. From
+    then on the table's next writer finishes them if this one stops. The plan of a change with an
+    id stays as its receipt, so running it again does nothing.
     """
 
     time_column: str = "event_time"
@@ -77,53 +83,48 @@ class DayTable(Table):
         """Create the empty table if it is absent. An existing table keeps its rows."""
         self._require_day_layout()
         if not self.days():
-            self._scan([]).write.mode("ignore").parquet(self._day_folder(None).uri)
+            self._scan([]).write.mode("ignore").parquet((self.folder / self._undated()).uri)
 
     def days(self) -> set[Day]:
         """The days that have a partition."""
         return _days_in(self.folder)
 
-    def day_sizes(self) -> dict[Day, tuple[int, int]]:
-        """The number of files and of bytes in each partition."""
-        return {day: self._day_folder(day).files_and_bytes() for day in self.days()}
+    def day_folder(self, day: Day) -> Location:
+        return self.folder / _day_name(day)
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows stored right now. With ``days``, no other partition is even listed."""
-        return super().read() if days is None else self._scan(map(self._day_folder, days))
+        return super().read() if days is None else self._scan(map(self.day_folder, days))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each day becomes few files. Spark splits a large day by size."""
-        by_day = rows.withColumn(PARTITION, filing_day(self.time_column))
-        return by_day.hint("rebalance", PARTITION).drop(PARTITION)
+        """Shuffle rows so that each partition becomes few files. Spark splits large ones by size."""
+        keys = self._partition_keys()
+        return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, self.path, "static")
+        if self._has_other_layout():
+            super().replace(rows)
+        else:
+            self.recover()
+            self._publish(self.gather(conform(rows, self.schema)), self._partitions(self.days()))
         self.create()
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> set[Day]:
-        """Add rows, taking columns by name, once per ``change_id``. Returns the days touched."""
-        self.recover()
-        change_id = change_id or uuid4().hex
-        staged = self._receipt_folder(change_id)
-        if not self.has_taken(change_id):
-            self._write(rows, staged.uri, "static")
-            self._receipt(change_id).write_text("")
-        days = _days_in(staged)
-        for day in days:
-            target = self._day_folder(day)
-            target.make_folder()
-            for file in (staged / target.name).children():
-                file.move_to(target / file.name)
-        return days
+        """Add rows, taking columns by name, once per ``change_id``. Returns the days touched.
 
-    def overwrite_days(self, rows: DataFrame, days: Collection[Day]) -> None:
-        """Make ``rows`` the contents of their own days and of ``days``; leave the rest untouched.
+        They become one new folder in each partition, however many files they take.
+        """
+        return self._change(lambda: rows, change_id)
 
-        If computing the rows fails, the table stays as it was. A stop while the files are swapped
-        can lose a day, so this is for tables that can be derived again; see :meth:`rewrite_days`.
+    def overwrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
+        """Make ``rows`` the contents of their own partitions and of ``days``; leave the rest.
+
+        The rows are written once, without a shuffle; see :meth:`gather`. If computing them fails,
+        the table stays as it was. A stop while the folders are swapped can lose a partition, so
+        this is for rows that can be derived again; see :meth:`rewrite_days`.
         """
         self.recover()
-        self._publish(rows, days)
+        self._publish(rows, self._partitions(days))
 
     def rewrite_days(
         self,
@@ -133,66 +134,148 @@ class DayTable(Table):
     ) -> None:
         """Replace the rows of ``days`` by ``change(those rows)``, once per ``change_id``.
 
-        The new rows must belong to ``days``. They are stored in full before any old file is
-        replaced, so a rewrite that stops midway is finished by the table's next writer.
+        The new rows must belong to ``days``. A full copy of them is kept until they are in place,
+        so no stop can lose any.
         """
+        self._change(lambda: change(self.read(days)) if days else None, change_id, replaced=days)
+
+    def merge_small_files(self, small_bytes: int) -> set[Day]:
+        """In each day with several files below ``small_bytes``, rewrite those and no others."""
         self.recover()
-        change_id = change_id or uuid4().hex
-        if not days:
-            self._receipt(change_id).write_text("")
-        if self.has_taken(change_id):
-            return
-        staged = (self.folder / "_rewrites").make_work_folder("rewrite")
-        self._write(change(self.read(days)), staged.uri, "static")
-        draft = staged / f"{_PLAN}.draft"
-        draft.write_text(json.dumps({"id": change_id, "days": sorted(map(_label, days))}))
-        draft.move_to(staged / _PLAN)
-        self.recover()
-        staged.remove()
+        sorted_out = {day: _small_and_rest(self.day_folder(day), small_bytes) for day in self.days()}
+        days = {day for day, (small, _) in sorted_out.items() if len(small) > 1}
+        if days:
+            small, rest = ([entry for day in days for entry in sorted_out[day][n]] for n in (0, 1))
+            self._change(lambda: self._scan(small), None, replaced=days, spared=rest)
+        return days
 
     def recover(self) -> None:
-        """Publish any rewrite that was stored in full but not finished."""
+        """Finish any change that was stored in full but not published."""
         self._require_day_layout()
-        for staged in (self.folder / "_rewrites").children():
-            if not (staged / _PLAN).exists():
-                continue
-            plan = json.loads((staged / _PLAN).read_text())
-            if not self.has_taken(plan["id"]):
-                self._publish(self._scan([staged]), _from_labels(plan["days"]))
-                self._receipt(plan["id"]).write_text("")
+        for staged in (self.folder / "_pending").children():
+            if (staged / _PLAN).exists():
+                self._finish(staged)
 
     def has_taken(self, change_id: str) -> bool:
-        """Whether the rows of this change have been computed and stored."""
+        """Whether this change has been published."""
         return self._receipt(change_id).exists()
 
-    def _require_day_layout(self) -> None:
-        """Changing some days of a flat folder would leave their old rows beside the new ones."""
-        if any(entry.name.endswith(".parquet") for entry in self.folder.children()):
-            raise ValueError(f"{self.path} is not partitioned by day; reload it first")
+    def _change(
+        self,
+        compute: Callable[[], DataFrame | None],
+        change_id: str | None,
+        replaced: Collection[Day] = (),
+        spared: Iterable[Location] = (),
+    ) -> set[Day]:
+        """Add the computed rows, or put them in place of all in ``replaced`` but the ``spared``."""
+        self.recover()
+        if change_id and self.has_taken(change_id):
+            return _from_labels(json.loads(self._receipt(change_id).read_text())["days"])
+
+        staged = (self.folder / "_pending").make_work_folder("load")
+        try:
+            if (rows := compute()) is not None:
+                self._write(self.gather(conform(rows, self.schema)), staged.uri, "static")
+        except Exception:
+            staged.remove()
+            raise
+        days = _days_in(staged)
+        plan = {
+            "id": change_id,
+            "days": sorted(map(_label, days)),
+            "replaced": sorted(map(_label, replaced)),
+            "spared": [entry.relative_to(self.folder) for entry in spared],
+        }
+        draft = staged / f"{_PLAN}.draft"
+        draft.write_text(json.dumps(plan))
+        draft.move_to(staged / _PLAN)
+        self._finish(staged)
+        staged.remove()
+        return days
 
-    def _publish(self, rows: DataFrame, days: Collection[Day]) -> None:
+    def _finish(self, staged: Location) -> None:
+        """Carry out a plan. Every step can be done again, until the last retires the plan."""
+        plan = json.loads((staged / _PLAN).read_text())
+        if plan["replaced"]:
+            # Overwriting takes a whole day, so what is spared waits outside meanwhile.
+            spared = {self.folder / path: staged / "_spared" / path for path in plan["spared"]}
+            _move_those_present(spared.items())
+            self._publish(self._scan([staged]), self._partitions(_from_labels(plan["replaced"])))
+            _move_those_present((waiting, home) for home, waiting in spared.items())
+        else:
+            paths = replace(self, path=staged.uri)._partitions(_from_labels(plan["days"]))
+            _move_those_present((staged / path, self.folder / path / staged.name) for path in paths)
+        (staged / _PLAN).move_to(self._receipt(plan["id"]) if plan["id"] else staged / "_done")
+
+    def _publish(self, rows: DataFrame, partitions: Collection[str]) -> None:
         written = Observation()
-        rows = rows.observe(written, distinct_days(self.time_column).alias("days"))
+        steps = [
+            F.concat(F.lit(f"{name}="), F.coalesce(key.cast("string"), F.lit(_NO_DAY)))
+            for name, key in self._partition_keys().items()
+        ]
+        if partitions:
+            rows = rows.observe(written, F.collect_set(F.concat_ws("/", *steps)).alias("paths"))
         self._write(rows, self.path, "dynamic")
-        # A dynamic overwrite skips the days for which no row is left.
-        for day in self.days().intersection(days) - as_days(written.get["days"]):
-            self._scan([]).write.mode("overwrite").parquet(self._day_folder(day).uri)
+        # A dynamic overwrite skips the partitions for which no row is left.
+        for path in set(partitions).difference(written.get["paths"] if partitions else ()):
+            self._scan([]).write.mode("overwrite").parquet((self.folder / path).uri)
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        self._write(self.gather(rows), self.path, "static")
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        rows = conform(rows, self.schema).withColumn(PARTITION, filing_day(self.time_column))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(PARTITION).parquet(path)
+        keys = self._partition_keys()
+        writer = conform(rows, self.schema).withColumns(keys).write.partitionBy(*keys)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
-    def _day_folder(self, day: Day) -> Location:
-        return self.folder / f"{PARTITION}={_label(day)}"
+    def _partition_keys(self) -> dict[str, Column]:
+        return {PARTITION: filing_day(self.time_column)}
 
-    def _receipt_folder(self, change_id: str) -> Location:
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change_id):
-            raise ValueError(f"a change id must be a plain file name, not {change_id!r}")
-        return self.folder / "_changes" / change_id
+    def _partitions(self, days: Collection[Day]) -> list[str]:
+        """The stored partitions of these days, as paths within the table."""
+        return [_day_name(day) for day in self.days().intersection(days)]
+
+    def _undated(self) -> str:
+        """The partition that holds the schema of an empty table."""
+        return _day_name(None)
+
+    def _has_other_layout(self) -> bool:
+        names = (entry.name for entry in self.folder.data_children())
+        return not all(name.startswith(f"{PARTITION}=") for name in names)
+
+    def _require_day_layout(self) -> None:
+        """Changing some days of a flat folder would leave their old rows beside the new ones."""
+        if self._has_other_layout():
+            raise ValueError(f"{self.path} is not partitioned by day; reload it first")
 
     def _receipt(self, change_id: str) -> Location:
-        return self._receipt_folder(change_id) / "_receipt"
+        return self.folder / "_receipts" / checked_id(change_id)
+
+
+@dataclass(frozen=True, kw_only=True)
+class PartedTable(DayTable):
+    """A day table whose days are divided further, by ``part``: SQL for a small whole number."""
+
+    part: str
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """The parts that these rows belong in. Like days, they are bounded by the calendar."""
+        keys = rows.select(*self._partition_keys().values()).distinct()
+        return {(day, number) for day, number in keys.collect()}
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of these parts; no other part is even listed."""
+        return self._scan(self.day_folder(day) / f"{_PART}={number}" for day, number in parts)
+
+    def _partition_keys(self) -> dict[str, Column]:
+        return {**super()._partition_keys(), _PART: F.coalesce(F.expr(self.part), F.lit(0))}
+
+    def _partitions(self, days: Collection[Day]) -> list[str]:
+        folders = (part for day in days for part in self.day_folder(day).data_children())
+        return [folder.relative_to(self.folder) for folder in folders]
+
+    def _undated(self) -> str:
+        return f"{super()._undated()}/{_PART}=0"
 
 
 def log_table(spark: SparkSession, path: str) -> DayTable:
@@ -200,11 +283,46 @@ def log_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, LOG_SCHEMA)
 
 
+def from_values(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows from memory as a DataFrame."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def checked_id(change_id: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", change_id):
+        raise ValueError(f"a change id must be a plain file name, not {change_id!r}")
+    return change_id
+
+
+def _small_and_rest(folder: Location, small_bytes: int) -> tuple[list[Location], list[Location]]:
+    """The small files below a folder, and the fewest files and folders that hold all the rest."""
+    small, rest = [], []
+    for entry, size in folder.data_sizes().items():
+        if size is None:
+            small_inside, rest_inside = _small_and_rest(entry, small_bytes)
+            small += small_inside
+            rest += rest_inside if small_inside else [entry]
+        else:
+            (small if size < small_bytes else rest).append(entry)
+    return small, rest
+
+
+def _move_those_present(moves: Iterable[tuple[Location, Location]]) -> None:
+    for source, target in moves:
+        if source.exists():
+            source.move_to(target)
+
+
 def _days_in(folder: Location) -> set[Day]:
     parts = (entry.name.partition("=") for entry in folder.children())
     return _from_labels(label for name, _, label in parts if name == PARTITION)
 
 
+def _day_name(day: Day) -> str:
+    return f"{PARTITION}={_label(day)}"
+
+
 def _label(day: Day) -> str:
     return _NO_DAY if day is None else day.isoformat()
 

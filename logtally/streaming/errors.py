@@ -16,8 +16,8 @@ from logtally.schema import COST, DOUBLE, LONG, SERVICE, TEXT, TIME, record
 from logtally.sources.days import as_days, distinct_days
 from logtally.sources.scratch import materialize_measured
 from logtally.sources.tables import DayTable
+from logtally.sources.upserts import add_totals
 from logtally.streaming.runner import Batch, StreamJob
-from logtally.streaming.upserts import add_totals
 
 _WINDOW_KEYS = (SERVICE, "window_start", "window_end")
 _WINDOW_SCHEMA = record(

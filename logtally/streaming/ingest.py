@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from logtally.operators.events import validate_messages
 from logtally.operators.spend import costliest_first, service_metrics, with_cost_rank
-from logtally.plans.log_table import merge_logs
 from logtally.scale.parallel import cached, spread
 from logtally.schema import LOG_COLUMNS, LOG_SCHEMA, LONG, QUARANTINE_SCHEMA, record
 from logtally.sources.streams import message_stream
 from logtally.sources.tables import DayTable
 from logtally.streaming.runner import Batch, StreamJob
+from logtally.streaming.seen import SeenRequests
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Ingestion(StreamJob):
         )
         with cached(judged):
             if self.deduplicate:
-                merge_logs(self.logs, judged.where(valid))
+                SeenRequests(self.logs, f"{self.folder}/seen").append_unseen(judged.where(valid))
             else:
                 self.logs.append(judged.where(valid), batch.change_id)
             self.quarantine.append(judged.where(~valid), batch.change_id)

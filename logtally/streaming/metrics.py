@@ -10,10 +10,11 @@ from logtally.functions.numeric import all_present, sum_or_zero
 from logtally.functions.requests import is_server_error
 from logtally.operators.events import valid_events
 from logtally.operators.spend import service_metrics, with_cost_rank
-from logtally.schema import COST, DATE, DOUBLE, LATENCY, LONG, SERVICE, TEXT, TIME, record
+from logtally.scale import sketches
+from logtally.schema import BINARY, COST, DATE, DOUBLE, LATENCY, LONG, SERVICE, TEXT, TIME, record
 from logtally.sources.tables import DayTable, Table
+from logtally.sources.upserts import add_totals, fold
 from logtally.streaming.runner import Batch, StreamJob
-from logtally.streaming.upserts import add_totals, replace_rows
 
 _METRICS_SCHEMA = record(
     service_name=TEXT, total_requests=LONG, avg_latency_ms=DOUBLE, total_cost_usd=DOUBLE
@@ -28,7 +29,12 @@ _HOUR_SCHEMA = record(
     total_latency_ms=DOUBLE,
 )
 _ESTIMATE_SCHEMA = record(
-    service_name=TEXT, log_day=DATE, requests=LONG, max_latency_ms=DOUBLE, p95_estimate_ms=DOUBLE
+    service_name=TEXT,
+    log_day=DATE,
+    requests=LONG,
+    max_latency_ms=DOUBLE,
+    p95_estimate_ms=DOUBLE,
+    sketch=BINARY,
 )
 
 
@@ -80,30 +86,38 @@ class HourlySeries(StreamJob):
 class DailyLatency(StreamJob):
     """Keeps an estimate of each service's daily p95 current, without retaining the latencies.
 
-    The state is one sketch per service and day. Its rank error is at most ``1 / accuracy``.
+    The table holds one sketch per service and day, and a batch touches only the days of its rows.
     """
 
-    accuracy: int = 1000
-
-    output_mode = "update"
+    # Large enough for a rank error well below 1%; see :mod:`logtally.scale.sketches`.
+    sketch_size: int = 2000
 
     @property
     def table(self) -> DayTable:
         return DayTable(self.spark, f"{self.folder}/estimates", _ESTIMATE_SCHEMA, "log_day")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(all_present("event_time", LATENCY))
-            .groupBy(SERVICE, log_day())
-            .agg(
-                F.count("*").alias("requests"),
-                F.max(LATENCY).alias("max_latency_ms"),
-                F.percentile_approx(LATENCY, 0.95, self.accuracy).alias("p95_estimate_ms"),
+    def commit(self, batch: Batch) -> None:
+        keys = [SERVICE, "log_day"]
+
+        def merge(both: DataFrame) -> DataFrame:
+            merged = F.kll_merge_agg_double(sketches.SKETCH)
+            return both.groupBy(*keys).agg(
+                sketches.value_count(merged).alias("requests"),
+                F.max("max_latency_ms").alias("max_latency_ms"),
+                sketches.quantile(0.95, merged).alias("p95_estimate_ms"),
+                merged.alias(sketches.SKETCH),
             )
+
+        timed = batch.rows.where(all_present("event_time", LATENCY))
+        arrived = timed.groupBy(SERVICE, log_day()).agg(
+            F.max(LATENCY).alias("max_latency_ms"),
+            F.kll_sketch_agg_double(LATENCY, self.sketch_size).alias(sketches.SKETCH),
         )
+        fold(self.table, arrived, merge, batch.change_id)
 
-    def commit(self, batch: Batch) -> None:
-        replace_rows(self.table, batch.rows, [SERVICE, "log_day"], batch.change_id)
+    def current(self) -> DataFrame:
+        """The estimates as of the last batch."""
+        return self.table.read().drop(sketches.SKETCH)
 
 
 def _hourly_totals(logs: DataFrame) -> DataFrame:

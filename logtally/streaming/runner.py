@@ -7,10 +7,10 @@ from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logtally.session import session_with
 from logtally.sources.files import Location
-from logtally.sources.scratch import scratch_scope
+from logtally.sources.scratch import scratch_name, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -67,15 +67,15 @@ class StreamJob(ABC):
                 self.commit(Batch(rows, number, f"{query_id}-{number}"))
             committed += 1
 
-        writer = (
-            self.transform(stream)
+        is_stateful = self.output_mode != "append"
+        query = (
+            self.transform(_in_narrow_session(stream) if is_stateful else stream)
             .writeStream.foreachBatch(on_batch)
             .outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.uri)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+            .start()
         )
-        is_stateful = self.output_mode != "append"
-        query = _start_narrow(stream.sparkSession, writer) if is_stateful else writer.start()
         try:
             query.awaitTermination()
         except StreamingQueryException:
@@ -85,16 +85,17 @@ class StreamJob(ABC):
             query.stop()
 
 
-def _start_narrow(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with at most one state partition per core.
+def _in_narrow_session(stream: DataFrame) -> DataFrame:
+    """The same stream in a session of its own, with at most one shuffle partition per core.
 
     Every batch commits every state partition, and Spark never merges them. It takes their number
     from the shuffle's width at the first start, which is meant for far larger data than this state.
     """
-    key = "spark.sql.shuffle.partitions"
-    width = spark.conf.get(key)
-    spark.conf.set(key, min(int(width), spark.sparkContext.defaultParallelism))
+    spark, key, name = stream.sparkSession, "spark.sql.shuffle.partitions", scratch_name("stream")
+    width = min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)
+    stream.createGlobalTempView(name)
     try:
-        return writer.start()
+        shared = f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"
+        return session_with(spark, {key: width}).readStream.table(shared)
     finally:
-        spark.conf.set(key, width)
+        spark.catalog.dropGlobalTempView(name)

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from logtally.functions.clock import log_day
 from logtally.functions.scoring import is_latency_tail, severity
 from logtally.operators.anomalies import list_anomalies
 from logtally.operators.enrichment import TAIL_LIMIT, with_cost_baseline, with_cost_scores
@@ -23,6 +25,7 @@ from logtally.schema import (
     ANOMALY_SCHEMA,
     BOOLEAN,
     COST,
+    DATE,
     DOUBLE,
     LONG,
     SERVICE,
@@ -32,9 +35,13 @@ from logtally.schema import (
     record,
 )
 from logtally.sources.scratch import materialize
-from logtally.sources.tables import DayTable, Table
+from logtally.sources.tables import DayTable, PartedTable, Table
+from logtally.sources.upserts import add_totals, fold
 from logtally.streaming.runner import Batch, StreamJob
 
+_CALENDAR_SCHEMA = record(
+    service_name=TEXT, month=DATE, days=ArrayType(record(log_day=DATE, requests=LONG))
+)
 _ARRIVAL = record(message_id=LONG, received_at=TIME, service_name=TEXT)
 # The last two only matter for messages without an id.
 _ARRIVAL_ORDER = ("batch", "received_at", "message_id", "event_time", COST)
@@ -58,36 +65,52 @@ class CostAnomalies(StreamJob):
     """Keeps the anomaly table equal to what a batch run over all events so far would give.
 
     A late event takes its place in time. Each batch rescores just the hours that it disturbs, and
-    so adds, changes or withdraws anomalies.
+    so adds, changes or withdraws anomalies. It finds them in two steps: the disturbed days from a
+    calendar of its own services, and then the hours from the counts of just those days.
     """
 
     thresholds: Thresholds = Thresholds()
 
     @property
-    def events(self) -> DayTable:
-        return DayTable(self.spark, f"{self.folder}/events", STAGED_SCHEMA)
+    def events(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.folder}/events", STAGED_SCHEMA, part="hour(event_time)")
 
     @property
     def hourly_counts(self) -> DayTable:
-        """An index of the events, so that a batch need not scan them to find what it disturbs."""
         return DayTable(self.spark, f"{self.folder}/counts", HOURLY_COUNT_SCHEMA, "hour_start")
 
+    @property
+    def calendar(self) -> DayTable:
+        """One row per service and month, with the requests of each day."""
+        return DayTable(self.spark, f"{self.folder}/calendar", _CALENDAR_SCHEMA, "month")
+
     @property
     def table(self) -> DayTable:
         return DayTable(self.spark, f"{self.folder}/anomalies", ANOMALY_SCHEMA)
 
     def commit(self, batch: Batch) -> None:
-        with cached(stage(valid_events(spread(batch.rows)))) as added:
-            self.events.append(added, batch.change_id)
-            touched = count_hourly(added)
-            self.hourly_counts.append(touched, batch.change_id)
-            disturbance = find_disturbance(self.hourly_counts.read(), touched, self.thresholds)
+        added = materialize(stage(valid_events(spread(batch.rows))))
+        touched, change_id = count_hourly(added), batch.change_id
+        touched_days = touched.select(SERVICE, log_day("hour_start"), "requests")
+        services, *_ = together(
+            self.spark,
+            lambda: Lookup(added.select(SERVICE).distinct(), [SERVICE]),
+            lambda: self.events.append(added, change_id),
+            lambda: add_totals(self.hourly_counts, touched, [SERVICE, "hour_start"], change_id),
+            lambda: fold(self.calendar, _by_month(touched_days), _merge_months, change_id),
+        )
+
+        days = _by_day(services.join(self.calendar.read(), "semi"))
+        coarse = find_disturbance(*map(_as_single_hours, (days, touched_days)), self.thresholds)
+        hours = services.join(self.hourly_counts.read(coarse.needed_days), "semi")
+        disturbance = find_disturbance(hours, touched, self.thresholds)
+        needed = disturbance.hours.table.withColumnRenamed("hour_start", "event_time")
 
         def restate(stored: DataFrame) -> DataFrame:
-            scored = disturbance.rescore(self.events.read(disturbance.needed_days))
+            scored = disturbance.rescore(self.events.read_parts(self.events.parts_of(needed)))
             return disturbance.undisturbed(stored).union(list_anomalies(scored, self.thresholds))
 
-        self.table.rewrite_days(disturbance.stale_days, restate, batch.change_id)
+        self.table.rewrite_days(disturbance.stale_days, restate, change_id)
 
 
 @dataclass(frozen=True)
@@ -157,3 +180,22 @@ class TailFlags(StreamJob):
         flags = {"baseline_p95_ms": limit, "is_latency_tail": is_latency_tail(limit)}
         flagged = self.limits.join(valid_events(spread(batch.rows))).withColumns(flags)
         self.table.append(flagged, batch.change_id)
+
+
+def _by_month(days: DataFrame) -> DataFrame:
+    days = days.groupBy(SERVICE, "log_day").agg(F.sum("requests").alias("requests"))
+    months = days.groupBy(SERVICE, F.trunc("log_day", "month").alias("month"))
+    return months.agg(F.collect_list(F.struct("log_day", "requests")).alias("days"))
+
+
+def _by_day(months: DataFrame) -> DataFrame:
+    return months.select(SERVICE, F.inline("days"))
+
+
+def _merge_months(months: DataFrame) -> DataFrame:
+    return _by_month(_by_day(months))
+
+
+def _as_single_hours(days: DataFrame) -> DataFrame:
+    """Daily counts as if all of a day's requests came in its first hour."""
+    return days.withColumn("hour_start", F.col("log_day").cast(TIME))

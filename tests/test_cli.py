@@ -1,7 +1,9 @@
 """The command line, from raw readings to checked marts."""
 
 from logtally.cli import main
+from logtally.queries.anomalies import cost_anomalies
 from logtally.sources.datasets import read_logs, table_path
+from tests.compare import assert_same_rows
 
 
 def test_list_describes_every_report(capsys):
@@ -15,6 +17,13 @@ def test_a_report_can_be_written_out(spark, small_data_dir, tmp_path):
     assert spark.read.parquet(output).count() == 1
 
 
+def test_analytics_writes_its_reports_in_full(spark, small_data_dir, tmp_path):
+    assert main(["analytics", table_path(small_data_dir, "raw_logs"), str(tmp_path / "export")]) == 0
+    written = spark.read.parquet(str(tmp_path / "export-reports" / "anomalies"))
+    assert written.count() > 50
+    assert_same_rows(written, cost_anomalies(spark, small_data_dir))
+
+
 def test_from_readings_to_marts(spark, small_data_dir, tmp_path):
     events, site, marts = (str(tmp_path / name) for name in ("events", "site", "marts"))
     history, logs = table_path(small_data_dir, "raw_logs"), f"{site}/logs"
@@ -27,3 +36,5 @@ def test_from_readings_to_marts(spark, small_data_dir, tmp_path):
     assert read_logs(spark, logs).count() == expected
     assert main(["marts", logs, marts]) == 1
     assert main(["marts", logs, marts, "--quarantine"]) == 0
+    assert main(["expire", logs, str(tmp_path / "totals"), "2025-03-05"]) == 0
+    assert 0 < read_logs(spark, logs).count() < expected

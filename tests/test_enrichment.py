@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators import anomalies, health, latency
-from logtally.operators.enrichment import enrich, score_costs, tail_limits
+from logtally.operators.enrichment import enrich, score_costs
 from logtally.operators.restatement import compare_labels, count_hourly, find_disturbance
 from logtally.operators.spend import costliest_first, service_metrics
 from logtally.operators.staging import stage, widen
@@ -37,7 +37,7 @@ def in_time_order(spark, rows):
 
 
 def test_summary_of_a_planted_spike(one_spike):
-    summary = health.summarize_services(enrich(one_spike))
+    summary = health.service_summary(one_spike)
     assert summary.columns == SUMMARY_SCHEMA.names
     found = by(summary, SERVICE)
     assert found["login"][1:] == (60, 79.5, 106.05, 109.0, 0.0243, 0.0, 0.405, 0.0, 0, 0)
@@ -50,7 +50,7 @@ def test_the_spike_is_the_only_anomaly(one_spike):
 
 
 def test_reports_put_the_slowest_and_the_costliest_first(one_spike):
-    profile = latency.profile_latency(one_spike, tail_limits(one_spike))
+    profile = latency.profile_latency(one_spike)
     assert column(latency.slowest_first(profile), SERVICE) == ["checkout", "login"]
     assert column(costliest_first(service_metrics(one_spike)), SERVICE) == ["checkout", "login"]
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from logtally.operators.anomalies import list_anomalies
 from logtally.operators.enrichment import enrich
 from logtally.operators.health import summarize_services
+from logtally.plans.checks import check_without_building
 from logtally.plans.dashboards import publish_dashboards
 from logtally.plans.mart_refresh import refresh_marts
 from logtally.plans.marts import Marts, build_marts, build_marts_with_quarantine, store_marts
 from logtally.schema import STAGED_SCHEMA
 from logtally.sources.scratch import materialize
 from logtally.sources.tables import DayTable
-from tests.builders import DAY, HOUR, at, column, dirty_requests, request, table
+from tests.builders import DAY, HOUR, at, column, dirty_requests, drop_file, request, table
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
+from tests.work import measured_work
 
 CLEAN = [*(request(n) for n in range(20)), request(99, status=500, cost=0.1), request(0, "other")]
 
@@ -59,6 +61,18 @@ def test_nothing_is_written_after_a_failed_check(spark, marts, bad, reached):
     assert marts.violations(failed.relation).read().count() == failed.failed_checks
 
 
+def test_checks_without_a_build_store_only_the_offending_rows(spark, tmp_path):
+    logs = table(spark, [*CLEAN * 50, *[request(status=None, ms=-1.0)] * 2])
+    with measured_work(spark) as work:
+        report = check_without_building(logs, str(tmp_path))
+    assert work.rows_written < 100
+    failed = {("source", "http_status", 2), ("staged", "*", 2), ("enriched", "is_server_error", 2)}
+    assert set(report.where("NOT passed").select("relation", "column_name", "violations").collect()) == failed
+    stored = spark.read.parquet(str(tmp_path))
+    assert set(stored.groupBy("relation", "column_name").sum("copies").collect()) == failed
+    assert all('"response_ms":-1.0' in row for row in column(stored, "offending_row"))
+
+
 def test_quarantine_takes_each_bad_row_once_and_a_rerun_replaces_all(spark, marts):
     build_marts_with_quarantine(table(spark, [request(9 * DAY, "gone"), request(ms=None)]), marts)
     dirty = [*CLEAN, request(service=None, cost=-1.0), request(level=None, cpu=None, ms=0.0)]
@@ -70,24 +84,46 @@ def test_quarantine_takes_each_bad_row_once_and_a_rerun_replaces_all(spark, mart
     assert_equal_to_rebuild(marts, [*CLEAN, dirty[-1]])
 
 
-def test_refreshing_equals_rebuilding_even_after_a_stop(spark, marts):
-    history = dirty_requests(500, seed=8) + [request(n * HOUR, "untouched") for n in range(70)]
-    load = [*dirty_requests(30, seed=9, span=4 * DAY, nulls=0.1), request(-DAY, "newcomer")]
+def test_refreshing_equals_rebuilding_and_never_reads_the_logs(spark, marts, at_any_size):
+    rows = dirty_requests(1_500, seed=8) + [request(n * HOUR, "untouched") for n in range(70)]
+    store_marts(table(spark, rows), marts)
+    loads = {
+        "mixed": [*dirty_requests(30, seed=9, span=4 * DAY, nulls=0.1), request(-DAY, "newcomer")],
+        "p95-leaps": [request(n, "busy", ms=9_000.0 + n) for n in range(60)],
+        "empty": [],
+    }
+    for load_id, load in loads.items():
+        rows += load
+        for _ in range(2):
+            refresh_marts(marts, table(spark, []), table(spark, load), load_id)
+        assert_equal_to_rebuild(marts, rows)
+
+
+def test_a_refresh_that_stops_with_a_day_lost_is_repaired_by_its_rerun(spark, marts):
+    history, load = dirty_requests(500, seed=8), dirty_requests(30, seed=9)
     store_marts(table(spark, history), marts)
     logs = table(spark, history + load)
     with crash_at(DayTable, "overwrite_days", after=True):
-        refresh_marts(marts, logs, table(spark, load))
-    refresh_marts(marts, logs, table(spark, load))
+        refresh_marts(marts, logs, table(spark, load), "load")
+    marts.enriched.overwrite_days(marts.enriched.read().limit(0), {at(DAY).date()})
+    marts.summary.replace(marts.summary.read().limit(0))
+    for _ in range(2):
+        refresh_marts(marts, logs, table(spark, load), "load")
     assert_equal_to_rebuild(marts, history + load)
 
 
-def test_a_refresh_restores_a_lost_day_and_a_lost_summary(spark, marts):
-    history = [*dirty_requests(500, seed=8), request(0, "untouched")]
-    store_marts(table(spark, history), marts)
-    marts.enriched.overwrite_days(marts.enriched.read().limit(0), {at(DAY).date()})
-    marts.summary.replace(marts.summary.read().limit(0))
-    refresh_marts(marts, table(spark, history), table(spark, []))
-    assert_equal_to_rebuild(marts, history)
+def test_a_small_load_costs_far_less_than_a_rebuild(spark, marts, tmp_path):
+    history = [request(n * 40, f"svc-{n % 5}", ms=float(n % 97)) for n in range(50_000)]
+    load = [request(9 * DAY + n, "svc-1", ms=5.0) for n in range(20)]
+    drop_file(tmp_path / "logs", history)
+    with measured_work(spark) as rebuild:
+        store_marts(spark.read.parquet(str(tmp_path / "logs")), marts)
+    drop_file(tmp_path / "logs", load)
+    with measured_work(spark) as refresh:
+        refresh_marts(marts, spark.read.parquet(str(tmp_path / "logs")), table(spark, load), "load")
+    assert refresh.rows_read < rebuild.rows_read / 10
+    assert refresh.rows_written < rebuild.rows_written / 10
+    assert_equal_to_rebuild(marts, history + load)
 
 
 def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, marts):
@@ -96,11 +132,11 @@ def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, marts):
     late = [request(DAY + 100, cost=0.5)]
     store_marts(table(spark, history), marts)
     assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.01]
-    files = set(Path(marts.enriched.path).glob("*=*/*.parquet"))
+    files = set(Path(marts.enriched.path).glob("*=*/*=*/*.parquet"))
 
-    refresh_marts(marts, table(spark, history + late), table(spark, late))
+    refresh_marts(marts, table(spark, history + late), table(spark, late), "late")
     assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.5]
-    assert sorted(file.parent.name[-2:] for file in files if file.exists()) == ["02", "07"]
+    assert sorted(file.parents[1].name[-2:] for file in files if file.exists()) == ["02", "07"]
     assert_equal_to_rebuild(marts, history + late)
 
 

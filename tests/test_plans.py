@@ -8,7 +8,8 @@ from logtally.operators.events import valid_events
 from logtally.queries.catalog import all_reports
 from logtally.scale import limits
 from logtally.scale.joins import Lookup
-from logtally.sources.datasets import log_payloads
+from logtally.sources.datasets import log_payloads, raw_logs
+from tests.work import measured_work
 
 REPORTS = all_reports()
 
@@ -42,6 +43,13 @@ def test_slicing_busy_services_adds_no_shuffle(spark, data_dir, setting, plan):
     assert operators(text).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("name", "scans"), [("latency_profile", 2), ("service_health_summary", 3)])
+def test_reports_make_no_spare_scan(spark, data_dir, name, scans):
+    with measured_work(spark) as work:
+        REPORTS[name](spark, data_dir).collect()
+    assert work.rows_read / raw_logs(spark, data_dir).count() == pytest.approx(scans, abs=0.1)
+
+
 def test_all_frame_sizes_share_one_window(spark, small_data_dir, plan):
     assert operators(plan(REPORTS["threshold_sweep"](spark, small_data_dir))).count("Window") == 1
 

@@ -143,7 +143,7 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
     assert_same_rows(Lookup(names, ["key"]).join(rows, how), join_on(rows, names, ["key"], how))
 
 
-def test_ranks_span_partitions_and_ties_share_one(spark, setting):
+def test_ranks_span_partitions_and_ties_share_one(spark, setting, at_any_size):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(500).selectExpr("id", "nullif(greatest(hash(id) % 40, 0), 7) AS value")
     order = F.desc_nulls_last("value")

@@ -33,6 +33,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows, assert_within_ranks
 from tests.faults import crash_at
+from tests.work import measured_work
 
 
 class Feed:
@@ -133,6 +134,34 @@ def test_copies_are_recognised_across_spellings_and_restarts(spark, feed):
     assert_same_rows(job.logs.read(), table(spark, distinct))
 
 
+def test_copies_are_found_in_their_hours_index_and_among_rows_loaded_otherwise(spark, feed):
+    job = Ingestion(spark, feed.job_folder, deduplicate=True)
+    history = [request(n * 10) for n in range(8_000)]
+    job.logs.replace(table(spark, history))
+    with crash_at(DayTable, "append", after=True):
+        job.run(feed.send(request(10), request(11, ms=0.0)))
+    job.logs.append(table(spark, [request(12)]))
+    job.run(feed.send(request(12)))
+    with measured_work(spark) as work:
+        job.run(feed.send(request(11, ms=-0.0), request(13), request(20)))
+    assert work.rows_read < len(history) / 10
+    added = [request(11, ms=0.0), request(12), request(13)]
+    assert_same_rows(job.logs.read(), table(spark, history + added))
+
+
+@pytest.mark.parametrize("kind", [CostAnomalies, DailyLatency])
+def test_a_small_batch_reads_as_much_after_ninety_days_as_after_three(spark, tmp_path, kind):
+    def rows_read(days):
+        feed = Feed(spark, tmp_path / str(days))
+        job, send = kind(spark, feed.job_folder), feed.send if kind is CostAnomalies else feed.send_rows
+        job.run(send(*(request(n - day * DAY) for day in range(days) for n in range(60))))
+        with measured_work(spark) as work:
+            job.run(send(request(100)))
+        return work.rows_read
+
+    assert rows_read(90) <= 1.1 * rows_read(3)
+
+
 def test_a_replay_that_stops_neither_loses_nor_repeats_repairs(spark, feed):
     feed.send(request(0), event(request(1), log_level=None), event(http_status="timeout"))
     job = ingest(spark, str(feed.inbox), feed.job_folder)
@@ -250,7 +279,7 @@ def test_latency_estimates_hold_for_sorted_input_and_survive_restarts(spark, fee
     job.run(feed.send_rows(request(0, None), *(request(ms=ms) for ms in latencies[:28_000])))
     run_twice_over(job, feed.send_rows(*(request(ms=ms) for ms in latencies[28_000:])))
     job.run(feed.send_rows(request(ms=latencies[0])))
-    estimates = by(job.table.read(), SERVICE)
+    estimates = by(job.current(), SERVICE)
     assert (estimates["shop"].requests, estimates[None].requests) == (30_001, 1)
     assert_within_ranks(estimates["shop"].p95_estimate_ms, latencies, 0.95, 0.01)
 

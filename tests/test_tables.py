@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from logtally.plans.exports import export_logs, export_logs_by_day
 from logtally.plans.log_table import compact, describe_days, merge_logs, reload_history
 from logtally.scale.parallel import together
-from logtally.schema import LOG_COLUMNS, STAGED_SCHEMA
+from logtally.schema import LOG_COLUMNS, LOG_SCHEMA, STAGED_SCHEMA
 from logtally.sources import scratch
 from logtally.sources.datasets import read_logs
 from logtally.sources.files import Location
-from logtally.sources.tables import DayTable, log_table
+from logtally.sources.tables import DayTable, Table, log_table
 from tests.builders import DAY, at, by, dirty_requests, drop_file, request, table
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
+from tests.work import measured_work
 
 ROWS = dirty_requests(80, seed=6)
 FIRST_DAY, SECOND_DAY = at(0).date(), at(DAY).date()
@@ -27,7 +28,7 @@ def logs(spark, tmp_path):
 
 
 def data_files(folder):
-    return set(Path(folder).glob("*=*/*.parquet"))
+    return set(Path(folder).glob("*=*/**/*.parquet"))
 
 
 def assert_holds(stored, rows):
@@ -37,7 +38,7 @@ def assert_holds(stored, rows):
 def test_a_new_table_is_empty_and_readable_without_this_library(spark, logs):
     assert_holds(logs, [])
     logs.create()
-    assert tuple(read_logs(spark, logs.path).columns) == LOG_COLUMNS
+    assert read_logs(spark, logs.path).columns == [*LOG_COLUMNS, "utc_day"]
     logs.append(table(spark, ROWS))
     logs.create()
     assert_same_rows(spark.read.parquet(logs.path).select(*LOG_COLUMNS), table(spark, ROWS))
@@ -61,13 +62,31 @@ def test_an_append_that_stops_half_published_is_finished_by_its_rerun(spark, log
     assert_holds(logs, ROWS)
 
 
+def test_an_append_moves_one_folder_per_day_however_scattered_its_rows(spark, logs, monkeypatch):
+    moved, move_to = [], Location.move_to
+    monkeypatch.setattr(Location, "move_to", lambda *ends: moved.append(ends[0].name) or move_to(*ends))
+    days = logs.append(table(spark, ROWS).repartition(20))
+    assert sum(name.startswith("utc_day=") for name in moved) == len(days) == len(moved) - 2
+    assert len(data_files(logs.path)) == len(days)
+
+
+@pytest.mark.parametrize(("stored_as", "replaced_as"), [(DayTable, DayTable), (Table, DayTable), (Table, Table)])
+def test_a_replacement_that_fails_keeps_the_old_rows(spark, tmp_path, stored_as, replaced_as):
+    stored_as(spark, str(tmp_path), LOG_SCHEMA).replace(table(spark, ROWS))
+    target = replaced_as(spark, str(tmp_path), LOG_SCHEMA)
+    uncastable = table(spark, ROWS).repartition(2).withColumn("http_status", F.col("log_level"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        target.replace(uncastable)
+    assert_holds(target, ROWS)
+
+
 def test_a_rewrite_can_empty_a_day_and_spares_the_others(spark, logs):
     logs.replace(table(spark, [request(0), request(DAY), request(None)]))
     before = data_files(logs.path)
     logs.rewrite_days({FIRST_DAY, None}, lambda rows: rows.where("http_status > 200"))
     assert_holds(logs, [request(DAY)])
     assert len(before & data_files(logs.path)) == 1
-    assert not list(Path(logs.path, "_rewrites").iterdir())
+    assert not list(Path(logs.path, "_pending").iterdir())
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
@@ -98,12 +117,31 @@ def test_compaction_changes_no_row_and_the_table_still_takes_appends(spark, logs
     assert_holds(logs, ROWS * 4)
 
 
+@pytest.mark.parametrize("stop", [None, "before publishing", "after publishing"])
+def test_compaction_merges_the_small_files_beside_a_large_one_and_spares_that(spark, logs, stop):
+    history = dirty_requests(5_000, seed=7, span=DAY, nulls=0)
+    logs.replace(table(spark, history))
+    (large,) = data_files(logs.path)
+    for _ in range(3):
+        logs.append(table(spark, history[:20]))
+    file_bytes = large.stat().st_size
+    if stop:
+        with crash_at(DayTable, "_publish", after=stop == "after publishing"):
+            compact(logs, file_bytes)
+    with measured_work(spark) as work:
+        compact(logs, file_bytes)
+    assert work.rows_read <= 2 * 60
+    assert len(data_files(logs.path) - {large}) == 1
+    assert large.exists()
+    assert_holds(logs, history + history[:20] * 3)
+
+
 def test_a_compaction_that_stops_with_a_day_wiped_loses_nothing(spark, logs):
     for _ in range(2):
         logs.append(table(spark, ROWS))
     with crash_at(DayTable, "_publish"):
         compact(logs)
-    wiped = next(iter(data_files(logs.path))).parent
+    wiped = next(Path(logs.path).glob("*=*"))
     table(spark, []).write.mode("overwrite").parquet(str(wiped))
 
     logs.append(table(spark, ROWS))
@@ -144,7 +182,7 @@ def test_a_table_is_not_reloaded_from_itself(spark, logs, tmp_path):
 
 def test_a_reload_without_rows_keeps_the_schema(spark, logs, tmp_path):
     assert reload_history(spark, str(drop_file(tmp_path / "history", [])), logs.path) == 0
-    assert tuple(read_logs(spark, logs.path).columns) == LOG_COLUMNS
+    assert read_logs(spark, logs.path).columns == [*LOG_COLUMNS, "utc_day"]
 
 
 def test_an_export_makes_its_folders_and_replaces_itself(spark, tmp_path):
@@ -164,6 +202,25 @@ def test_refreshing_an_export_leaves_other_days_files_alone(spark, logs):
     assert_holds(logs, history + late)
 
 
+def test_refreshing_one_day_of_an_export_reads_only_that_day(spark, logs, tmp_path):
+    export = log_table(spark, str(tmp_path / "export"))
+    logs.replace(table(spark, [request(day * DAY + n) for day in range(9) for n in range(10)]))
+    export_logs_by_day(logs.read(), export.path)
+    days = logs.append(table(spark, [request(DAY)]))
+    with measured_work(spark) as work:
+        export_logs_by_day(read_logs(spark, logs.path), export.path, days)
+    assert (work.rows_read, work.rows_written) == (11, 11)
+    assert_same_rows(export.read(), logs.read())
+
+
+@pytest.mark.parametrize("narrow_first", [False, True])
+def test_files_of_both_widths_load_together(spark, tmp_path, narrow_first):
+    drop_file(tmp_path / "b", [request()])
+    drop_file(tmp_path / ("a" if narrow_first else "c"), [request()], STAGED_SCHEMA)
+    expected = table(spark, [request(), request(cpu=None, memory=None)])
+    assert_same_rows(read_logs(spark, str(tmp_path)).select(*LOG_COLUMNS), expected)
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     def new_folder():
         return Location(spark, scratch.scratch_folder(spark, "test"))

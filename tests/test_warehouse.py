@@ -36,7 +36,7 @@ def test_sync_loads_files_of_any_depth_and_width_and_nothing_else(spark, tmp_pat
     assert warehouse.sync_warehouse(spark, str(exports), target.path, str(tmp_path / "missing.sql"))
     narrow = [request(seconds, cpu=None, memory=None) for seconds in (5, DAY)]
     assert_same_rows(target.read(), table(spark, [request(0), *narrow]))
-    view = spark.table(warehouse.WAREHOUSE_ENRICHED_VIEW)
+    view = spark.newSession().table(f"{warehouse.WAREHOUSE_VIEW}_enriched")
     assert (view.columns, view.count()) == (ENRICHED_SCHEMA.names, 3)
 
 
