@@ -106,11 +106,13 @@ def _partner_words(nodes: DataFrame, min_shared_hours: int) -> DataFrame:
     """Per node and block of 64 nodes, the word of those that its ``hours`` complete a link with."""
     failures = nodes.select("pattern", "is_class", "wide", "number", F.explode("hours").alias("hour"))
     block = F.expr(f"number div {_WORD_BITS}").alias("block")
-    by_hour = failures.groupBy("hour", F.col("wide").alias("theirs"), block)
-    by_hour = Lookup(by_hour.agg(F.bit_or(_bit(F.col("number"))).alias("word")), ["hour"])
+    present = failures.select("hour", "wide").distinct()
     lacking = min_shared_hours - F.size(F.array_intersect("wide", "theirs"))
+    others = Lookup(present.withColumnRenamed("wide", "theirs"), ["hour"])
+    unlinked_classes = Lookup(others.join(present, "inner", lacking > 0), ["hour", "theirs"])
+    words = failures.groupBy("hour", F.col("wide").alias("theirs"), block)
     unlinked = (
-        by_hour.join(failures.select("hour", "wide").distinct(), "inner", lacking > 0)
+        unlinked_classes.join(words.agg(F.bit_or(_bit(F.col("number"))).alias("word")), "inner")
         .groupBy("hour", "wide", "block", lacking.alias("lacking"))
         .agg(F.bit_or("word").alias("word"))
     )
