@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.scale import limits
+from logtally.schema import free_name
 from logtally.sources.scratch import materialize, materialize_measured
 
 # What a row costs in a broadcast hash table beyond its own values.
@@ -20,7 +21,7 @@ def join_on(
     condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join on shared column names, with null equal to null."""
-    aliases = {key: f"_right_{key}" for key in keys}
+    aliases = {key: free_name(f"_right_{key}", left, right) for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if condition is not None:
         matches.append(condition)
@@ -50,26 +51,32 @@ class Lookup:
         if self._fits:
             return join_on(rows, F.broadcast(self.table), self.keys, how, condition)
 
-        hot_keys = F.broadcast(_salts_of_hot_keys(rows, self.keys))
-        salts = F.coalesce("_salts", F.lit(1))
+        salt, count = (free_name(name, rows, self.table) for name in ("_salt", "_salts"))
+        hot_keys = F.broadcast(_salts_of_hot_keys(rows, self.keys, count))
+        salts = F.coalesce(count, F.lit(1))
         # The partition number spreads even identical rows, and is the same when a task is retried.
-        spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salted = join_on(rows, hot_keys, self.keys, "left")
-        salted = salted.select(*rows.columns, F.pmod(spread, salts).alias("_salt"))
+        spread = F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows))
+        salted = join_on(rows, hot_keys, self.keys, "left").withColumn(salt, F.pmod(spread, salts))
         copies = join_on(self.table, hot_keys, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+            salt, F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        keys = [*self.keys, "_salt"]
-        return join_on(salted, copies.drop("_salts"), keys, how, condition).drop("_salt")
+        keys = [*self.keys, salt]
+        return join_on(salted.drop(count), copies.drop(count), keys, how, condition).drop(salt)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop the rows without a match if that takes no shuffle; otherwise keep them all."""
         return self.join(rows, "semi") if self._fits else rows
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys that need several tasks: fewer than there are slices, so safe to broadcast."""
     sizes, measured = materialize_measured(rows.groupBy(*keys).count(), total=F.sum("count"))
     limit = limits.slice_rows(rows.sparkSession, measured["total"] or 0)
     hot = sizes.where(F.col("count") > limit)
-    return materialize(hot.select(*keys, F.ceil(F.col("count") / limit).alias("_salts")))
+    return materialize(hot.select(*keys, F.ceil(F.col("count") / limit).alias(name)))
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    """Spark hashes neither maps nor variants."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]

@@ -28,6 +28,14 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def free_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until no column of these tables has it."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 SERVICE = "service_name"
 COST = "estimated_cost_usd"
 LATENCY = "response_ms"
