@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import bpe, corpus
-from logtally.llm.batches import free_name
-from logtally.llm.language import identify_languages, train_language_model
+from logtally.llm.language import UNDETERMINED, has_letter, identify_languages, train_language_model
 from logtally.llm.mixing import cycled_weights, mixed_documents, plan_mix, word_sizes
 from logtally.llm.near_duplicates import drop_near_duplicates
 from logtally.llm.quality import judge_quality
@@ -29,23 +28,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A row's verdict follows from its text and language, so repeated rows stay or go together.
     """
-    key = free_name(docs, "_content")
-    keyed = docs.withColumn(key, F.struct("doc_id", "lang", F.xxhash64("text").alias("text")))
     vocabulary = corpus.vocabulary_path(corpus.SENTENCEPIECE_FILE)
-    verdicts = judge_quality(spread(keyed.select(key, "text", "lang")), vocabulary)
-    rejected = verdicts.where(~F.col("kept")).select(key).distinct()
-    return Lookup(rejected, [key]).join(keyed, "anti").drop(key)
+    return judge_quality(_with_whole_row(docs), vocabulary).where("kept").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with; drop texts in none of them.
 
-    A row is judged by its text alone, even if its ``lang`` is null. Texts without a letter go, and
-    so does everything if no row has a label.
+    A row is judged by its text alone, even if its ``lang`` is null. Texts without a letter always
+    go. If no row has a label, there is nothing to hold the others to, and they stay.
     """
-    row = free_name(docs, "_row")
-    texts = spread(docs.select(F.struct("*").alias(row), "text"))
-    return identify_languages(texts, train_language_model(docs)).where("accepted").select(f"{row}.*")
+    model = train_language_model(docs)
+    if model.languages == [UNDETERMINED]:
+        return docs.where(has_letter())
+    return identify_languages(_with_whole_row(docs), model).where("accepted").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,6 +64,11 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return bpe.encode(docs, vocabulary).drop("text")
 
 
+def _with_whole_row(docs: DataFrame) -> DataFrame:
+    """The columns that a filter looks at, and the untouched ``row`` to return if it passes."""
+    return spread(docs).select("text", "lang", F.struct("*").alias("row"))
+
+
 STAGES = [
     ("quality_rules", keep_good_quality),
     ("language_id", keep_known_languages),

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logtally.llm import ragged
+from logtally.schema import free_name
 
 SLAB_BYTES = 2 << 20
 
@@ -51,7 +52,7 @@ def with_computed(
 
     # Otherwise the optimizer repeats the work for every filter on one of its results.
     once = in_slabs.asNondeterministic()
-    result = free_name(rows, "_computed")
+    result = free_name("_computed", rows)
     columns = {name: F.col(result)[name] for name in fields.names}
     return rows.withColumn(result, once(source)).withColumns(columns).drop(result)
 
@@ -61,9 +62,6 @@ def text_column() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
-def free_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def language_column(docs: DataFrame) -> Column:
+    """A document's ``lang``, null if the table has no such column."""
+    return (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string")

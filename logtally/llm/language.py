@@ -9,11 +9,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import ragged
-from logtally.llm.batches import slabs, text_column, with_computed
+from logtally.llm.batches import language_column, slabs, text_column, with_computed
 from logtally.llm.training import (
     SampleBound,
     bounded_sample,
@@ -25,7 +25,7 @@ from logtally.llm.words import extend_hash, split_words
 
 UNDETERMINED = "und"
 
-_GRAM_LENGTHS = (2, 3, 4)
+_LONGEST_GRAM = 4
 _BATCH_EXAMPLES = 64
 _CALIBRATION_BATCHES = 40
 _LONGEST_RUN_WORDS = 24
@@ -35,7 +35,7 @@ _LONGEST_RUN_WORDS = 24
 class LanguageSettings:
     sample: SampleBound = SampleBound(documents=4_000, text_bytes=12 << 20)
     buckets: int = 1 << 18
-    dimensions: int = 12
+    dimensions: int = 8
     steps_per_language: int = 150
     learning_rate: float = 1.0
     # The threshold is the highest, within its range, that rejects at most this share of the texts
@@ -96,8 +96,8 @@ def train_language_model(
     every text ``und``. A fifth of each language's texts is set aside to calibrate the scores and
     the threshold. Examples are short runs of words, so that short texts are judged well too.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & text_column().rlike(r"\p{L}"))
-    sample = bounded_sample(labelled.select("text", "lang"), ["lang"], settings.sample)
+    labelled = docs.where(has_letter()).select("text", language_column(docs).alias("lang"))
+    sample = bounded_sample(labelled.dropna(), ["lang"], settings.sample)
     languages = sorted(pc.unique(sample["lang"]).to_pylist()) or [UNDETERMINED]
     random = np.random.default_rng(settings.seed)
     model = LanguageModel(
@@ -123,6 +123,11 @@ def train_language_model(
     return _with_threshold(model, texts.take(set_aside), classes[set_aside], settings)
 
 
+def has_letter() -> Column:
+    """Whether a text can be in any language at all."""
+    return text_column().rlike(r"\p{L}")
+
+
 def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word's character n-grams, with bounds.
 
@@ -131,18 +136,19 @@ def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
     framed = pc.binary_join_element_wise(" ", pc.ascii_trim_whitespace(letters), " ", "")
     lengths = pc.utf8_length(framed).to_numpy()
-    joined = ragged.from_bytes(framed)[0].tobytes().decode() + " " * max(_GRAM_LENGTHS)
+    joined = ragged.from_bytes(framed)[0].tobytes().decode() + " " * _LONGEST_GRAM
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
 
     bounds = ragged.bounds_of(lengths)
     # The characters left in the word at each position; none in a word without letters.
     room = np.repeat(bounds[1:] * (lengths > 2), lengths) - np.arange(bounds[-1])
     hashes, grams = np.zeros(bounds[-1], np.uint64), []
-    for length in range(1, max(_GRAM_LENGTHS) + 1):
-        hashes = extend_hash(hashes, points[length - 1 :][: bounds[-1]])
-        if length in _GRAM_LENGTHS:
-            grams.append((hashes % np.uint64(buckets)).astype(np.int64))
-    fits = room[:, None] >= np.array(_GRAM_LENGTHS)
+    for offset in range(_LONGEST_GRAM):
+        hashes = extend_hash(hashes, points[offset : offset + bounds[-1]])
+        grams.append((hashes % np.uint64(buckets)).astype(np.int64))
+    fits = room[:, None] > np.arange(_LONGEST_GRAM)
+    # The edge of a word, on its own, belongs to every language.
+    fits[:, 0] &= points[: bounds[-1]] != ord(" ")
     return np.stack(grams, axis=1)[fits], ragged.bounds_of(fits.sum(axis=1))[bounds]
 
 

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import free_name, text_column
+from logtally.llm.batches import text_column
 from logtally.llm.words import WORD_PATTERN
 from logtally.scale import limits
 from logtally.scale.joins import Lookup, join_on
 from logtally.scale.ranking import with_rank
+from logtally.schema import free_name
 from logtally.sources.scratch import materialize, materialize_measured
 
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
@@ -92,7 +93,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A source's last pass may end within a document. It counts if at least half of it is taken.
     """
-    position = free_name(docs, "_position")
+    position = free_name("_position", docs)
     passes = mix.pieces.groupBy("source", "doc_id", "epoch", "size").agg(
         F.min(F.struct("slot", "place")).alias(position), F.sum("length").alias("taken")
     )

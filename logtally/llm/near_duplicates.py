@@ -10,7 +10,8 @@
    members that did not end up with the pivot. Those with too many shingles of their own are ruled
    out exactly, and the rest are set against all other members, block by block.
 
-No bucket is capped, and a bucket's pairs are never listed.
+No bucket is capped, and a bucket's pairs are never listed. Copies, near copies and shared passages
+take linear work. Only step 5 can be quadratic: for two huge groups just too far apart to merge.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,10 +45,14 @@ def find_near_duplicates(
     compared; it has a null component and is kept. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_column().alias("text"))
+    texts = texts.withColumn("version", F.xxhash64("doc_id", "text"))
     sketches = with_computed(texts, F.col("text"), minhash.sketch, SKETCH_SCHEMA, 1 << 20)
     sketches = materialize(sketches.drop("text"))
 
     comparable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    if not comparable.groupBy("version").count().where(F.col("count") > 1).isEmpty():
+        # Rows repeated in full, id and all, would multiply in the joins below.
+        texts, comparable = texts.distinct(), comparable.distinct()
     comparable = _with_originals(comparable)
     copies = comparable.where(F.col("doc_id") != F.col("original")).select("doc_id", "original")
     originals = comparable.where(F.col("doc_id") == F.col("original"))
@@ -120,12 +125,12 @@ def _neighbourhoods(sketches: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _cut_into_tiles(neighbourhoods: DataFrame, sketches: DataFrame, size: int) -> DataFrame:
     """Add each member's sketch, its ``tile``, and the number of ``tiles`` around its pivot."""
-    sketches = sketches.select("doc_id", "n_shingles", "signature")
+    sketches = sketches.select("doc_id", "version", "n_shingles", "signature")
     members = materialize(Lookup(neighbourhoods, ["doc_id"]).join(sketches, "inner"))
     tiles = members.groupBy("pivot").agg(_blocks_needed(F.lit(True), size).alias("tiles"))
     crowded = Lookup(tiles.where(F.col("tiles") > 1), ["pivot"])
     members = crowded.join(members).fillna({"tiles": 1})
-    return members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), "tiles"))
+    return members.withColumn("tile", F.pmod("version", "tiles"))
 
 
 def _unsettled_members(
@@ -150,7 +155,7 @@ def _unsettled_members(
     private = F.coalesce("private", F.lit(0))
     union = F.greatest("n_shingles", F.col("smallest_set") + private)
     may_link = minhash.reaches_threshold(F.col("n_shingles") - private, union)
-    remaining = members.join(counts, ["pivot", "doc_id"], "left").where(may_link)
+    remaining = members.join(counts, ["pivot", "version"], "left").where(may_link)
     remaining, measured = materialize_measured(remaining, outsiders=F.count_if("outsider"))
     return remaining if measured["outsiders"] else remaining.limit(0)
 
@@ -162,7 +167,7 @@ def _outsiders_against_all(members: DataFrame, size: int) -> DataFrame:
         _blocks_needed(outsider, size).alias("outer"),
         _blocks_needed(~outsider, size).alias("inner"),
     )
-    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id")
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.col("version")
     block = F.when(outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outsider, outer + inner).otherwise(outer) - 1)
     return (

@@ -65,7 +65,7 @@ def nearest_neighbours(
     repeat an id, the one with the least vector counts.
     """
     measures = {"count": F.count("*"), "dimensions": F.max(F.size("embedding"))}
-    vectors, indexed = materialize_measured(_usable(vectors), **measures)
+    vectors, indexed = materialize_measured(_leading_copies(_usable(vectors), k), **measures)
     queries, asking = materialize_measured(_usable(queries), **measures)
     matches = vectors.sparkSession.createDataFrame([], MATCH_SCHEMA)
     if not (indexed["count"] and asking["count"]):
@@ -125,6 +125,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
+def _leading_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors are indexed under their k + 1 smallest ids, as no other can win their tie."""
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _widened(plan: ProbePlan, settings: SearchSettings) -> ProbePlan:
     """Shorter keys while there are any, and then every bucket of one table."""
     if plan.hashing.depth == 1:

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import text_measures
-from logtally.llm.batches import free_name, text_column, with_computed
+from logtally.llm.batches import language_column, text_column, with_computed
 from logtally.scale.joins import Lookup
+from logtally.schema import free_name
 from logtally.sources.scratch import materialize
 
 _SLAB_BYTES = 4 << 20
@@ -31,11 +32,13 @@ class Band:
     # The limits where neither the language nor the script has enough documents to learn from.
     low: float
     high: float
+    # Whether a value can be too low for a learnt band, and not just too high.
+    two_sided: bool = True
 
 
 DEFAULT_BANDS = {
     "chars_per_token": Band(least_reach=0.3, low=0.5, high=8.0),
-    "byte_fallback_share": Band(least_reach=0.05, low=0.0, high=0.5),
+    "byte_fallback_share": Band(least_reach=0.05, low=0.0, high=0.5, two_sided=False),
     "token_entropy": Band(least_reach=0.03, low=0.6, high=1.0),
 }
 
@@ -70,8 +73,7 @@ def judge_quality(
     row; copies get the same verdict and count once towards a band. A value on the edge of a band
     is inside it. Other columns are kept, unless they have the name of a result.
     """
-    if "lang" not in docs.columns:
-        docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    docs = docs.withColumn("lang", language_column(docs))
     measurer = text_measures.TextMeasurer(vocabulary_path)
     measured = with_computed(docs, text_column(), measurer, text_measures.SCHEMA, _SLAB_BYTES)
     too_short = F.col("n_words") < rules.min_words
@@ -84,7 +86,7 @@ def judge_quality(
         }
     )
 
-    of_language, of_script = free_name(docs, "_language_bands"), free_name(docs, "_script_bands")
+    of_language, of_script = free_name("_language_bands", docs), free_name("_script_bands", docs)
     judged = measured
     for name, keys in ((of_language, ["lang", "script"]), (of_script, ["script"])):
         bands = learn_bands(measured, keys, rules)
@@ -133,7 +135,8 @@ def _outside(measure: str, learnt: Column, fixed: Band) -> Column:
     """A learnt band is wider for texts shorter than is typical, and narrower for longer ones."""
     value = F.col(measure)
     reach = learnt[measure]["reach"] * F.sqrt(learnt["typical_tokens"] / _telling_tokens())
-    beyond_learnt = F.abs(value - learnt[measure]["median"]) > reach
+    excess = value - learnt[measure]["median"]
+    beyond_learnt = (F.abs(excess) if fixed.two_sided else excess) > reach
     return F.coalesce(beyond_learnt, ~value.between(fixed.low, fixed.high))
 
 

@@ -8,6 +8,7 @@ execution splits.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.scale.ranking import with_rank
 from logtally.sources.scratch import materialize, materialize_measured
 
 
@@ -34,10 +35,7 @@ def best_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
     leaves = rooted.join(answered, ["tree", "node"], "anti").withColumns(
         {"leaf": F.col("node"), "path_score": (F.col("total") / F.col("depth")).cast("double")}
     )
-    best_first = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "leaf")
-    paths = leaves.drop("above", "total").withColumn("branch", F.row_number().over(best_first))
-    if branches is not None:
-        paths = paths.where(F.col("branch") <= branches)
+    paths = _ranked(leaves.drop("above", "total"), branches)
 
     # Longest jumps first: each join doubles the nodes known of a path, so only the last is large.
     for number, level in reversed(list(enumerate(levels[:-1]))):
@@ -70,6 +68,19 @@ def _climb(steps: DataFrame) -> list[DataFrame]:
         steps = level.where(F.col("above").isNull()).union(doubled)
 
 
+def _ranked(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """Number each tree's best leaves as ``branch``, without gathering all of them in one task."""
+    best_first = [F.desc("path_score"), F.desc("depth"), F.asc("leaf")]
+    if branches is not None:
+        # Spark applies this limit in each input partition before it shuffles.
+        branch = F.row_number().over(Window.partitionBy("tree").orderBy(*best_first))
+        return leaves.withColumn("branch", branch).where(F.col("branch") <= branches)
+    ranked = with_rank(materialize(leaves), [F.asc("tree"), *best_first], "branch")
+    firsts = ranked.groupBy("tree").agg(F.min("branch").alias("first"))
+    branch = (F.col("branch") - F.col("first") + 1).cast("int")
+    return ranked.join(firsts, "tree").withColumn("branch", branch).drop("first")
+
+
 def _with_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFrame:
     """Add to each path the ancestors that lie ``distance`` above its nodes."""
     itself = F.struct("node", "depth")

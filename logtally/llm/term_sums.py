@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import ragged
-from logtally.llm.batches import free_name, slabs, text_column, with_computed
+from logtally.llm.batches import slabs, text_column, with_computed
 from logtally.llm.words import Terms
 from logtally.scale import limits
+from logtally.schema import free_name
 from logtally.sources.scratch import materialize
 
 Splitter = Callable[[pa.Array], Terms]
@@ -59,7 +60,7 @@ def sum_term_values(docs: DataFrame, split: Splitter, table: DataFrame) -> DataF
     frequent = docs.sparkSession.sparkContext.broadcast(
         table.where(is_frequent).drop("occurrences").toArrow().combine_chunks()
     )
-    row, rare = free_name(docs, "_row"), free_name(docs, "_rare")
+    row, rare = free_name("_row", docs), free_name("_rare", docs)
 
     def join_frequent(texts: pa.Array) -> dict:
         terms = split(texts)

@@ -15,15 +15,17 @@ from logtally.scale.joins import Lookup
 from logtally.sources.scratch import materialize
 
 _TILE = ["pivot", "tile"]
+_TEXT_KEY = ["doc_id", "version"]
 
 
 def link_within_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links (``node``, ``component``) between the classes that share a tile.
 
-    ``members`` has ``pivot``, ``tile``, ``doc_id``, ``signature`` and ``label``. A label is the id
-    of a document known to be connected to this one; documents of one label are not compared.
+    ``members`` has ``pivot``, ``tile``, ``signature``, ``label``, and the ``doc_id`` and
+    ``version`` by which ``texts`` holds its text. A label is the id of a document known to be
+    connected to this one; documents of one label are not compared.
     """
-    members = members.select(*_TILE, "doc_id", "label", "signature")
+    members = members.select(*_TILE, *_TEXT_KEY, "label", "signature")
 
     def prune(tile: pa.Table) -> pa.Table:
         tile, signatures, labels = _arrange(tile)
@@ -48,15 +50,15 @@ def link_within_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
         return pa.table({"node": given, "component": labels}).filter(given != labels)
 
     survivors = members.groupBy(*_TILE).applyInArrow(prune, members.schema)
-    with_texts = Lookup(survivors, ["doc_id"]).join(texts, "inner")
+    with_texts = Lookup(survivors, _TEXT_KEY).join(texts, "inner")
     links = with_texts.groupBy(*_TILE).applyInArrow(confirm, "node long, component long")
     return materialize(links)
 
 
 def count_private_shingles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per ``pivot`` and outsider ``doc_id``: shingles that no other class around the pivot has.
+    """Per ``pivot`` and outsider ``version``: shingles that no other class around the pivot has.
 
-    ``members`` has ``pivot``, ``tile``, the pivot's number of ``tiles``, ``doc_id``, ``label`` and
+    ``members`` has ``pivot``, ``tile``, the pivot's number of ``tiles``, ``version``, ``label`` and
     ``outsider``. The count ``private`` is a lower bound. Each tile sends a shingle on only once,
     to one of as many shards as there are tiles, so a shingle that all share crowds no task.
     """
@@ -64,11 +66,11 @@ def count_private_shingles(members: DataFrame, texts: DataFrame, minhash: MinHas
     def deal(tile: pa.Table) -> pa.Table:
         shingles, bounds = minhash.shingle_sets(tile["text"].combine_chunks())
         shingles, first, times = np.unique(shingles, return_index=True, return_counts=True)
-        holders = tile.select(["doc_id", "label", "outsider"]).take(ragged.owners(bounds)[first])
+        holders = tile.select(["version", "label", "outsider"]).take(ragged.owners(bounds)[first])
         entries = pa.record_batch(
             {
                 "shingle": shingles.view(np.int64),
-                "doc_id": holders["doc_id"].to_numpy(),
+                "version": holders["version"].to_numpy(),
                 "label": holders["label"].to_numpy(),
                 "alone": holders["outsider"].to_numpy() & (times == 1),
             }
@@ -86,24 +88,24 @@ def count_private_shingles(members: DataFrame, texts: DataFrame, minhash: MinHas
 
     def count(shard: pa.Table) -> pa.Table:
         entries = pa.Table.from_struct_array(shard["entries"].combine_chunks().flatten())
-        shingles, ids, labels, alone = (column.to_numpy() for column in entries.sort_by("shingle"))
+        shingles, versions, labels, alone = map(np.asarray, entries.sort_by("shingle").columns)
         runs = ragged.run_bounds(shingles)
         like_first = alone & (labels == np.repeat(labels[runs[:-1]], np.diff(runs)))
         private = np.repeat(np.logical_and.reduceat(like_first, runs[:-1]), np.diff(runs))
-        ids, counts = np.unique(ids[private], return_counts=True)
-        pivots = pa.repeat(shard["pivot"][0], len(ids))
-        return pa.table({"pivot": pivots, "doc_id": ids, "private": counts})
+        versions, counts = np.unique(versions[private], return_counts=True)
+        pivots = pa.repeat(shard["pivot"][0], len(versions))
+        return pa.table({"pivot": pivots, "version": versions, "private": counts})
 
-    members = members.select(*_TILE, "tiles", "doc_id", "label", "outsider")
-    entry = "struct<shingle long, doc_id long, label long, alone boolean>"
+    members = members.select(*_TILE, "tiles", *_TEXT_KEY, "label", "outsider")
+    entry = "struct<shingle long, version long, label long, alone boolean>"
     return (
-        Lookup(members, ["doc_id"])
+        Lookup(members, _TEXT_KEY)
         .join(texts, "inner")
         .groupBy(*_TILE)
         .applyInArrow(deal, f"pivot long, shard long, entries array<{entry}>")
         .groupBy("pivot", "shard")
-        .applyInArrow(count, "pivot long, doc_id long, private long")
-        .groupBy("pivot", "doc_id")
+        .applyInArrow(count, "pivot long, version long, private long")
+        .groupBy("pivot", "version")
         .agg(F.sum("private").alias("private"))
     )
 

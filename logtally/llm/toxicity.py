@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.batches import slabs, text_column, with_computed
+from logtally.llm.batches import language_column, slabs, text_column, with_computed
 from logtally.llm.convnet import Adagrad, ConvNet, HashedTexts, sigmoid
 from logtally.llm.training import SampleBound, bounded_sample, set_a_fifth_aside
 
@@ -60,9 +60,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     already have these names are replaced.
     """
     threshold = F.lit(model.default_threshold)
-    if model.thresholds and "lang" in docs.columns:
+    if model.thresholds:
         calibrated = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
-        threshold = F.coalesce(F.try_element_at(calibrated, F.col("lang")), threshold)
+        threshold = F.coalesce(F.try_element_at(calibrated, language_column(docs)), threshold)
     scored = with_computed(docs, text_column(), model.score, "score double", _SLAB_BYTES)
     return scored.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
@@ -77,8 +77,8 @@ def train_toxicity_model(
     aside to find the threshold of the best F1 for each ``lang``, if there is such a column. Without
     toxic examples every text scores near 0, and with nothing but toxic ones near 1.
     """
-    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None)
-    labelled = labelled.select("text", F.col("toxic").cast("int"), lang.cast("string").alias("lang"))
+    lang = language_column(labelled).alias("lang")
+    labelled = labelled.select("text", F.col("toxic").try_cast("int"), lang)
     sample = bounded_sample(labelled.where(F.col("toxic").isin(0, 1)), ["toxic"], settings.sample)
     targets, stands_for = sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
 
@@ -100,7 +100,8 @@ def train_toxicity_model(
     for language in sorted(set(languages[set_aside]) - {None}):
         own = set_aside[languages[set_aside] == language]
         if np.bincount(targets[own], minlength=2).min() >= settings.min_calibration_texts:
-            scores = sigmoid(network.logits(texts.take(own)))
+            batches = np.array_split(own, 1 + len(own) // _BATCH_TEXTS)
+            scores = sigmoid(np.concatenate([network.logits(texts.take(b)) for b in batches]))
             thresholds[language] = best_threshold(scores, targets[own], stands_for[own])
     return ToxicityModel(network, thresholds, settings.default_threshold)
 

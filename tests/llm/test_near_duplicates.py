@@ -87,6 +87,13 @@ def test_one_row_of_a_repeated_id_stays_and_rows_without_an_id_all_do(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_a_row_repeated_thousands_of_times_is_compared_once(spark):
+    text = " ".join(invented_words(random.Random(6), 200))
+    docs = rows(spark, [(1, f"{text} more"), *[(2, text)] * 20_000], "doc_id long, text string")
+    groups = find_near_duplicates(docs).groupBy("doc_id", "component_id").count()
+    assert sorted(groups.collect()) == [(1, 1, 1), (2, 1, 20_000)]
+
+
 def test_the_posterior_is_the_tail_of_a_beta_distribution():
     grid = (np.arange(200_000) + 0.5) / 200_000
     for matches in (10, 24, 31):

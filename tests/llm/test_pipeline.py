@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logtally.llm import corpus
+from logtally.scale import limits
 from logtally.sources.scratch import materialize
 from tests.builders import by, column
 from tests.llm.builders import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose, rows
 
 SYLLABLES = {"aa": "th er on an re he in ed nd ha", "bb": "ch ei un ge be zu ich au st ko"}
-CLASHING = ("score", "kept", "accepted", "n_words", "size", "count", "_row", "_content", "token_ids")
+CLASHING = ("score", "kept", "size", "count", "row", "_salt", "_right_doc_id", "token_ids", "a.b c")
 
 
 def each_stage(spark, docs):
@@ -22,7 +23,8 @@ def each_stage(spark, docs):
     return results
 
 
-def test_every_stage_takes_effect_and_keeps_its_columns(spark, tokenizer):
+def test_every_stage_takes_effect_and_keeps_its_columns(spark, tokenizer, setting):
+    setting(limits.BROADCAST_BYTES, 0)
     rng = random.Random(1)
     clean = [(prose(rng, 100, SYLLABLES[lang]), lang) for lang in list(SYLLABLES) * 40]
     foreign = (prose(rng, 100, "да не то ли ка ро ми ну бе жи"), None)
@@ -45,6 +47,11 @@ def test_every_stage_takes_effect_and_keeps_its_columns(spark, tokenizer):
     assert all(tokenizer.decode(row.token_ids) == texts[row.doc_id][0] for row in encoded.collect())
 
 
+def test_without_language_labels_only_texts_without_letters_go(spark):
+    docs = documents(spark, ["word", "слово", "42", None], lang=None)
+    assert column(corpus_pipeline.keep_known_languages(spark, docs, "unused"), "doc_id") == [0, 1]
+
+
 def test_an_empty_table_passes_through(spark):
     assert all(result.isEmpty() for result in each_stage(spark, documents(spark, [])).values())
 
