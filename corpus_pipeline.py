@@ -17,7 +17,6 @@ from logtally.llm.language import UNDETERMINED, has_letter, identify_languages,
 from logtally.llm.mixing import cycled_weights, mixed_documents, plan_mix, word_sizes
 from logtally.llm.near_duplicates import drop_near_duplicates
 from logtally.llm.quality import judge_quality
-from logtally.scale.joins import Lookup
 from logtally.scale.parallel import spread
 from logtally.session import build_session
 from logtally.sources.scratch import materialize, scratch_scope
@@ -45,12 +44,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep one row of the smallest id. Texts without words stay."""
+    """Keep one row, of the smallest id, per group of near duplicates. Texts without words stay."""
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents, up to three times, until sources weigh 5, 2, 1, 5, and so on.
+    """Drop and repeat whole documents, up to three times, until sources weigh 5, 2, 1 in turn.
 
     Rows come in the order of the mix. Null is the last source, and texts without words go.
     """
@@ -87,7 +86,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized training mix.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenized mix.")
     parser.add_argument("data_dir", help="a folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()

@@ -87,7 +87,10 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary, packed: bool = False
 
     def compute(texts: pa.Array) -> dict:
         ids, bounds = vocabulary.encode(texts)
-        lists = ragged.to_bytes(ids.astype("<u4"), bounds) if packed else ragged.to_lists(ids, bounds)
+        if packed:
+            lists = ragged.to_bytes(ids.astype("<u4"), bounds)
+        else:
+            lists = ragged.to_lists(ids, bounds)
         return {"token_ids": lists, "n_tokens": np.diff(bounds)}
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"

@@ -63,7 +63,7 @@ class ConvNet:
     ) -> None:
         self.embeddings = embeddings
         self.embeddings[_BLANK] = 0
-        # All filters share one array of the greatest width; the narrower ones are zero beyond theirs.
+        # All filters share one array of the greatest width, and are zero beyond their own.
         filter_widths = np.repeat(widths, filters_per_width)
         self._in_filter = np.arange(max(widths))[:, None, None] < filter_widths
         shape = (max(widths), embeddings.shape[1], len(filter_widths))
@@ -95,7 +95,8 @@ class ConvNet:
         top_share = is_top / np.maximum(np.add.reduceat(is_top, passages[:-1]), 1)[text_of]
         mean_share = 1 / np.diff(passages)[text_of, None]
         for_top, for_mean = self.weights["output"]
-        by_peak = errors[text_of, None] * (top_share * for_top + mean_share * for_mean) * (peaks > 0)
+        by_peak = errors[text_of, None] * (top_share * for_top + mean_share * for_mean)
+        by_peak *= peaks > 0
         starts = responses.argmax(axis=1) + PASSAGE_WORDS * np.arange(len(peaks))[:, None]
         windows = buckets[starts + np.arange(len(self._in_filter))[:, None, None]]
 
@@ -130,7 +131,8 @@ class ConvNet:
         for offset, filters in enumerate(self.weights["filters"]):
             responses += vectors[offset : offset + size] @ filters
         responses[buckets[:size, 0] == _BLANK] = 0
-        return np.maximum(responses, 0, out=responses).reshape(-1, PASSAGE_WORDS, responses.shape[1])
+        np.maximum(responses, 0, out=responses)
+        return responses.reshape(-1, PASSAGE_WORDS, responses.shape[1])
 
     def _output(self, pooled: np.ndarray) -> np.ndarray:
         return (pooled * self.weights["output"]).sum(axis=(1, 2)) + self.weights["bias"]

@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from logtally.llm import ragged
 from logtally.llm.batches import language_column, slabs, text_column, with_computed
@@ -193,7 +192,9 @@ def _descend(
     model.output[:] -= rate * means.T @ errors / len(classes)
 
 
-def _with_temperature(model: LanguageModel, examples: _Examples, among: np.ndarray) -> LanguageModel:
+def _with_temperature(
+    model: LanguageModel, examples: _Examples, among: np.ndarray
+) -> LanguageModel:
     """Scale the logits so that scores are as sure as they prove right on unseen runs of words."""
     batches = (examples.draw(among) for _ in range(_CALIBRATION_BATCHES))
     means, classes = zip(*((_mean_embeddings(model, *runs), truth) for *runs, truth in batches))

@@ -78,7 +78,7 @@ class PieceVocabulary:
 
 @dataclass(frozen=True)
 class Lattice:
-    """Edges that lead from ``starts`` to ``ends`` by ``pieces``, within words that have ``bounds``."""
+    """Edges from ``starts`` to ``ends`` by ``pieces``, within words that have ``bounds``."""
 
     starts: np.ndarray
     ends: np.ndarray

@@ -103,5 +103,8 @@ def posterior_of_reaching(threshold: float, compared: int) -> np.ndarray:
     """
     trials = compared + 1
     return np.cumsum(
-        [math.comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m) for m in range(trials)]
+        [
+            math.comb(trials, m) * threshold**m * (1 - threshold) ** (trials - m)
+            for m in range(trials)
+        ]
     )

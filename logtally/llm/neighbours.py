@@ -145,7 +145,10 @@ def _probe(
     vectors: DataFrame, queries: DataFrame, k: int, plan: ProbePlan, settings: SearchSettings
 ) -> DataFrame:
     """Each query's ``k`` best in every block of every bucket that it probes."""
-    sides = {"indexed": _with_keys(vectors, plan, 1), "asking": _with_keys(queries, plan, plan.probes)}
+    sides = {
+        "indexed": _with_keys(vectors, plan, probes=1),
+        "asking": _with_keys(queries, plan, plan.probes),
+    }
     tagged = [rows.select("key", F.lit(side).alias("side")) for side, rows in sides.items()]
     blocks = [F.ceil(F.count_if(F.col("side") == s) / settings.block_rows).alias(s) for s in sides]
     grids = tagged[0].union(tagged[1]).groupBy("key").agg(*blocks)
@@ -172,7 +175,8 @@ def _with_keys(rows: DataFrame, plan: ProbePlan, probes: int) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = 1 + _KEYS_AT_ONCE // (keys_per_row + plan.dimensions)
-        for part in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+        parts = (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+        for part in parts:
             units = Vectors.of(part, plan.dimensions).units
             keys = [
                 hashing.probes(units, table, probes) * hashing.tables + table
@@ -186,7 +190,7 @@ def _with_keys(rows: DataFrame, plan: ProbePlan, probes: int) -> DataFrame:
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    """Spark applies the limit before the shuffle too. A pair found in several tables counts once."""
+    """A pair found in several tables counts once. Spark also applies the limit before shuffling."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.dense_rank().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").distinct()

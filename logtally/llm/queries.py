@@ -25,7 +25,8 @@ QUERY_EVERY = 50
 
 # The DuckDB statements here state what SQL can of each report; the tests hold the reports to them.
 _WORDS = f"regexp_extract_all(coalesce(text, ''), '{WORD_PATTERN}')"
-_LOWERED_WORDS = _WORDS.replace("text", f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')")
+_LOWERED = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+_LOWERED_WORDS = f"regexp_extract_all(coalesce({_LOWERED}, ''), '{WORD_PATTERN}')"
 
 NEAR_DUPLICATE_GROUPS_SQL = f"""
 WITH RECURSIVE words AS (SELECT doc_id, {_LOWERED_WORDS} AS words FROM documents),
@@ -74,7 +75,8 @@ GROUP BY doc_id, held_out, n
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under the subword lattice model, a seventh being held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=7))
-    vocabulary = PieceVocabulary.from_sentencepiece(corpus.vocabulary_path(corpus.SENTENCEPIECE_FILE))
+    path = corpus.vocabulary_path(corpus.SENTENCEPIECE_FILE)
+    vocabulary = PieceVocabulary.from_sentencepiece(path)
     scored = score_documents(docs, vocabulary, training=~F.col("held_out"))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "vocabulary_score")
@@ -83,7 +85,8 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 REPETITION_COUNTS_SQL = f"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-           [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '{WORD_PATTERN}')]
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '{WORD_PATTERN}')]
                AS lines
     FROM documents
 ),

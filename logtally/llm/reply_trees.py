@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from logtally.scale.ranking import with_rank
 from logtally.sources.scratch import materialize, materialize_measured
 
+_PATH_COLUMNS = ("tree", "branch", "leaf", "path_score")
+
 
 def best_paths(nodes: DataFrame, branches: int | None) -> DataFrame:
     """One row per node on each of a tree's best ``branches`` paths, or on all for ``None``.
@@ -86,5 +88,5 @@ def _with_ancestors(paths: DataFrame, level: DataFrame, distance: int) -> DataFr
     itself = F.struct("node", "depth")
     ancestor = F.struct(F.col("above").alias("node"), (F.col("depth") - distance).alias("depth"))
     joined = paths.join(level.select("tree", "node", "above").dropna(), ["tree", "node"], "left")
-    both = joined.select("tree", "branch", "leaf", "path_score", F.inline(F.array(itself, ancestor)))
+    both = joined.select(*_PATH_COLUMNS, F.inline(F.array(itself, ancestor)))
     return materialize(both.where(F.col("node").isNotNull()))

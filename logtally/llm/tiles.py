@@ -126,7 +126,7 @@ class _ExactSets:
 
 
 def _arrange(tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The tile with its pivot first, as that settles most members, and its signatures and labels."""
+    """The tile, its signatures and its labels, with the pivot first: it settles most members."""
     ids = tile["doc_id"].to_numpy()
     tile = tile.take(np.lexsort([ids, ids != tile["pivot"][0].as_py()]))
     data, _ = ragged.from_bytes(tile["signature"].combine_chunks())

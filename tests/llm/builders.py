@@ -23,8 +23,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "ÄÖÜ Straße ǅ İstanbul",
-    "no break em\x1cunit\x85next",
-    "漢字とかな 😀👍🏽 é ﻿\x00",
+    "no\u00a0break\u2003em\x1cunit\x85next",
+    "漢字とかな 😀👍🏽 e\u0301 \ufeff\x00",
     "it's we'll 'tis O'Re's !'s <|endoftext|>x<|endoftext|> <|endof",
     "1234567890 ٣٤٥ #*$%&|<> 3.14",
     "a" * 3_001,
@@ -53,7 +53,9 @@ def rows(spark: SparkSession, values: Iterable[tuple], columns: str) -> DataFram
     return table(spark, (dict(zip(schema.names, row)) for row in values), schema).coalesce(2)
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], lang: str | None = "en") -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | None], lang: str | None = "en"
+) -> DataFrame:
     """The texts under the ids 0, 1, 2 and so on."""
     values = [(n, text, lang, "web", len(text or "")) for n, text in enumerate(texts)]
     return rows(spark, values, DOCUMENT_COLUMNS)

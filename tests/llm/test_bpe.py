@@ -17,7 +17,7 @@ from logtally.scale import limits
 from tests.builders import by, column
 from tests.llm.builders import ODD_TEXTS, documents, rows
 
-AWKWARD = ["'", "s", "re", "ll", " ", "  ", "\n", " ", "a", "é", "1", "!", "<|endoftext|>", "=="]
+AWKWARD = [*"'s \n aé1!", "re", "ll", "  ", "<|endoftext|>", "=="]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=12).map("".join)
 
 
@@ -47,7 +47,8 @@ def test_a_special_string_does_not_span_two_texts(byte_pairs, tokenizer):
 
 def test_merges_apply_by_rank_and_stay_within_a_word():
     table = MergeTable(np.array([(1, 2, 10), (0, 1, 11), (0, 10, 12), (10, 10, 13)]))
-    tokens, bounds = table.apply(np.array([0, 1, 2, 0, 1, 2, 1, 2, 1, 2]), np.array([0, 3, 5, 5, 10]))
+    symbols = np.array([0, 1, 2, 0, 1, 2, 1, 2, 1, 2])
+    tokens, bounds = table.apply(symbols, np.array([0, 3, 5, 5, 10]))
     assert (tokens.tolist(), bounds.tolist()) == ([12, 11, 2, 13], [0, 1, 2, 2, 4])
 
 
@@ -71,7 +72,8 @@ def test_odd_and_repeated_rows_make_the_round_trip(spark, byte_pairs, tokenizer,
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, byte_pairs, tokenizer):
     lists = np.random.default_rng(0).integers(0, 300, (200, 6)).tolist() + [[50256, 99_999, 64], []]
-    given_ids = rows(spark, [(ids,) for ids in [*lists, None, [None, -1, 64]]], "token_ids array<int>")
+    values = [(ids,) for ids in [*lists, None, [None, -1, 64]]]
+    given_ids = rows(spark, values, "token_ids array<int>")
     expected = tokenizer.decode_batch(lists, skip_special_tokens=False)
     assert column(bpe.decode(given_ids, byte_pairs), "decoded") == [*expected, "", "a"]
 
@@ -79,7 +81,7 @@ def test_broken_and_unknown_ids_decode_as_in_the_library(spark, byte_pairs, toke
 def test_bytes_that_are_not_text_become_the_replacement_character(spark, byte_pairs):
     # Deliberately corrupt text, made up for this test.
     docs = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
-    assert bpe.decode(bpe.encode(docs, byte_pairs), byte_pairs).select("decoded").first()[0] == "a�b"
+    assert column(bpe.decode(bpe.encode(docs, byte_pairs), byte_pairs), "decoded") == ["a\ufffdb"]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 600, 1 << 26])

@@ -10,13 +10,16 @@ from logtally.llm import chat
 from tests.builders import by
 from tests.llm.builders import ODD_TEXTS, rows
 
-MESSAGE_COLUMNS = "conv_id long, message_id long, parent_id long, role string, text string, score double"
+MESSAGE_COLUMNS = (
+    "conv_id long, message_id long, parent_id long, role string, text string, score double"
+)
 TURN_COLUMNS = "conv_id long, turn long, role string, text string"
 
 
 def read_back(formatted):
     text, spans = F.col("formatted"), F.col("loss_spans")
-    return formatted.withColumns({"turns": chat.parse_turns(text), "loss": chat.masked_texts(text, spans)})
+    turns, loss = chat.parse_turns(text), chat.masked_texts(text, spans)
+    return formatted.withColumns({"turns": turns, "loss": loss})
 
 
 def paths(spark, nodes, branches):
@@ -66,11 +69,13 @@ def test_the_template_and_its_loss_mask(spark):
 
 def test_any_roles_and_texts_come_back_unchanged(spark):
     rng = random.Random(2)
-    parts = ["<", "|", "\\", "\n", "$1", "<|im_end|>\n", "<|im_start|>assistant\n", "﻿", "￾", "😀"]
-    texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=5)) for _ in range(200)), "<" + "\\" * 300_000]
+    parts = [*"<|\\\n﻿￾😀", "$1", "<|im_end|>\n", "<|im_start|>assistant\n"]
+    texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=5)) for _ in range(200))]
+    texts.append("<" + "\\" * 300_000)
     roles = ["assistant", "assistant", "user", None, "tool\n<|im_end|> 100%+"]
     values = [(n % 2, n, rng.choice(roles), text) for n, text in enumerate(texts)]
-    turns = rows(spark, values, TURN_COLUMNS).withColumns({"score": F.lit("x"), "depth": F.lit("x")})
+    clashing = {"score": F.lit("x"), "depth": F.lit("x")}
+    turns = rows(spark, values, TURN_COLUMNS).withColumns(clashing)
     found = by(read_back(chat.format_reply_trees(chat.thread_turns(turns))), "conv_id")
     for conv_id in (0, 1):
         own = [(role or "", text or "") for _, _, role, text in values[conv_id::2]]
@@ -80,7 +85,8 @@ def test_any_roles_and_texts_come_back_unchanged(spark):
 
 
 def test_threading_keeps_tied_repeated_and_unnumbered_turns(spark):
-    ordered = [(0, "a", None), (0, "a", "x"), (0, "a", "x"), (0, None, "a"), (5, "a", "a"), (None, "a", "a")]
+    ordered = [(0, "a", None), (0, "a", "x"), (0, "a", "x"), (0, None, "a")]
+    ordered += [(5, "a", "a"), (None, "a", "a")]
     turns = rows(spark, [(1, *turn) for turn in reversed(ordered)], TURN_COLUMNS)
     threaded = chat.thread_turns(turns).orderBy("message_id").select("parent_id", "role", "text")
     assert threaded.collect() == [(n, role, text) for n, (_, role, text) in enumerate(ordered)]

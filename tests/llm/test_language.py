@@ -22,14 +22,16 @@ def model(spark):
     labels = ["aa"] * 200 + ["bb"] * 60 + ["cc"] * 6
     values = [(prose(rng, 60, SYLLABLES[lang]), lang) for lang in labels]
     values += [(prose(rng, 60, SYLLABLES["aa"]), lang) for lang in ("bb", "bb", None)]
-    return train_language_model(rows(spark, [*values, (None, "dd"), ("12", "dd")], "text string, lang string"))
+    values += [(None, "dd"), ("12", "dd")]
+    return train_language_model(rows(spark, values, "text string, lang string"))
 
 
 def test_unseen_texts_of_every_language_are_named_and_accepted(model):
     rng = random.Random(2)
     assert model.languages == list(SYLLABLES)
     for lang, syllables in SYLLABLES.items():
-        found = model.predict(pa.array([prose(rng, rng.randint(8, 300), syllables) for _ in range(100)]))
+        texts = [prose(rng, rng.randint(8, 300), syllables) for _ in range(100)]
+        found = model.predict(pa.array(texts))
         assert set(found["lang_pred"]) == {lang}
         assert found["accepted"].all()
 
@@ -63,7 +65,8 @@ def test_training_on_nothing_or_on_one_text(spark):
 
 
 def test_the_sample_is_bounded_and_ignores_copies_and_layout(spark):
-    values = [(f"text {n}", "many") for n in range(900)] + [(f"{n}" * 400, "long") for n in range(9)]
+    values = [(f"text {n}", "many") for n in range(900)]
+    values += [(f"{n}" * 400, "long") for n in range(9)]
     labelled = rows(spark, [*values, *[("copy", "one")] * 500], "text string, lang string")
     bound = SampleBound(documents=60, text_bytes=3_000)
     sample = bounded_sample(labelled, ["lang"], bound)
@@ -74,7 +77,8 @@ def test_the_sample_is_bounded_and_ignores_copies_and_layout(spark):
 
 
 def test_the_report_is_right_on_held_out_documents(spark, data_dir):
-    found = queries.document_languages(spark, data_dir).join(corpus.documents(spark, data_dir), "doc_id")
+    docs = corpus.documents(spark, data_dir)
+    found = queries.document_languages(spark, data_dir).join(docs, "doc_id")
     held_out = found.where("held_out").toPandas()
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.99
     assert held_out.accepted.mean() >= 0.98

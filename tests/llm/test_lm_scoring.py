@@ -56,7 +56,8 @@ def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(voca
 
 def test_a_very_long_word_does_not_underflow():
     vocabulary = PieceVocabulary({b"a": -1.0, b"aa": -2.0})
-    blank, one, two = (vocabulary.log_probabilities[vocabulary.pieces.index(p)] for p in (b" ", b"a", b"aa"))
+    scores = dict(zip(vocabulary.pieces, vocabulary.log_probabilities))
+    blank, one, two = scores[b" "], scores[b"a"], scores[b"aa"]
     before, last = -math.inf, blank
     for _ in range(5_000):
         before, last = last, np.logaddexp(last + one, before + two)
@@ -65,7 +66,8 @@ def test_a_very_long_word_does_not_underflow():
 
 
 def test_a_document_scores_its_words_and_one_end(spark):
-    scored = score_documents(documents(spark, ["ABa ab", None]), TOY, F.lit(True), adaptation_steps=0)
+    docs = documents(spark, ["ABa ab", None])
+    scored = score_documents(docs, TOY, F.lit(True), adaptation_steps=0)
     scored = by(scored, "doc_id")
     stop = 10 ** scored[1].score
     expected = stop * math.prod(
@@ -91,8 +93,9 @@ def test_odd_rows_have_the_counts_that_sql_gives(spark, vocabulary, at_any_size)
 def test_training_helps_on_unseen_text_and_ignores_held_out_rows(spark, vocabulary):
     rng = random.Random(1)
     texts = [prose(rng, 200) for _ in range(41)]
+    training = F.col("doc_id") < 40
     scores = [
-        by(score_documents(documents(spark, [*texts, last]), vocabulary, F.col("doc_id") < 40), "doc_id")
+        by(score_documents(documents(spark, [*texts, last]), vocabulary, training), "doc_id")
         for last in ("", " ".join(invented_words(rng, 200)))
     ]
     assert scores[0][40].score == pytest.approx(scores[1][40].score)

@@ -39,13 +39,15 @@ def mix(sizes):
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    sources = rows(spark, [(s,) for s in (None, "😀", "￿", "a", "Z", "Z")], "source string")
-    assert dict(cycled_weights(sources).collect()) == {"Z": 5, "a": 2, "￿": 1, "😀": 5, None: 2}
+    sources = rows(spark, [(s,) for s in (None, "😀", "\uffff", "a", "Z", "Z")], "source string")
+    assert dict(cycled_weights(sources).collect()) == {"Z": 5, "a": 2, "\uffff": 1, "😀": 5, None: 2}
 
 
 def test_an_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
-    table = rows(spark, [(0, "a", 10), (1, "b", 100), (2, "c", 880), (3, "unweighted", 10)], SIZE_COLUMNS)
-    found = targets(plan_mix(table, weights(spark, ("a", 5.0), ("b", 2.0), ("c", 1.0), ("gone", 9.0))))
+    values = [(0, "a", 10), (1, "b", 100), (2, "c", 880), (3, "unweighted", 10)]
+    table = rows(spark, values, SIZE_COLUMNS)
+    wanted = weights(spark, ("a", 5.0), ("b", 2.0), ("c", 1.0), ("gone", 9.0))
+    found = targets(plan_mix(table, wanted))
     assert found == pytest.approx({"a": 30, "b": 300, "c": 670, "unweighted": 0})
     assert targets(plan_mix(table, weights(spark, ("a", 1.0), ("b", -1.0))))["a"] == 30
 
@@ -56,7 +58,8 @@ def test_blocks_are_full_and_take_each_token_once_per_epoch(mix):
     assert blocks.index.tolist() == list(range(len(blocks)))
     assert (pieces.groupby("slot").source.nunique() == 1).all()
     assert (pieces.place == pieces.groupby("slot").length.cumsum() - pieces.length).all()
-    assert (pieces.start == pieces.groupby(["doc_id", "epoch"]).length.cumsum() - pieces.length).all()
+    taken_so_far = pieces.groupby(["doc_id", "epoch"]).length.cumsum()
+    assert (pieces.start == taken_so_far - pieces.length).all()
     assert (pieces.start + pieces.length <= pieces["size"]).all()
     assert pieces.epoch.max() == 2
     for source, target in targets(mix).items():
@@ -67,7 +70,8 @@ def test_blocks_are_full_and_take_each_token_once_per_epoch(mix):
 
 
 def test_every_prefix_of_the_schedule_is_close_to_the_weights(mix):
-    order = np.array(column(mix.pieces.select("slot", "source").distinct().orderBy("slot"), "source"))
+    slots = mix.pieces.select("slot", "source").distinct()
+    order = np.array(column(slots.orderBy("slot"), "source"))
     for source in targets(mix):
         own = order == source
         # Drawing sources at random would stray by some fifteen blocks.
@@ -78,7 +82,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_layout(sizes, mix, setting,
     setting("spark.sql.shuffle.partitions", 3)
     cycled = cycled_weights(sizes)
     assert_same_rows(plan_mix(sizes.repartition(5), cycled, block_size=BLOCK).pieces, mix.pieces)
-    assert not plan_mix(sizes, cycled, block_size=BLOCK, seed=1).pieces.exceptAll(mix.pieces).isEmpty()
+    reseeded = plan_mix(sizes, cycled, block_size=BLOCK, seed=1)
+    assert not reseeded.pieces.exceptAll(mix.pieces).isEmpty()
 
 
 @pytest.mark.parametrize("slots", [1, 2, 6, 1_000, 30_030, 7 * 10**9])
@@ -113,11 +118,14 @@ def test_a_single_source_is_taken_once(spark, texts):
 def test_the_report_meets_every_target(spark, data_dir):
     docs = by(corpus.documents(spark, data_dir), "doc_id")
     found = queries.source_mix(spark, data_dir).toPandas()
-    assert dict(zip(found.doc_id, found["size"])) == {n: len(words_of(d.text)) for n, d in docs.items()}
+    words = {doc_id: len(words_of(doc.text)) for doc_id, doc in docs.items()}
+    assert dict(zip(found.doc_id, found["size"])) == words
     assert (found.taken <= 3 * found["size"]).all()
-    sources = found.groupby("source").agg({"size": "sum", "taken": "sum", "source_size": "max", "target": "max"})
+    totals = {"size": "sum", "taken": "sum", "source_size": "max", "target": "max"}
+    sources = found.groupby("source").agg(totals)
     assert (sources["size"] == sources.source_size).all()
     assert (sources.taken - sources.target).abs().max() <= 0.5
     assert sources.target.sum() == pytest.approx(found["size"].sum())
-    per_weight = (sources.target / np.resize([5, 2, 1], len(sources)))[sources.target < 3 * sources["size"]]
+    uncapped = sources.target < 3 * sources["size"]
+    per_weight = (sources.target / np.resize([5, 2, 1], len(sources)))[uncapped]
     assert per_weight.min() == pytest.approx(per_weight.max())

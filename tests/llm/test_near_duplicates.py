@@ -65,7 +65,8 @@ def test_a_common_passage_sends_no_document_to_the_blockwise_comparison(spark, m
     passage = invented_words(rng, 100)
     texts = [" ".join(passage + invented_words(rng, rng.randint(35, 60))) for _ in range(300)]
     monkeypatch.delattr(near_duplicates, "_outsiders_against_all")
-    assert find_near_duplicates(documents(spark, texts), tile_documents=16).where("kept").count() == 300
+    found = find_near_duplicates(documents(spark, texts), tile_documents=16)
+    assert found.where("kept").count() == 300
 
 
 def test_the_threshold_is_exact_and_odd_texts_have_their_sets(spark):
@@ -80,7 +81,8 @@ def test_the_threshold_is_exact_and_odd_texts_have_their_sets(spark):
 
 
 def test_one_row_of_a_repeated_id_stays_and_rows_without_an_id_all_do(spark):
-    values = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "y"), (3, "x"), (4, "y"), *[(None, "a b")] * 2]
+    values = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "y"), (3, "x"), (4, "y")]
+    values += [(None, "a b")] * 2
     docs = rows(spark, values, "doc_id long, text string").withColumn("count", F.lit(0))
     kept = drop_near_duplicates(docs).orderBy("doc_id").collect()
     assert kept == [(None, "a b", 0), (None, "a b", 0), (1, "a b", 0), (3, "x", 0)]

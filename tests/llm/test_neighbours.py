@@ -58,7 +58,8 @@ def test_recall_holds_for_the_queries_outside_the_sample(spark):
 
 def test_clustered_vectors_take_long_keys_and_few_probes(spark):
     random = np.random.default_rng(2)
-    vectors = np.repeat(random.normal(size=(500, 16)), 8, axis=0) + random.normal(0, 0.02, (4_000, 16))
+    centres = random.normal(size=(500, 16))
+    vectors = np.repeat(centres, 8, axis=0) + random.normal(0, 0.02, (4_000, 16))
     # The last vector is far from any cluster, so its first probes find too little.
     vectors = np.vstack([vectors, random.normal(size=16)])
     table = as_rows(spark, vectors)
@@ -66,14 +67,16 @@ def test_clustered_vectors_take_long_keys_and_few_probes(spark):
     plan = fit_probes(table, asking, 5, 16, SearchSettings())
     assert plan.hashing.depth > 1
     assert plan.probes <= 2
-    assert checked_recall(nearest_neighbours(table, asking, 5), vectors, range(0, 4_001, 20), 5) >= 0.9
+    found = nearest_neighbours(table, asking, 5)
+    assert checked_recall(found, vectors, range(0, 4_001, 20), 5) >= 0.9
 
 
 def test_ties_in_a_crowded_bucket_go_to_the_smaller_ids(spark, at_any_size):
     vectors = np.random.default_rng(3).normal(size=(300, 7))
     vectors[::3] = vectors[0]
     table = as_rows(spark, vectors)
-    found = nearest_neighbours(table, table.where("vec_id % 6 = 0"), 3, SearchSettings(block_rows=16))
+    asking = table.where("vec_id % 6 = 0")
+    found = nearest_neighbours(table, asking, 3, SearchSettings(block_rows=16))
     for query, own in found.orderBy("rank").toPandas().groupby("query_id"):
         assert own.vec_id.tolist() == [n for n in (0, 3, 6, 9) if n != query][:3]
 

@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_keeps_its_columns(spark, tokenizer, settin
     foreign = (prose(rng, 100, "да не то ли ка ро ми ну бе жи"), None)
     near_copy = (f"{clean[0][0]} than", "aa")
     texts = [*clean, foreign, near_copy, *((text, None) for text in ODD_TEXTS)]
-    values = [(n, text, lang, "a" if n < 10 else None, None) for n, (text, lang) in enumerate(texts)]
+    values = [(n, *labelled, "a" if n < 10 else None, None) for n, labelled in enumerate(texts)]
     docs = rows(spark, [*values, values[1]], DOCUMENT_COLUMNS)
     docs = docs.withColumns({name: F.lit("mine") for name in CLASHING})
 

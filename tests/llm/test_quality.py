@@ -57,11 +57,12 @@ def test_each_language_is_held_to_its_own_bands(spark, sentencepiece_path, at_an
     def uncovered(count):
         return " ".join(invented_words(rng, count, UNCOVERED_LETTERS))
 
-    usual = [(prose(rng, 300), "en") for _ in range(40)] + [(uncovered(80), "am") for _ in range(40)]
+    usual = [(prose(rng, 300), "en") for _ in range(40)]
+    usual += [(uncovered(80), "am") for _ in range(40)]
     # Deliberately spoilt texts, made up for this test, with the rule that each must break.
     cases = [
         (" | ".join(prose(rng, 300).split()), "en", {"chars_per_token", "token_entropy"}),
-        (" ".join(word for word in prose(rng, 80).split() for _ in range(4)), None, {"token_entropy"}),
+        ("".join(f"{word} " * 4 for word in prose(rng, 80).split()), None, {"token_entropy"}),
         (f"{prose(rng, 600)} {uncovered(7)}", "en", {"byte_fallback_share"}),
         (" ".join(str(rng.getrandbits(40)) + "x" for _ in range(99)), "rare", {"chars_per_token"}),
         (prose(rng, 19), "en", {"too_short"}),
@@ -84,7 +85,7 @@ def test_odd_rows_have_the_counts_that_sql_gives(spark, sentencepiece_path):
     clashing = docs.drop("lang").withColumns({"kept": F.lit("x"), "_script_bands": F.lit(1)})
     judged = judge_quality(clashing.union(clashing), sentencepiece_path).toArrow()
     assert_same_rows(judged.select(expected.column_names), pa.concat_tables([expected] * 2))
-    assert judged["kept"].to_pylist() == [not failed for failed in judged["base_failed"].to_pylist()]
+    assert (judged["kept"].to_numpy() != judged["base_failed"].to_numpy()).all()
     assert judge_quality(documents(spark, []), sentencepiece_path).collect() == []
 
 

@@ -70,7 +70,8 @@ def test_a_score_ignores_its_neighbours_and_covers_the_end_of_a_long_text(model)
     clean = prose(rng, 40_000)
     texts = ["an", "BLORP!!", clean, f"{clean} {example(rng, 'aa', 1)[0]}"]
     together = model.score(pa.array(texts))["score"]
-    assert together == pytest.approx([model.score(pa.array([t]))["score"][0] for t in texts], rel=1e-5)
+    alone = [model.score(pa.array([text]))["score"][0] for text in texts]
+    assert together == pytest.approx(alone, rel=1e-5)
     assert (together >= 0.3).tolist() == [False, True, False, True]
 
 
@@ -86,7 +87,8 @@ def test_odd_rows_get_a_score_and_the_default_threshold(spark, model):
 
 @pytest.mark.parametrize(("labels", "flagged"), [([], False), ([0], False), ([1], True)])
 def test_training_without_both_labels(spark, labels, flagged):
-    model = train_toxicity_model(rows(spark, [("a", label) for label in labels], "text string, toxic int"))
+    labelled = rows(spark, [("a", label) for label in labels], "text string, toxic int")
+    model = train_toxicity_model(labelled)
     assert score_toxicity(documents(spark, ["b"]), model).first().flagged == flagged
 
 
