@@ -122,7 +122,8 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Move a log table's rows before the UTC day CUTOFF into daily totals."""
-    print(f"{len(expire_logs(log_table(spark, args.table), args.totals, args.cutoff))} days expired")
+    days = expire_logs(log_table(spark, args.table), args.totals, args.cutoff)
+    print(f"{len(days)} days expired")
 
 
 def _analytics(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from logtally.models.holdout import each_day, store_with_holdout
 from logtally.scale.joins import join_on
 from logtally.schema import COST, SERVICE
 
-# Every training day counts towards the long-run level, an older one half as much per this many days.
+# Every training day counts towards the long-run level, with a weight that falls with its age.
 _HALF_LIFE_DAYS = 28
 _RECENT_DAYS = 7
 

@@ -71,7 +71,8 @@ def group_by_shared_failures(
     components = connected_components(_spanning_edges(links, words.table).union(within_classes))
     components = components.withColumnRenamed("node", "pattern")
 
-    linked = Lookup(degrees.select("pattern", degree).join(components, "pattern", "left"), ["pattern"])
+    degrees = degrees.select("pattern", degree)
+    linked = Lookup(degrees.join(components, "pattern", "left"), ["pattern"])
     grouped = linked.join(patterns.join(services)).select(
         SERVICE,
         F.size("hours").cast("long").alias("failing_hours"),
@@ -104,7 +105,7 @@ def _classes_and_patterns(classed: DataFrame, min_shared_hours: int) -> DataFram
 
 def _partner_words(nodes: DataFrame, min_shared_hours: int) -> DataFrame:
     """Per node and block of 64 nodes, the word of those that its ``hours`` complete a link with."""
-    failures = nodes.select("pattern", "is_class", "wide", "number", F.explode("hours").alias("hour"))
+    failures = nodes.withColumn("hour", F.explode("hours")).drop("hours", "services")
     block = F.expr(f"number div {_WORD_BITS}").alias("block")
     present = failures.select("hour", "wide").distinct()
     lacking = min_shared_hours - F.size(F.array_intersect("wide", "theirs"))

@@ -42,7 +42,7 @@ REPORT_SCHEMA = record(
 def run_checks(
     rows: DataFrame, checks: Sequence[Check], violations_path: str
 ) -> tuple[int, dict[Check, int]]:
-    """Store every violation at ``violations_path``; count the rows, and the violations per check."""
+    """Store every violation at ``violations_path``; count the rows and each check's violations."""
     scanned, counted = Observation(), Observation()
     counts = [check.tally().alias(str(n)) for n, check in enumerate(checks)]
     violations = all_violations(rows.observe(scanned, F.count("*").alias("rows")), checks)
@@ -80,7 +80,8 @@ def check_without_building(
 
     def check_derived() -> DataFrame:
         scored, limits = baselines(logs, thresholds)
-        graded = as_enriched(scored, limits).withColumn("severity", severity("cost_z_score", thresholds))
+        grade = severity("cost_z_score", thresholds)
+        graded = as_enriched(scored, limits).withColumn("severity", grade)
         found = findings(
             enriched=(ENRICHED_SCHEMA.names, F.lit(True)),
             anomalies=(ANOMALY_SCHEMA.names, F.col("cost_z_score") >= thresholds.warning_z),

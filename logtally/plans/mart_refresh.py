@@ -6,8 +6,9 @@ mart, only the parts are read and rewritten that hold a disturbed hour, or a ser
 enough to show.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_start
 from logtally.operators import tail_index
@@ -51,7 +52,7 @@ def refresh_marts(
         marts.mark_whole(thresholds)
 
 
-def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list:
+def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list[Callable[[], None]]:
     """Work out all that changes, and return the steps that store it."""
     touched = Lookup(load.select(SERVICE).distinct(), [SERVICE])
     stored_hours = materialize(touched.join(marts.hourly_sums.read(), "semi"))
@@ -75,11 +76,12 @@ def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list:
         ),
     )
     index = materialize(touched.join(marts.tail_index.read(), "anti").unionByName(tails.index))
+    stale = disturbance.hours.table.where("stale").drop("stale")
     limits, scored, changed = together(
         marts.spark,
         lambda: Lookup(index.select(SERVICE, TAIL_LIMIT).distinct(), [SERVICE]),
         lambda: disturbance.rescore(requests_in(disturbance.hours.table)),
-        lambda: parts(disturbance.hours.table.where("stale")) | parts(tails.moved.join(hours, "semi")),
+        lambda: parts(stale.union(tails.moved.join(hours, "semi").select(*stale.columns))),
     )
     rescored = materialize(as_enriched(scored, limits))
     kept = with_health(disturbance.undisturbed(marts.enriched.read_parts(changed)), limits)

@@ -46,14 +46,16 @@ def expire_logs(table: DayTable, totals_path: str, cutoff: date) -> set[Day]:
     table.recover()
     sums = waiting.make_work_folder("expiry")
     expiring = Table(table.spark, sums.uri, _TOTALS_SCHEMA)
-    expiring.replace(_daily_totals(table.read({day for day in table.days() if day and day < cutoff})))
+    old_days = {day for day in table.days() if day and day < cutoff}
+    expiring.replace(_daily_totals(table.read(old_days)))
     days = days_of(expiring.read(), "log_day")
     if days:
         table.rewrite_days(days, lambda rows: rows.limit(0), sums.name)
 
     for folder in waiting.children():
         if table.has_taken(folder.name) and not totals.has_taken(folder.name):
-            add_totals(totals, Table(table.spark, folder.uri, _TOTALS_SCHEMA).read(), _KEYS, folder.name)
+            stored = Table(table.spark, folder.uri, _TOTALS_SCHEMA)
+            add_totals(totals, stored.read(), _KEYS, folder.name)
     sums.remove()
     return days
 

@@ -97,7 +97,8 @@ def latency_profile_sql(logs: str, thresholds: Thresholds) -> str:
     return f"""
     WITH {_requests_and_tail_limits(logs, thresholds)},
     totals AS (
-        SELECT service, count(*) AS total_requests, avg(response_ms) AS mean, max(response_ms) AS top
+        SELECT service, count(*) AS total_requests,
+            avg(response_ms) AS mean, max(response_ms) AS top
         FROM requests GROUP BY service
     )
     SELECT service.service_name, total_requests, {_rounded("mean", 2)} AS avg_latency_ms,
@@ -139,13 +140,15 @@ def _requests_and_tail_limits(logs: str, thresholds: Thresholds) -> str:
     return f"""
     requests AS (SELECT *, struct(service_name) AS service FROM ({staged_sql(logs)})),
     latencies AS (
-        SELECT service, response_ms, floor(asinh(response_ms * 1000) * 64) AS cell, count(*) AS inside
+        SELECT service, response_ms, count(*) AS inside,
+            floor(asinh(response_ms * 1000) * 64) AS cell
         FROM requests WHERE response_ms IS NOT NULL GROUP BY service, response_ms
     ),
     cells AS (
         SELECT service, cell, sum(inside) AS in_cell,
             sum(sum(inside)) OVER (PARTITION BY service ORDER BY cell) - sum(inside) AS earlier,
-            (sum(sum(inside)) OVER (PARTITION BY service) - 1) * {thresholds.tail_quantile}D AS place
+            (sum(sum(inside)) OVER (PARTITION BY service) - 1) * {thresholds.tail_quantile}D
+                AS place
         FROM latencies GROUP BY service, cell
     ),
     near AS (

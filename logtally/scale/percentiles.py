@@ -69,7 +69,8 @@ class Census:
     def totals(self) -> DataFrame:
         """One row per group: ``row_count``, ``value_mean`` and ``value_max``."""
         mean = F.try_divide("value_sum", "_total").alias("value_mean")
-        return self._cells.table.where(self._once).select(*self._keys, "row_count", mean, "value_max")
+        groups = self._cells.table.where(self._once)
+        return groups.select(*self._keys, "row_count", mean, "value_max")
 
     def percentiles(self) -> DataFrame:
         """The result of :func:`exact_percentiles`, by one more scan."""
@@ -152,7 +153,9 @@ def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _count_cells(values, keys, cell, F.expr("sum(_value * _weight) AS _sum"))
 
 
-def _count_cells(values: DataFrame, parent: Sequence[str], cell: Column, *more: Column) -> DataFrame:
+def _count_cells(
+    values: DataFrame, parent: Sequence[str], cell: Column, *more: Column
+) -> DataFrame:
     measures = _cell_measures("_value", "_value", "_weight")
     return values.groupBy(*parent, cell.alias("_cell")).agg(*measures, *more)
 

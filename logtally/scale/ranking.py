@@ -59,7 +59,8 @@ def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     offsets, first_ranks = ([0] * (ranges[-1][0] + 1) for _ in range(2))
     earlier, tie_starts = 0, {}
     for number, size, first, last in ranges:
-        offsets[number], first_ranks[number] = earlier, tie_starts.setdefault(first.text, earlier + 1)
+        offsets[number] = earlier
+        first_ranks[number] = tie_starts.setdefault(first.text, earlier + 1)
         earlier += size
         tie_starts.setdefault(last.text, earlier - last.rows + 1)
     rank = F.when(in_range == 1, _of_range(first_ranks)).otherwise(_of_range(offsets) + in_range)

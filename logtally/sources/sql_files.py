@@ -10,7 +10,8 @@ from logtally.sources.files import Location
 
 # What can hide a semicolon (raw and plain strings, quoted names, comments), or a semicolon.
 _QUOTE_COMMENT_OR_END = re.compile(
-    r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*(?!\+)|;""",
+    r"""\b[rR]'[^']*'|\b[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+    r"|--[^\n]*|/\*(?!\+)|;",
     re.DOTALL,
 )
 _COMMENT_BRACKET = re.compile(r"/\*|\*/")

@@ -97,7 +97,7 @@ class DayTable(Table):
         return super().read() if days is None else self._scan(map(self.day_folder, days))
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each partition becomes few files. Spark splits large ones by size."""
+        """Shuffle rows so that each partition becomes few files. Spark splits large ones."""
         keys = self._partition_keys()
         return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
@@ -142,7 +142,9 @@ class DayTable(Table):
     def merge_small_files(self, small_bytes: int) -> set[Day]:
         """In each day with several files below ``small_bytes``, rewrite those and no others."""
         self.recover()
-        sorted_out = {day: _small_and_rest(self.day_folder(day), small_bytes) for day in self.days()}
+        sorted_out = {
+            day: _small_and_rest(self.day_folder(day), small_bytes) for day in self.days()
+        }
         days = {day for day, (small, _) in sorted_out.items() if len(small) > 1}
         if days:
             small, rest = ([entry for day in days for entry in sorted_out[day][n]] for n in (0, 1))

@@ -73,7 +73,8 @@ class CostAnomalies(StreamJob):
 
     @property
     def events(self) -> PartedTable:
-        return PartedTable(self.spark, f"{self.folder}/events", STAGED_SCHEMA, part="hour(event_time)")
+        path = f"{self.folder}/events"
+        return PartedTable(self.spark, path, STAGED_SCHEMA, part="hour(event_time)")
 
     @property
     def hourly_counts(self) -> DayTable:

@@ -23,7 +23,7 @@ class SeenRequests:
     """An index at ``path`` of the 128-bit fingerprints of a log table's requests, by hour.
 
     It notes how many files and bytes each day of the table had when it was indexed. A day that
-    differs, as after a load by another job or a stop midway, is indexed anew when it is next needed.
+    differs, as after a load by another job or a stop midway, is indexed anew when next needed.
     """
 
     logs: DayTable
@@ -31,11 +31,13 @@ class SeenRequests:
 
     @property
     def index(self) -> PartedTable:
-        return PartedTable(self.logs.spark, self.path, _SCHEMA, "hour_start", part="hour(hour_start)")
+        spark = self.logs.spark
+        return PartedTable(spark, self.path, _SCHEMA, "hour_start", part="hour(hour_start)")
 
     def append_unseen(self, incoming: DataFrame) -> None:
         """Add, once each, the requests that the table lacks. Only their hours' index is read."""
-        others = [F.min(name).alias(name) for name in self.logs.schema.names if name not in LOG_COLUMNS]
+        extra = (name for name in self.logs.schema.names if name not in LOG_COLUMNS)
+        others = [F.min(name).alias(name) for name in extra]
         distinct = incoming.groupBy(*LOG_COLUMNS).agg(hour_start(), _fingerprint(), *others)
         distinct = materialize(distinct)
         parts = self.index.parts_of(distinct)

@@ -101,7 +101,8 @@ def test_degradation_is_judged_against_the_seven_days_before_pooled(spark):
 
 def test_correlation_by_request_and_by_hour(spark):
     # Centred, the hours are (-1, -1), (0, 1) and (1, 0); the untimed request adds (0, 0).
-    points = [(0, 1.0, 1.0), (HOUR, 2.0, 3.0), (2 * HOUR, 3.0, 2.0), (None, 2.0, 2.0), (0, None, 9.0)]
+    points = [(0, 1.0, 1.0), (HOUR, 2.0, 3.0), (2 * HOUR, 3.0, 2.0)]
+    points += [(None, 2.0, 2.0), (0, None, 9.0)]
     rows = [request(time, ms=ms, cost=cost) for time, ms, cost in points]
     rows += [request(n * HOUR, "flat", ms=-1.0 * n) for n in (1, 2, 2, 3, 3, 3)]
     assert_rows(

@@ -18,7 +18,8 @@ def test_a_report_can_be_written_out(spark, small_data_dir, tmp_path):
 
 
 def test_analytics_writes_its_reports_in_full(spark, small_data_dir, tmp_path):
-    assert main(["analytics", table_path(small_data_dir, "raw_logs"), str(tmp_path / "export")]) == 0
+    logs = table_path(small_data_dir, "raw_logs")
+    assert main(["analytics", logs, str(tmp_path / "export")]) == 0
     written = spark.read.parquet(str(tmp_path / "export-reports" / "anomalies"))
     assert written.count() > 50
     assert_same_rows(written, cost_anomalies(spark, small_data_dir))

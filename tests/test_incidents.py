@@ -100,12 +100,16 @@ def test_failures_in_the_background_do_not_fuse_two_outages(spark, background):
             return [f"stray-{bucket}-{n}" for n in range(2)]
         return ["broken"] if background == "always failing" or bucket % 2 else []
 
-    rows = [row for n in range(144) for name in failing_in(n) for row in traffic(n * 600 + 300, name, 3)]
+    failures = [(n * 600 + 300, name) for n in range(144) for name in failing_in(n)]
+    rows = [row for failure in failures for row in traffic(*failure, errors=3)]
     for hour in (5, 15):
         for place in range(8):
             rows += traffic(hour * HOUR + 20 * place, f"outage-{hour}-{place}", errors=50)
-    blamed = rank_suspects(table(spark, rows)).where("cause_rank = 1").select("incident_start", SERVICE)
-    assert sorted(blamed.collect()) == [(at(5 * HOUR), "outage-5-0"), (at(15 * HOUR), "outage-15-0")]
+    blamed = rank_suspects(table(spark, rows)).where("cause_rank = 1")
+    assert sorted(blamed.select("incident_start", SERVICE).collect()) == [
+        (at(5 * HOUR), "outage-5-0"),
+        (at(15 * HOUR), "outage-15-0"),
+    ]
 
 
 def test_the_service_that_fails_first_is_blamed(spark):

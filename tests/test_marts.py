@@ -67,7 +67,8 @@ def test_checks_without_a_build_store_only_the_offending_rows(spark, tmp_path):
         report = check_without_building(logs, str(tmp_path))
     assert work.rows_written < 100
     failed = {("source", "http_status", 2), ("staged", "*", 2), ("enriched", "is_server_error", 2)}
-    assert set(report.where("NOT passed").select("relation", "column_name", "violations").collect()) == failed
+    not_passed = report.where("NOT passed").select("relation", "column_name", "violations")
+    assert set(not_passed.collect()) == failed
     stored = spark.read.parquet(str(tmp_path))
     assert set(stored.groupBy("relation", "column_name").sum("copies").collect()) == failed
     assert all('"response_ms":-1.0' in row for row in column(stored, "offending_row"))

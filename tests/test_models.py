@@ -193,7 +193,8 @@ def test_the_forecast_learns_from_all_of_a_long_history(spark):
     steady, changed = backtest(4.0), backtest(10.0)
     assert steady.forecast_cost_usd.tolist() == pytest.approx(steady.actual_cost_usd.tolist())
     assert changed.forecast_cost_usd[6] > 1.2 * steady.forecast_cost_usd[6]
-    errors = changed[["forecast_cost_usd", "baseline_cost_usd"]].sub(changed.actual_cost_usd, axis=0)
+    forecasts = changed[["forecast_cost_usd", "baseline_cost_usd"]]
+    errors = forecasts.sub(changed.actual_cost_usd, axis=0)
     assert errors.forecast_cost_usd.abs().sum() <= 0.9 * errors.baseline_cost_usd.abs().sum()
 
 

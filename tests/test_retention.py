@@ -22,7 +22,7 @@ CUTOFF = at(DAY).date()
         {"owner": DayTable, "method": "rewrite_days"},
         {"owner": DayTable, "method": "_publish"},
         {"owner": retention, "method": "add_totals"},
-        {"owner": DayTable, "method": "_publish", "when": lambda own, *_: "totals" in own.folder.name},
+        {"owner": DayTable, "method": "_publish", "when": lambda t, *_: t.folder.name == "totals"},
         {"owner": retention, "method": "add_totals", "after": True},
     ],
 )

@@ -153,7 +153,8 @@ def test_copies_are_found_in_their_hours_index_and_among_rows_loaded_otherwise(s
 def test_a_small_batch_reads_as_much_after_ninety_days_as_after_three(spark, tmp_path, kind):
     def rows_read(days):
         feed = Feed(spark, tmp_path / str(days))
-        job, send = kind(spark, feed.job_folder), feed.send if kind is CostAnomalies else feed.send_rows
+        job = kind(spark, feed.job_folder)
+        send = feed.send if kind is CostAnomalies else feed.send_rows
         job.run(send(*(request(n - day * DAY) for day in range(days) for n in range(60))))
         with measured_work(spark) as work:
             job.run(send(request(100)))

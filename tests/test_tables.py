@@ -64,13 +64,15 @@ def test_an_append_that_stops_half_published_is_finished_by_its_rerun(spark, log
 
 def test_an_append_moves_one_folder_per_day_however_scattered_its_rows(spark, logs, monkeypatch):
     moved, move_to = [], Location.move_to
-    monkeypatch.setattr(Location, "move_to", lambda *ends: moved.append(ends[0].name) or move_to(*ends))
+    monkeypatch.setattr(Location, "move_to", lambda a, b: moved.append(a.name) or move_to(a, b))
     days = logs.append(table(spark, ROWS).repartition(20))
     assert sum(name.startswith("utc_day=") for name in moved) == len(days) == len(moved) - 2
     assert len(data_files(logs.path)) == len(days)
 
 
-@pytest.mark.parametrize(("stored_as", "replaced_as"), [(DayTable, DayTable), (Table, DayTable), (Table, Table)])
+@pytest.mark.parametrize(
+    ("stored_as", "replaced_as"), [(DayTable, DayTable), (Table, DayTable), (Table, Table)]
+)
 def test_a_replacement_that_fails_keeps_the_old_rows(spark, tmp_path, stored_as, replaced_as):
     stored_as(spark, str(tmp_path), LOG_SCHEMA).replace(table(spark, ROWS))
     target = replaced_as(spark, str(tmp_path), LOG_SCHEMA)

@@ -37,10 +37,12 @@ def logs(spark, tmp_path):
 
 
 def test_views_equal_the_operators(spark):
-    rows, thresholds = table(spark, ROWS), Thresholds(frame_rows=20, tail_quantile=0.9, warning_z=1.5)
+    rows = table(spark, ROWS)
+    thresholds = Thresholds(frame_rows=20, tail_quantile=0.9, warning_z=1.5)
     register_views(rows.withColumnRenamed("event_time", "timestamp"), thresholds)
     assert_same_rows(spark.table("latency_profile"), profile_latency(rows, thresholds))
-    assert_same_rows(spark.table("cost_anomalies"), list_anomalies(enrich(rows, thresholds), thresholds))
+    anomalies = list_anomalies(enrich(rows, thresholds), thresholds)
+    assert_same_rows(spark.table("cost_anomalies"), anomalies)
     assert_same_rows(spark.table("service_summary"), service_summary(rows, thresholds))
 
 
@@ -59,7 +61,8 @@ def test_every_read_shows_the_table_as_it_then_is(spark, logs):
         register_live_views(spark, logs.path)
     assert (defining.rows_read, defining.rows_written) == (0, 0)
     assert spark.sql(TAILS).collect() == [("shop", 100, 10.0, 0)]
-    logs.append(table(spark, [*(request(DAY + n, ms=1000.0) for n in range(100)), request(0, "new")]))
+    slow = [request(DAY + n, ms=1000.0) for n in range(100)]
+    logs.append(table(spark, [*slow, request(0, "new")]))
     assert spark.sql(TAILS).collect() == [("new", 1, 100.0, 0), ("shop", 200, 1000.0, 0)]
     logs.replace(table(spark, [request(ms=1.0), request(ms=2.0)]))
     assert spark.sql(TAILS).collect() == [("shop", 2, 1.95, 1)]
@@ -97,7 +100,8 @@ def test_another_session_reads_published_views_and_later_loads(spark, tmp_path):
 
 def test_only_bare_semicolons_end_a_statement():
     first = r"""SELECT 'a;\';--', "b;/*", r'c\', `d;`, 'it''s;'"""
-    script = f"-- no; it's\n{first}; ; /* a /* nested; */ it's; */ SELECT /*+ COALESCE(1) */ 2;\n--;"
+    script = f"-- no; it's\n{first}; ; /* a /* nested; */ it's; */ "
+    script += "SELECT /*+ COALESCE(1) */ 2;\n--;"
     assert split_statements(script) == [first, "SELECT /*+ COALESCE(1) */ 2"]
 
 
