@@ -17,7 +17,7 @@ from logtally.plans.dashboards import publish_dashboards
 from logtally.plans.emit import emit_events
 from logtally.plans.exports import export_logs, export_logs_by_day
 from logtally.plans.log_table import compact, merge_logs, reload_history
-from logtally.plans.mart_refresh import refresh_marts
+from logtally.plans.mart_refresh import RefreshableMarts, refresh_marts
 from logtally.plans.quarantine import replay_quarantine
 from logtally.plans.retention import expire_logs
 from logtally.plans.views import register_views, run_saved_query
@@ -149,9 +149,9 @@ def _marts(spark: SparkSession, args: Namespace) -> int:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the marts up to date with the rows at LOAD, which LOGS must already hold."""
+    """Bring the marts up to date with the rows at LOAD, which LOGS holds; at first, build them."""
     load = read_logs(spark, args.load)
-    refresh_marts(marts.Marts(spark, args.folder), _logs(spark, args), load, args.load_id)
+    refresh_marts(RefreshableMarts(spark, args.folder), _logs(spark, args), load, args.load_id)
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:

@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.numeric import rounded
 from logtally.operators.enrichment import TAIL_LIMIT
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
@@ -22,8 +21,8 @@ from logtally.sources.scratch import materialize
 SCHEMA = record(service_name=TEXT, tail_limit_ms=DOUBLE, response_ms=DOUBLE, requests=LONG)
 
 # Latencies within this share of the p95 are kept, and all those of a service with few requests.
-_NEAR = 0.15
-_FEW_REQUESTS = 500
+_NEAR = 0.05
+_FEW_REQUESTS = 1_000
 
 _FAR = 1e300
 # A percentile that leans on a far value at all is at least this large.
@@ -31,10 +30,10 @@ _TAINTED = 1e200
 
 
 class Folded(NamedTuple):
-    """The new ``index``, and the services whose p95 ``moved`` so that a stored row must change."""
+    """The new ``index``, and the services whose p95 may be ``crossing`` an earlier request."""
 
     index: DataFrame
-    moved: Lookup
+    crossing: Lookup
 
 
 def build(requests: DataFrame, percentiles: DataFrame, weight: Column | None = None) -> DataFrame:
@@ -82,9 +81,9 @@ def fold(
         renewed = renewed.union(build(requests, exact))
 
     before, after = F.col("limit_before"), F.col(TAIL_LIMIT)
-    shows = (rounded(before, 2) != rounded(after, 2)) | ((latency > before) != (latency > after))
+    crosses = is_lost | ((latency > before) != (latency > after))
     compared = found.join(index.withColumnRenamed(TAIL_LIMIT, "limit_before"), "inner")
-    return Folded(renewed, Lookup(compared.where(shows).select(SERVICE).distinct(), [SERVICE]))
+    return Folded(renewed, Lookup(compared.where(crosses).select(SERVICE).distinct(), [SERVICE]))
 
 
 def _lumped(low: Column, high: Column) -> Column:

@@ -1,69 +1,146 @@
-"""Bringing stored marts up to date with a load, with the same result as a full rebuild.
+"""Marts that are brought up to date load by load, with the same result as a full rebuild.
 
-A refresh does not read the logs. The stored hourly sums tell which hours' frames the load disturbs,
+A refresh does not read the logs. Stored hourly sums tell which hours' frames the load disturbs,
 and give the new summary rows; the stored latencies near each p95 give the new p95. Of the enriched
-mart, only the parts are read and rewritten that hold a disturbed hour, or a service whose p95 moved
-enough to show.
+mart, only those parts are rewritten that hold a disturbed hour, or a request that the p95 passed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_start
+from logtally.functions.scoring import is_latency_tail
 from logtally.operators import tail_index
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import TAIL_LIMIT, as_enriched, with_health
-from logtally.operators.health import sum_requests, summary_from_sums
+from logtally.operators.enrichment import TAIL_LIMIT, as_enriched, baselines, with_health
+from logtally.operators.health import SUMS_SCHEMA, sum_requests, summary_from_sums
 from logtally.operators.restatement import count_hourly, find_disturbance
 from logtally.operators.staging import stage
-from logtally.plans.marts import Marts, store_marts
+from logtally.plans.marts import Marts
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
-from logtally.schema import SERVICE
+from logtally.schema import ENRICHED_SCHEMA, SERVICE, TIME, record
+from logtally.sources.days import Day
+from logtally.sources.files import Location
 from logtally.sources.scratch import materialize, scratch_scope
-from logtally.sources.tables import DayTable, Part, Table, checked_id
+from logtally.sources.tables import DayTable, Part, PartedTable, Table, checked_id
+
+_P95 = "service_p95_ms"
+_SERVICE_BUCKET = f"pmod(xxhash64({SERVICE}), 8)"
+_UNFINISHED = "unfinished"
+
+
+@dataclass(frozen=True, kw_only=True)
+class EnrichedMart(PartedTable):
+    """Enriched requests by day and bucket of services.
+
+    The files hold every flag and label, but not ``service_p95_ms``. That is one number per service,
+    which nearly every load moves a little, so it is stored in the summary and added on reading.
+    """
+
+    summary: Table
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
+        p95 = self.summary.read().select(SERVICE, F.col("p95_latency_ms").alias(_P95))
+        return Lookup(p95, [SERVICE]).join(super().read(days)).select(*ENRICHED_SCHEMA.names)
+
+
+class RefreshableMarts(Marts):
+    """The three marts, and the two small tables from which a refresh works."""
+
+    @property
+    def enriched(self) -> EnrichedMart:
+        stored = record(*(field for field in ENRICHED_SCHEMA if field.name != _P95))
+        path = super().enriched.path
+        return EnrichedMart(self.spark, path, stored, part=_SERVICE_BUCKET, summary=self.summary)
+
+    @property
+    def hourly_sums(self) -> DayTable:
+        schema = record(*SUMS_SCHEMA, hour_start=TIME)
+        return DayTable(self.spark, f"{self.folder}/hourly_sums", schema, "hour_start")
+
+    @property
+    def tail_index(self) -> Table:
+        return Table(self.spark, f"{self.folder}/tail_index", tail_index.SCHEMA)
+
+    @property
+    def state(self) -> Location:
+        """A file with the thresholds of the last job that wrote the marts, if it finished."""
+        return Location(self.spark, self.folder) / "_state"
+
+    def is_whole(self, thresholds: Thresholds) -> bool:
+        finished = self.state.exists() and self.state.read_text() == repr(thresholds)
+        return finished and not self.enriched.has_other_layout()
+
+
+@scratch_scope()
+def store_marts(
+    logs: DataFrame, marts: RefreshableMarts, thresholds: Thresholds = Thresholds()
+) -> None:
+    """Build, or repair, the marts from all logs, without running any check."""
+    scored, limits = baselines(logs, thresholds)
+    marts.state.write_text(_UNFINISHED)
+    marts.enriched.replace(as_enriched(scored, limits))
+    stored = PartedTable.read(marts.enriched)
+
+    def store_sums_and_summary() -> None:
+        marts.hourly_sums.replace(sum_requests(stored, hour_start()))
+        marts.summary.replace(summary_from_sums(marts.hourly_sums.read(), limits.table))
+
+    together(
+        marts.spark,
+        store_sums_and_summary,
+        lambda: marts.anomalies.replace(list_anomalies(stored, thresholds)),
+        lambda: marts.tail_index.replace(tail_index.build(stored, limits.table)),
+    )
+    marts.state.write_text(repr(thresholds))
 
 
 @scratch_scope()
 def refresh_marts(
-    marts: Marts,
+    marts: RefreshableMarts,
     logs: DataFrame,
     load: DataFrame,
     load_id: str,
     thresholds: Thresholds = Thresholds(),
 ) -> None:
-    """Merge a ``load`` of new or late rows into the marts, once per ``load_id``.
+    """Merge a ``load`` of new or late rows that the marts do not hold yet, once per ``load_id``.
 
     ``logs`` is all rows, the load included. They are read only to repair: if the marts are missing,
     were built with other thresholds, or were left half written by a stop, they are built anew.
     """
-    receipt = marts.location / "_loads" / checked_id(load_id)
-    if not marts.is_whole(thresholds):
-        marts.mark_unfinished()
-        receipt.write_text("")
-        store_marts(logs, marts, thresholds)
-    elif not receipt.exists():
+    receipt = Location(marts.spark, marts.folder) / "_loads" / checked_id(load_id)
+    is_whole = marts.is_whole(thresholds)
+    if is_whole and receipt.exists():
+        return
+    if is_whole:
         writes = _prepare(marts, materialize(stage(load)), thresholds)
-        marts.mark_unfinished()
-        receipt.write_text("")
-        together(marts.spark, *writes)
-        marts.mark_whole(thresholds)
+    else:
+        writes = [lambda: store_marts(logs, marts, thresholds)]
+    marts.state.write_text(_UNFINISHED)
+    receipt.write_text("")
+    together(marts.spark, *writes)
+    marts.state.write_text(repr(thresholds))
 
 
-def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list[Callable[[], None]]:
+def _prepare(
+    marts: RefreshableMarts, load: DataFrame, thresholds: Thresholds
+) -> list[Callable[[], None]]:
     """Work out all that changes, and return the steps that store it."""
-    touched = Lookup(load.select(SERVICE).distinct(), [SERVICE])
+    mart, touched = marts.enriched, Lookup(load.select(SERVICE).distinct(), [SERVICE])
     stored_hours = materialize(touched.join(marts.hourly_sums.read(), "semi"))
     load_hours = count_hourly(load)
     hours = stored_hours.select(*load_hours.columns).union(load_hours)
 
     def parts(of_hours: DataFrame) -> set[Part]:
-        return marts.enriched.parts_of(of_hours.withColumnRenamed("hour_start", "event_time"))
+        return mart.parts_of(of_hours.withColumnRenamed("hour_start", "event_time"))
 
-    def requests_in(of_hours: DataFrame) -> DataFrame:
-        return stage(marts.enriched.read_parts(parts(of_hours)), load)
+    def stored_rows_of(services: Lookup) -> DataFrame:
+        return services.join(mart.read_parts(parts(services.join(hours, "semi"))), "semi")
 
     disturbance, tails = together(
         marts.spark,
@@ -71,36 +148,39 @@ def _prepare(marts: Marts, load: DataFrame, thresholds: Thresholds) -> list[Call
         lambda: tail_index.fold(
             touched.join(marts.tail_index.read(), "semi"),
             load,
-            lambda services: services.join(requests_in(services.join(hours, "semi")), "semi"),
+            lambda services: stage(stored_rows_of(services), services.join(load, "semi")),
             thresholds,
         ),
     )
-    index = materialize(touched.join(marts.tail_index.read(), "anti").unionByName(tails.index))
-    stale = disturbance.hours.table.where("stale").drop("stale")
-    limits, scored, changed = together(
+    index = touched.join(marts.tail_index.read(), "anti").unionByName(tails.index)
+    limits = Lookup(index.select(SERVICE, TAIL_LIMIT).distinct(), [SERVICE])
+    passed = F.col("is_latency_tail") != is_latency_tail(TAIL_LIMIT)
+
+    def rescore() -> DataFrame:
+        needed = stage(mart.read_parts(parts(disturbance.hours.table)), load)
+        return materialize(as_enriched(disturbance.rescore(needed), limits))
+
+    rescored, stale_parts, relabelled_parts = together(
         marts.spark,
-        lambda: Lookup(index.select(SERVICE, TAIL_LIMIT).distinct(), [SERVICE]),
-        lambda: disturbance.rescore(requests_in(disturbance.hours.table)),
-        lambda: parts(stale.union(tails.moved.join(hours, "semi").select(*stale.columns))),
+        rescore,
+        lambda: parts(disturbance.hours.table.where("stale")),
+        lambda: mart.parts_of(limits.join(stored_rows_of(tails.crossing)).where(passed)),
     )
-    rescored = materialize(as_enriched(scored, limits))
-    kept = with_health(disturbance.undisturbed(marts.enriched.read_parts(changed)), limits)
-    enriched = marts.enriched.gather(kept.drop(TAIL_LIMIT).unionByName(rescored))
-
+    kept = disturbance.undisturbed(mart.read_parts(stale_parts | relabelled_parts))
+    enriched = with_health(kept, limits).drop(TAIL_LIMIT).unionByName(rescored)
     new_hours = sum_requests(rescored, hour_start())
     all_hours = disturbance.undisturbed(stored_hours, "hour_start").unionByName(new_hours)
+    summary = touched.join(marts.summary.read(), "anti")
+    summary = summary.unionByName(summary_from_sums(all_hours, limits.table))
 
     def restate(table: DayTable, rows: DataFrame) -> None:
         stored = disturbance.undisturbed(table.read(disturbance.stale_days), table.time_column)
         table.overwrite_days(table.gather(stored.unionByName(rows)), disturbance.stale_days)
 
-    def upsert(table: Table, rows: DataFrame) -> None:
-        table.replace(touched.join(table.read(), "anti").unionByName(rows))
-
     return [
-        lambda: marts.enriched.overwrite_days(enriched),
+        lambda: mart.overwrite_days(mart.gather(enriched)),
         lambda: restate(marts.anomalies, list_anomalies(rescored, thresholds)),
         lambda: restate(marts.hourly_sums, new_hours),
-        lambda: upsert(marts.summary, summary_from_sums(all_hours, limits.table)),
+        lambda: marts.summary.replace(summary),
         lambda: marts.tail_index.replace(index),
     ]

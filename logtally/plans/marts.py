@@ -8,11 +8,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.functions.clock import hour_start
-from logtally.operators import tail_index
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import as_enriched, baselines
-from logtally.operators.health import SUMS_SCHEMA, sum_requests, summary_from_sums
+from logtally.operators.enrichment import enrich
+from logtally.operators.health import summarize_services
 from logtally.operators.quality import (
     Check,
     admission_checks,
@@ -25,28 +23,14 @@ from logtally.plans.checks import REPORT_SCHEMA, VIOLATION_SCHEMA, run_checks
 from logtally.plans.views import STAGED_VIEW
 from logtally.rules import Thresholds
 from logtally.scale.parallel import together
-from logtally.schema import (
-    ANOMALY_SCHEMA,
-    ENRICHED_SCHEMA,
-    INT,
-    LONG,
-    SERVICE,
-    SUMMARY_SCHEMA,
-    TEXT,
-    TIME,
-    record,
-)
-from logtally.sources.files import Location
+from logtally.schema import ANOMALY_SCHEMA, ENRICHED_SCHEMA, INT, LONG, SUMMARY_SCHEMA, TEXT, record
 from logtally.sources.scratch import scratch_scope
-from logtally.sources.tables import DayTable, PartedTable, Table
+from logtally.sources.tables import DayTable, Table
 
 PASSED = "passed"
 FAILED = "failed"
 SKIPPED = "skipped"
 
-_SERVICE_BUCKETS = 16
-_STATE = "_state"
-
 _STEP_SCHEMA = record(relation=TEXT, outcome=TEXT, row_count=LONG, failed_checks=INT)
 
 
@@ -58,14 +42,8 @@ class Marts:
     folder: str
 
     @property
-    def location(self) -> Location:
-        return Location(self.spark, self.folder)
-
-    @property
-    def enriched(self) -> PartedTable:
-        """Laid out by day and bucket of services, so that a moved p95 spares the other buckets."""
-        bucket = f"pmod(xxhash64({SERVICE}), {_SERVICE_BUCKETS})"
-        return PartedTable(self.spark, f"{self.folder}/enriched", ENRICHED_SCHEMA, part=bucket)
+    def enriched(self) -> DayTable:
+        return DayTable(self.spark, f"{self.folder}/enriched", ENRICHED_SCHEMA)
 
     @property
     def summary(self) -> Table:
@@ -75,15 +53,6 @@ class Marts:
     def anomalies(self) -> DayTable:
         return DayTable(self.spark, f"{self.folder}/anomalies", ANOMALY_SCHEMA)
 
-    @property
-    def hourly_sums(self) -> DayTable:
-        schema = record(*SUMS_SCHEMA, hour_start=TIME)
-        return DayTable(self.spark, f"{self.folder}/hourly_sums", schema, "hour_start")
-
-    @property
-    def tail_index(self) -> Table:
-        return Table(self.spark, f"{self.folder}/tail_index", tail_index.SCHEMA)
-
     @property
     def step_report(self) -> Table:
         return Table(self.spark, f"{self.folder}/step_report", _STEP_SCHEMA)
@@ -100,17 +69,6 @@ class Marts:
         """The offending rows that were found when ``relation`` was last checked."""
         return Table(self.spark, f"{self.folder}/violations/{relation}", VIOLATION_SCHEMA)
 
-    def is_whole(self, thresholds: Thresholds) -> bool:
-        """Whether the last job that wrote the marts used these thresholds and came to its end."""
-        state = self.location / _STATE
-        return state.exists() and state.read_text() == repr(thresholds)
-
-    def mark_unfinished(self) -> None:
-        (self.location / _STATE).write_text("unfinished")
-
-    def mark_whole(self, thresholds: Thresholds) -> None:
-        (self.location / _STATE).write_text(repr(thresholds))
-
 
 @dataclass(frozen=True)
 class Step:
@@ -131,13 +89,6 @@ class Step:
         return FAILED if self.failed_checks else PASSED
 
 
-@scratch_scope()
-def store_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds()) -> None:
-    """Replace the three marts without running any check."""
-    limits = _store_enriched(logs, marts, thresholds)
-    _store_derived(marts, limits, thresholds)
-
-
 @scratch_scope()
 def build_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Thresholds()) -> list[Step]:
     """Build and check each relation in turn, replacing earlier marts, and store the reports.
@@ -153,14 +104,25 @@ def build_marts(logs: DataFrame, marts: Marts, thresholds: Thresholds = Threshol
         steps[relation] = Step(relation, *outcome)
         return steps[relation].outcome == PASSED
 
-    if passes("source", widen(logs)):
-        stage(logs).createOrReplaceTempView(STAGED_VIEW)
-        if passes("staged", stage(logs)):
-            limits = _store_enriched(logs, marts, thresholds)
-            if passes("enriched", marts.enriched.read()):
-                _store_derived(marts, limits, thresholds)
-                passes("summary", marts.summary.read())
-                passes("anomalies", marts.anomalies.read())
+    def publish(relation: str, table: Table, rows: DataFrame) -> bool:
+        table.replace(rows)
+        return passes(relation, table.read())
+
+    def stage_view() -> bool:
+        staged = stage(logs)
+        staged.createOrReplaceTempView(STAGED_VIEW)
+        return passes("staged", staged)
+
+    def enriched_mart() -> bool:
+        return publish("enriched", marts.enriched, enrich(logs, thresholds))
+
+    if passes("source", widen(logs)) and stage_view() and enriched_mart():
+        enriched = marts.enriched.read()
+        together(
+            marts.spark,
+            lambda: publish("summary", marts.summary, summarize_services(enriched)),
+            lambda: publish("anomalies", marts.anomalies, list_anomalies(enriched, thresholds)),
+        )
     _store_reports(marts, list(steps.values()))
     return list(steps.values())
 
@@ -174,31 +136,6 @@ def build_marts_with_quarantine(
     return build_marts(logs.where(~breaks_any(checks)), marts, thresholds)
 
 
-def _store_enriched(logs: DataFrame, marts: Marts, thresholds: Thresholds) -> DataFrame:
-    """Returns each service's unrounded p95."""
-    scored, limits = baselines(logs, thresholds)
-    marts.mark_unfinished()
-    marts.enriched.replace(as_enriched(scored, limits))
-    return limits.table
-
-
-def _store_derived(marts: Marts, limits: DataFrame, thresholds: Thresholds) -> None:
-    """The other two marts, and the two small tables from which a refresh works."""
-    enriched = marts.enriched.read()
-
-    def store_sums_and_summary() -> None:
-        marts.hourly_sums.replace(sum_requests(enriched, hour_start()))
-        marts.summary.replace(summary_from_sums(marts.hourly_sums.read(), limits))
-
-    together(
-        marts.spark,
-        store_sums_and_summary,
-        lambda: marts.anomalies.replace(list_anomalies(enriched, thresholds)),
-        lambda: marts.tail_index.replace(tail_index.build(enriched, limits)),
-    )
-    marts.mark_whole(thresholds)
-
-
 def _store_reports(marts: Marts, steps: list[Step]) -> None:
     step_rows = [
         (step.relation, step.outcome, step.row_count, step.failed_checks) for step in steps

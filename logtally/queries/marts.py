@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.staging import stage
 from logtally.plans import marts as jobs
-from logtally.plans.mart_refresh import refresh_marts
+from logtally.plans.mart_refresh import RefreshableMarts, refresh_marts, store_marts
 from logtally.plans.marts import Marts
 from logtally.queries import shared_sql as sql
 from logtally.queries.anomalies import anomalies_sql
@@ -91,9 +91,9 @@ BUILD_MARTS_WITH_QUARANTINE_SQL = _mart_digest_sql(
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the marts, then bring them up to date with the waiting batches, load by load."""
-    marts = Marts(spark, scratch_folder(spark, "marts"))
+    marts = RefreshableMarts(spark, scratch_folder(spark, "marts"))
     logs = stage(raw_logs(spark, data_dir))
-    jobs.store_marts(logs, marts)
+    store_marts(logs, marts)
     for number, load in enumerate(deliveries(log_batches(spark, data_dir), "flushed_at")):
         logs = stage(logs, load)
         refresh_marts(marts, logs, load, f"load-{number}")

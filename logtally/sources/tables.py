@@ -102,7 +102,7 @@ class DayTable(Table):
         return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
     def replace(self, rows: DataFrame) -> None:
-        if self._has_other_layout():
+        if self.has_other_layout():
             super().replace(rows)
         else:
             self.recover()
@@ -162,6 +162,15 @@ class DayTable(Table):
         """Whether this change has been published."""
         return self._receipt(change_id).exists()
 
+    def has_other_layout(self) -> bool:
+        """Whether the folder holds data that is not partitioned as this table is."""
+        level = [self.folder]
+        for key in self._partition_keys():
+            level = level and level[0].data_children()
+            if not all(entry.name.startswith(f"{key}=") for entry in level):
+                return True
+        return False
+
     def _change(
         self,
         compute: Callable[[], DataFrame | None],
@@ -241,13 +250,9 @@ class DayTable(Table):
         """The partition that holds the schema of an empty table."""
         return _day_name(None)
 
-    def _has_other_layout(self) -> bool:
-        names = (entry.name for entry in self.folder.data_children())
-        return not all(name.startswith(f"{PARTITION}=") for name in names)
-
     def _require_day_layout(self) -> None:
         """Changing some days of a flat folder would leave their old rows beside the new ones."""
-        if self._has_other_layout():
+        if self.has_other_layout():
             raise ValueError(f"{self.path} is not partitioned by day; reload it first")
 
     def _receipt(self, change_id: str) -> Location:

@@ -10,8 +10,8 @@ from logtally.operators.enrichment import enrich
 from logtally.operators.health import summarize_services
 from logtally.plans.checks import check_without_building
 from logtally.plans.dashboards import publish_dashboards
-from logtally.plans.mart_refresh import refresh_marts
-from logtally.plans.marts import Marts, build_marts, build_marts_with_quarantine, store_marts
+from logtally.plans.mart_refresh import RefreshableMarts, refresh_marts, store_marts
+from logtally.plans.marts import Marts, build_marts, build_marts_with_quarantine
 from logtally.schema import STAGED_SCHEMA
 from logtally.sources.scratch import materialize
 from logtally.sources.tables import DayTable
@@ -28,6 +28,11 @@ def marts(spark, tmp_path):
     return Marts(spark, str(tmp_path))
 
 
+@pytest.fixture
+def refreshable(spark, tmp_path):
+    return RefreshableMarts(spark, str(tmp_path))
+
+
 def outcomes(steps):
     return [(step.outcome, step.row_count, step.failed_checks) for step in steps]
 
@@ -85,9 +90,9 @@ def test_quarantine_takes_each_bad_row_once_and_a_rerun_replaces_all(spark, mart
     assert_equal_to_rebuild(marts, [*CLEAN, dirty[-1]])
 
 
-def test_refreshing_equals_rebuilding_and_never_reads_the_logs(spark, marts, at_any_size):
+def test_refreshing_equals_rebuilding_and_never_reads_the_logs(spark, refreshable):
     rows = dirty_requests(1_500, seed=8) + [request(n * HOUR, "untouched") for n in range(70)]
-    store_marts(table(spark, rows), marts)
+    store_marts(table(spark, rows), refreshable)
     loads = {
         "mixed": [*dirty_requests(30, seed=9, span=4 * DAY, nulls=0.1), request(-DAY, "newcomer")],
         "p95-leaps": [request(n, "busy", ms=9_000.0 + n) for n in range(60)],
@@ -96,49 +101,56 @@ def test_refreshing_equals_rebuilding_and_never_reads_the_logs(spark, marts, at_
     for load_id, load in loads.items():
         rows += load
         for _ in range(2):
-            refresh_marts(marts, table(spark, []), table(spark, load), load_id)
-        assert_equal_to_rebuild(marts, rows)
+            refresh_marts(refreshable, table(spark, []), table(spark, load), load_id)
+        assert_equal_to_rebuild(refreshable, rows)
 
 
-def test_a_refresh_that_stops_with_a_day_lost_is_repaired_by_its_rerun(spark, marts):
+def test_a_refresh_that_stops_with_a_day_lost_is_repaired_by_its_rerun(spark, refreshable):
     history, load = dirty_requests(500, seed=8), dirty_requests(30, seed=9)
-    store_marts(table(spark, history), marts)
+    store_marts(table(spark, history), refreshable)
     logs = table(spark, history + load)
     with crash_at(DayTable, "overwrite_days", after=True):
-        refresh_marts(marts, logs, table(spark, load), "load")
-    marts.enriched.overwrite_days(marts.enriched.read().limit(0), {at(DAY).date()})
-    marts.summary.replace(marts.summary.read().limit(0))
+        refresh_marts(refreshable, logs, table(spark, load), "load")
+    refreshable.enriched.overwrite_days(refreshable.enriched.read().limit(0), {at(DAY).date()})
+    refreshable.summary.replace(refreshable.summary.read().limit(0))
     for _ in range(2):
-        refresh_marts(marts, logs, table(spark, load), "load")
-    assert_equal_to_rebuild(marts, history + load)
+        refresh_marts(refreshable, logs, table(spark, load), "load")
+    assert_equal_to_rebuild(refreshable, history + load)
 
 
-def test_a_small_load_costs_far_less_than_a_rebuild(spark, marts, tmp_path):
+def test_a_small_load_costs_far_less_than_a_rebuild(spark, refreshable, tmp_path):
     history = [request(n * 40, f"svc-{n % 5}", ms=float(n % 97)) for n in range(50_000)]
     load = [request(9 * DAY + n, "svc-1", ms=5.0) for n in range(20)]
     drop_file(tmp_path / "logs", history)
     with measured_work(spark) as rebuild:
-        store_marts(spark.read.parquet(str(tmp_path / "logs")), marts)
+        store_marts(spark.read.parquet(str(tmp_path / "logs")), refreshable)
     drop_file(tmp_path / "logs", load)
     with measured_work(spark) as refresh:
-        refresh_marts(marts, spark.read.parquet(str(tmp_path / "logs")), table(spark, load), "load")
+        logs = spark.read.parquet(str(tmp_path / "logs"))
+        refresh_marts(refreshable, logs, table(spark, load), "load")
     assert refresh.rows_read < rebuild.rows_read / 10
     assert refresh.rows_written < rebuild.rows_written / 10
-    assert_equal_to_rebuild(marts, history + load)
+    assert_equal_to_rebuild(refreshable, history + load)
 
 
-def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, marts):
+def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, refreshable):
     history = [request(day * DAY + n) for day in (0, 1, 3, 5) for n in range(60)]
     history.append(request(2 * DAY, cost=0.01))
     late = [request(DAY + 100, cost=0.5)]
-    store_marts(table(spark, history), marts)
-    assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.01]
-    files = set(Path(marts.enriched.path).glob("*=*/*=*/*.parquet"))
+    store_marts(table(spark, history), refreshable)
+    assert column(refreshable.anomalies.read(), "estimated_cost_usd") == [0.01]
+    files = set(Path(refreshable.enriched.path).glob("*=*/*=*/*.parquet"))
 
-    refresh_marts(marts, table(spark, history + late), table(spark, late), "late")
-    assert column(marts.anomalies.read(), "estimated_cost_usd") == [0.5]
+    refresh_marts(refreshable, table(spark, history + late), table(spark, late), "late")
+    assert column(refreshable.anomalies.read(), "estimated_cost_usd") == [0.5]
     assert sorted(file.parents[1].name[-2:] for file in files if file.exists()) == ["02", "07"]
-    assert_equal_to_rebuild(marts, history + late)
+    assert_equal_to_rebuild(refreshable, history + late)
+
+
+def test_a_refresh_takes_over_the_marts_of_a_checked_build(spark, marts, refreshable):
+    build_marts(table(spark, CLEAN), marts)
+    refresh_marts(refreshable, table(spark, CLEAN * 2), table(spark, CLEAN), "load")
+    assert_equal_to_rebuild(refreshable, CLEAN * 2)
 
 
 def test_all_dashboard_tables_describe_the_same_requests(spark, tmp_path):

@@ -24,6 +24,7 @@ SITUATIONS = {
         "anomaly_feed",
         "critical_request_context",
         "enrich_logs",
+        "incremental_mart_refresh",
         "late_log_restatement",
         "latency_degradation",
     ],
@@ -57,6 +58,9 @@ SITUATIONS = {
         "check_totals",
         "cofailure_groups",
         "latency_profile",
+        "live_view_reads",
+        "log_retention",
+        "publish_catalog_views",
         "quality_report",
         "spend_overview",
         "stream_drain_restart",
