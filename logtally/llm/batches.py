@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,14 +19,28 @@ SLAB_BYTES = 2 << 20
 # Every row counts for this much besides its value, which bounds a slab of empty texts too.
 _ROW_BYTES = 128
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand over texts in small batches, unless the session has chosen a size itself.
+
+    A batch is copied several times outside the JVM's heap, and Spark's own limit is 64 MiB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def slabs(values: pa.Array, slab_bytes: int = SLAB_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows, each of at most ``slab_bytes`` plus one value. None is cut."""
+    """Consecutive ranges of rows, of about ``slab_bytes`` each. No value is ever cut."""
     if pa.types.is_list(values.type):
         sizes = values.value_lengths().fill_null(0).to_numpy() * values.type.value_type.byte_width
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    numbers = np.cumsum(sizes + _ROW_BYTES) // slab_bytes
+    ends = np.cumsum(sizes + _ROW_BYTES)
+    total = ends.max(initial=0)
+    numbers = ends * round(total / slab_bytes) // (total + 1)
     return (slice(start, end) for start, end in pairwise(ragged.run_bounds(numbers).tolist()))
 
 
@@ -41,6 +55,7 @@ def with_computed(
 
     Columns of the same names are replaced. The others never leave the JVM.
     """
+    limit_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 

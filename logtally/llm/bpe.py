@@ -20,7 +20,7 @@ from logtally.llm.pretokens import split_pretokens
 from logtally.llm.words import Terms
 
 # Every active rank costs some time per slab, so these are larger than usual.
-_ENCODE_SLAB_BYTES = 6 << 20
+_ENCODE_SLAB_BYTES = 4 << 20
 
 # The bytes that a vocabulary file writes as themselves. The others are numbered from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))

@@ -17,7 +17,7 @@ from logtally.scale.joins import Lookup
 from logtally.schema import free_name
 from logtally.sources.scratch import materialize
 
-_SLAB_BYTES = 4 << 20
+_SLAB_BYTES = 3 << 20
 
 # Between these lengths in tokens, a measure's noise falls with the square root of the length.
 _NOISY_TOKENS, _STEADY_TOKENS = 128, 1024

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import ragged
-from logtally.llm.batches import slabs, text_column, with_computed
+from logtally.llm.batches import limit_arrow_batches, slabs, text_column, with_computed
 from logtally.llm.words import Terms
 from logtally.scale import limits
 from logtally.schema import free_name
@@ -30,6 +30,7 @@ _WORKER_OVERHEAD = 4
 
 def count_terms(docs: DataFrame, split: Splitter, **subsets: Column) -> DataFrame:
     """Each distinct ``term`` with its ``occurrences``, and those in each named subset of rows."""
+    limit_arrow_batches(docs.sparkSession)
     subsets = {"occurrences": F.lit(True), **subsets}
     names = list(subsets)
 
