@@ -7,11 +7,11 @@
 4. Neighbourhoods are cut into tiles, each with the pivot. There, candidates are pruned by their
    signatures and the survivors confirmed on their full sets (see :mod:`logtally.llm.tiles`).
 5. Where a neighbourhood took several tiles, only its outsiders can have links left to find: the
-   members that did not end up with the pivot. Those with too many shingles of their own are ruled
-   out exactly, and the rest are set against all other members, block by block.
+   members that did not end up with the pivot. Those with too many shingles that no other class
+   has are ruled out exactly, and the rest are set against all other members, block by block.
 
 No bucket is capped, and a bucket's pairs are never listed. Copies, near copies and shared passages
-take linear work. Only step 5 can be quadratic: for two huge groups just too far apart to merge.
+take linear work. Only step 5 can be quadratic: for huge groups that only just fail to link.
 """
 
 from pyspark.sql import Column, DataFrame

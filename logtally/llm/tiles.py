@@ -6,8 +6,8 @@ documents that have a surviving partner. It then returns one link for each class
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logtally.llm import ragged
 from logtally.llm.minhash import SIGNATURE_TYPE, MinHash
@@ -56,60 +56,74 @@ def link_within_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
 
 
 def count_private_shingles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per ``pivot`` and outsider ``version``: shingles that no other class around the pivot has.
+    """Per ``pivot`` and outsider's ``version``: its ``private`` shingles, which no other class has.
 
-    ``members`` has ``pivot``, ``tile``, the pivot's number of ``tiles``, ``version``, ``label`` and
-    ``outsider``. The count ``private`` is a lower bound. Each tile sends a shingle on only once,
-    to one of as many shards as there are tiles, so a shingle that all share crowds no task.
+    ``members`` is as above, with the pivot's number of ``tiles`` and the flag ``outsider``. A tile
+    sends each of its shingles once to one of as many shards as there are tiles, so a shingle that
+    all share crowds no task. The shards send back those that stayed within one class.
     """
 
     def deal(tile: pa.Table) -> pa.Table:
         shingles, bounds = minhash.shingle_sets(tile["text"].combine_chunks())
-        shingles, first, times = np.unique(shingles, return_index=True, return_counts=True)
-        holders = tile.select(["version", "label", "outsider"]).take(ragged.owners(bounds)[first])
-        entries = pa.record_batch(
-            {
-                "shingle": shingles.view(np.int64),
-                "version": holders["version"].to_numpy(),
-                "label": holders["label"].to_numpy(),
-                "alone": holders["outsider"].to_numpy() & (times == 1),
-            }
-        )
-        # The shingles are sorted, and their leading bits choose the shard.
-        shards = (shingles >> np.uint64(32)).astype(np.int64) * tile["tiles"][0].as_py() >> 32
-        runs = ragged.run_bounds(shards)
-        return pa.table(
-            {
-                "pivot": pa.repeat(tile["pivot"][0], len(runs) - 1),
-                "shard": shards[runs[:-1]],
-                "entries": ragged.to_lists(entries.to_struct_array(), runs),
-            }
-        )
-
-    def count(shard: pa.Table) -> pa.Table:
-        entries = pa.Table.from_struct_array(shard["entries"].combine_chunks().flatten())
-        shingles, versions, labels, alone = map(np.asarray, entries.sort_by("shingle").columns)
-        runs = ragged.run_bounds(shingles)
-        like_first = alone & (labels == np.repeat(labels[runs[:-1]], np.diff(runs)))
-        private = np.repeat(np.logical_and.reduceat(like_first, runs[:-1]), np.diff(runs))
-        versions, counts = np.unique(versions[private], return_counts=True)
-        pivots = pa.repeat(shard["pivot"][0], len(versions))
-        return pa.table({"pivot": pivots, "version": versions, "private": counts})
+        holders = tile.select(["tile", "label", "outsider"]).take(ragged.owners(bounds))
+        entries, runs = _mark_private(holders.append_column("shingle", [shingles.view(np.int64)]))
+        entries = entries.take(runs[:-1])
+        shards = entries["shingle"].to_numpy() % tile["tiles"][0].as_py()
+        return _in_packets(tile, "shard", shards, entries.to_struct_array())
+
+    def answer(shard: pa.Table) -> pa.Table:
+        entries, _ = _mark_private(pa.Table.from_struct_array(_unpacked(shard)))
+        private = entries.filter(entries["outsider"])
+        return _in_packets(shard, "tile", private["tile"].to_numpy(), private["shingle"])
+
+    def count(tile: pa.Table, answers: pa.Table) -> pa.Table:
+        tile = tile.filter(tile["outsider"])
+        shingles, bounds = minhash.shingle_sets(tile["text"].combine_chunks())
+        is_private = np.asarray(pc.is_in(shingles.view(np.int64), _unpacked(answers)))
+        counts = ragged.sums(is_private, bounds)
+        return tile.select(["pivot", "version"]).append_column("private", [counts])
 
     members = members.select(*_TILE, "tiles", *_TEXT_KEY, "label", "outsider")
-    entry = "struct<shingle long, version long, label long, alone boolean>"
-    return (
-        Lookup(members, _TEXT_KEY)
-        .join(texts, "inner")
-        .groupBy(*_TILE)
-        .applyInArrow(deal, f"pivot long, shard long, entries array<{entry}>")
+    tiles = materialize(Lookup(members, _TEXT_KEY).join(texts, "inner")).groupBy(*_TILE)
+    entry = "struct<tile long, label long, outsider boolean, shingle long>"
+    answers = (
+        tiles.applyInArrow(deal, f"pivot long, shard long, packet array<{entry}>")
         .groupBy("pivot", "shard")
-        .applyInArrow(count, "pivot long, version long, private long")
-        .groupBy("pivot", "version")
-        .agg(F.sum("private").alias("private"))
+        .applyInArrow(answer, "pivot long, tile long, packet array<long>")
+    )
+    both = tiles.cogroup(answers.groupBy(*_TILE))
+    return both.applyInArrow(count, "pivot long, version long, private long")
+
+
+def _mark_private(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Sort by shingle; leave ``outsider`` set where all its holders are outsiders of one label."""
+    entries = entries.take(np.argsort(entries["shingle"].to_numpy()))
+    runs, labels = ragged.run_bounds(entries["shingle"].to_numpy()), entries["label"].to_numpy()
+    run_of = ragged.owners(runs)
+    like_first = entries["outsider"].to_numpy() & (labels == labels[runs[run_of]])
+    private = np.logical_and.reduceat(like_first, runs[:-1])[run_of]
+    return entries.set_column(entries.column_names.index("outsider"), "outsider", [private]), runs
+
+
+def _in_packets(
+    group: pa.Table, name: str, addresses: np.ndarray, items: pa.ChunkedArray
+) -> pa.Table:
+    """One row per distinct address, with the group's ``pivot`` and the ``packet`` of its items."""
+    order = np.argsort(addresses)
+    runs = ragged.run_bounds(addresses[order])
+    return pa.table(
+        {
+            "pivot": pa.repeat(group["pivot"][0], len(runs) - 1),
+            name: addresses[order[runs[:-1]]],
+            "packet": ragged.to_lists(items.combine_chunks().take(order), runs),
+        }
     )
 
 
+def _unpacked(packets: pa.Table) -> pa.Array:
+    return packets["packet"].combine_chunks().flatten()
+
+
 class _ExactSets:
     def __init__(self, shingles: np.ndarray, bounds: np.ndarray) -> None:
         self._codes = pa.array(shingles).dictionary_encode().indices.to_numpy()

@@ -69,6 +69,16 @@ def test_a_common_passage_sends_no_document_to_the_blockwise_comparison(spark, m
     assert found.where("kept").count() == 300
 
 
+def test_two_large_groups_that_overlap_are_not_compared_blockwise(spark, monkeypatch):
+    rng = random.Random(7)
+    common = invented_words(rng, 160)
+    bases = [common + invented_words(rng, 40) for _ in range(2)]
+    texts = [" ".join(edited(rng, base, 1)) for base in bases for _ in range(150)]
+    monkeypatch.delattr(near_duplicates, "_outsiders_against_all")
+    found = find_near_duplicates(documents(spark, texts), tile_documents=16)
+    assert dict(found.groupBy("component_id").count().collect()) == {0: 150, 150: 150}
+
+
 def test_the_threshold_is_exact_and_odd_texts_have_their_sets(spark):
     words = invented_words(random.Random(3), 210)
     at_threshold, below = [words[:104], words[:79]], [words[105:210], words[105:184]]
