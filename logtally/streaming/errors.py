@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.clock import MINUTE, seconds
+from logtally.functions.clock import MINUTE, log_day, seconds
 from logtally.functions.numeric import sum_or_zero
 from logtally.functions.requests import is_failing, is_server_error
 from logtally.operators.events import valid_events
@@ -13,7 +13,7 @@ from logtally.operators.incidents import error_counts, error_fragments, merge_bu
 from logtally.rules import FailureRule
 from logtally.scale.parallel import spread
 from logtally.schema import COST, DOUBLE, LONG, SERVICE, TEXT, TIME, record
-from logtally.sources.days import as_days, distinct_days
+from logtally.sources.days import as_days, days_of, distinct_days
 from logtally.sources.scratch import materialize_measured
 from logtally.sources.tables import DayTable
 from logtally.sources.upserts import add_totals
@@ -81,8 +81,9 @@ class ErrorBursts(StreamJob):
     def commit(self, batch: Batch) -> None:
         fragments, measured = materialize_measured(
             error_fragments(batch.rows, self.gap),
+            earliest=distinct_days(F.col("first_error") - seconds(self.gap)),
             ends=distinct_days("last_error"),
-            reach=distinct_days(F.col("first_error") - seconds(self.gap)),
+            latest=distinct_days(F.col("last_error") + seconds(self.gap)),
         )
         if not measured["ends"]:
             return
@@ -90,8 +91,10 @@ class ErrorBursts(StreamJob):
         def add_batch(stored: DataFrame) -> DataFrame:
             return merge_bursts(stored.unionByName(fragments), self.gap)
 
-        # A burst is filed under its end, and one that ended before the batch's reach cannot change.
+        # A burst is filed under its end. One wholly outside the batch's reach cannot change.
         self.table.recover()
-        first_day = min(as_days(measured["reach"]))
-        open_days = {day for day in self.table.days() if day >= first_day}
-        self.table.rewrite_days(open_days | as_days(measured["ends"]), add_batch, batch.change_id)
+        first_day = min(as_days(measured["earliest"]))
+        later = self.table.read({day for day in self.table.days() if day >= first_day})
+        reached = later.where(F.unix_date(log_day("first_error")) <= max(measured["latest"]))
+        days = days_of(reached, "last_error") | as_days(measured["ends"])
+        self.table.rewrite_days(days, add_batch, batch.change_id)
