@@ -19,7 +19,7 @@ from logtally.llm.near_duplicates import drop_near_duplicates
 from logtally.llm.quality import judge_quality
 from logtally.scale.parallel import spread
 from logtally.session import build_session
-from logtally.sources.scratch import materialize, scratch_scope
+from logtally.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -80,8 +80,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.mode("append").parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 

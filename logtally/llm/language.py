@@ -28,6 +28,7 @@ _LONGEST_GRAM = 4
 _BATCH_EXAMPLES = 64
 _CALIBRATION_BATCHES = 40
 _LONGEST_RUN_WORDS = 24
+_LONGEST_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,8 @@ class _Examples:
     def __init__(
         self, texts: pa.Array, classes: np.ndarray, buckets: int, random: np.random.Generator
     ) -> None:
+        # Text without blanks is cut into pieces the size of words, which keeps every run short.
+        texts = pc.replace_substring_regex(texts, rf"\S{{{_LONGEST_WORD}}}", r"\0 ")
         parts = [split_words(texts[slab]) for slab in slabs(texts)]
         self._words = pa.concat_arrays([part.distinct.take(part.codes) for part in parts])
         self._bounds = ragged.bounds_of(np.concatenate([part.lengths for part in parts]))

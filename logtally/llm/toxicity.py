@@ -5,18 +5,21 @@ then applied to every whole text without a shuffle.
 """
 
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm import ragged
 from logtally.llm.batches import language_column, slabs, text_column, with_computed
 from logtally.llm.convnet import Adagrad, ConvNet, HashedTexts, sigmoid
 from logtally.llm.training import SampleBound, bounded_sample, set_a_fifth_aside
 
 _SLAB_BYTES = 1 << 20
 _BATCH_TEXTS = 32
+_WORDS_PER_PLACE = 4_096
 
 # The G statistic that a word unrelated to the label exceeds once in a thousand times.
 _CHANCE_G = 10.83
@@ -29,7 +32,9 @@ class ToxicitySettings:
     dimensions: int = 4
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
+    # Training ends at whichever of these two comes first.
     steps: int = 300
+    epochs: int = 60
     learning_rate: float = 0.2
     # Applies where a language is unknown, or has too few texts of either label set aside.
     default_threshold: float = 0.3
@@ -100,7 +105,7 @@ def train_toxicity_model(
     for language in sorted(set(languages[set_aside]) - {None}):
         own = set_aside[languages[set_aside] == language]
         if np.bincount(targets[own], minlength=2).min() >= settings.min_calibration_texts:
-            batches = np.array_split(own, 1 + len(own) // _BATCH_TEXTS)
+            batches = _in_batches(texts, own)
             scores = sigmoid(np.concatenate([network.logits(texts.take(b)) for b in batches]))
             thresholds[language] = best_threshold(scores, targets[own], stands_for[own])
     return ToxicityModel(network, thresholds, settings.default_threshold)
@@ -132,14 +137,21 @@ def _fit(
     descents = {name: Adagrad(array, rate) for name, array in network.weights.items()}
     # The damping keeps a word of a single text from being learnt as fast as one of many.
     embedding_descent = Adagrad(network.embeddings, rate / 4, damping=0.01)
-    for _ in range(settings.steps):
-        batch = random.integers(len(targets), size=_BATCH_TEXTS)
+    epochs = (_in_batches(texts, random.permutation(len(targets))) for _ in range(settings.epochs))
+    for batch in islice(chain.from_iterable(epochs), settings.steps):
         by_weights, buckets, by_embeddings = network.gradients(texts.take(batch), targets[batch])
         for name, gradient in by_weights.items():
             descents[name].step(gradient)
         embedding_descent.step(by_embeddings, buckets)
 
 
+def _in_batches(texts: HashedTexts, chosen: np.ndarray) -> list[np.ndarray]:
+    """Batches of about equal size, in which a long text takes the places of several."""
+    ends = np.cumsum(1 + np.diff(texts.bounds)[chosen] // _WORDS_PER_PLACE)
+    numbers = ends * round(ends[-1] / _BATCH_TEXTS) // (ends[-1] + 1)
+    return np.split(chosen, ragged.run_bounds(numbers)[1:-1])
+
+
 def _evidence(texts: HashedTexts, targets: np.ndarray, n_buckets: int) -> np.ndarray:
     """Per bucket, 0 to 1: how far its words lean to toxic texts, where that is more than chance.
 

@@ -64,6 +64,19 @@ def test_training_on_nothing_or_on_one_text(spark):
     assert identify_languages(documents(spark, []), untrained).collect() == []
 
 
+def test_languages_without_blanks_are_learnt_from_very_long_texts(spark):
+    rng = random.Random(4)
+
+    def unbroken(first_letter, length):
+        return "".join(chr(first_letter + rng.randrange(80)) for _ in range(length))
+
+    scripts = {"han": 0x4E00, "kana": 0x3041}
+    values = [(unbroken(first, 300_000), lang) for lang, first in scripts.items()]
+    trained = train_language_model(rows(spark, values, "text string, lang string"))
+    found = trained.predict(pa.array([unbroken(first, 12) for first in scripts.values()]))
+    assert found["lang_pred"].tolist() == list(scripts)
+
+
 def test_the_sample_is_bounded_and_ignores_copies_and_layout(spark):
     values = [(f"text {n}", "many") for n in range(900)]
     values += [(f"{n}" * 400, "long") for n in range(9)]

@@ -31,8 +31,9 @@ def examples(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = [("blorp", "aa", None), ("blorp", None, 7), (None, None, 0)]
-    return train_toxicity_model(rows(spark, examples(1, 800) + unusable, COLUMNS))
+    odd = [("blorp", "aa", None), ("blorp", None, 7), (None, None, 0)]
+    odd.append((prose(random.Random(0), 200_000), "aa", 0))
+    return train_toxicity_model(rows(spark, examples(1, 800) + odd, COLUMNS))
 
 
 def test_gradients_equal_finite_differences():
