@@ -27,7 +27,7 @@ from logtally.schema import LOG_SCHEMA
 from logtally.session import build_session
 from logtally.sources.datasets import read_logs
 from logtally.sources.days import PARTITION, days_of
-from logtally.sources.files import refuse_overlap
+from logtally.sources.files import Location, refuse_overlap
 from logtally.sources.json_lines import write_json_events
 from logtally.sources.sql_files import bundled_sql
 from logtally.sources.streams import message_stream, parquet_stream
@@ -228,11 +228,11 @@ def _publish(args: Namespace, beside: str, **reports: DataFrame) -> None:
     """Write each report in full, replacing that of an earlier run, and preview it."""
     folder = args.reports or f"{beside.rstrip('/')}-reports"
     for name, rows in reports.items():
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-        stored = rows.sparkSession.read.parquet(f"{folder}/{name}")
-        print(f"{name}: {stored.count()} rows written to {folder}/{name}; the first are")
+        spark, path = rows.sparkSession, f"{folder}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        print(f"{name}: {spark.read.parquet(path).count()} rows written to {path}; the first are")
         # The files are numbered in the order of the rows.
-        _deliver(rows.sparkSession.read.parquet(min(stored.inputFiles())))
+        _deliver(spark.read.parquet(Location(spark, path).data_children()[0].uri))
 
 
 def _parser() -> ArgumentParser:

@@ -43,12 +43,13 @@ def run_checks(
     rows: DataFrame, checks: Sequence[Check], violations_path: str
 ) -> tuple[int, dict[Check, int]]:
     """Store every violation at ``violations_path``; count the rows and each check's violations."""
-    scanned, counted = Observation(), Observation()
+    counted = Observation()
     counts = [check.tally().alias(str(n)) for n, check in enumerate(checks)]
-    violations = all_violations(rows.observe(scanned, F.count("*").alias("rows")), checks)
-    violations.observe(counted, *counts).write.mode("overwrite").parquet(violations_path)
+    writer = all_violations(rows, checks).observe(counted, *counts).write.mode("overwrite")
+    # Counted apart, the rows come from Parquet's footers and the checks reach the scan as filters.
+    row_count, _ = together(rows.sparkSession, rows.count, lambda: writer.parquet(violations_path))
     found = counted.get
-    return scanned.get["rows"], {check: found[str(n)] for n, check in enumerate(checks)}
+    return row_count, {check: found[str(n)] for n, check in enumerate(checks)}
 
 
 @scratch_scope()

@@ -58,9 +58,9 @@ def _define_derived(spark: SparkSession, thresholds: Thresholds) -> None:
     in_utc = f"(SELECT {utc_time_sql(logs)} AS event_time, {others} FROM {LOGS_VIEW})"
     views = {
         STAGED_VIEW: view_sql.staged_sql(in_utc),
-        ENRICHED_VIEW: view_sql.enriched_sql(STAGED_VIEW, thresholds),
+        ENRICHED_VIEW: view_sql.enriched_sql(in_utc, thresholds),
         CORE_VIEW: f"SELECT {', '.join(CORE_COLUMNS)} FROM {ENRICHED_VIEW}",
-        "latency_profile": view_sql.latency_profile_sql(STAGED_VIEW, thresholds),
+        "latency_profile": view_sql.latency_profile_sql(in_utc, thresholds),
         "cost_anomalies": view_sql.anomalies_sql(ENRICHED_VIEW, thresholds),
         "service_summary": view_sql.summary_sql(ENRICHED_VIEW),
     }
