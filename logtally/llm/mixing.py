@@ -102,6 +102,21 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return mixed.orderBy(position).drop(position)
 
 
+def with_taken(sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Each row's ``doc_id``, ``source`` and ``size``, the tokens ``taken`` and the ``first_slot``.
+
+    Rows that form one document share its tokens by their sizes, rounded to whole tokens. A row that
+    the mix passes over has 0 taken and no slot.
+    """
+    passes = mix.pieces.groupBy("source", "doc_id").agg(
+        (F.sum("length") / F.max("size")).alias("passes"), F.min("slot").alias("first_slot")
+    )
+    rows = Lookup(passes, ["source", "doc_id"]).join(sizes.select("doc_id", "source", "size"))
+    taken = F.greatest(F.round(F.col("passes") * F.col("size")).cast("long"), F.lit(0))
+    first_slot = F.when(taken > 0, F.col("first_slot"))
+    return rows.withColumns({"taken": taken, "first_slot": first_slot}).drop("passes")
+
+
 def golden_step(slots: int) -> int:
     """A whole number near ``slots`` / golden ratio whose multiples visit every slot, most evenly.
 

@@ -9,14 +9,14 @@ from logtally.llm import bpe, corpus
 from logtally.llm.language import identify_languages, train_language_model
 from logtally.llm.lattice import PieceVocabulary
 from logtally.llm.lm_scoring import score_documents
-from logtally.llm.mixing import cycled_weights, plan_mix, word_sizes
+from logtally.llm.mixing import cycled_weights, plan_mix, with_taken, word_sizes
 from logtally.llm.near_duplicates import find_near_duplicates
 from logtally.llm.neighbours import nearest_neighbours
 from logtally.llm.quality import judge_quality
 from logtally.llm.token_counts import count_tokens
 from logtally.llm.toxicity import score_toxicity, train_toxicity_model
 from logtally.llm.words import WORD_PATTERN
-from logtally.scale.joins import Lookup, join_on
+from logtally.scale.joins import Lookup
 from logtally.scale.parallel import spread
 
 CONTEXT_TOKENS = 1_024
@@ -158,11 +158,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1, 5, and so on."""
     sizes = word_sizes(_documents(spark, data_dir, "source"))
     mix = plan_mix(sizes, cycled_weights(sizes))
-    taken = mix.pieces.groupBy("doc_id", "source").agg(
-        F.sum("length").alias("taken"), F.min("slot").alias("first_slot")
-    )
-    docs = join_on(sizes, taken, ["doc_id", "source"], "left").fillna({"taken": 0})
-    docs = Lookup(mix.sources, ["source"]).join(docs)
+    docs = Lookup(mix.sources, ["source"]).join(with_taken(sizes, mix))
     return docs.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm import corpus, queries
 from logtally.llm.mixing import cycled_weights, golden_step, mixed_documents, plan_mix, word_sizes
+from logtally.sources.datasets import table_path
 from tests.builders import by, column
 from tests.compare import assert_same_rows
 from tests.llm.builders import ODD_TEXTS, documents, rows, words_of
@@ -115,6 +116,19 @@ def test_a_single_source_is_taken_once(spark, texts):
     assert sorted(column(mixed, "doc_id")) == [n for n, text in enumerate(texts) if words_of(text)]
 
 
+def test_rows_that_repeat_an_id_share_what_is_taken_of_it(spark, tmp_path):
+    small = [(0, "a", "w " * 10)] * 3 + [(None, "a", "w " * n) for n in (0, 7, 13)]
+    large = [(n // 2, "b", "w " * 50) for n in range(40)]
+    docs = rows(spark, small + large, "doc_id long, source string, text string")
+    docs.write.parquet(table_path(str(tmp_path), "documents"))
+    found = queries.source_mix(spark, str(tmp_path)).toPandas()
+    capped, rest = found[found.source == "a"], found[found.source == "b"]
+    assert sorted(zip(capped["size"], capped.taken)) == [(0, 0), (7, 21), *[(10, 30)] * 3, (13, 39)]
+    assert (len(rest), rest.taken.max()) == (40, 50)
+    assert rest.taken.sum() == pytest.approx(2_050 - 150, abs=1)
+    assert (found.first_slot.isna() == (found.taken == 0)).all()
+
+
 def test_the_report_meets_every_target(spark, data_dir):
     docs = by(corpus.documents(spark, data_dir), "doc_id")
     found = queries.source_mix(spark, data_dir).toPandas()
