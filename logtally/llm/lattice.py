@@ -1,6 +1,8 @@
 """All the ways to cut words into the pieces of a vocabulary, and sums over them in log space."""
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -14,6 +16,9 @@ _BLANK = b" "
 # Mandelbrot's offset in Zipf's law, by which the piece of rank r has weight 1 / (r + offset).
 _ZIPF_OFFSET = 2.7
 
+# A stretch of more bytes, such as one letter repeated, is summed block by block.
+_LONG_STRETCH = 8_192
+
 
 class PieceVocabulary:
     """Byte strings with log weights. A leading blank marks a piece that starts a word.
@@ -113,7 +118,7 @@ def _forward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The log weight of all paths from the last cut to each position, and through each stretch.
 
-    All stretches advance together, one byte a step.
+    All stretches but the long ones advance together, one byte a step.
     """
     lengths = ends - starts
     arriving = np.full((lengths.max(initial=1), cuts[-1] + 1), -np.inf)
@@ -122,14 +127,53 @@ def _forward(
 
     reached = np.zeros(cuts[-1] + 1)
     totals = np.empty(len(cuts) - 1)
-    stretches, step = np.arange(len(totals)), 0
+    is_long = np.diff(cuts) > _LONG_STRETCH
+    for stretch in np.flatnonzero(is_long):
+        first, last = cuts[stretch] + 1, cuts[stretch + 1]
+        sums = _forward_in_blocks(arriving[:, first : last + 1])
+        reached[first:last], totals[stretch] = sums[:-1], sums[-1]
+
+    stretches, step = np.flatnonzero(~is_long), 0
     while len(stretches):
         step += 1
         positions = cuts[stretches] + step
-        paths = reached[positions - back[:step]] + arriving[:step, positions]
-        best = paths.max(axis=0)
-        totals[stretches] = best + np.log(np.exp(paths - best).sum(axis=0))
+        totals[stretches] = _log_sum(reached[positions - back[:step]] + arriving[:step, positions])
         going_on = positions < cuts[stretches + 1]
         stretches = stretches[going_on]
         reached[positions[going_on]] = totals[stretches]
     return reached, totals
+
+
+def _forward_in_blocks(arriving: np.ndarray) -> np.ndarray:
+    """The same recursion over one stretch of n bytes, in about 3 * sqrt(n) steps.
+
+    It looks back over a window as wide as the longest piece, and is linear in that window. So all
+    blocks first find together how they carry a window from their start to their end. Chaining
+    those transfers gives each block its true first window, from which all advance once more.
+    """
+    size, reach = arriving.shape[1], np.flatnonzero(arriving.max(axis=1) > -np.inf)[-1] + 1
+    blocks = math.isqrt(size)
+    padded = np.pad(arriving[:reach], [(0, 0), (0, -size % blocks)])
+    steps = np.moveaxis(padded.reshape(reach, 1, blocks, -1), -1, 0).copy()
+
+    def advance(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([_log_sum(windows + weights)[None], windows[:-1]])
+
+    unchanged = np.where(np.eye(reach), 0.0, -np.inf)
+    transfers = reduce(advance, steps, np.repeat(unchanged[:, :, None], blocks, axis=2))
+    firsts = [unchanged[0]]
+    for transfer in transfers.T[:-1]:
+        firsts.append(_log_sum(transfer + firsts[-1][:, None]))
+
+    windows, reached = np.array(firsts).T[:, None], np.empty((blocks, len(steps)))
+    for number, weights in enumerate(steps):
+        windows = advance(windows, weights)
+        reached[:, number] = windows[0, 0]
+    return reached.ravel()[:size]
+
+
+def _log_sum(terms: np.ndarray) -> np.ndarray:
+    """Add up along the first axis, in log space."""
+    largest = terms.max(axis=0, initial=np.finfo(float).min)
+    with np.errstate(divide="ignore"):
+        return largest + np.log(np.exp(terms - largest).sum(axis=0))

@@ -38,8 +38,13 @@ def segmentations(vocabulary, word):
     return [(way, math.prod(map(probability.get, way))) for way in spell(f" {word}".encode())]
 
 
-def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(vocabulary):
-    words, times = ["a", "nation", "straße", "漢字", "😀!", "\x00▁"], np.array([1, 2, 3, 4, 5, 6])
+@pytest.mark.parametrize("long_stretch", [1, 4, 100])
+def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(
+    vocabulary, monkeypatch, long_stretch
+):
+    monkeypatch.setattr("logtally.llm.lattice._LONG_STRETCH", long_stretch)
+    words = ["a", "nation", "straße", "漢字", "😀!", "\x00▁", "=" * 13, "hahahahaha"]
+    times = np.arange(1, len(words) + 1)
     expected_marginals, expected_uses = [], Counter()
     for word, weight in zip(words, times):
         ways = segmentations(vocabulary, word)
@@ -54,15 +59,16 @@ def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(voca
     assert {piece: count for piece, count in uses if count} == pytest.approx(expected_uses)
 
 
-def test_a_very_long_word_does_not_underflow():
+@pytest.mark.parametrize("length", [5_000, 100_003])
+def test_a_very_long_word_does_not_underflow(length):
     vocabulary = PieceVocabulary({b"a": -1.0, b"aa": -2.0})
     scores = dict(zip(vocabulary.pieces, vocabulary.log_probabilities))
     blank, one, two = scores[b" "], scores[b"a"], scores[b"aa"]
     before, last = -math.inf, blank
-    for _ in range(5_000):
+    for _ in range(length):
         before, last = last, np.logaddexp(last + one, before + two)
-    found = vocabulary.lattice(pa.array(["a" * 5_000])).log_marginals(vocabulary.log_probabilities)
-    assert found == pytest.approx([last])
+    found = vocabulary.lattice(pa.array(["a" * length])).log_marginals(vocabulary.log_probabilities)
+    assert found == pytest.approx([last], rel=1e-10)
 
 
 def test_a_document_scores_its_words_and_one_end(spark):
