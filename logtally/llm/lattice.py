@@ -1,8 +1,9 @@
 """All the ways to cut words into the pieces of a vocabulary, and sums over them in log space."""
 
 import math
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable
+from functools import lru_cache, partial, reduce
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -16,6 +17,9 @@ _BLANK = b" "
 # Mandelbrot's offset in Zipf's law, by which the piece of rank r has weight 1 / (r + offset).
 _ZIPF_OFFSET = 2.7
 
+# Edges take some hundred bytes for each byte of text, so only those of one span are held at a time.
+_SPAN_BYTES = 1 << 17
+
 # A stretch of more bytes, such as one letter repeated, is summed block by block.
 _LONG_STRETCH = 8_192
 
@@ -32,6 +36,7 @@ class PieceVocabulary:
         lowest = min(scores.values(), default=0.0)
         scores = {bytes([byte]): lowest for byte in range(256)} | scores
         self.pieces = list(scores)
+        self._longest = max(map(len, self.pieces))
         weights = np.array(list(scores.values()))
         self.log_probabilities = weights - np.logaddexp.reduce(weights)
 
@@ -64,87 +69,108 @@ class PieceVocabulary:
         return cls(dict(zip(pieces, scores.tolist())))
 
     def lattice(self, words: pa.Array) -> "Lattice":
-        """Find every occurrence of every piece in the words, each with a blank before it."""
+        """Every occurrence of every piece in the words, each with a blank before it."""
         data, bounds = ragged.from_bytes(words)
-        data = np.insert(data, bounds[:-1], _BLANK[0])
-        starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
         # No piece goes on with a blank, so every walk down the trie ends within its word.
-        data = np.append(data, _BLANK[0])
-        edges, length = [np.empty((3, 0), np.int64)], 0
+        data = np.insert(data, bounds, _BLANK[0])
+        return Lattice(partial(self._find_pieces, data), bounds + np.arange(len(bounds)))
+
+    def _find_pieces(self, data: np.ndarray, first: int, last: int) -> np.ndarray:
+        """The starts, ends and numbers of the pieces that overlap ``data[first:last]``."""
+        starts = np.arange(max(first - self._longest, 0), last)
+        nodes, edges, length = np.zeros(len(starts), np.int64), [], 0
         while len(starts):
             keys = 256 * nodes + data[starts + length]
             places = np.searchsorted(self._keys, keys)
             found = self._keys[places] == keys
             starts, places, length = starts[found], places[found], length + 1
-            nodes, pieces = self._children[places], self._ended[places]
-            edges.append(np.stack([starts, starts + length, pieces])[:, pieces >= 0])
-        return Lattice(*np.concatenate(edges, axis=1), bounds + np.arange(len(bounds)))
+            nodes, pieces, ends = self._children[places], self._ended[places], starts + length
+            edges.append(np.stack([starts, ends, pieces])[:, (pieces >= 0) & (ends > first)])
+        return np.concatenate(edges, axis=1)
 
 
-@dataclass(frozen=True)
 class Lattice:
-    """Edges from ``starts`` to ``ends`` by ``pieces``, within words that have ``bounds``."""
+    """The segmentations of words that have ``bounds``, as paths along edges between positions.
 
-    starts: np.ndarray
-    ends: np.ndarray
-    pieces: np.ndarray
-    bounds: np.ndarray
+    ``find_edges`` gives the starts, ends and pieces of the edges that overlap a span. A position
+    that no edge passes over is a cut, and the stretches between cuts are independent.
+    """
+
+    def __init__(self, find_edges: Callable[[int, int], np.ndarray], bounds: np.ndarray) -> None:
+        self._edges = lru_cache(maxsize=1)(find_edges)
+        self._bounds, self._size = bounds, int(bounds[-1])
+        self._spans = list(pairwise([*range(0, self._size, _SPAN_BYTES), self._size]))
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word, the natural log of the summed probability of all its segmentations."""
-        cuts = self._cuts()
-        _, totals = _forward(self.starts, self.ends, log_probabilities[self.pieces], cuts)
-        return ragged.sums(totals, np.searchsorted(cuts, self.bounds))
+        _, cuts, totals = self._sweep(log_probabilities)
+        return ragged.sums(totals, np.searchsorted(cuts, self._bounds))
 
     def expected_counts(self, log_probabilities: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over segmentations, if words occur ``times``."""
-        cuts, weights, size = self._cuts(), log_probabilities[self.pieces], self.bounds[-1]
-        before, totals = _forward(self.starts, self.ends, weights, cuts)
-        after, _ = _forward(size - self.ends, size - self.starts, weights, size - cuts[::-1])
-        through = before[self.starts] + weights + after[size - self.ends]
-        posteriors = np.exp(through - totals[ragged.owners(cuts)[self.starts]])
-        uses = posteriors * times[ragged.owners(self.bounds)[self.starts]]
-        return np.bincount(self.pieces, uses, len(log_probabilities))
-
-    def _cuts(self) -> np.ndarray:
-        """The positions that no edge passes over. The stretches between them are independent."""
-        size = self.bounds[-1] + 1
-        entered = np.bincount(self.starts + 1, minlength=size)
-        return np.flatnonzero(np.cumsum(entered - np.bincount(self.ends, minlength=size)) == 0)
+        before, cuts, totals = self._sweep(log_probabilities)
+        after = self._sweep(log_probabilities, mirrored=True)[0][::-1]
+        counts = np.zeros(len(log_probabilities))
+        for first, last in self._spans:
+            edges = self._edges(first, last)
+            starts, ends, pieces = edges[:, edges[0] >= first]
+            through = before[starts] + log_probabilities[pieces] + after[ends]
+            posteriors = np.exp(through - totals[np.searchsorted(cuts, ends) - 1])
+            uses = posteriors * times[np.searchsorted(self._bounds, ends) - 1]
+            counts += np.bincount(pieces, uses, len(counts))
+        return counts
+
+    def _sweep(
+        self, log_probabilities: np.ndarray, mirrored: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each position's log weight since the last cut, the cuts, and each stretch's total."""
+        sums, is_cut = np.zeros(self._size + 1), np.ones(self._size + 1, bool)
+        for first, last in reversed(self._spans) if mirrored else self._spans:
+            starts, ends, pieces = self._edges(first, last)
+            if mirrored:
+                starts, ends, first, last = (self._size - at for at in (ends, starts, last, first))
+            behind = np.maximum(first - np.arange((ends - starts).max()), 0)
+            window = np.where(is_cut[behind], 0, sums[behind])
+            sums[first + 1 : last + 1], is_cut[first + 1 : last + 1] = _forward(
+                starts - first, ends - first, log_probabilities[pieces], last - first, window
+            )
+        cuts = np.flatnonzero(is_cut)
+        totals, sums[cuts] = sums[cuts[1:]], 0
+        return sums, cuts, totals
 
 
 def _forward(
-    starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, cuts: np.ndarray
+    starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, size: int, window: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The log weight of all paths from the last cut to each position, and through each stretch.
+    """For positions 1 to ``size``: the log weight of all paths from the cut before, and the cuts.
 
-    All stretches but the long ones advance together, one byte a step.
+    ``window`` has those weights at the positions 0, -1 and so on, as far as an edge can reach.
+    Stretches advance together, one byte a step, unless they are long or began before this span.
     """
-    lengths = ends - starts
-    arriving = np.full((lengths.max(initial=1), cuts[-1] + 1), -np.inf)
-    arriving[lengths - 1, ends] = weights
-    back = np.arange(1, len(arriving) + 1)[:, None]
-
-    reached = np.zeros(cuts[-1] + 1)
-    totals = np.empty(len(cuts) - 1)
-    is_long = np.diff(cuts) > _LONG_STRETCH
-    for stretch in np.flatnonzero(is_long):
-        first, last = cuts[stretch] + 1, cuts[stretch + 1]
-        sums = _forward_in_blocks(arriving[:, first : last + 1])
-        reached[first:last], totals[stretch] = sums[:-1], sums[-1]
-
-    stretches, step = np.flatnonzero(~is_long), 0
-    while len(stretches):
-        step += 1
-        positions = cuts[stretches] + step
-        totals[stretches] = _log_sum(reached[positions - back[:step]] + arriving[:step, positions])
-        going_on = positions < cuts[stretches + 1]
-        stretches = stretches[going_on]
-        reached[positions[going_on]] = totals[stretches]
-    return reached, totals
-
-
-def _forward_in_blocks(arriving: np.ndarray) -> np.ndarray:
+    entered = np.bincount(np.maximum(starts + 1, 0), minlength=size + 1)
+    is_cut = np.cumsum(entered - np.bincount(ends)[: size + 1]) == 0
+    walls = np.flatnonzero(np.concatenate([[True], is_cut[1:-1], [True]]))
+    arriving = np.full((len(window), size + len(window)), -np.inf)
+    arriving[ends - starts - 1, ends] = weights
+
+    sums, reached = np.zeros(size + 1), np.zeros(size + 1)
+    apart = (np.diff(walls) > _LONG_STRETCH) | ~is_cut[walls[:-1]]
+    for start, end in zip(walls[:-1][apart], walls[1:][apart]):
+        own_window = np.zeros_like(window) if is_cut[start] else window
+        sums[start + 1 : end + 1] = _forward_in_blocks(arriving[:, start + 1 : end + 1], own_window)
+
+    back = np.arange(1, len(window) + 1)[:, None]
+    positions, goals, step = walls[:-1][~apart], walls[1:][~apart], 0
+    while len(positions):
+        positions, step = positions + 1, step + 1
+        sums[positions] = _log_sum(reached[positions - back[:step]] + arriving[:step, positions])
+        going_on = positions < goals
+        positions, goals = positions[going_on], goals[going_on]
+        reached[positions] = sums[positions]
+    return sums[1:], is_cut[1:]
+
+
+def _forward_in_blocks(arriving: np.ndarray, window: np.ndarray) -> np.ndarray:
     """The same recursion over one stretch of n bytes, in about 3 * sqrt(n) steps.
 
     It looks back over a window as wide as the longest piece, and is linear in that window. So all
@@ -161,7 +187,7 @@ def _forward_in_blocks(arriving: np.ndarray) -> np.ndarray:
 
     unchanged = np.where(np.eye(reach), 0.0, -np.inf)
     transfers = reduce(advance, steps, np.repeat(unchanged[:, :, None], blocks, axis=2))
-    firsts = [unchanged[0]]
+    firsts = [window[:reach]]
     for transfer in transfers.T[:-1]:
         firsts.append(_log_sum(transfer + firsts[-1][:, None]))
 

@@ -19,7 +19,7 @@ from logtally.llm.term_sums import count_terms, sum_term_values
 from logtally.llm.words import split_lowered_words
 from logtally.sources.scratch import materialize, materialize_measured
 
-# A lattice takes some hundred bytes for each byte of its words.
+# Ordinary words of this much fit in one span of a lattice, whose edges are then found only once.
 _LATTICE_SLAB_BYTES = 1 << 20
 
 

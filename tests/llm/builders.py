@@ -3,8 +3,9 @@
 import random
 import re
 import string
+import tracemalloc
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,16 @@ def documents(
     return rows(spark, values, DOCUMENT_COLUMNS)
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy hold at once for this work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def run_sql(statement: str, docs: DataFrame | str) -> pa.Table:
     """Run DuckDB SQL over ``documents``: a DataFrame, or that table of a data folder."""
     with duckdb.connect() as connection:

@@ -14,7 +14,7 @@ from logtally.llm.lattice import PieceVocabulary
 from logtally.llm.lm_scoring import score_documents
 from tests.builders import by
 from tests.compare import assert_same_rows
-from tests.llm.builders import ODD_TEXTS, documents, invented_words, prose, run_sql
+from tests.llm.builders import ODD_TEXTS, documents, invented_words, peak_bytes, prose, run_sql
 
 TOY = PieceVocabulary({b" a": -1.0, b"ab": -1.5, b"b": -2.0, b"a": -2.5, b" aba": -3.0, b"z": -9.0})
 
@@ -38,10 +38,12 @@ def segmentations(vocabulary, word):
     return [(way, math.prod(map(probability.get, way))) for way in spell(f" {word}".encode())]
 
 
+@pytest.mark.parametrize("span_bytes", [1, 3, 11, 1_000])
 @pytest.mark.parametrize("long_stretch", [1, 4, 100])
 def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(
-    vocabulary, monkeypatch, long_stretch
+    vocabulary, monkeypatch, long_stretch, span_bytes
 ):
+    monkeypatch.setattr("logtally.llm.lattice._SPAN_BYTES", span_bytes)
     monkeypatch.setattr("logtally.llm.lattice._LONG_STRETCH", long_stretch)
     words = ["a", "nation", "straße", "漢字", "😀!", "\x00▁", "=" * 13, "hahahahaha"]
     times = np.arange(1, len(words) + 1)
@@ -59,7 +61,7 @@ def test_marginals_and_expected_counts_equal_a_listing_of_all_segmentations(
     assert {piece: count for piece, count in uses if count} == pytest.approx(expected_uses)
 
 
-@pytest.mark.parametrize("length", [5_000, 100_003])
+@pytest.mark.parametrize("length", [5_000, 300_007])
 def test_a_very_long_word_does_not_underflow(length):
     vocabulary = PieceVocabulary({b"a": -1.0, b"aa": -2.0})
     scores = dict(zip(vocabulary.pieces, vocabulary.log_probabilities))
@@ -71,6 +73,18 @@ def test_a_very_long_word_does_not_underflow(length):
     assert found == pytest.approx([last], rel=1e-10)
 
 
+def test_a_huge_word_takes_little_memory(vocabulary):
+    word = pa.array(["".join(invented_words(random.Random(1), 400_000))])
+    scores = vocabulary.log_probabilities
+    assert peak_bytes(lambda: vocabulary.lattice(word).log_marginals(scores)) < 40 * word.nbytes
+
+
+def test_a_lattice_may_have_no_words():
+    lattice = TOY.lattice(pa.array([], pa.string()))
+    assert lattice.log_marginals(TOY.log_probabilities).tolist() == []
+    assert not lattice.expected_counts(TOY.log_probabilities, np.zeros(0)).any()
+
+
 def test_a_document_scores_its_words_and_one_end(spark):
     docs = documents(spark, ["ABa ab", None])
     scored = score_documents(docs, TOY, F.lit(True), adaptation_steps=0)
