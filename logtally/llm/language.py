@@ -4,6 +4,7 @@ The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classifica
 fitted on a bounded sample, and then applied to every whole text without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -29,6 +30,8 @@ _BATCH_EXAMPLES = 64
 _CALIBRATION_BATCHES = 40
 _LONGEST_RUN_WORDS = 24
 _LONGEST_WORD = 32
+# Hashing takes over a hundred bytes for each character, so it goes by spans of this many.
+_SPAN_CHARACTERS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -63,12 +66,13 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> dict:
         words = split_words(texts)
-        buckets, bounds = _subwords(words.distinct, self.embeddings.shape[1])
-        totals = [
-            words.total(ragged.sums(dimension[buckets], bounds).astype(np.float64))
-            for dimension in self.embeddings
-        ]
-        means = np.stack(totals, axis=1) / np.maximum(words.total(np.diff(bounds)), 1)[:, None]
+        sums = np.zeros((len(self.embeddings), len(words.distinct)))
+        sizes = np.zeros(len(words.distinct), np.int64)
+        for some, buckets, bounds in _Subwords(words.distinct, self.embeddings.shape[1]).by_span():
+            sums[:, some] += [ragged.sums(row[buckets], bounds) for row in self.embeddings]
+            sizes[some] += np.diff(bounds)
+        totals = np.stack([words.total(dimension) for dimension in sums], axis=1)
+        means = totals / np.maximum(words.total(sizes), 1)[:, None]
         probabilities = np.exp(log_softmax(means @ self.output))
         best = np.array(self.languages)[probabilities.argmax(axis=1)]
         best = np.where(np.asarray(pc.match_substring_regex(texts, r"\pL")), best, UNDETERMINED)
@@ -128,28 +132,45 @@ def has_letter() -> Column:
     return text_column().rlike(r"\p{L}")
 
 
-def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each word's character n-grams, with bounds.
+class _Subwords:
+    """The character n-grams of some words, hashed into buckets.
 
     Case is ignored, and whatever is not a letter reads as the edge of a word.
     """
-    letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
-    framed = pc.binary_join_element_wise(" ", pc.ascii_trim_whitespace(letters), " ", "")
-    lengths = pc.utf8_length(framed).to_numpy()
-    joined = ragged.from_bytes(framed)[0].tobytes().decode() + " " * _LONGEST_GRAM
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
-
-    bounds = ragged.bounds_of(lengths)
-    # The characters left in the word at each position; none in a word without letters.
-    room = np.repeat(bounds[1:] * (lengths > 2), lengths) - np.arange(bounds[-1])
-    hashes, grams = np.zeros(bounds[-1], np.uint64), []
-    for offset in range(_LONGEST_GRAM):
-        hashes = extend_hash(hashes, points[offset : offset + bounds[-1]])
-        grams.append((hashes % np.uint64(buckets)).astype(np.int64))
-    fits = room[:, None] > np.arange(_LONGEST_GRAM)
-    # The edge of a word, on its own, belongs to every language.
-    fits[:, 0] &= points[: bounds[-1]] != ord(" ")
-    return np.stack(grams, axis=1)[fits], ragged.bounds_of(fits.sum(axis=1))[bounds]
+
+    def __init__(self, words: pa.Array, buckets: int) -> None:
+        letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", " ")
+        framed = pc.binary_join_element_wise(" ", pc.ascii_trim_whitespace(letters), " ", "")
+        joined = ragged.from_bytes(framed)[0].tobytes().decode() + " " * _LONGEST_GRAM
+        self._points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        self._bounds = ragged.bounds_of(pc.utf8_length(framed).to_numpy())
+        self._buckets = np.uint64(buckets)
+
+    def whole(self) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets of each word, with bounds."""
+        return self._starting_in(0, self._bounds[-1])[1:]
+
+    def by_span(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The same in parts, each for a slice of the words. A word may be in several parts."""
+        for start in range(0, self._bounds[-1], _SPAN_CHARACTERS):
+            yield self._starting_in(start, min(start + _SPAN_CHARACTERS, self._bounds[-1]))
+
+    def _starting_in(self, start: int, end: int) -> tuple[slice, np.ndarray, np.ndarray]:
+        first, last = np.searchsorted(self._bounds, [start + 1, end]) - [1, 0]
+        bounds = self._bounds[first : last + 1]
+        inside = np.clip(bounds, start, end) - start
+        # The characters left in the word at each position; none in a word without letters.
+        word_ends = np.repeat(bounds[1:] * (np.diff(bounds) > 2), np.diff(inside))
+        room = word_ends - np.arange(start, end)
+        hashes, grams = np.zeros(end - start, np.uint64), []
+        for offset in range(_LONGEST_GRAM):
+            hashes = extend_hash(hashes, self._points[start + offset : end + offset])
+            grams.append((hashes % self._buckets).astype(np.int64))
+        fits = room[:, None] > np.arange(_LONGEST_GRAM)
+        # The edge of a word, on its own, belongs to every language.
+        fits[:, 0] &= self._points[start:end] != ord(" ")
+        gram_bounds = ragged.bounds_of(fits.sum(axis=1))[inside]
+        return slice(first, last), np.stack(grams, axis=1)[fits], gram_bounds
 
 
 class _Examples:
@@ -173,7 +194,8 @@ class _Examples:
         wanted = self._random.integers(1, _LONGEST_RUN_WORDS, len(texts), endpoint=True)
         lengths = np.minimum(wanted, end - first)
         starts = self._random.integers(first, end - lengths, endpoint=True)
-        buckets, bounds = _subwords(self._words.take(ragged.ranges(starts, lengths)), self._buckets)
+        words = self._words.take(ragged.ranges(starts, lengths))
+        buckets, bounds = _Subwords(words, self._buckets).whole()
         return buckets, bounds[ragged.bounds_of(lengths)], self._classes[texts]
 
 

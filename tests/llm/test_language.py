@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logtally.llm import corpus, queries
 from logtally.llm.language import identify_languages, train_language_model
 from logtally.llm.training import SampleBound, bounded_sample
-from tests.llm.builders import ODD_TEXTS, documents, prose, rows
+from tests.llm.builders import ODD_TEXTS, documents, invented_words, peak_bytes, prose, rows
 
 # Made-up languages that share some of their syllables.
 SYLLABLES = {"aa": "th er on an re he", "bb": "ch ei un an ge er", "cc": "да не то ли ка ро"}
@@ -44,6 +44,22 @@ def test_an_unknown_script_is_rejected_and_the_whole_text_counts(model):
     assert (found["accepted"].tolist(), found["lang_pred"][1]) == ([False, True], "bb")
 
 
+@pytest.mark.parametrize("span", [1, 7, 500])
+def test_scores_do_not_depend_on_where_spans_cut_the_words(model, monkeypatch, span):
+    rng = random.Random(5)
+    texts = [prose(rng, 3, syllables) for syllables in SYLLABLES.values()]
+    texts = pa.array([*texts, *(text or "" for text in ODD_TEXTS)])
+    uncut = model.predict(texts)
+    monkeypatch.setattr("logtally.llm.language._SPAN_CHARACTERS", span)
+    assert model.predict(texts)["score"] == pytest.approx(uncut["score"], abs=1e-5)
+
+
+@pytest.mark.parametrize("between", ["", " "])
+def test_a_huge_text_takes_little_memory(model, between):
+    text = pa.array([between.join(invented_words(random.Random(6), 400_000))])
+    assert peak_bytes(lambda: model.predict(text)) < 40 * text.nbytes
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     docs = documents(spark, ODD_TEXTS * 2, lang=None).withColumn("score", F.lit("x"))
     found = identify_languages(docs, model).collect()
