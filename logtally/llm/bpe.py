@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, with the same results as the tokenizers library.
 
 A task takes its partition in slabs. The distinct pre-tokens of a slab are merged together through
-one pair occurrence index (see :mod:`logtally.llm.merges`). Nothing is shuffled.
+one pair occurrence index (see :mod:`logtally.llm.merges`). A huge text is cut between pre-tokens
+and fills several slabs. Nothing is shuffled.
 """
 
 import json
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import ragged
-from logtally.llm.batches import text_column, with_computed
+from logtally.llm.batches import slabs, text_column, with_computed
 from logtally.llm.merges import MergeTable
-from logtally.llm.pretokens import split_pretokens
+from logtally.llm.pretokens import cut_into_spans, split_pretokens
 from logtally.llm.words import Terms
 
 # Every active rank costs some time per slab, so these are larger than usual.
 _ENCODE_SLAB_BYTES = 4 << 20
+_SPAN_BYTES = 1 << 20
 
 # The bytes that a vocabulary file writes as themselves. The others are numbered from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -65,8 +67,10 @@ class BytePairVocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the bounds between the texts."""
-        pretokens = self.split(texts)
-        return pretokens.expand(self.encode_pretokens(pretokens.distinct))
+        spans, span_bounds = cut_into_spans(texts, self._specials, _SPAN_BYTES)
+        encoded = (self._encode_slab(spans[slab]) for slab in slabs(spans, _ENCODE_SLAB_BYTES))
+        ids, bounds = ragged.from_lists(ragged.concat_id_lists(encoded))
+        return ids, bounds[span_bounds]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         unknown = len(self._spellings) - 1
@@ -75,6 +79,10 @@ class BytePairVocabulary:
         encoded = ragged.to_bytes(data, token_bounds[bounds]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in encoded], pa.string())
 
+    def _encode_slab(self, spans: pa.Array) -> pa.Array:
+        pretokens = self.split(spans)
+        return ragged.to_lists(*pretokens.expand(self.encode_pretokens(pretokens.distinct)))
+
 
 def encode(docs: DataFrame, vocabulary: BytePairVocabulary, packed: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``.

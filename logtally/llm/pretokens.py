@@ -6,7 +6,7 @@ the special strings of the vocabulary. No merge crosses a cut.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -41,15 +41,48 @@ def split_pretokens(texts: pa.Array, special_strings: Collection[str]) -> Terms:
     return Terms.of(ragged.to_bytes(data, cuts), np.searchsorted(cuts, bounds))
 
 
+def cut_into_spans(
+    texts: pa.Array, special_strings: Collection[str], span_bytes: int
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts in spans of about ``span_bytes``, and the bounds between the texts' spans.
+
+    Split one by one, a text's spans give its very pre-tokens. So a pre-token is never cut.
+    """
+    data, bounds = ragged.from_bytes(texts)
+    cuts = [
+        bounds[n] + cut
+        for n in np.flatnonzero(np.diff(bounds) > span_bytes)
+        for cut in _clean_cuts(data[bounds[n] : bounds[n + 1]], special_strings, span_bytes)
+    ]
+    spans = ragged.to_bytes(data, np.insert(bounds, np.searchsorted(bounds, cuts), cuts))
+    return spans, np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
+
+
+def _clean_cuts(text: np.ndarray, special_strings: Collection[str], step: int) -> Iterator[int]:
+    """After every ``step`` bytes, the next place that the pattern neither crosses nor looks across.
+
+    That is where letters or numbers end or white space begins, outside the special strings.
+    """
+    opened, closed = _find_specials(text, np.array([0, len(text)]), special_strings).T
+    starts = _character_starts(text, np.arange(step, len(text), step))
+    for start, end in pairwise([*starts, len(text)]):
+        kinds = _byte_kinds(text[start:end])
+        left, right = kinds[:-1], kinds[1:]
+        clean = (left != right) & ((left == _LETTER) | (left == _NUMBER) | (right == _WHITE))
+        places = start + 1 + np.flatnonzero(clean)
+        outside = np.searchsorted(opened, places) == np.searchsorted(closed, places, side="right")
+        yield from places[outside][:1]
+
+
 def _find_specials(data: np.ndarray, bounds: np.ndarray, strings: Collection[str]) -> np.ndarray:
     """The start and end of each special string, leftmost and then longest first."""
-    spans = []
-    if strings:
-        longest_first = sorted((string.encode() for string in strings), key=len, reverse=True)
-        pattern = re.compile(b"|".join(map(re.escape, longest_first)))
-        for start, end in pairwise(bounds.tolist()):
-            spans += [match.span() for match in pattern.finditer(data.data, start, end)]
-    return np.array(spans, np.int64).reshape(-1, 2)
+    if not strings:
+        return np.zeros((0, 2), np.int64)
+    longest_first = sorted((string.encode() for string in strings), key=len, reverse=True)
+    pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+    texts = pairwise(bounds.tolist())
+    found = (match.span() for text in texts for match in pattern.finditer(data.data, *text))
+    return np.fromiter(found, (np.int64, 2))
 
 
 def _cut_last_white(cut: np.ndarray, data: np.ndarray, kinds: np.ndarray, wall: np.ndarray) -> None:
@@ -57,9 +90,14 @@ def _cut_last_white(cut: np.ndarray, data: np.ndarray, kinds: np.ndarray, wall:
     white = kinds == _WHITE
     last = np.flatnonzero(white[:-1] & ~white[1:] & ~wall[1:-1])
     cut[last[data[last] == ord(" ")] + 1] = False
-    while (inside_character := data[last] & 0xC0 == 0x80).any():
-        last -= inside_character
-    cut[last] = True
+    cut[_character_starts(data, last)] = True
+
+
+def _character_starts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The first byte of the UTF-8 character at each place."""
+    while (inside_character := data[places] & 0xC0 == 0x80).any():
+        places = places - inside_character
+    return places
 
 
 def _cut_contractions(cut: np.ndarray, data: np.ndarray, wall: np.ndarray) -> None:

@@ -1,5 +1,7 @@
 """Many sequences of different lengths, held as one flat array and the bounds between them."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 
@@ -48,6 +50,11 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def concat_id_lists(parts: Iterable[pa.Array]) -> pa.Array:
+    """Any number of Arrow arrays of lists of 32-bit ids, as one."""
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+
 def from_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of an Arrow string or binary array; null counts as empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")

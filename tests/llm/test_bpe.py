@@ -1,5 +1,6 @@
 """Encoding, decoding and token counts equal those of the tokenizers library."""
 
+import random
 from hashlib import sha256
 from itertools import pairwise
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from logtally.llm import bpe, corpus, queries
 from logtally.llm.merges import MergeTable
+from logtally.llm.pretokens import cut_into_spans
 from logtally.llm.token_counts import count_tokens
 from logtally.scale import limits
 from tests.builders import by, column
-from tests.llm.builders import ODD_TEXTS, documents, rows
+from tests.llm.builders import ODD_TEXTS, documents, invented_words, peak_bytes, rows
 
 AWKWARD = [*"'s \n aé1!", "re", "ll", "  ", "<|endoftext|>", "=="]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.characters(codec="utf-8"), max_size=12).map("".join)
@@ -40,6 +42,28 @@ def test_a_huge_run_is_merged_from_the_left(byte_pairs, tokenizer, unit):
     assert byte_pairs.encode(pa.array([text]))[0].tolist() == library_ids(tokenizer, text)
 
 
+@settings(deadline=None, max_examples=150, database=None)
+@given(st.lists(st.lists(TEXTS, max_size=4).map("".join), max_size=4), st.integers(2, 9))
+def test_the_spans_of_a_text_encode_as_the_whole_text(tokenizer, texts, span_bytes):
+    spans, bounds = cut_into_spans(pa.array(texts, pa.string()), ["<|endoftext|>"], span_bytes)
+    ids = [library_ids(tokenizer, span.decode()) for span in spans.to_pylist()]
+    found = [sum(ids[start:end], []) for start, end in pairwise(bounds)]
+    assert found == [library_ids(tokenizer, text) for text in texts]
+
+
+@pytest.mark.parametrize("gap", [" ", "。", "\n\n<|endoftext|>'s"])
+def test_a_huge_text_is_encoded_slab_by_slab(byte_pairs, tokenizer, monkeypatch, gap):
+    texts = ["", gap.join(invented_words(random.Random(1), 40_000)), "", "it's short"]
+    in_one_slab = peak_bytes(lambda: byte_pairs.encode(pa.array(texts)))
+    monkeypatch.setattr(bpe, "_SPAN_BYTES", len(texts[1]) // 20)
+    monkeypatch.setattr(bpe, "_ENCODE_SLAB_BYTES", len(texts[1]) // 5)
+    results = []
+    assert peak_bytes(lambda: results.extend(byte_pairs.encode(pa.array(texts)))) < in_one_slab / 2
+    ids, bounds = results
+    found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+    assert found == [library_ids(tokenizer, text) for text in texts]
+
+
 def test_a_special_string_does_not_span_two_texts(byte_pairs, tokenizer):
     ids, _ = byte_pairs.encode(pa.array(["<|endof", "text|>"]))
     assert ids.tolist() == library_ids(tokenizer, "<|endof") + library_ids(tokenizer, "text|>")
