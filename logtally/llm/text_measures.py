@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from logtally.llm import ragged
+from logtally.llm.batches import slabs
 from logtally.llm.words import Terms, extend_hash, hash_windows, split_words
 
 SCHEMA = (
@@ -19,6 +20,9 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 8
 ENTROPY_WINDOW_TOKENS = 64
 
+# Counting takes some fifty bytes for each token, so it goes by blocks of this many windows.
+_BLOCK_WINDOWS = 2_048
+
 
 class TextMeasurer:
     """Computes the columns of :data:`SCHEMA` with the vocabulary of a SentencePiece file."""
@@ -33,8 +37,8 @@ class TextMeasurer:
         words = split_words(texts)
         data, byte_bounds = ragged.from_bytes(texts)
         symbols = np.flatnonzero(np.isin(np.arange(256), list(SYMBOLS))[data])
-        pieces = self._model.encode(words.distinct.to_pylist(), num_threads=1)
-        tokens, bounds = words.expand(pa.array(pieces, pa.list_(pa.int32())))
+        pieces = (self._pieces(words.distinct[slab]) for slab in slabs(words.distinct))
+        tokens, bounds = words.expand(ragged.concat_id_lists(pieces))
         return {
             "n_words": words.lengths,
             "word_chars": words.total(pc.utf8_length(words.distinct).to_numpy()),
@@ -47,6 +51,9 @@ class TextMeasurer:
             "token_entropy": _token_entropies(tokens, bounds),
         }
 
+    def _pieces(self, words: pa.Array) -> pa.Array:
+        return pa.array(self._model.encode(words.to_pylist(), num_threads=1), pa.list_(pa.int32()))
+
 
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
@@ -94,10 +101,17 @@ def _token_entropies(tokens: np.ndarray, bounds: np.ndarray) -> pa.Array:
     # The last window reaches back into the one before it, so that it is full too.
     starts = bounds[text_of] + np.minimum(offsets, lengths[text_of] - sizes)
 
+    shares = np.zeros(len(starts))
+    for first in range(0, len(starts), _BLOCK_WINDOWS):
+        block = slice(first, first + _BLOCK_WINDOWS)
+        shares[block] = _window_entropies(tokens, starts[block], sizes[block])
+    return pa.array(ragged.sums(shares, window_bounds) / np.maximum(windows, 1), mask=windows == 0)
+
+
+def _window_entropies(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     window_of = ragged.owners(ragged.bounds_of(sizes))
     keys = np.sort(window_of << 32 | tokens[ragged.ranges(starts, sizes)])
     runs = ragged.run_bounds(keys)
     times = np.diff(runs)
     lost = np.bincount(keys[runs[:-1]] >> 32, times * np.log2(times), len(sizes)) / sizes
-    shares = 1 - lost / np.log2(np.maximum(sizes, 2))
-    return pa.array(ragged.sums(shares, window_bounds) / np.maximum(windows, 1), mask=windows == 0)
+    return 1 - lost / np.log2(np.maximum(sizes, 2))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logtally.llm import corpus, queries
+from logtally.llm import corpus, queries, text_measures
 from logtally.llm.quality import judge_quality
 from logtally.llm.text_measures import TextMeasurer
 from tests.builders import by
@@ -46,6 +46,16 @@ def test_fertility_is_that_of_the_library_word_by_word(measure, sentencepiece_pa
     assert found["token_entropy"] == pytest.approx(sum(bits) / len(bits) / 6)
 
 
+def test_a_huge_text_is_measured_whole_though_in_blocks(measure, sentencepiece_path, monkeypatch):
+    words = invented_words(random.Random(4), 80_000)
+    texts = ["", " ".join(words), "a short one"]
+    in_blocks = measure(*texts)
+    pieces = SentencePieceProcessor(model_file=sentencepiece_path).encode(words)
+    assert in_blocks[1]["n_tokens"] == sum(map(len, pieces))
+    monkeypatch.setattr(text_measures, "_BLOCK_WINDOWS", 1 << 30)
+    assert measure(*texts) == in_blocks
+
+
 def test_the_script_is_that_of_most_words_and_the_first_by_name_on_a_tie(measure):
     found = measure("«да» нет yes", "yes да", "12 34 x", "12 !", "")
     assert [row["script"] for row in found] == ["CYRILLIC", "CYRILLIC", "LATIN", None, None]
