@@ -12,6 +12,9 @@ _NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # How the other values begin. Spark puts quotes around a number too large for a double.
 _OTHER_VALUE = r'\A(true\z|false\z|[\[{"])'
 
+# In well-formed JSON: all up to the next number that stands outside a string, and that number.
+_UP_TO_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.0-9eE]++)'
+
 # An ISO-8601 time with up to six decimals and an optional zone.
 _ISO_TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -37,9 +40,29 @@ def finite_number(text: str) -> Column:
     return F.expr(f"CASE WHEN {fits} THEN {number} END")
 
 
-def whole_number(number: str) -> Column:
-    """The 32-bit integer that a double equals."""
-    return F.expr(f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS INT) END")
+def as_written(text: str, payload: str, key: str) -> Column:
+    """The text that Spark read for a payload's key, with a number's digits as they were sent.
+
+    The parser rounds a bare fraction to a double, so such a payload is read again, numbers quoted.
+    """
+    quoted = F.regexp_replace(payload, _UP_TO_BARE_NUMBER, '$1"$2"')
+    reread = F.from_json(quoted, f"{key} string")[key]
+    return F.when(F.col(text).contains("."), reread).otherwise(F.col(text))
+
+
+def whole_number(text: str, number: str) -> Column:
+    """The 32-bit integer that a JSON number is exactly, given its text and its double.
+
+    The digits decide, since the double may have rounded a tiny fraction away.
+    """
+    mantissa = f"substring_index(lower({text}), 'e', 1)"
+    exponent = f"coalesce(try_cast(split_part(lower({text}), 'e', 2) AS DOUBLE), 0)"
+    significant = f"trim(TRAILING '-0' FROM replace({mantissa}, '.'))"
+    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    is_whole = f"length({significant}) <= greatest({point}, 0)"
+    spelt_otherwise = f"CASE WHEN {is_whole} THEN try_cast({number} AS INT) END"
+    value = f"coalesce(try_cast({text} AS INT), {spelt_otherwise})"
+    return F.expr(f"CASE WHEN {number} IS NOT NULL THEN {value} END")
 
 
 def utc_time(text: str) -> Column:

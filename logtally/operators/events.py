@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.json_values import (
+    as_written,
     calendar_time,
     finite_number,
     json_string,
@@ -60,10 +61,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "event_time": utc_time(f"_raw.{TIME_KEY}"),
         **{key: json_string(f"_raw.{key}", f"_variants.{key}") for key in _TEXT_KEYS},
         **{key: finite_number(f"_raw.{key}") for key in _NUMBER_KEYS},
+        "_status_text": as_written("_raw.http_status", "payload", "http_status"),
     }
     in_range = {
         "event_time": calendar_time("event_time"),
-        "http_status": whole_number("http_status"),
+        "http_status": whole_number("_status_text", "http_status"),
     }
     decoded = _with_raw_fields(messages).withColumns(typed).withColumns(in_range)
     faults = F.struct(*map(_fault, _EVENT_KEYS))

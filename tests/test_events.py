@@ -2,6 +2,8 @@
 
 import json
 from datetime import datetime
+from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -31,6 +33,8 @@ VERDICTS = [
     (event(http_status="200", response_ms="1.5e2", cpu_utilization=-3), VALID),
     (event(service_name='{"a":1}', log_level="true"), VALID),
     (event(http_status=200.0), VALID),
+    (event(http_status=200.0, stack='at "1.5\\" -2\n' * 50_000, inner={"http_status": 0.5}), VALID),
+    (event(http_status=200.0, tags=["a", True, None] * 50_000, last=-1e-7), VALID),
     (event(http_status=-(2**31)), VALID),
     (event(upstream={"http_status": "timeout"}, stack="x" * 100_000), VALID),
     (with_raw("extra", '{"a": 1, "a": 2}'), VALID),
@@ -113,6 +117,19 @@ def test_times_are_taken_to_utc_or_default_to_the_arrival(spark):
     ]
 
 
+def test_a_status_is_whole_by_its_digits_not_by_the_nearest_double(spark):
+    wholes = ["0", "2", "200", "2147483647", "2147483648"]
+    fractions = ["", ".0", ".5", ".050", ".00000000000000001", ".99999999999999999"]
+    exponents = ["", "e0", "E+1", "e2", "e-1", "e-2", "e-3", "e17", "e-400"]
+    texts = list(map("".join, product(["", "-"], wholes, fractions, exponents)))
+    payloads = [with_raw("http_status", form) for text in texts for form in (text, f'"{text}"')]
+    decoded = by(decode_messages(table(spark, messages(payloads), MESSAGE_SCHEMA)), "message_id")
+    for n, text in enumerate(texts):
+        exact = Fraction(text)
+        expected = exact if exact.denominator == 1 and -(2**31) <= exact < 2**31 else None
+        assert decoded[2 * n].http_status == decoded[2 * n + 1].http_status == expected, text
+
+
 def test_decoding_keeps_what_can_be_read(spark):
     damaged = event(timestamp="soon", service_name='café "x"\n', http_status="timeout")
     row = decode_messages(table(spark, messages([damaged]), MESSAGE_SCHEMA)).first()
