@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.clock import HOUR, bucket_number, bucket_time, seconds_between
+from logtally.functions.numeric import all_present
 from logtally.functions.requests import is_server_error
 from logtally.operators.incidents import BUCKET_SECONDS, error_counts, find_episodes
 from logtally.rules import FailureRule
-from logtally.scale.joins import Lookup
+from logtally.scale.joins import Lookup, join_on
 from logtally.schema import SERVICE
 from logtally.sources.scratch import materialize, materialize_measured
 
@@ -30,24 +31,46 @@ _SPREAD_SECONDS = 120.0
 # A service with less than this share of the worst one's errors may be failing by coincidence.
 _MINOR_SHARE = 0.1
 
+# A spell is strong if its service's usual error rate gives the like under once in a million times.
+_STRONG = math.log(1e6)
+
+# A usual error rate starts from one error in so many requests, so that a new service has one too.
+_PRIOR_REQUESTS = 20
+
+# A failure that may be chance counts towards an incident if it sets in this close to it.
+_NEAR_SECONDS = 2 * _SPREAD_SECONDS
+
+# Failures that follow one another over more bucket edges than this are a stream, not one cascade.
+_STREAM_EDGES = 2 * HOUR // BUCKET_SECONDS
+
 _INCIDENT = ("incident_start", "incident_end")
 
 
 def rank_suspects(logs: DataFrame, rule: FailureRule = FailureRule()) -> DataFrame:
     """One row per incident of several services and service in it, the likeliest cause first.
 
-    An incident is a run of adjacent buckets in which more services *begin* to fail than is usual
-    for the fleet. So neither a service that always fails nor a large fleet's steady trickle of
-    failures ties separate incidents together.
+    An incident is a run of onsets that lie close in time and stand out. An onset stands out by its
+    own strength, its errors against the service's usual rate, whatever the size of the fleet. Weak
+    ones do in a surge: a bucket in which more services *begin* to fail than is usual. Any other
+    onset joins an incident that it is near, but neither starts nor prolongs one. So neither a
+    service that always fails nor a large fleet's steady trickle ties separate incidents together.
 
     ``lag_seconds`` is the service's ``onset`` after that of the incident's first major member.
     ``cause_score`` adds up to 1 within an incident; it is a heuristic weight, not a probability.
     """
-    members = _with_onsets(logs, _incident_members(find_episodes(logs, rule)), rule)
+    spells = _with_strength(logs, _spells(find_episodes(logs, rule)))
+    members = _incident_members(materialize(_with_onsets(logs, spells, rule)))
 
     incident = Window.partitionBy("incident_start")
-    size = F.col("server_errors") / (F.max("server_errors").over(incident) * _MINOR_SHARE)
-    first_major_onset = F.min(F.when(F.col("size") >= 1.0, F.col("onset"))).over(incident)
+    # A failure that may be chance is ranked, but does not date an incident that has strong ones.
+    may_lead = F.col("stands_out") | (F.max("strength").over(incident) < _STRONG)
+    members = members.withColumns(
+        {"incident_end": F.max("spell_end").over(incident), "may_lead": may_lead}
+    )
+    most_errors = F.max(F.when(F.col("may_lead"), F.col("server_errors"))).over(incident)
+    size = F.col("server_errors") / (most_errors * _MINOR_SHARE)
+    is_major = F.col("may_lead") & (F.col("size") >= 1.0)
+    first_major_onset = F.min(F.when(is_major, F.col("onset"))).over(incident)
     suspicion = F.least("size", F.lit(1.0)) * F.exp(-F.abs("lag_seconds") / _SPREAD_SECONDS)
     likeliest_first = incident.orderBy(F.desc("suspicion"), "onset", F.asc_nulls_last(SERVICE))
     return (
@@ -69,9 +92,8 @@ def rank_suspects(logs: DataFrame, rule: FailureRule = FailureRule()) -> DataFra
     )
 
 
-def _incident_members(episodes: DataFrame) -> DataFrame:
-    """One row per incident and service, with the start of the service's first spell in it."""
-    spells = materialize(_spells(episodes))
+def _incident_members(spells: DataFrame) -> DataFrame:
+    """One row per incident and service, with the onset of the service's first spell in it."""
     onsets, measured = materialize_measured(
         spells.groupBy("bucket").count(),
         first=F.min("bucket"),
@@ -79,27 +101,62 @@ def _incident_members(episodes: DataFrame) -> DataFrame:
         # At most 144 numbers a day, whatever the traffic.
         counts=F.collect_list("count"),
     )
-    surges = onsets.where(F.col("count") > _background(**measured))
-    # Adjacent buckets have the same distance from their row number.
-    run = F.col("bucket") - F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("bucket"))
-    first_bucket = F.min("bucket").over(Window.partitionBy("run"))
-    calendar = surges.withColumn("run", run).select(
-        "bucket", bucket_time(first_bucket, BUCKET_SECONDS).alias("incident_start")
+    surges = onsets.select("bucket", (F.col("count") > _background(**measured)).alias("surge"))
+    spells = Lookup(surges, ["bucket"]).join(spells)
+    spells = spells.withColumn("stands_out", (F.col("strength") >= _STRONG) | F.col("surge"))
+
+    # An onset may lie in the bucket before its spell's, so near ones can be two buckets apart.
+    around = F.explode(F.sequence(F.col("core") - 2, F.col("core") + 2))
+    calendar = _calendar(spells.where("stands_out")).withColumn("bucket", around)
+    distance = F.greatest(
+        seconds_between("onset", "first_onset"), seconds_between("last_onset", "onset"), F.lit(0.0)
     )
-    spells = Lookup(calendar, ["bucket"]).join(spells, "inner")
-    ends = spells.groupBy("incident_start").agg(F.max("spell_end").alias("incident_end"))
+    in_core = F.col("bucket") == F.col("core")
+    nearest_first = Window.partitionBy(SERVICE, "bucket").orderBy(distance, "core")
     return (
-        Lookup(ends, ["incident_start"])
-        .join(spells)
-        .groupBy(*_INCIDENT, SERVICE)
+        Lookup(calendar, ["bucket"])
+        .join(spells, "inner")
+        .where(F.when(F.col("stands_out"), in_core).otherwise(distance <= _NEAR_SECONDS))
+        .withColumn("choice", F.row_number().over(nearest_first))
+        .where(F.col("choice") == 1)
+        .groupBy("incident_start", SERVICE)
         .agg(
-            bucket_time(F.min("bucket"), BUCKET_SECONDS).alias("first_failing"),
-            F.sum("server_errors").alias("incident_errors"),
-            F.sum("wasted_cost_usd").alias("wasted_cost_usd"),
+            F.min("onset").alias("onset"),
+            *(F.max(name).alias(name) for name in ("spell_end", "strength", "stands_out")),
+            *(F.sum(name).alias(name) for name in ("server_errors", "wasted_cost_usd")),
         )
     )
 
 
+def _calendar(spells: DataFrame) -> DataFrame:
+    """Each bucket (``core``) in which these spells set in, its onsets' span and its incident.
+
+    A bucket continues an incident if its first onset follows within a bucket's length, or if a
+    surge goes on in it. An endless stream of onsets is parted at the weaker half of its ties.
+    """
+    buckets = spells.groupBy(F.col("bucket").alias("core")).agg(
+        F.min("onset").alias("first_onset"),
+        F.max("onset").alias("last_onset"),
+        *(F.max(name).alias(name) for name in ("strength", "surge")),
+    )
+    in_order = Window.partitionBy(F.lit(0)).orderBy("core")
+    before = {name: F.lag(name).over(in_order) for name in buckets.columns}
+    follows = seconds_between(before["last_onset"], "first_onset") <= BUCKET_SECONDS
+    tie = F.when(follows, F.least(before["strength"], "strength"))
+    ties_around = F.collect_list("tie").over(in_order.rangeBetween(-_STREAM_EDGES, _STREAM_EDGES))
+    as_strong = F.size(F.filter("ties_around", lambda other: other >= F.col("tie")))
+    tie_holds = F.col("tie").isNotNull() & (as_strong <= _STREAM_EDGES)
+    surge_goes_on = F.col("surge") & before["surge"] & (F.col("core") == before["core"] + 1)
+    start = F.when(tie_holds | surge_goes_on, None).otherwise(bucket_time("core", BUCKET_SECONDS))
+    return (
+        buckets.withColumn("tie", tie)
+        .withColumn("ties_around", ties_around)
+        .withColumn("start", start)
+        .withColumn("incident_start", F.max("start").over(in_order))
+        .select("core", "first_onset", "last_onset", "incident_start")
+    )
+
+
 def _spells(episodes: DataFrame) -> DataFrame:
     """Each service's episodes with their relapses, by the ``bucket`` in which they set in."""
     in_order = Window.partitionBy(SERVICE).orderBy("episode_start")
@@ -111,12 +168,35 @@ def _spells(episodes: DataFrame) -> DataFrame:
         .agg(
             bucket_number(F.min("episode_start"), BUCKET_SECONDS).alias("bucket"),
             F.max("episode_end").alias("spell_end"),
+            F.sum("requests").alias("requests"),
             F.sum("server_errors").alias("server_errors"),
             F.sum("wasted_cost_usd").alias("wasted_cost_usd"),
         )
     )
 
 
+def _with_strength(logs: DataFrame, spells: DataFrame) -> DataFrame:
+    """Add ``strength``: the log-likelihood ratio of a spell's error rate to the usual one.
+
+    The usual rate is the service's own, in all the buckets in which it does not fail.
+    """
+    totals = logs.where(all_present("event_time")).groupBy(SERVICE).agg(*error_counts())
+    totals = totals.toDF(SERVICE, "all_requests", "all_errors")
+    service = Window.partitionBy(SERVICE)
+    healthy_errors = F.col("all_errors") - F.sum("server_errors").over(service)
+    healthy_requests = F.col("all_requests") - F.sum("requests").over(service)
+
+    errors, requests, usual = F.col("server_errors"), F.col("requests"), F.col("usual")
+    rate = errors / requests
+    of_served = F.when(rate < 1, (requests - errors) * F.log((1 - rate) / (1 - usual))).otherwise(0)
+    strength = F.when(rate > usual, errors * F.log(rate / usual) + of_served).otherwise(0)
+    return (
+        join_on(spells, totals, [SERVICE])
+        .withColumn("usual", (healthy_errors + 1) / (healthy_requests + _PRIOR_REQUESTS))
+        .select(*spells.columns, strength.alias("strength"))
+    )
+
+
 def _background(first: int | None, last: int | None, counts: list[int]) -> float:
     """How many onsets a bucket may have by chance: the usual number plus three of its deviations.
 
@@ -127,27 +207,27 @@ def _background(first: int | None, last: int | None, counts: list[int]) -> float
     return usual + 3 * math.sqrt(usual)
 
 
-def _with_onsets(logs: DataFrame, members: DataFrame, rule: FailureRule) -> DataFrame:
+def _with_onsets(logs: DataFrame, spells: DataFrame, rule: FailureRule) -> DataFrame:
     """Date each onset within the first failing bucket and the one before it.
 
     It is the error from which on the errors most exceed the failing share of the requests.
     """
-    first_failing = bucket_number("first_failing", BUCKET_SECONDS)
-    searched = F.explode(F.array(first_failing - 1, first_failing))
-    requests = logs.withColumn("bucket", bucket_number("event_time", BUCKET_SECONDS))
-    requests = requests.select(SERVICE, "event_time", "http_status", "bucket")
+    searched = F.explode(F.array(F.col("bucket") - 1, "bucket"))
+    requests = logs.withColumn("searched", bucket_number("event_time", BUCKET_SECONDS))
+    requests = requests.select(SERVICE, "event_time", "http_status", "searched")
     steps = (
-        Lookup(members.withColumn("bucket", searched), [SERVICE, "bucket"])
+        Lookup(spells.withColumn("searched", searched), [SERVICE, "searched"])
         .join(requests, "inner")
-        .groupBy(*members.columns, bucket_number("event_time", _ONSET_STEP_SECONDS).alias("step"))
-        .agg(*error_counts(), F.min(F.when(is_server_error(), F.col("event_time"))).alias("onset"))
+        .groupBy(*spells.columns, bucket_number("event_time", _ONSET_STEP_SECONDS).alias("step"))
+        .agg(
+            (F.count_if(is_server_error()) - F.count("*") * rule.min_share).alias("excess"),
+            F.min(F.when(is_server_error(), F.col("event_time"))).alias("onset"),
+        )
     )
-    from_here_on = Window.partitionBy("incident_start", SERVICE).orderBy(F.desc("step"))
-    surplus = F.sum(F.col("server_errors") - F.col("requests") * rule.min_share).over(from_here_on)
+    from_here_on = Window.partitionBy(SERVICE, "bucket").orderBy(F.desc("step"))
     return (
-        steps.withColumn("surplus", surplus)
+        steps.withColumn("surplus", F.sum("excess").over(from_here_on))
         .where(F.col("onset").isNotNull())
-        .groupBy(*members.columns)
+        .groupBy(*spells.columns)
         .agg(F.max(F.struct("surplus", "onset"))["onset"].alias("onset"))
-        .withColumnRenamed("incident_errors", "server_errors")
     )

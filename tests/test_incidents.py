@@ -112,6 +112,66 @@ def test_failures_in_the_background_do_not_fuse_two_outages(spark, background):
     ]
 
 
+def large_fleet(errors=3):
+    """A day on which two more services fail in the middle of every bucket."""
+    failures = [(n * 600 + 300, f"stray-{n}-{twin}") for n in range(144) for twin in range(2)]
+    return [row for failure in failures for row in traffic(*failure, errors=errors)]
+
+
+def cascade(name, start, delays, errors=50):
+    failures = [(start + delay, f"{name}-{place}") for place, delay in enumerate(delays)]
+    return [row for failure in failures for row in traffic(*failure, errors=errors)]
+
+
+def suspects_by_culprit(spark, rows):
+    ranked = rank_suspects(table(spark, rows)).orderBy("cause_rank").toPandas()
+    incidents = [list(suspects.service_name) for _, suspects in ranked.groupby("incident_start")]
+    return {names[0]: names for names in incidents}
+
+
+def test_small_cascades_across_a_bucket_edge_are_found_in_a_large_fleet(spark, at_any_size):
+    rows = [
+        *large_fleet(),
+        *cascade("three", 5 * HOUR, [-30, 30, 50]),
+        *cascade("two", 9 * HOUR, [0, 40]),
+        *cascade("after-strays", 12 * HOUR, [-200, 10], errors=12),
+        *cascade("slow", 15 * HOUR, range(0, HOUR, 200)),
+    ]
+    found = suspects_by_culprit(spark, rows)
+    assert set(found) == {"three-0", "two-0", "after-strays-0", "slow-0"}
+    assert found["three-0"] == ["three-0", "three-1", "three-2"]
+    assert found["two-0"] == ["two-0", "two-1"]
+    assert set(found["slow-0"]) >= {f"slow-{place}" for place in range(18)}
+
+
+@pytest.mark.parametrize("errors", [3, 50])
+def test_an_origin_just_before_a_surge_is_blamed(spark, errors):
+    rows = large_fleet() + cascade("outage", 5 * HOUR, [-40, *range(0, 160, 20)], errors)
+    found = suspects_by_culprit(spark, rows)
+    assert set(found) == {"outage-0"}
+    assert set(found["outage-0"]) >= {f"outage-{place}" for place in range(9)}
+
+
+def test_an_onset_is_judged_against_its_services_usual_rate(spark):
+    rows = large_fleet()
+    for name, start, usual_errors in (("flaky", 5 * HOUR, 200), ("sound", 9 * HOUR, 0)):
+        for place in range(2):
+            rows += traffic(0, f"{name}-{place}", usual_errors, served=800)
+            rows += traffic(start + 30 * place, f"{name}-{place}", errors=26, served=74)
+    assert suspects_by_culprit(spark, rows) == {"sound-0": ["sound-0", "sound-1"]}
+
+
+def test_a_stream_of_strong_failures_is_neither_dropped_nor_fused(spark):
+    rows = large_fleet(errors=10)
+    for hour in (5, 15):
+        rows += cascade(f"outage-{hour}", hour * HOUR, [-30, 30, 90], errors=200)
+    found = suspects_by_culprit(spark, rows)
+    for hour in (5, 15):
+        assert found[f"outage-{hour}-0"][:3] == [f"outage-{hour}-{place}" for place in range(3)]
+    assert {name for names in found.values() for name in names} == {row[SERVICE] for row in rows}
+    assert max(map(len, found.values())) == 7
+
+
 def test_the_service_that_fails_first_is_blamed(spark):
     rng = random.Random(15)
     rows, chains = [], []
