@@ -1,15 +1,15 @@
 """Toxicity scores from a convolutional classifier, with thresholds calibrated by language.
 
 The network (see :mod:`logtally.llm.convnet`) is fitted on a bounded sample of labelled texts, and
-then applied to every whole text without a shuffle.
+then applied to every whole text without a shuffle. All labelled texts set the thresholds.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm import ragged
@@ -20,6 +20,10 @@ from logtally.llm.training import SampleBound, bounded_sample, set_a_fifth_aside
 _SLAB_BYTES = 1 << 20
 _BATCH_TEXTS = 32
 _WORDS_PER_PLACE = 4_096
+_CANDIDATES = np.arange(5, 96) / 100
+
+# The fitted four fifths of the sample are left out one at a time.
+_FOLDS = 4
 
 # The G statistic that a word unrelated to the label exceeds once in a thousand times.
 _CHANCE_G = 10.83
@@ -36,7 +40,7 @@ class ToxicitySettings:
     steps: int = 300
     epochs: int = 60
     learning_rate: float = 0.2
-    # Applies where a language is unknown, or has too few texts of either label set aside.
+    # Applies where a language is unknown, or has too few distinct texts of either label.
     default_threshold: float = 0.3
     min_calibration_texts: int = 10
     seed: int = 0
@@ -75,51 +79,102 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train_toxicity_model(
     labelled: DataFrame, settings: ToxicitySettings = DEFAULT_SETTINGS
 ) -> ToxicityModel:
-    """Learn ``toxic`` (0 or 1) from ``text``, within ``settings.sample``.
+    """Learn ``toxic`` (0 or 1) from ``text``, and a threshold for each ``lang`` if there is one.
 
-    Rows with any other label, or none, are ignored. The sample holds both labels equally where it
-    can; scores are corrected to the labels' shares among all distinct texts. A fifth of it is set
-    aside to find the threshold of the best F1 for each ``lang``, if there is such a column. Without
-    toxic examples every text scores near 0, and with nothing but toxic ones near 1.
+    Rows with any other label, or none, are ignored. The network is fitted on four fifths of
+    ``settings.sample``, which holds both labels equally where it can; scores are corrected to the
+    labels' shares among all distinct texts. A language's threshold has the best F1 over all its
+    distinct labelled texts, each scored by a network that was not fitted on it. Without toxic
+    examples every text scores near 0, and with nothing but toxic ones near 1.
     """
-    lang = language_column(labelled).alias("lang")
-    labelled = labelled.select("text", F.col("toxic").try_cast("int"), lang)
-    sample = bounded_sample(labelled.where(F.col("toxic").isin(0, 1)), ["toxic"], settings.sample)
-    targets, stands_for = sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
-
-    random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-    network = ConvNet(embeddings, settings.widths, settings.filters_per_width, random)
+    lang, key = language_column(labelled).alias("lang"), F.xxhash64(text_column()).alias("key")
+    labelled = labelled.select("text", F.col("toxic").try_cast("int"), lang, key)
+    labelled = labelled.where(F.col("toxic").isin(0, 1))
+    sample = bounded_sample(labelled, ["toxic"], settings.sample)
+    targets = sample["toxic"].to_numpy()
     if len(set(targets)) < 2:
+        network = _new_network(settings, np.random.default_rng(settings.seed))
         network.weights["bias"][:] = 10 if targets.any() else -10
         return ToxicityModel(network, {}, settings.default_threshold)
 
     raw = sample["text"].combine_chunks()
     texts = HashedTexts.joined([HashedTexts.of(raw[slab], settings.buckets) for slab in slabs(raw)])
-    fitted, set_aside = set_a_fifth_aside(targets)
-    _fit(network, texts.take(fitted), targets[fitted], settings, random)
-    network.weights["bias"] += np.log(stands_for[targets == 1][0] / stands_for[targets == 0][0])
-
-    thresholds = {}
-    languages = sample["lang"].to_numpy()
-    for language in sorted(set(languages[set_aside]) - {None}):
-        own = set_aside[languages[set_aside] == language]
-        if np.bincount(targets[own], minlength=2).min() >= settings.min_calibration_texts:
-            batches = _in_batches(texts, own)
-            scores = sigmoid(np.concatenate([network.logits(texts.take(b)) for b in batches]))
-            thresholds[language] = best_threshold(scores, targets[own], stands_for[own])
-    return ToxicityModel(network, thresholds, settings.default_threshold)
+    fitted, _ = set_a_fifth_aside(targets)
+    model = ToxicityModel(_trained(sample, texts, fitted, settings), {}, settings.default_threshold)
+    histogram = _score_histogram(labelled, model, _cross_scores(sample, texts, fitted, settings))
+    return replace(model, thresholds=_thresholds(histogram, settings.min_calibration_texts))
 
 
 def best_threshold(scores: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> float:
     """The threshold with the best weighted F1; of equally good ones, the middle one."""
-    candidates = np.arange(5, 96) / 100
-    flagged = scores >= candidates[:, None]
+    flagged = scores >= _CANDIDATES[:, None]
     f1 = 2 * (flagged @ (weights * targets)) / (flagged @ weights + weights @ targets)
-    best = candidates[np.isclose(f1, f1.max())]
+    best = _CANDIDATES[np.isclose(f1, f1.max())]
     return float(best[len(best) // 2])
 
 
+def _cross_scores(
+    sample: pa.Table, texts: HashedTexts, fitted: np.ndarray, settings: ToxicitySettings
+) -> pa.Table:
+    """Each fitted text's ``cross_score``, from a network fitted without its fifth of the sample.
+
+    The model itself scores these texts too well, and a small corpus has few others.
+    """
+    fitted = fitted[np.argsort(sample["toxic"].to_numpy()[fitted], kind="stable")]
+    scores = np.zeros(len(sample))
+    for fold in range(min(_FOLDS, len(fitted))):
+        left_out = fitted[fold::_FOLDS]
+        network = _trained(sample, texts, np.setdiff1d(np.arange(len(sample)), left_out), settings)
+        for batch in _in_batches(texts, left_out):
+            scores[batch] = sigmoid(network.logits(texts.take(batch)))
+    return sample.select(["key", "toxic"]).append_column("cross_score", [scores]).take(fitted)
+
+
+def _score_histogram(labelled: DataFrame, model: ToxicityModel, crossed: pa.Table) -> DataFrame:
+    """The number of distinct ``texts`` by language, label and ``level``.
+
+    A level is the highest candidate threshold that a score reaches, so it is flagged exactly where
+    the score is.
+    """
+    known = F.broadcast(labelled.sparkSession.createDataFrame(crossed))
+    scored = score_toxicity(labelled.where(F.col("lang").isNotNull()), model)
+    score = F.coalesce("cross_score", "score")
+    reached = F.filter(F.lit([0.0, *_CANDIDATES.tolist()]), lambda level: level <= score)
+    return (
+        scored.join(known, ["key", "toxic"], "left")
+        .groupBy("lang", "toxic", F.array_max(reached).alias("level"))
+        .agg(F.count_distinct("key").alias("texts"))
+    )
+
+
+def _thresholds(histogram: DataFrame, min_texts: int) -> dict[str, float]:
+    """The best threshold of each language that has ``min_texts`` texts of both labels."""
+    of_label = F.sum("texts").over(Window.partitionBy("lang", "toxic"))
+    cells = histogram.withColumn("enough", of_label >= min_texts).where("enough")
+    return {
+        language: best_threshold(*own[["level", "toxic", "texts"]].to_numpy().T)
+        for language, own in cells.toArrow().to_pandas().groupby("lang")
+        if own["toxic"].nunique() == 2
+    }
+
+
+def _new_network(settings: ToxicitySettings, random: np.random.Generator) -> ConvNet:
+    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
+    return ConvNet(embeddings, settings.widths, settings.filters_per_width, random)
+
+
+def _trained(
+    sample: pa.Table, texts: HashedTexts, chosen: np.ndarray, settings: ToxicitySettings
+) -> ConvNet:
+    """A network fitted on the ``chosen`` texts of the sample, corrected to the labels' shares."""
+    targets, stands_for = sample["toxic"].to_numpy(), sample["stands_for"].to_numpy()
+    random = np.random.default_rng(settings.seed)
+    network = _new_network(settings, random)
+    _fit(network, texts.take(chosen), targets[chosen], settings, random)
+    network.weights["bias"] += np.log(stands_for[targets == 1][0] / stands_for[targets == 0][0])
+    return network
+
+
 def _fit(
     network: ConvNet,
     texts: HashedTexts,

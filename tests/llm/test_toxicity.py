@@ -1,20 +1,28 @@
 """The convolutional classifier: its gradients, and its verdicts on held-out texts."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.llm import corpus, queries
+from logtally.llm import corpus, queries, toxicity
 from logtally.llm.convnet import ConvNet, HashedTexts
-from logtally.llm.toxicity import best_threshold, score_toxicity, train_toxicity_model
+from logtally.llm.toxicity import (
+    ToxicitySettings,
+    best_threshold,
+    score_toxicity,
+    train_toxicity_model,
+)
+from logtally.llm.training import SampleBound
 from tests.llm.builders import ODD_TEXTS, documents, prose, rows
 
 # Harmless stand-ins for insults, made up for these tests.
 MARKERS = {"aa": ["blorp", "snarf", "quux"], "bb": ["zwirk", "flumm"]}
 COLUMNS = "text string, lang string, toxic int"
+SMALL_SAMPLE = ToxicitySettings(sample=SampleBound(documents=200))
 
 
 def example(rng, lang, toxic):
@@ -66,6 +74,53 @@ def test_unseen_texts_are_judged_by_their_languages_threshold(spark, model):
     assert (scored.flagged == scored.toxic).mean() >= 0.98
 
 
+def in_language(rng, lang, labels):
+    return [(example(rng, "aa", toxic)[0], lang, toxic) for toxic in labels]
+
+
+def test_a_rare_language_is_calibrated_on_texts_beyond_the_sample(spark):
+    rng = random.Random(4)
+    values = [
+        *examples(4, 2_000),
+        *in_language(rng, "rare", [0, 1] * 20),
+        *in_language(rng, None, [0, 1] * 20),
+        *in_language(rng, "copied", [0, 1] * 5) * 10,
+        *in_language(rng, "polite", [0] * 40),
+    ]
+    model = train_toxicity_model(rows(spark, values, COLUMNS), SMALL_SAMPLE)
+    assert set(model.thresholds) == {*MARKERS, "rare"}
+
+
+def test_a_small_corpus_is_calibrated_on_its_fitted_texts_too(spark):
+    values = in_language(random.Random(6), "aa", [0, 0, 1] * 10)
+    assert set(train_toxicity_model(rows(spark, values, COLUMNS)).thresholds) == {"aa"}
+
+
+def test_thresholds_equal_a_search_over_every_labelled_text(spark):
+    rng = random.Random(5)
+    # Label noise made up for this test, so that the scores of the two labels overlap.
+    noisy = [(text, lang, toxic ^ (rng.random() < 0.1)) for text, lang, toxic in examples(5, 1_200)]
+    labelled = rows(spark, noisy + noisy[:300] * 2, COLUMNS)
+    with patch.object(toxicity, "_score_histogram", wraps=toxicity._score_histogram) as histogram:
+        model = train_toxicity_model(labelled, SMALL_SAMPLE)
+
+    scored = score_toxicity(labelled.distinct(), model).withColumn("key", F.xxhash64("text"))
+    scored = scored.toPandas().merge(histogram.call_args.args[2].to_pandas(), how="left")
+    fitted = scored.dropna()
+    assert len(fitted) == 160
+    assert abs(fitted.score - fitted.toxic).mean() < abs(fitted.cross_score - fitted.toxic).mean()
+    scored["score"] = scored.cross_score.fillna(scored.score)
+    assert model.thresholds == {
+        lang: best_threshold(own.score.to_numpy(), own.toxic.to_numpy(), np.ones(len(own)))
+        for lang, own in scored.groupby("lang")
+    }
+
+
+def test_training_on_two_texts_without_languages(spark):
+    labelled = rows(spark, [(None, 0), ("blorp", 1)], "text string, toxic int")
+    assert train_toxicity_model(labelled).thresholds == {}
+
+
 def test_a_score_ignores_its_neighbours_and_covers_the_end_of_a_long_text(model):
     rng = random.Random(3)
     clean = prose(rng, 40_000)
