@@ -18,6 +18,7 @@ from logtally.functions.scoring import health_status, is_cost_anomaly, is_latenc
 from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
+from logtally.scale.moments import with_trailing_moments
 from logtally.scale.parallel import together
 from logtally.scale.percentiles import Census
 from logtally.scale.slices import GroupSizes
@@ -28,6 +29,8 @@ from logtally.schema import COST, ENRICHED_SCHEMA, LATENCY, REQUEST_ORDER, SERVI
 TAIL_LIMIT = "tail_limit_ms"
 EXACT_Z = "exact_z"
 
+FRAME_COLUMNS = ("frame_rows", "rolling_cost_sum", "rolling_cost_mean", "rolling_cost_std")
+
 CORE_COLUMNS = (
     "event_time",
     "service_name",
@@ -53,6 +56,11 @@ def frame_statistics(in_order: WindowSpec, frame_rows: int) -> dict[str, Column]
     }
 
 
+def bulk_frame_statistics(ordered: DataFrame, groups: Sequence[str], frame_rows: int) -> DataFrame:
+    """Add :func:`frame_statistics` to many requests that are already grouped and sorted."""
+    return with_trailing_moments(ordered, groups, COST, frame_rows, FRAME_COLUMNS)
+
+
 def with_cost_baseline(
     staged: DataFrame,
     frame_rows: int = Thresholds.frame_rows,
@@ -61,7 +69,8 @@ def with_cost_baseline(
 ) -> DataFrame:
     """Add :func:`frame_statistics` to every request."""
     columns = partial(frame_statistics, frame_rows=frame_rows)
-    return over_trailing_rows(staged, [SERVICE], order, frame_rows, columns, sizes)
+    in_bulk = partial(bulk_frame_statistics, frame_rows=frame_rows)
+    return over_trailing_rows(staged, [SERVICE], order, frame_rows, columns, sizes, in_bulk)
 
 
 def with_cost_scores(framed: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

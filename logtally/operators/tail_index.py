@@ -38,17 +38,20 @@ class Folded(NamedTuple):
 
 def build(requests: DataFrame, percentiles: DataFrame, weight: Column | None = None) -> DataFrame:
     """The index of ``requests``, given each service's ``TAIL_LIMIT`` and ``value_count``."""
-    limit = F.col(TAIL_LIMIT)
-    reach = F.when(F.col("value_count") > _FEW_REQUESTS, F.abs(limit) * _NEAR)
     timed = requests.drop(TAIL_LIMIT).where(F.col(LATENCY).isNotNull())
     return (
         Lookup(percentiles, [SERVICE])
         .join(timed, "inner")
-        .groupBy(SERVICE, TAIL_LIMIT, _lumped(limit - reach, limit + reach))
+        .groupBy(SERVICE, TAIL_LIMIT, _lumped(*_near_edges()))
         .agg(F.sum(F.lit(1) if weight is None else weight).alias("requests"))
     )
 
 
+def is_near() -> Column:
+    """Whether the index keeps a latency, given its service's ``TAIL_LIMIT`` and ``value_count``."""
+    return F.coalesce(_lumped(*_near_edges()) == F.col(LATENCY), F.lit(False))
+
+
 def fold(
     index: DataFrame,
     load: DataFrame,
@@ -77,6 +80,7 @@ def fold(
     renewed = build(merged, found.table.where(~is_lost), F.col("requests"))
     if found.measured["lost"]:
         requests = all_requests_of(Lookup(found.table.where(is_lost).select(SERVICE), [SERVICE]))
+        requests = materialize(requests.select(SERVICE, LATENCY))
         exact = Census(requests, [SERVICE], LATENCY, quantile).percentiles()
         renewed = renewed.union(build(requests, exact))
 
@@ -86,6 +90,12 @@ def fold(
     return Folded(renewed, Lookup(compared.where(crosses).select(SERVICE).distinct(), [SERVICE]))
 
 
+def _near_edges() -> tuple[Column, Column]:
+    limit = F.col(TAIL_LIMIT)
+    reach = F.when(F.col("value_count") > _FEW_REQUESTS, F.abs(limit) * _NEAR)
+    return limit - reach, limit + reach
+
+
 def _lumped(low: Column, high: Column) -> Column:
     """The latency, or a far value if it lies beyond an edge that is not null."""
     latency = F.col(LATENCY)

@@ -15,7 +15,7 @@ from logtally.functions.clock import hour_start
 from logtally.functions.scoring import is_latency_tail
 from logtally.operators import tail_index
 from logtally.operators.anomalies import list_anomalies
-from logtally.operators.enrichment import TAIL_LIMIT, as_enriched, baselines, with_health
+from logtally.operators.enrichment import TAIL_LIMIT, baselines, with_health, with_spend
 from logtally.operators.health import SUMS_SCHEMA, sum_requests, summary_from_sums
 from logtally.operators.restatement import count_hourly, find_disturbance
 from logtally.operators.staging import stage
@@ -23,14 +23,17 @@ from logtally.plans.marts import Marts
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
-from logtally.schema import ENRICHED_SCHEMA, SERVICE, TIME, record
+from logtally.schema import BOOLEAN, ENRICHED_SCHEMA, SERVICE, TIME, record
 from logtally.sources.days import Day
 from logtally.sources.files import Location
 from logtally.sources.scratch import materialize, scratch_scope
 from logtally.sources.tables import DayTable, Part, PartedTable, Table, checked_id
 
 _P95 = "service_p95_ms"
-_SERVICE_BUCKET = f"pmod(xxhash64({SERVICE}), 8)"
+_NEAR = "is_near_p95"
+_SERVICE_BUCKETS = 8
+_NEAR_PART = _SERVICE_BUCKETS
+_PART = f"if({_NEAR}, {_NEAR_PART}, pmod(xxhash64({SERVICE}), {_SERVICE_BUCKETS}))"
 _UNFINISHED = "unfinished"
 
 
@@ -40,6 +43,9 @@ class EnrichedMart(PartedTable):
 
     The files hold every flag and label, but not ``service_p95_ms``. That is one number per service,
     which nearly every load moves a little, so it is stored in the summary and added on reading.
+
+    The requests that a moving p95 passes are scattered over all days. So each day keeps those near
+    their service's p95 in a small part of their own, and relabelling them spares the other parts.
     """
 
     summary: Table
@@ -48,15 +54,19 @@ class EnrichedMart(PartedTable):
         p95 = self.summary.read().select(SERVICE, F.col("p95_latency_ms").alias(_P95))
         return Lookup(p95, [SERVICE]).join(super().read(days)).select(*ENRICHED_SCHEMA.names)
 
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        return rows if _NEAR in rows.columns else rows.withColumn(_NEAR, F.lit(False))
+
 
 class RefreshableMarts(Marts):
     """The three marts, and the two small tables from which a refresh works."""
 
     @property
     def enriched(self) -> EnrichedMart:
-        stored = record(*(field for field in ENRICHED_SCHEMA if field.name != _P95))
+        fields = (field for field in ENRICHED_SCHEMA if field.name != _P95)
+        stored = record(*fields, **{_NEAR: BOOLEAN})
         path = super().enriched.path
-        return EnrichedMart(self.spark, path, stored, part=_SERVICE_BUCKET, summary=self.summary)
+        return EnrichedMart(self.spark, path, stored, part=_PART, summary=self.summary)
 
     @property
     def hourly_sums(self) -> DayTable:
@@ -84,7 +94,7 @@ def store_marts(
     """Build, or repair, the marts from all logs, without running any check."""
     scored, limits = baselines(logs, thresholds)
     marts.state.write_text(_UNFINISHED)
-    marts.enriched.replace(as_enriched(scored, limits))
+    marts.enriched.replace(_as_stored(scored, limits))
     stored = PartedTable.read(marts.enriched)
 
     def store_sums_and_summary() -> None:
@@ -137,7 +147,8 @@ def _prepare(
     hours = stored_hours.select(*load_hours.columns).union(load_hours)
 
     def parts(of_hours: DataFrame) -> set[Part]:
-        return mart.parts_of(of_hours.withColumnRenamed("hour_start", "event_time"))
+        rows = of_hours.withColumnRenamed("hour_start", "event_time")
+        return _with_near_parts(mart.parts_of(rows.withColumn(_NEAR, F.lit(False))))
 
     def stored_rows_of(services: Lookup) -> DataFrame:
         return services.join(mart.read_parts(parts(services.join(hours, "semi"))), "semi")
@@ -153,12 +164,13 @@ def _prepare(
         ),
     )
     index = touched.join(marts.tail_index.read(), "anti").unionByName(tails.index)
-    limits = Lookup(index.select(SERVICE, TAIL_LIMIT).distinct(), [SERVICE])
+    value_count = F.sum("requests").alias("value_count")
+    limits = Lookup(index.groupBy(SERVICE, TAIL_LIMIT).agg(value_count), [SERVICE])
     passed = F.col("is_latency_tail") != is_latency_tail(TAIL_LIMIT)
 
     def rescore() -> DataFrame:
         needed = stage(mart.read_parts(parts(disturbance.hours.table)), load)
-        return materialize(as_enriched(disturbance.rescore(needed), limits))
+        return materialize(_as_stored(disturbance.rescore(needed), limits))
 
     rescored, stale_parts, relabelled_parts = together(
         marts.spark,
@@ -166,8 +178,11 @@ def _prepare(
         lambda: parts(disturbance.hours.table.where("stale")),
         lambda: mart.parts_of(limits.join(stored_rows_of(tails.crossing)).where(passed)),
     )
-    kept = disturbance.undisturbed(mart.read_parts(stale_parts | relabelled_parts))
-    enriched = with_health(kept, limits).drop(TAIL_LIMIT).unionByName(rescored)
+    changed_parts = _with_near_parts(stale_parts | relabelled_parts)
+    kept = with_health(disturbance.undisturbed(mart.read_parts(changed_parts)), limits)
+    # A kept row never leaves the near part, as its service's part may not be rewritten with it.
+    kept = kept.withColumn(_NEAR, F.col(_NEAR) | tail_index.is_near())
+    enriched = kept.select(*rescored.columns).union(rescored)
     new_hours = sum_requests(rescored, hour_start())
     all_hours = disturbance.undisturbed(stored_hours, "hour_start").unionByName(new_hours)
     summary = touched.join(marts.summary.read(), "anti")
@@ -178,9 +193,18 @@ def _prepare(
         table.overwrite_days(table.gather(stored.unionByName(rows)), disturbance.stale_days)
 
     return [
-        lambda: mart.overwrite_days(mart.gather(enriched)),
+        lambda: mart.overwrite_parts(mart.gather(enriched), changed_parts),
         lambda: restate(marts.anomalies, list_anomalies(rescored, thresholds)),
         lambda: restate(marts.hourly_sums, new_hours),
         lambda: marts.summary.replace(summary),
         lambda: marts.tail_index.replace(index),
     ]
+
+
+def _as_stored(scored: DataFrame, limits: Lookup) -> DataFrame:
+    enriched = with_spend(with_health(scored, limits))
+    return enriched.select(*ENRICHED_SCHEMA.names, tail_index.is_near().alias(_NEAR))
+
+
+def _with_near_parts(parts: set[Part]) -> set[Part]:
+    return parts | {(day, _NEAR_PART) for day, _ in parts}

@@ -19,6 +19,7 @@ from logtally.scale.slices import (
 from logtally.sources.scratch import materialize
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+BulkColumns = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def over_trailing_rows(
@@ -28,6 +29,7 @@ def over_trailing_rows(
     frame_rows: int,
     columns: WindowColumns,
     sizes: GroupSizes | None = None,
+    in_bulk: BulkColumns | None = None,
 ) -> DataFrame:
     """Add window columns that look at a row and at most ``frame_rows - 1`` rows before it.
 
@@ -38,12 +40,18 @@ def over_trailing_rows(
 
     ``rows`` is read more than once and must hold the same rows each time. Passing the groups'
     ``sizes``, where they are known, saves one of these scans.
+
+    ``in_bulk`` adds the same columns in a way that only pays on large tables. It gets the rows
+    already shuffled and sorted, and the names of the columns that tell their groups apart.
     """
     order = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     sizes = sizes or measure_groups(rows, keys)
     width = limits.window_partitions(rows.sparkSession, sizes.total)
 
     def over_groups(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+        if in_bulk and sizes.total > limits.group_rows(rows.sparkSession):
+            table = table.repartition(width, *groups) if width else table.repartition(*groups)
+            return in_bulk(table.sortWithinPartitions(*groups, *ascending(order)), groups)
         table = table.repartition(width, *groups) if width else table
         return table.withColumns(columns(Window.partitionBy(*groups).orderBy(*ascending(order))))
 

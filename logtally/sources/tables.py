@@ -47,7 +47,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows, and whatever schema it had. If computing fails, both stay."""
-        rows = conform(rows, self.schema)
+        rows = self._conformed(rows)
         with scratch_scope():
             self._write_whole(materialize(rows) if self.folder.data_children() else rows)
 
@@ -58,6 +58,13 @@ class Table:
     def _write_whole(self, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.path)
 
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        """The rows with any columns that the table stores but does not show its readers."""
+        return rows
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return conform(self._completed(rows), self.schema)
+
     def _scan(self, folders: Iterable[Location]) -> DataFrame:
         paths = [folder.uri for folder in folders if folder.exists()]
         if not paths:
@@ -99,14 +106,14 @@ class DayTable(Table):
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each partition becomes few files. Spark splits large ones."""
         keys = self._partition_keys()
-        return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+        return self._completed(rows).withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
     def replace(self, rows: DataFrame) -> None:
         if self.has_other_layout():
             super().replace(rows)
         else:
             self.recover()
-            self._publish(self.gather(conform(rows, self.schema)), self._partitions(self.days()))
+            self._publish(self.gather(self._conformed(rows)), self._partitions(self.days()))
         self.create()
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> set[Day]:
@@ -186,7 +193,7 @@ class DayTable(Table):
         staged = (self.folder / "_pending").make_work_folder("load")
         try:
             if (rows := compute()) is not None:
-                self._write(self.gather(conform(rows, self.schema)), staged.uri, "static")
+                self._write(self.gather(self._conformed(rows)), staged.uri, "static")
         except Exception:
             staged.remove()
             raise
@@ -220,14 +227,21 @@ class DayTable(Table):
 
     def _publish(self, rows: DataFrame, partitions: Collection[str]) -> None:
         written = Observation()
+        if partitions:
+            rows = self._completed(rows).observe(written, self._paths())
+        self._write(rows, self.path, "dynamic")
+        self._empty_unwritten(partitions, written)
+
+    def _paths(self) -> Column:
+        """An aggregate of the partitions that rows belong in, as paths within the table."""
         steps = [
             F.concat(F.lit(f"{name}="), F.coalesce(key.cast("string"), F.lit(_NO_DAY)))
             for name, key in self._partition_keys().items()
         ]
-        if partitions:
-            rows = rows.observe(written, F.collect_set(F.concat_ws("/", *steps)).alias("paths"))
-        self._write(rows, self.path, "dynamic")
-        # A dynamic overwrite skips the partitions for which no row is left.
+        return F.collect_set(F.concat_ws("/", *steps)).alias("paths")
+
+    def _empty_unwritten(self, partitions: Collection[str], written: Observation) -> None:
+        """A dynamic overwrite skips the partitions for which no row is left."""
         for path in set(partitions).difference(written.get["paths"] if partitions else ()):
             self._scan([]).write.mode("overwrite").parquet((self.folder / path).uri)
 
@@ -236,7 +250,7 @@ class DayTable(Table):
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         keys = self._partition_keys()
-        writer = conform(rows, self.schema).withColumns(keys).write.partitionBy(*keys)
+        writer = self._conformed(rows).withColumns(keys).write.partitionBy(*keys)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(path)
 
     def _partition_keys(self) -> dict[str, Column]:
@@ -272,7 +286,14 @@ class PartedTable(DayTable):
 
     def read_parts(self, parts: Collection[Part]) -> DataFrame:
         """The rows of these parts; no other part is even listed."""
-        return self._scan(self.day_folder(day) / f"{_PART}={number}" for day, number in parts)
+        return self._scan(self.folder / _part_name(part) for part in parts)
+
+    def overwrite_parts(self, rows: DataFrame, parts: Collection[Part]) -> None:
+        """Like :meth:`overwrite_days`, but empty only those of ``parts`` that get no row."""
+        written = Observation()
+        stored = [path for path in map(_part_name, parts) if (self.folder / path).exists()]
+        self.overwrite_days(rows.observe(written, self._paths()) if stored else rows)
+        self._empty_unwritten(stored, written)
 
     def _partition_keys(self) -> dict[str, Column]:
         return {**super()._partition_keys(), _PART: F.coalesce(F.expr(self.part), F.lit(0))}
@@ -330,6 +351,11 @@ def _day_name(day: Day) -> str:
     return f"{PARTITION}={_label(day)}"
 
 
+def _part_name(part: Part) -> str:
+    day, number = part
+    return f"{_day_name(day)}/{_PART}={number}"
+
+
 def _label(day: Day) -> str:
     return _NO_DAY if day is None else day.isoformat()
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from logtally.plans.marts import Marts, build_marts, build_marts_with_quarantine
 from logtally.schema import STAGED_SCHEMA
 from logtally.sources.scratch import materialize
 from logtally.sources.tables import DayTable
-from tests.builders import DAY, HOUR, at, column, dirty_requests, drop_file, request, table
+from tests.builders import DAY, HOUR, MINUTE, at, column, dirty_requests, drop_file, request, table
 from tests.compare import assert_same_rows
 from tests.faults import crash_at
 from tests.work import measured_work
@@ -147,6 +148,26 @@ def test_a_late_load_withdraws_an_anomaly_and_spares_distant_days(spark, refresh
     assert_equal_to_rebuild(refreshable, history + late)
 
 
+def test_a_moving_p95_relabels_old_requests_and_spares_most_rows(spark, refreshable):
+    history = [request(n * MINUTE, ms=float(n * 37 % 4_000)) for n in range(4_000)]
+    load = [request(9 * DAY + n, ms=9_000.0) for n in range(40)]
+    store_marts(table(spark, history), refreshable)
+    files = set(Path(refreshable.enriched.path).glob("*=*/*=*/*.parquet"))
+
+    refresh_marts(refreshable, table(spark, []), table(spark, load), "slow")
+    spared = [pq.read_metadata(file).num_rows for file in files if file.exists()]
+    assert sum(spared) > 0.85 * len(history)
+    assert_equal_to_rebuild(refreshable, history + load)
+
+
+def test_rescored_requests_that_the_p95_left_behind_are_stored_once(spark, refreshable):
+    history = [request(DAY + n, ms=1.0) for n in range(3)]
+    late = [request(n, ms=500.0) for n in range(1_100)]
+    store_marts(table(spark, history), refreshable)
+    refresh_marts(refreshable, table(spark, []), table(spark, late), "late")
+    assert_equal_to_rebuild(refreshable, history + late)
+
+
 def test_a_refresh_takes_over_the_marts_of_a_checked_build(spark, marts, refreshable):
     build_marts(table(spark, CLEAN), marts)
     refresh_marts(refreshable, table(spark, CLEAN * 2), table(spark, CLEAN), "load")
