@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators import quality
+from logtally.operators.enrichment import enrich, enrich_core
 from logtally.operators.reconciliation import reconcile_totals
 from logtally.operators.spend import service_metrics
 from logtally.plans.checks import check_parity, report_checks
+from logtally.scale import limits
 from logtally.schema import ANOMALY_SCHEMA, ENRICHED_SCHEMA, SERVICE, SUMMARY_SCHEMA
-from tests.builders import by, column, request, table
+from tests.builders import by, column, dirty_requests, request, table
 
 
 def enriched_row(status=200, health="HEALTHY", waste=0.0, **values):
@@ -86,6 +88,18 @@ def test_repeats_pair_off_one_to_one_and_zero_has_no_sign(spark, tmp_path):
     assert sorted(differences.collect()) == [("new", "view", 1), ("shop", "mart", 1)]
 
 
+def test_a_large_view_needs_no_sliding_window_to_match_the_mart(spark, setting, tmp_path, capsys):
+    rows = dirty_requests(800, seed=41)
+    mart = enrich(table(spark, rows))
+    setting(limits.GROUP_ROWS, 100)
+    view = enrich_core(table(spark, rows))
+    view.explain()
+    assert "stddev" not in capsys.readouterr().out
+    tally = check_parity(mart, view, str(tmp_path)).collect()
+    assert all(row.passed for row in tally)
+    assert sum(row.matched_rows for row in tally) == len(rows)
+
+
 @pytest.mark.parametrize(
     ("extra_requests", "cost_factor", "verdict"),
     [
