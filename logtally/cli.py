@@ -162,7 +162,12 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the logs, replacing an earlier export."""
     refuse_overlap(spark, args.logs, args.export_dir)
-    writers = {"parquet": export_logs, "days": export_logs_by_day, "json": write_json_events}
+    writers = {
+        "parquet": export_logs,
+        "days": export_logs_by_day,
+        "json": write_json_events,
+        "json-gzip": lambda logs, folder: write_json_events(logs, folder, gzip=True),
+    }
     writers[args.layout](_logs(spark, args), args.export_dir)
 
 
@@ -282,7 +287,8 @@ def _parser() -> ArgumentParser:
     command(_refresh, "logs", "folder", "load", "load_id")
     command(_dashboards, "logs", "folder")
     export = command(_export, "logs", "export_dir")
-    export.add_argument("--layout", choices=("parquet", "days", "json"), default="parquet")
+    layouts = ("parquet", "days", "json", "json-gzip")
+    export.add_argument("--layout", choices=layouts, default="parquet")
     command(_export_days, "logs", "export_dir", "load")
     command(_archive, "logs", "folder", options=[reports])
     sync = command(_sync, "export_dir", "table", options=[reports])

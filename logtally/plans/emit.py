@@ -18,12 +18,16 @@ def emit_events(
     rejects_dir: str,
     rates: Rates = Rates(),
 ) -> None:
-    """Write each valid reading as a priced, levelled JSON line, and each other with its reason."""
+    """Write each valid reading as a priced, levelled JSON line, and each other with its reason.
+
+    The files of JSON lines are gzipped.
+    """
     refuse_overlap(spark, readings_path, events_dir, rejects_dir)
     readings = validate_readings(spark.read.schema(READING_SCHEMA).parquet(readings_path))
     valid = F.col("reason").isNull()
+    events = readings_as_events(readings.where(valid), rates)
     together(
         spark,
-        lambda: write_json_events(readings_as_events(readings.where(valid), rates), events_dir),
+        lambda: write_json_events(events, events_dir, gzip=True),
         lambda: readings.where(~valid).write.mode("overwrite").parquet(rejects_dir),
     )

@@ -34,9 +34,9 @@ WHERE service_name IS NOT NULL AND {sql.PRICE} IS NOT NULL
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stored logs as JSON lines, and show each line beside its decoded values."""
+    """Write the stored logs as gzipped JSON lines, and show each line beside its decoded values."""
     folder = scratch_folder(spark, "json")
-    write_json_events(raw_logs(spark, data_dir), folder)
+    write_json_events(raw_logs(spark, data_dir), folder, gzip=True)
     return read_json_events(spark, folder)
 
 

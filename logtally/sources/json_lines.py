@@ -14,11 +14,22 @@ _OPTIONS = {
     "writeNonAsciiCharacterAsCodePoint": "true",
 }
 
+_GZIP = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    # A reader cannot split a gzip file, so each is kept small enough for one task.
+    "maxRecordsPerFile": 250_000,
+}
+
 
-def write_json_events(logs: DataFrame, folder: str) -> None:
-    """Write one flat object per log row, replacing an earlier export. Nulls are left out."""
+def write_json_events(logs: DataFrame, folder: str, gzip: bool = False) -> None:
+    """Write one flat object per log row, replacing an earlier export. Nulls are left out.
+
+    Every line repeats the keys, so ``gzip`` saves most of the space. Spark reads either form.
+    """
     event = F.struct(F.col("event_time").alias(TIME_KEY), *_OTHER_COLUMNS)
-    logs.select(F.to_json(event, _OPTIONS)).write.mode("overwrite").text(folder)
+    writer = logs.select(F.to_json(event, _OPTIONS)).write.mode("overwrite")
+    writer.options(**(_GZIP if gzip else {})).text(folder)
 
 
 def read_json_events(spark: SparkSession, folder: str) -> DataFrame:

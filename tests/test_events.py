@@ -1,5 +1,6 @@
 """Decoding, judging, repairing and writing events. All damaged payloads are made up for this."""
 
+import gzip
 import json
 from datetime import datetime
 from fractions import Fraction
@@ -13,7 +14,7 @@ from logtally.queries.events import json_export
 from logtally.schema import LOG_COLUMNS, MESSAGE_SCHEMA, READING_SCHEMA
 from logtally.sources.datasets import raw_logs
 from logtally.sources.json_lines import read_json_events, write_json_events
-from tests.builders import at, by, drop_file, event, messages, request, table
+from tests.builders import at, by, column, drop_file, event, messages, request, table
 from tests.compare import assert_same_rows
 
 VALID = (None, None)
@@ -196,3 +197,12 @@ def test_json_lines_lose_nothing_and_are_plain_json(spark, tmp_path):
 
 def test_json_export_round_trips_the_stored_logs(spark, data_dir):
     assert_same_rows(json_export(spark, data_dir).drop("json_line"), raw_logs(spark, data_dir))
+
+
+def test_json_export_stores_its_lines_in_a_fraction_of_their_size(spark, tmp_path):
+    drop_file(tmp_path / "raw_logs.parquet", [request(n, ms=n / 7) for n in range(2_000)])
+    exported = json_export(spark, str(tmp_path))
+    files = column(spark.read.format("binaryFile").load(exported.inputFiles()), "content")
+    lines = column(exported, "json_line")
+    assert sum(map(len, files)) < sum(map(len, lines)) / 4
+    assert sorted(gzip.decompress(b"".join(files)).decode().splitlines()) == sorted(lines)
