@@ -165,8 +165,12 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def partitions() -> DataFrame:
         stored = export.read().select(log_day(), COST, "_metadata.file_name")
-        return stored.groupBy("log_day").agg(
-            F.count("*").alias("row_count"),
+        # Spark sorts its input to take the minimum of a text, so it gets just one row per file.
+        files = stored.groupBy("log_day", "file_name").agg(
+            F.count("*").alias("row_count"), F.sum(COST).alias(COST)
+        )
+        return files.groupBy("log_day").agg(
+            F.sum("row_count").alias("row_count"),
             F.sum(COST).alias("total_cost_usd"),
             F.min("file_name").alias("file"),
         )

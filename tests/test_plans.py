@@ -9,6 +9,7 @@ from logtally.queries.catalog import all_reports
 from logtally.scale import limits
 from logtally.scale.joins import Lookup
 from logtally.sources.datasets import log_payloads, raw_logs
+from tests.builders import DAY, drop_file, request
 from tests.work import measured_work
 
 REPORTS = all_reports()
@@ -54,6 +55,16 @@ def test_all_frame_sizes_share_one_window(spark, small_data_dir, plan):
     assert operators(plan(REPORTS["threshold_sweep"](spark, small_data_dir))).count("Window") == 1
 
 
+def test_an_export_is_tallied_by_file_before_anything_is_sorted(spark, tmp_path, plan):
+    drop_file(tmp_path / "raw_logs.parquet", [request(0), request(DAY)])
+    drop_file(tmp_path / "log_batches.parquet", [request(DAY)])
+    days = REPORTS["incremental_export"](spark, str(tmp_path))
+    steps = operators(plan(days))
+    assert "HashAggregate" in steps[: steps.index("Sort")]
+    tally = days.select("row_count", "added_rows", "rewritten").collect()
+    assert sorted(tally) == [(1, 0, False), (2, 1, True)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data_dir, plan):
     text = plan(REPORTS["saved_query"](spark, small_data_dir))
     assert "GreaterThanOrEqual(http_status,500)" in text
