@@ -2,7 +2,7 @@
 
 They give the same rows as the DataFrame operators. Those measure the data first and then shuffle
 the requests once. A view can measure nothing beforehand, so it splits busy services by counts
-that are part of its own plan, at the price of a second shuffle.
+that are part of its own plan. It too shuffles the requests only once.
 """
 
 from logtally.rules import (
@@ -27,6 +27,11 @@ _STRETCH = """struct(
     ), NULL)
 )"""
 
+# A binary search for the last run of a route that opens at or before the stretch; -1 without one.
+_RUN_OF_STRETCH = """aggregate(
+    steps, -1, (found, step) -> if(get(route, found + step).opening <= stretch, found + step, found)
+)"""
+
 
 def staged_sql(logs: str) -> str:
     columns = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in STAGED_SCHEMA)
@@ -38,25 +43,48 @@ def enriched_sql(logs: str, thresholds: Thresholds, slice_rows: int = SLICE_ROWS
 
     A service's requests are cut into slices of about ``slice_rows``. A stretch goes to the slice
     in which it starts, and is lent to those that may start within a frame's reach of its end.
+
+    Consecutive stretches with the same slices form a run, and a day's runs its route. Only services
+    that fill a slice have routes, one a day, so these are broadcast. The p95 is joined by slice,
+    which is how the requests are already shuffled.
     """
     size = thresholds.frame_rows
     slice_rows = max(slice_rows, size)
     order = ", ".join(f"{name} NULLS LAST" for name in REQUEST_ORDER)
     return f"""
     WITH {_requests_and_tail_limits(logs, thresholds)},
-    stretched AS (SELECT *, {_STRETCH} AS stretch FROM requests),
+    stretched AS (
+        SELECT *, struct(CAST(event_time AS DATE)) AS day, {_STRETCH} AS stretch FROM requests
+    ),
     stretches AS (
-        SELECT service, stretch, count(*) AS inside,
-            sum(count(*)) OVER (PARTITION BY service ORDER BY stretch) AS through
-        FROM stretched GROUP BY service, stretch
+        SELECT service, day, stretch, count(*) AS inside
+        FROM stretched GROUP BY service, day, stretch
     ),
-    slices AS (
-        SELECT service, stretch, lent, slice
-        FROM stretches LATERAL VIEW posexplode(array_distinct(array(
+    placed AS (
+        SELECT *, sum(inside) OVER (PARTITION BY service ORDER BY stretch) AS through FROM stretches
+    ),
+    runs AS (
+        SELECT service, day, min(stretch) AS opening, array_distinct(array(
             (through - inside) DIV {slice_rows},
             through DIV {slice_rows},
             (through + {size - 2}) DIV {slice_rows}
-        ))) AS lent, slice
+        )) AS slices
+        FROM placed WHERE through + {size - 2} >= {slice_rows} GROUP BY ALL
+    ),
+    routes AS (
+        SELECT service, day, sort_array(collect_list(struct(opening, slices))) AS route,
+            transform(sequence(length(bin(count(*))) - 1, 0, -1), bit -> shiftleft(1, bit)) AS steps
+        FROM runs GROUP BY service, day
+    ),
+    sliced AS (
+        SELECT /*+ BROADCAST(routes) */ service, {", ".join(REQUEST_ORDER)},
+            posexplode(coalesce(get(route, {_RUN_OF_STRETCH}).slices, array(0L))) AS (lent, slice)
+        FROM stretched LEFT JOIN routes USING (service, day)
+    ),
+    slice_limits AS (
+        SELECT service, tail_limit, explode(sequence(0L, (total - 1) DIV {slice_rows})) AS slice
+        FROM (SELECT service, sum(inside) AS total FROM stretches GROUP BY service)
+        JOIN tail_limits USING (service)
     ),
     framed AS (
         SELECT *, sum(estimated_cost_usd) OVER frame AS frame_cost,
@@ -64,7 +92,7 @@ def enriched_sql(logs: str, thresholds: Thresholds, slice_rows: int = SLICE_ROWS
                 estimated_cost_usd - avg(estimated_cost_usd) OVER frame,
                 stddev_samp(estimated_cost_usd) OVER frame
             ) AS z
-        FROM stretched JOIN slices USING (service, stretch)
+        FROM sliced
         WINDOW frame AS (PARTITION BY service, slice ORDER BY {order} ROWS {size - 1} PRECEDING)
     ),
     flagged AS (
@@ -72,10 +100,10 @@ def enriched_sql(logs: str, thresholds: Thresholds, slice_rows: int = SLICE_ROWS
             response_ms > tail_limit AS is_latency_tail,
             if(estimated_cost_usd IS NULL, NULL, coalesce(z > {thresholds.anomaly_z}D, false))
                 AS is_cost_anomaly
-        FROM framed LEFT JOIN tail_limits USING (service)
+        FROM framed LEFT JOIN slice_limits USING (service, slice)
         WHERE lent = 0
     )
-    SELECT event_time, service_name, log_level, http_status, response_ms,
+    SELECT event_time, service.service_name AS service_name, log_level, http_status, response_ms,
         {_rounded("tail_limit", 2)} AS service_p95_ms,
         estimated_cost_usd,
         {_rounded("if(is_server_error, estimated_cost_usd, 0D)", 6)} AS wasted_cost_usd,

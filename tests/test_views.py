@@ -55,6 +55,16 @@ def test_a_view_cuts_busy_services_into_slices_without_changing_a_row(spark, cap
     assert re.search(r"hashpartitioning\(service#\d+, slice", capsys.readouterr().out)
 
 
+def test_a_read_shuffles_the_requests_only_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [request(n, ms=float(n % 10), cost=n % 7 / 1e4) for n in range(10_000)]
+    register_views(table(spark, rows))
+    with measured_work(spark) as work:
+        read = spark.sql(enriched_sql("raw_logs", Thresholds(), 2_000)).toArrow()
+    assert work.rows_shuffled < 1.2 * len(rows)
+    assert_same_rows(read, enrich(table(spark, rows)))
+
+
 def test_every_read_shows_the_table_as_it_then_is(spark, logs):
     logs.replace(table(spark, [request(n, ms=10.0) for n in range(100)]))
     with measured_work(spark) as defining:

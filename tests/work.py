@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
 
 
 @contextmanager
@@ -34,3 +35,4 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
             stage = context.statusStore().lastStageAttempt(number)
             work.rows_read += stage.inputRecords()
             work.rows_written += stage.outputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
