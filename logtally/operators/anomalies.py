@@ -9,7 +9,7 @@ from logtally.functions.clock import log_day
 from logtally.functions.numeric import rounded, sum_or_zero
 from logtally.functions.requests import is_server_error
 from logtally.functions.scoring import severity, z_score
-from logtally.operators.enrichment import frame_statistics
+from logtally.operators.enrichment import FRAME_COLUMNS, bulk_frame_statistics, frame_statistics
 from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.ranking import with_descending_rank, with_rank
@@ -85,6 +85,13 @@ def sweep_thresholds(
             for size, frame in frames.items()
         }
 
+    def in_bulk(ordered: DataFrame, groups: Sequence[str]) -> DataFrame:
+        z = z_score(COST, "rolling_cost_mean", "rolling_cost_std")
+        for size in frame_sizes:
+            framed = bulk_frame_statistics(ordered, groups, size)
+            ordered = framed.withColumn(f"z_{size}", z).drop(*FRAME_COLUMNS)
+        return ordered
+
     def outcome(size: int, threshold: int) -> Column:
         alert = F.col(f"z_{size}") >= threshold
         caught = alert & is_server_error()
@@ -97,7 +104,9 @@ def sweep_thresholds(
             sum_or_zero(COST, caught).alias("caught_waste_usd"),
         )
 
-    scored = over_trailing_rows(stage(logs), [SERVICE], REQUEST_ORDER, max(frame_sizes), scores)
+    scored = over_trailing_rows(
+        stage(logs), [SERVICE], REQUEST_ORDER, max(frame_sizes), scores, in_bulk=in_bulk
+    )
     shown = scored.withColumns({f"z_{size}": rounded(f"z_{size}", 2) for size in frame_sizes})
     outcomes = [outcome(size, threshold) for size in frame_sizes for threshold in z_thresholds]
     return shown.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -1,5 +1,6 @@
 """What late and new requests do to scores and labels that were already published."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.clock import hour_start
 from logtally.operators.enrichment import (
+    bulk_frame_statistics,
     frame_statistics,
     score_costs,
     tail_limits,
@@ -18,6 +20,7 @@ from logtally.operators.staging import stage
 from logtally.rules import Thresholds
 from logtally.scale.joins import Lookup
 from logtally.scale.parallel import together
+from logtally.scale.slices import ascending
 from logtally.scale.windows import over_trailing_rows
 from logtally.schema import LONG, REQUEST_ORDER, SERVICE, STAGED_COLUMNS, TEXT, TIME, record
 from logtally.sources.days import Day, as_days, distinct_days
@@ -112,14 +115,22 @@ def compare_labels(
     """Count the published requests of each service by their label before and after ``added``."""
     published, added, size = stage(published), stage(added), thresholds.frame_rows
 
-    def frame_and_copy(in_order: WindowSpec) -> dict[str, Column]:
+    def copy(in_order: WindowSpec) -> Column:
         # Copies of a row can differ in label, so they are numbered to keep their order. Beyond a
         # full frame they are all alike.
-        copy = F.least(F.row_number().over(in_order) - F.rank().over(in_order), F.lit(size - 1))
-        return {**frame_statistics(in_order, size), "copy": copy}
+        return F.least(F.row_number().over(in_order) - F.rank().over(in_order), F.lit(size - 1))
+
+    def frame_and_copy(in_order: WindowSpec) -> dict[str, Column]:
+        return {**frame_statistics(in_order, size), "copy": copy(in_order)}
+
+    def in_bulk(ordered: DataFrame, groups: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*groups).orderBy(*ascending(REQUEST_ORDER))
+        return bulk_frame_statistics(ordered.withColumn("copy", copy(in_order)), groups, size)
 
     def label_before() -> DataFrame:
-        framed = over_trailing_rows(published, [SERVICE], REQUEST_ORDER, size, frame_and_copy)
+        framed = over_trailing_rows(
+            published, [SERVICE], REQUEST_ORDER, size, frame_and_copy, in_bulk=in_bulk
+        )
         scored = with_cost_scores(framed, thresholds)
         labelled = with_health(scored, tail_limits(published, thresholds))
         label = F.col("service_health_status").alias("health_before")
