@@ -39,11 +39,13 @@ def differing_rows(
 
 def parity_by_service(mart: DataFrame, differences: DataFrame) -> DataFrame:
     """Count each service's matched and unmatched rows, given its :func:`differing_rows`."""
-    stored = mart.select(SERVICE, F.lit("stored").alias("side"), F.lit(1).alias("copies"))
-    tallied = stored.unionByName(differences.select(SERVICE, "side", "copies"))
+    sides = ("mart", "view")
+    only = [F.sum(F.when(F.col("side") == side, F.col("copies"))).alias(side) for side in sides]
+    # Each table is counted as it is scanned, so only a row per service passes through the union.
+    stored = mart.groupBy(SERVICE).agg(F.count("*").alias("stored"))
+    tallied = stored.unionByName(differences.groupBy(SERVICE).agg(*only), allowMissingColumns=True)
     stored_rows, mart_only, view_only = (
-        F.sum(F.when(F.col("side") == side, F.col("copies")).otherwise(0))
-        for side in ("stored", "mart", "view")
+        F.coalesce(F.sum(name), F.lit(0)) for name in ("stored", *sides)
     )
     return tallied.groupBy(SERVICE).agg(
         (stored_rows - mart_only).alias("matched_rows"),

@@ -18,7 +18,8 @@ from logtally.queries.health import SERVICE_HEALTH_SUMMARY_SQL
 from logtally.queries.requests import ENRICH_LOGS_SQL
 from logtally.scale.parallel import together
 from logtally.schema import COST, ENRICHED_SCHEMA, LATENCY, SERVICE
-from logtally.sources.datasets import log_batches, raw_logs
+from logtally.session import NARROW_ROW_SETTINGS, session_with
+from logtally.sources.datasets import log_batches, logs_with_batches, raw_logs
 from logtally.sources.scratch import scratch_folder
 from logtally.sources.tables import Table
 
@@ -182,13 +183,14 @@ def _fresh_and_stale(fresh: DataFrame, stale: DataFrame) -> DataFrame:
 
 def check_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched mart against the live view, before and after the waiting batches land."""
+    spark = session_with(spark, NARROW_ROW_SETTINGS)
     logs, folder = raw_logs(spark, data_dir), scratch_folder(spark, "parity")
     mart = Table(spark, f"{folder}/enriched", ENRICHED_SCHEMA)
     _, view_now, view_later = together(
         spark,
         lambda: mart.replace(enrich(logs)),
         lambda: enrich_core(logs),
-        lambda: enrich_core(stage(logs, log_batches(spark, data_dir))),
+        lambda: enrich_core(stage(logs_with_batches(spark, data_dir))),
     )
     fresh, stale = together(
         spark,

@@ -32,23 +32,30 @@ def with_trailing_moments(
             starts[1:] |= codes[1:] != codes[:-1]
         return number - np.maximum.accumulate(number * starts)
 
+    def add_up(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The sums and squared deviations of the runs of ``count`` values from ``first`` on."""
+        total, mean, squares, gap, step = np.zeros((5, len(values)))
+        padded, results = np.pad(values, (0, reach)), np.zeros((2, len(first)))
+        by_count = np.split(np.argsort(count, kind="stable"), np.cumsum(np.bincount(count)))
+        # Welford's update runs on from every value at once. A run is read off at its own length.
+        for taken, ending in enumerate(by_count[1:-1], 1):
+            newest = padded[taken - 1 : taken - 1 + len(values)]
+            total += newest
+            np.subtract(newest, mean, out=gap)
+            mean += np.divide(gap, taken, out=step)
+            squares += np.multiply(gap, np.subtract(gap, step, out=step), out=step)
+            results[:, ending] = total[first[ending]], squares[first[ending]]
+        return results
+
     def moments(rows: pa.RecordBatch) -> list[pa.Array]:
-        before = rows_before(rows)
-        values = np.pad(rows[value].fill_null(0.0).to_numpy(), (reach, 0))
-        present = np.pad(rows[value].is_valid().to_numpy(zero_copy_only=False), (reach, 0))
-        count, total, mean, squares = np.zeros((4, len(rows)))
-        # Welford's update, from each frame's oldest row to its newest.
-        for place in range(frame_rows):
-            shifted = slice(place, place + len(rows))
-            counts = present[shifted] & (before >= reach - place)
-            count += counts
-            total += np.where(counts, values[shifted], 0.0)
-            gap = np.where(counts, values[shifted] - mean, 0.0)
-            step = gap / np.maximum(count, 1.0)
-            mean += step
-            squares += gap * (gap - step)
+        before = np.minimum(rows_before(rows), reach)
+        # With the nulls left out, every frame is an unbroken run of values and needs no mask.
+        seen = np.pad(np.cumsum(rows[value].is_valid().to_numpy(zero_copy_only=False)), (1, 0))
+        first = seen[np.arange(len(rows)) - before]
+        count = seen[1:] - first
+        total, squares = add_up(rows[value].drop_null().to_numpy(), first, count)
         return [
-            pa.array(np.minimum(before + 1, frame_rows), pa.int32()),
+            pa.array(before + 1, pa.int32()),
             pa.array(total, mask=count < 1),
             pa.array(total / count, mask=count < 1),
             pa.array(np.sqrt(squares / (count - 1)), mask=count < 2),

@@ -5,7 +5,7 @@ service, a single hot second, or rows without any time. The sample only decides
 work is spread. Any set of cuts gives the same results.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,23 +27,35 @@ _SAMPLES_PER_ROW_OF_REACH = 20
 class Slices:
     """Where each large group is cut. Equal rows always share a slice.
 
+    No more than ``most_tied_cuts`` cuts of a group agree in the first column of ``order``.
     ``has_hot_copies`` tells that some row is repeated often enough to fill a slice by itself.
     """
 
     cuts: Lookup
     order: Sequence[str]
     most_cuts: int
+    most_tied_cuts: int
     has_hot_copies: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``, counted from 0, and whether it ``LEADS_IN`` to the next."""
-        place, cuts, at = F.col("_place"), F.col("_cuts"), F.col(SLICE)
-        found = self.cuts.join(rows).withColumns({"_place": _place(self.order), SLICE: F.lit(0)})
-        # A binary search of the group's cuts, one projection per step.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = place >= F.get(cuts, at + (2**bit - 1))["first"]
-            found = found.withColumn(SLICE, F.when(passed, at + 2**bit).otherwise(at))
-        leads_in = F.coalesce(place >= F.get(cuts, at)["lead_in"], F.lit(False))
+        leading, place, at = F.col(self.order[0]), F.col("_place"), F.col(SLICE)
+
+        def is_past(cut: Column) -> Column:
+            first = F.get("_firsts", cut)
+            return F.coalesce(leading > first, first.isNotNull())
+
+        def reaches(cut: Column) -> Column:
+            return place >= F.get("_cuts", cut)["first"]
+
+        # The leading column places nearly every row. Only ties are worth comparing in full.
+        found = _advance(self.cuts.join(rows).withColumn(SLICE, F.lit(0)), self.most_cuts, is_past)
+        lead_in = F.get("_lead_ins", at)
+        tied = leading.eqNullSafe(F.get("_firsts", at)) | leading.eqNullSafe(lead_in)
+        found = found.withColumn("_place", F.when(tied, _place(self.order)))
+        found = _advance(found, self.most_tied_cuts, reaches)
+        in_full = place >= F.get("_cuts", at)["lead_in"]
+        leads_in = F.coalesce(in_full, leading > lead_in, F.lit(False))
         return found.select(*rows.columns, SLICE, leads_in.alias(LEADS_IN))
 
 
@@ -91,9 +103,14 @@ def cut_large_groups(
         marked.where(F.col("_cut").isNotNull() | F.col("_hot"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.max("_hot").alias("_hot"))
+        .withColumn("_firsts", F.col("_cuts")["first"][order[0]])
+        .withColumn("_lead_ins", F.col("_cuts")["lead_in"][order[0]])
     )
-    cuts = Lookup(per_group, keys, most=F.max(F.size("_cuts")), hot=F.max("_hot"))
-    return Slices(cuts, order, cuts.measured["most"] or 0, bool(cuts.measured["hot"]))
+    size = F.size("_cuts")
+    tied = size - F.size(F.array_distinct("_firsts")) + 1
+    cuts = Lookup(per_group, keys, most=F.max(size), tied=F.max(tied), hot=F.max("_hot"))
+    most, most_tied = (cuts.measured[name] or 0 for name in ("most", "tied"))
+    return Slices(cuts, order, most, most_tied, bool(cuts.measured["hot"]))
 
 
 def ascending(order: Sequence[str]) -> list[Column]:
@@ -101,6 +118,14 @@ def ascending(order: Sequence[str]) -> list[Column]:
     return [F.col(name).asc_nulls_last() for name in order]
 
 
+def _advance(rows: DataFrame, most: int, passes: Callable[[Column], Column]) -> DataFrame:
+    """Move ``SLICE`` past up to ``most`` cuts by a binary search, one projection per step."""
+    at = F.col(SLICE)
+    for bit in reversed(range(most.bit_length())):
+        rows = rows.withColumn(SLICE, F.when(passes(at + (2**bit - 1)), at + 2**bit).otherwise(at))
+    return rows
+
+
 def _place(order: Sequence[str]) -> Column:
     """One value that compares as :func:`ascending` sorts."""
     fields = []

@@ -15,6 +15,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For jobs on rows as narrow as the logs', whose Arrow batches are bounded well by their row count.
+# Under any lower byte limit, Spark measures the whole batch anew after every row that it adds.
+NARROW_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 10_000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1,
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.schema import (
     BATCH_SCHEMA,
+    LOG_COLUMNS,
     LOG_SCHEMA,
     MESSAGE_SCHEMA,
     READING_SCHEMA,
@@ -41,6 +42,19 @@ def log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "log_batches")
 
 
+def logs_with_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of :func:`raw_logs` and :func:`log_batches`, in the columns of the former.
+
+    Spark fuses a scan with the steps after it, but copies every row through a union. So the tables
+    are read as one, unless folder names hold some of their columns.
+    """
+    paths = [table_path(data_dir, name) for name in ("raw_logs", "log_batches")]
+    if any("=" in entry.name for path in paths for entry in Location(spark, path).data_children()):
+        waiting = log_batches(spark, data_dir).select(*LOG_COLUMNS)
+        return raw_logs(spark, data_dir).select(*LOG_COLUMNS).union(waiting)
+    return spark.read.schema(LOG_SCHEMA).parquet(*paths)
+
+
 def log_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the event feed, each meant to hold one JSON event."""
     return _read(spark, data_dir, "log_payloads")

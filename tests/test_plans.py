@@ -8,8 +8,9 @@ from logtally.operators.events import valid_events
 from logtally.queries.catalog import all_reports
 from logtally.scale import limits
 from logtally.scale.joins import Lookup
-from logtally.sources.datasets import log_payloads, raw_logs
-from tests.builders import DAY, drop_file, request
+from logtally.sources.datasets import log_payloads, logs_with_batches, raw_logs
+from tests.builders import DAY, drop_file, request, table
+from tests.compare import assert_same_rows
 from tests.work import measured_work
 
 REPORTS = all_reports()
@@ -65,6 +66,32 @@ def test_an_export_is_tallied_by_file_before_anything_is_sorted(spark, tmp_path,
     assert sorted(tally) == [(1, 0, False), (2, 1, True)]
 
 
+def test_parity_is_tallied_before_any_union_and_changes_no_setting(spark, setting, tmp_path, plan):
+    setting(limits.GROUP_ROWS, 20)
+    drop_file(tmp_path / "raw_logs.parquet", [request(n) for n in range(120)])
+    drop_file(tmp_path / "log_batches.parquet", [request(DAY), request(DAY, None)])
+    settings = spark.conf.getAll
+    report = REPORTS["check_parity"](spark, str(tmp_path))
+    steps = operators(plan(report))
+    assert "HashAggregate" in steps[: steps.index("Union")]
+    assert set(report.collect()) == {
+        ("fresh", "shop", 120, 0, 0, True),
+        ("stale", "shop", 120, 0, 1, False),
+        ("stale", None, 0, 0, 1, False),
+    }
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("partitions", "scans"), [([], 1), (["service_name"], 2)])
+def test_flat_logs_and_batches_share_one_scan(spark, tmp_path, plan, partitions, scans):
+    stored, waiting = [request(0), request(0), request(None, None)], [request(0), request(DAY)]
+    table(spark, stored).write.parquet(str(tmp_path / "raw_logs.parquet"), partitionBy=partitions)
+    drop_file(tmp_path / "log_batches.parquet", waiting)
+    logs = logs_with_batches(spark, str(tmp_path))
+    assert operators(plan(logs)).count("Scan") == scans
+    assert_same_rows(logs, table(spark, stored + waiting))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_data_dir, plan):
     text = plan(REPORTS["saved_query"](spark, small_data_dir))
     assert "GreaterThanOrEqual(http_status,500)" in text

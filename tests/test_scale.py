@@ -15,7 +15,7 @@ from logtally.scale.lookback import totals_before
 from logtally.scale.parallel import together
 from logtally.scale.percentiles import POOL, exact_percentiles, pooled_percentiles
 from logtally.scale.ranking import with_descending_rank, with_rank
-from logtally.scale.slices import SLICE, ascending, cut_large_groups, measure_groups
+from logtally.scale.slices import LEADS_IN, SLICE, ascending, cut_large_groups, measure_groups
 from logtally.scale.windows import over_trailing_rows, with_max_before
 from logtally.schema import DOUBLE, LONG, REQUEST_ORDER, SERVICE, STAGED_SCHEMA, TEXT, record
 from tests.builders import by, column, dirty_requests, request, table
@@ -74,6 +74,19 @@ def test_sampled_cuts_split_a_hot_group_evenly_and_exactly(spark, setting):
     assert_same_rows(over_trailing_rows(rows, ["key"], ["value"], 5, earlier), plain)
 
 
+@pytest.mark.parametrize(
+    ("time", "most_tied_cuts"),
+    [("id", 1), ("greatest(id, 650)", 6), ("if(id < 498, id, NULL)", 5), ("0", 9)],
+)
+def test_only_tied_cuts_are_searched_by_the_whole_order(spark, setting, time, most_tied_cuts):
+    setting(limits.GROUP_ROWS, 100)
+    rows = spark.range(1000).selectExpr("'busy' AS key", f"{time} AS time", "id")
+    slices = cut_large_groups(rows, ["key"], ["time", "id"], measure_groups(rows, ["key"]), reach=4)
+    assert (slices.most_cuts, slices.most_tied_cuts) == (9, most_tied_cuts)
+    placed = slices.assign(rows).select("id", SLICE, LEADS_IN).collect()
+    assert sorted(placed) == [(n, n // 100, n % 100 >= 96 and n < 900) for n in range(1000)]
+
+
 def test_small_groups_are_not_cut(spark):
     for rows in (pairs(spark, {"a": [1.0, 2.0]}), pairs(spark, {})):
         assert cut_large_groups(rows, ["key"], ["value"], measure_groups(rows, ["key"])) is None
